@@ -8,25 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.collaborative.ratings import RatingMatrix
-from starcast.concurrency import run_together
 from starcast.operators.keyed import zero_filled
-from starcast.operators.salting import every_salt, salt_of
 from starcast.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
 class BiasModel:
-    """The global mean, and stored tables of each `user_bias` and `business_bias`."""
+    """Stored tables of each `user_bias` and `business_bias`, by the numbers of a matrix."""
 
-    global_mean: float | None
+    matrix: RatingMatrix
     users: DataFrame
     businesses: DataFrame
 
-    def predict(self, pairs: DataFrame, output: str = "prediction") -> DataFrame:
-        """Add the global mean plus both biases. An unknown id has a bias of 0."""
-        rows = zero_filled(zero_filled(pairs, "user_id", self.users), "business_id", self.businesses)
-        prediction = F.lit(self.global_mean) + F.col("user_bias") + F.col("business_bias")
-        return rows.select(*pairs.columns, prediction.alias(output))
+    def predict_cells(self, cells: DataFrame) -> DataFrame:
+        """Add the global mean plus both biases to rows that have `user_no` and `business_no`."""
+        rows = zero_filled(cells, "user_no", self.users)
+        rows = zero_filled(rows, "business_no", self.businesses)
+        prediction = F.lit(self.matrix.global_mean) + F.col("user_bias") + F.col("business_bias")
+        return rows.select(*cells.columns, prediction.alias("prediction"))
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """Add a `prediction` to every pair. A null or unknown id has a bias of 0."""
+        return self.predict_cells(self.matrix.locate(pairs)).select(*pairs.columns, "prediction")
 
 
 @dataclass(frozen=True)
@@ -38,52 +41,22 @@ class AlternatingBiases:
 
     sweeps: int = 10
     damping: float = 5.0
-    rows_per_salt: int = 100_000
-    sweeps_per_table: int = 2
 
     def fit(self, matrix: RatingMatrix) -> BiasModel:
-        """Start from biases of 0. The biases are written down every few sweeps to cut lineage."""
-        residuals = materialize(self._salted_residuals(matrix), "residuals")
-        businesses = self._estimate(residuals.withColumn("bias", F.lit(0.0)), "business")
-        for sweep in range(2, self.sweeps + 1):
-            users = self._estimate(self._attach(residuals, businesses, "business"), "user")
-            businesses = self._estimate(self._attach(residuals, users, "user"), "business")
-            if (self.sweeps - sweep) % self.sweeps_per_table == 0:
-                businesses = materialize(businesses, "biases")
-        users = self._estimate(self._attach(residuals, businesses, "business"), "user")
-        tables = run_together(
-            residuals.sparkSession,
-            lambda: _stored_by_id(users, matrix.users, "user"),
-            lambda: _stored_by_id(businesses, matrix.businesses, "business"),
-        )
-        return BiasModel(matrix.global_mean, *tables)
-
-    def _salted_residuals(self, matrix: RatingMatrix) -> DataFrame:
-        return (
-            matrix.ratings.join(matrix.users, "user_id")
-            .join(matrix.businesses, "business_id")
-            .select(
-                "user_no",
-                "business_no",
-                salt_of("business_no", "user_n", self.rows_per_salt).alias("user_salt"),
-                salt_of("user_no", "business_n", self.rows_per_salt).alias("business_salt"),
-                (F.col("rating") - F.lit(matrix.global_mean)).alias("residual"),
-            )
-        )
-
-    def _attach(self, residuals: DataFrame, biases: DataFrame, side: str) -> DataFrame:
-        """Join one side's biases to the ratings. A hot id's bias goes to each of its salts."""
-        salt = every_salt("n", self.rows_per_salt).alias(f"{side}_salt")
-        salted = biases.select(f"{side}_no", salt, "bias")
-        return residuals.join(salted, [f"{side}_no", f"{side}_salt"])
-
-    def _estimate(self, rows: DataFrame, side: str) -> DataFrame:
-        unexplained = F.sum(F.col("residual") - F.col("bias"))
-        return rows.groupBy(f"{side}_no").agg(
-            F.count("*").alias("n"), (unexplained / (self.damping + F.count("*"))).alias("bias")
-        )
-
-
-def _stored_by_id(biases: DataFrame, ids: DataFrame, side: str) -> DataFrame:
-    named = biases.join(ids, f"{side}_no").select(f"{side}_id", F.col("bias").alias(f"{side}_bias"))
-    return materialize(named, "biases")
+        """Start from biases of 0.
+
+        Every estimate is written down. That keeps the lineage short, and lets Spark broadcast it
+        while it is small and split hot ids once it isn't.
+        """
+        entries = matrix.entries.withColumn("residual", F.col("rating") - F.lit(matrix.global_mean))
+        with_users = entries.withColumn("user_bias", F.lit(0.0))
+        for _ in range(self.sweeps):
+            businesses = self._estimate(with_users, "business", given="user")
+            users = self._estimate(entries.join(businesses, "business_no"), "user", given="business")
+            with_users = entries.join(users, "user_no")
+        return BiasModel(matrix, users, businesses)
+
+    def _estimate(self, entries: DataFrame, side: str, given: str) -> DataFrame:
+        unexplained = F.sum(F.col("residual") - F.col(f"{given}_bias"))
+        bias = (unexplained / (self.damping + F.count("*"))).alias(f"{side}_bias")
+        return materialize(entries.groupBy(f"{side}_no").agg(bias), "biases")

@@ -17,7 +17,7 @@ from starcast.concurrency import run_together
 from starcast.functions.nulls import has_all
 from starcast.operators.frames import small_table
 from starcast.operators.keyed import lookup
-from starcast.operators.numbering import number_rows
+from starcast.operators.numbering import number_partitions
 from starcast.operators.salting import every_salt, salt_of
 from starcast.storage.scratch import materialize
 from starcast.storage.versions import Version
@@ -63,55 +63,51 @@ class LatentFactors:
     """
 
     rank: int = 10
-    penalty: float = 0.2
+    penalty: float = 0.15
     iterations: int = 8
-    rows_per_salt: int = 100_000
+    rows_per_salt: int = 50_000
     ratings_per_block: int = 5_000_000
     seed: int = 42
     biases: AlternatingBiases = AlternatingBiases(sweeps=2)
 
     def fit(self, matrix: RatingMatrix) -> FactorModel:
         """Learn biases first, then factors."""
-        spark = matrix.ratings.sparkSession
         biases, user_slots, business_slots = run_together(
-            spark,
+            matrix.entries.sparkSession,
             lambda: self.biases.fit(matrix),
             lambda: self._slots(matrix.users, "user"),
             lambda: self._slots(matrix.businesses, "business"),
         )
-        salted = (
-            biases.predict(matrix.ratings)
-            .join(matrix.users, "user_id")
-            .join(matrix.businesses, "business_id")
-            .withColumn("user_salt", salt_of("business_id", "user_n", self.rows_per_salt))
-            .withColumn("business_salt", salt_of("user_id", "business_n", self.rows_per_salt))
-        )
         residuals = (
-            salted.join(user_slots, ["user_id", "user_salt"])
-            .join(business_slots, ["business_id", "business_salt"])
-            .selectExpr("user_slot AS user", "business_slot AS item", "rating - prediction AS rating")
+            biases.predict_cells(matrix.entries)
+            .withColumn("user_salt", salt_of("business_no", "user_n", self.rows_per_salt))
+            .withColumn("business_salt", salt_of("user_no", "business_n", self.rows_per_salt))
+            .join(user_slots, ["user_no", "user_salt"])
+            .join(business_slots, ["business_no", "business_salt"])
+            .selectExpr("user_slot", "business_slot", "rating - prediction AS residual")
         )
         user_factors, business_factors = self._factorize(residuals, matrix.n_ratings)
         return FactorModel(
             matrix.global_mean,
-            biases.users.join(self._merge(user_slots, user_factors, "user"), "user_id"),
-            biases.businesses.join(
-                self._merge(business_slots, business_factors, "business"), "business_id"
-            ),
+            self._per_id("user", user_slots, user_factors, biases.users),
+            self._per_id("business", business_slots, business_factors, biases.businesses),
         )
 
-    def _slots(self, means: DataFrame, side: str) -> DataFrame:
-        """A dense number for each salt of each id, as ALS needs 32-bit ids."""
+    def _slots(self, ids: DataFrame, side: str) -> DataFrame:
+        """A gapless number for each salt of each id, as ALS takes only 32-bit ids."""
         salt = every_salt(f"{side}_n", self.rows_per_salt).alias(f"{side}_salt")
-        parts = means.select(f"{side}_id", salt).select(F.struct("*").alias("part"))
-        return number_rows(parts, "part", f"{side}_slot", start=0).select("part.*", f"{side}_slot")
+        return number_partitions(ids.select(f"{side}_id", f"{side}_no", salt), f"{side}_slot")
 
     def _factorize(self, residuals: DataFrame, n_ratings: int) -> tuple[DataFrame, DataFrame]:
         spark = residuals.sparkSession
         if n_ratings == 0:
-            return (small_table(spark, [], "id int, features array<float>"),) * 2
+            nothing = small_table(spark, [], "id int, features array<float>")
+            return nothing, nothing
         blocks = max(spark.sparkContext.defaultParallelism, n_ratings // self.ratings_per_block)
         als = ALS(
+            userCol="user_slot",
+            itemCol="business_slot",
+            ratingCol="residual",
             rank=self.rank,
             regParam=self.penalty,
             maxIter=self.iterations,
@@ -123,7 +119,12 @@ class LatentFactors:
         fitted = als.fit(materialize(residuals, "residuals"))
         return fitted.userFactors, fitted.itemFactors
 
-    def _merge(self, slots: DataFrame, factors: DataFrame, side: str) -> DataFrame:
+    def _per_id(self, side: str, slots: DataFrame, factors: DataFrame, bias: DataFrame) -> DataFrame:
         means = F.array(*(F.avg(F.col("features")[i]) for i in range(self.rank)))
-        per_slot = slots.join(factors.withColumnRenamed("id", f"{side}_slot"), f"{side}_slot")
-        return per_slot.groupBy(f"{side}_id").agg(means.alias(f"{side}_factors"))
+        return (
+            slots.join(factors.withColumnRenamed("id", f"{side}_slot"), f"{side}_slot")
+            .join(bias, f"{side}_no")
+            .groupBy(f"{side}_no", f"{side}_id", f"{side}_bias")
+            .agg(means.alias(f"{side}_factors"))
+            .drop(f"{side}_no")
+        )

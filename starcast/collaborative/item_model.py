@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -10,16 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.collaborative.neighbours import NEIGHBOURS, most_similar_first, positive_links
-from starcast.collaborative.ratings import RatingMatrix
+from starcast.collaborative.ratings import CELL, RatingMatrix
 from starcast.collaborative.similarity import PearsonSimilarity
-from starcast.concurrency import run_together
 from starcast.functions.metrics import rmse
 from starcast.operators.frames import summaries_as_rows
 from starcast.operators.intersection import common_members
 from starcast.operators.keyed import lookup, top_per_key
-from starcast.sources.ratings import PAIR
-from starcast.storage.scratch import materialize
-from starcast.storage.versions import Version, VersionedFolder
+from starcast.storage.scratch import Store, materialize
+from starcast.storage.versions import VersionedFolder
 
 
 def weighted_deviation(kept: Column | None = None) -> Column:
@@ -42,86 +40,75 @@ class ItemModel:
     max_walk: int = 1024
 
     @classmethod
-    def fit(cls, rows: DataFrame, similarity: PearsonSimilarity = PearsonSimilarity()) -> ItemModel:
+    def fit(
+        cls,
+        rows: DataFrame,
+        similarity: PearsonSimilarity = PearsonSimilarity(),
+        store: Store = materialize,
+    ) -> ItemModel:
         """Learn from rating rows. Those without both ids and stars are ignored."""
-        matrix = RatingMatrix.from_rows(rows)
-        return cls(matrix, materialize(similarity.compute(matrix), "similarities"))
-
-    def save(self, version: Version) -> None:
-        """Add the ratings, their means and the similarities to a version."""
-        run_together(
-            version.spark,
-            lambda: self.matrix.save(version),
-            lambda: version.write(similarities=self.similarities),
-        )
+        matrix = RatingMatrix.from_rows(rows, store)
+        return cls(matrix, store(similarity.compute(matrix), "similarities"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ItemModel:
-        """Read the model that is published in a folder."""
+        """Read the model that is published in a folder, having been fitted with its `store`."""
         version = VersionedFolder(spark, folder).current()
         return cls(RatingMatrix.load(version), version.read("similarities"))
 
-    def _rated_neighbours(self, pairs: DataFrame) -> DataFrame:
+    def _locate(self, pairs: DataFrame) -> DataFrame:
+        """Store the pairs with their numbers and their `centre`: the best mean that is known."""
+        centre = F.coalesce("business_mean", "user_mean", F.lit(self.matrix.global_mean))
+        located = self.matrix.locate(pairs).select(*pairs.columns, *CELL, centre.alias("centre"))
+        return materialize(located, "pairs")
+
+    def _rated_neighbours(self, located: DataFrame) -> DataFrame:
         """For each distinct pair, every positively similar business that its user rated."""
-        targets = pairs.select(*PAIR).dropna().distinct()
-        rated = self.matrix.ratings.join(self.matrix.businesses, "business_id").select(
-            "user_id",
-            F.col("business_id").alias("neighbour_id"),
+        targets = located.select(*CELL).dropna().distinct()
+        rated = self.matrix.entries.select(
+            "user_no",
+            F.col("business_no").alias("neighbour_no"),
             "rating",
             F.col("business_mean").alias("neighbour_mean"),
         )
         links = positive_links(self.similarities)
         if self.matrix.max_user_n > self.max_walk:
-            return common_members(targets, rated, links, "neighbour_id")
-        return targets.join(rated, "user_id").join(links, ["business_id", "neighbour_id"])
+            return common_members(targets, rated, links, "neighbour_no")
+        return targets.join(rated, "user_no").join(links, ["business_no", "neighbour_no"])
 
-    def _kept_neighbours(self, pairs: DataFrame, k: int) -> DataFrame:
-        return top_per_key(self._rated_neighbours(pairs), PAIR, most_similar_first(), k)
-
-    def _with_means(self, pairs: DataFrame, per_pair: DataFrame) -> DataFrame:
-        """Attach values found per distinct pair, and `centre`: the best mean that is known."""
-        rows = lookup(pairs, materialize(per_pair, "deviations"), *PAIR)
-        rows = lookup(rows, self.matrix.businesses, "business_id")
-        rows = lookup(rows, self.matrix.users, "user_id")
-        centre = F.coalesce("business_mean", "user_mean", F.lit(self.matrix.global_mean))
-        return rows.withColumn("centre", centre)
+    def _per_pair(self, located: DataFrame, k: int, **aggregates: Column) -> DataFrame:
+        """Attach aggregates over each pair's `k` nearest neighbours; null if it has none."""
+        kept = top_per_key(self._rated_neighbours(located), CELL, most_similar_first(), k)
+        return _attach(located, kept, aggregates)
 
     def predict(self, pairs: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
         """Add `prediction`, `n_neighbours` and `basis` to every pair.
 
         A pair without neighbours falls back on the mean of its business, of its user, or of all.
         """
-        per_pair = (
-            self._kept_neighbours(pairs, k)
-            .groupBy(*PAIR)
-            .agg(weighted_deviation().alias("deviation"), F.count("*").cast("int").alias("kept"))
-        )
+        rows = self._per_pair(self._locate(pairs), k, deviation=weighted_deviation(), kept=F.count("*"))
         basis = (
             F.when(F.isnotnull("kept"), "neighbours")
-            .when(F.isnotnull("business_mean"), "business_mean")
-            .when(F.isnotnull("user_mean"), "user_mean")
+            .when(F.isnotnull("business_no"), "business_mean")
+            .when(F.isnotnull("user_no"), "user_mean")
             .otherwise("global_mean")
         )
-        return self._with_means(pairs, per_pair).select(
+        return rows.select(
             *pairs.columns,
             _moved_centre("deviation").alias("prediction"),
-            F.coalesce("kept", F.lit(0)).alias("n_neighbours"),
+            F.coalesce("kept", F.lit(0)).cast("int").alias("n_neighbours"),
             basis.alias("basis"),
         )
 
     def explain(self, pairs: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
         """One row per pair and kept neighbour, with the `weight` that it has in the prediction."""
-        details = ["rank_no", "neighbour_id", "similarity", "rating", "neighbour_mean"]
-        per_pair = (
-            self._kept_neighbours(pairs, k)
-            .groupBy(*PAIR)
-            .agg(F.collect_list(F.struct(*details)).alias("kept"), F.sum("similarity").alias("sum"))
-        )
-        return (
-            pairs.join(materialize(per_pair, "evidence"), list(PAIR))
-            .select(*pairs.columns, "sum", F.inline("kept"))
-            .select(*pairs.columns, *details, (F.col("similarity") / F.col("sum")).alias("weight"))
-        )
+        details = ["similarity", "rating", "neighbour_mean"]
+        kept = F.collect_list(F.struct("rank_no", "neighbour_no", *details))
+        lists = self._per_pair(self._locate(pairs), k, kept=kept, total=F.sum("similarity"))
+        rows = lists.select(*pairs.columns, "total", F.inline("kept"))
+        weight = (F.col("similarity") / F.col("total")).alias("weight")
+        named = self.matrix.with_business_ids(rows, neighbour_id="neighbour_no")
+        return named.select(*pairs.columns, "rank_no", "neighbour_id", *details, weight)
 
     def sweep(self, ratings: DataFrame, ks: Sequence[int], min_commons: Sequence[int]) -> DataFrame:
         """Error and coverage over the ratings for every `k` and `min_common`.
@@ -129,20 +116,20 @@ class ItemModel:
         Neighbours are looked up once. Each is ranked under every minimum that it meets, and every
         `k` is a prefix of that ranking.
         """
-        judged = ratings.dropna(subset="stars")
+        judged = self._locate(ratings.dropna(subset="stars"))
         eligible = (
             self._rated_neighbours(judged)
             .withColumn("min_common", F.explode(F.lit(list(min_commons))))
             .where(F.col("n_common") >= F.col("min_common"))
         )
-        ranked = top_per_key(eligible, [*PAIR, "min_common"], most_similar_first(), max(ks))
+        ranked = top_per_key(eligible, [*CELL, "min_common"], most_similar_first(), max(ks))
         settings = {f"k{k}_min{least}": (k, least) for k, least in product(ks, min_commons)}
-        deviations = (
-            weighted_deviation((F.col("rank_no") <= k) & (F.col("min_common") == least)).alias(name)
+        deviations = {
+            name: weighted_deviation((F.col("rank_no") <= k) & (F.col("min_common") == least))
             for name, (k, least) in settings.items()
-        )
+        }
         rows = (
-            self._with_means(judged, ranked.groupBy(*PAIR).agg(*deviations))
+            _attach(judged, ranked, deviations)
             .dropna(subset="centre")
             .withColumns({f"{name}_prediction": _moved_centre(name) for name in settings})
         )
@@ -159,5 +146,11 @@ class ItemModel:
         return summaries_as_rows(rows, results)
 
 
+def _attach(located: DataFrame, neighbours: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    """Aggregate the neighbours once per distinct pair, and hand the values to all its repeats."""
+    per_pair = neighbours.groupBy(*CELL).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return lookup(located, materialize(per_pair, "neighbourhoods"), *CELL)
+
+
 def _moved_centre(deviation: str) -> Column:
     return F.col("centre") + F.coalesce(deviation, F.lit(0.0))

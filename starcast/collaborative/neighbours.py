@@ -17,23 +17,28 @@ NEIGHBOURS = 20
 
 
 def positive_links(similarities: DataFrame) -> DataFrame:
-    """The positive similarities in both directions, from `business_id` to `neighbour_id`."""
+    """The positive similarities in both directions, from `business_no` to `neighbour_no`."""
     positive = similarities.where(F.col("similarity") > 0)
-    columns = ("business_id", "neighbour_id", "n_common", "similarity")
-    forth = positive.select("business_a", "business_b", "n_common", "similarity").toDF(*columns)
-    back = positive.select("business_b", "business_a", "n_common", "similarity").toDF(*columns)
+    columns = ("business_no", "neighbour_no", "n_common", "similarity")
+    forth = positive.select("a", "b", "n_common", "similarity").toDF(*columns)
+    back = positive.select("b", "a", "n_common", "similarity").toDF(*columns)
     return forth.unionByName(back)
 
 
 def most_similar_first() -> list[Column]:
     """The order of neighbours; the id breaks ties, so the order is total."""
-    return [F.desc("similarity"), F.asc("neighbour_id")]
+    return [F.desc("similarity"), F.asc("neighbour_no")]
 
 
 def nearest(similarities: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """Each business's `k` most similar businesses, ranked in `rank_no`."""
-    ranked = top_per_key(positive_links(similarities), ["business_id"], most_similar_first(), k)
-    return ranked.select("business_id", "rank_no", "neighbour_id", "n_common", "similarity")
+    return top_per_key(positive_links(similarities), ["business_no"], most_similar_first(), k)
+
+
+def with_ids(lists: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """Neighbour lists by `business_id` and `neighbour_id`."""
+    named = matrix.with_business_ids(lists, business_id="business_no", neighbour_id="neighbour_no")
+    return named.select("business_id", "rank_no", "neighbour_id", "n_common", "similarity")
 
 
 @dataclass(frozen=True)
@@ -62,16 +67,16 @@ class ApproximateNeighbours:
             audit = audit or self._exact_sample(matrix)
             if recall(lists, audit) >= self.min_recall:
                 return lists
-            lightest_left_out = matrix.users_above(limit).agg(F.min("user_n")).first()[0]
-            limit = 4 * lightest_left_out
+            left_out = matrix.users.where(F.col("user_n") > limit)
+            limit = 4 * left_out.agg(F.min("user_n")).first()[0]
         return nearest(self.similarity.compute(matrix), self.k)
 
     def _exact_sample(self, matrix: RatingMatrix) -> DataFrame:
         eligible = matrix.businesses.where(F.col("business_n") >= self.similarity.min_common)
-        drawn = eligible.select("business_id").orderBy(F.xxhash64("business_id"))
-        sample = materialize(drawn.limit(self.audit_size), "audited")
+        drawn = eligible.orderBy(F.xxhash64("business_id")).limit(self.audit_size)
+        sample = materialize(drawn.select("business_no"), "audited")
         lists = nearest(self.similarity.compute(matrix, involving=sample), self.k)
-        return materialize(lists.join(sample, "business_id", "semi"), "audit")
+        return materialize(lists.join(sample, "business_no", "semi"), "audit")
 
 
 def _share_of_work_above(matrix: RatingMatrix, limit: int) -> float:
@@ -88,6 +93,6 @@ def recall(lists: DataFrame, exact: DataFrame) -> float:
     found, wanted = map_together(
         lists.sparkSession,
         lambda rows: rows.agg(F.sum("similarity"), F.count_if(F.col("rank_no") == 1)).first(),
-        [lists.join(exact, "business_id", "semi"), exact],
+        [lists.join(exact, "business_no", "semi"), exact],
     )
     return min((part or 0) / whole if whole else 1.0 for part, whole in zip(found, wanted))

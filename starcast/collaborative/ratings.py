@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.concurrency import map_together
+from starcast.concurrency import run_together
 from starcast.functions.numbers import floor_power_of_two
+from starcast.operators.keyed import lookup
 from starcast.sources.ratings import PAIR, is_usable
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import Store, materialize
 from starcast.storage.versions import Version
 
 SIDES = ("user", "business")
+CELL = ("user_no", "business_no")
 
 
 def pair_totals(rows: DataFrame) -> DataFrame:
@@ -36,13 +38,15 @@ def side_means(ratings: DataFrame, side: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RatingMatrix:
-    """Stored tables of the averaged ratings and of their means per user and per business.
+    """The averaged ratings, as three stored tables.
 
-    Both tables of means also give each id a unique number, `user_no` or `business_no`, which
-    stands in for the much longer id in the largest shuffles.
+    `users` and `businesses` hold each id's count and mean, and a number for it. Business numbers
+    rise with the id, so they also break ties as ids would. `entries` holds each `rating` by
+    `user_no` and `business_no`, beside `user_n`, `business_n` and `business_mean`. The large
+    shuffles thus carry 8-byte keys, and ids return only in the results.
     """
 
-    ratings: DataFrame
+    entries: DataFrame
     users: DataFrame
     businesses: DataFrame
     n_ratings: int
@@ -50,43 +54,59 @@ class RatingMatrix:
     max_user_n: int
 
     @classmethod
-    def from_rows(cls, rows: DataFrame) -> RatingMatrix:
+    def from_rows(cls, rows: DataFrame, store: Store = materialize) -> RatingMatrix:
         """Build the matrix from rating rows, in which a pair may come many times."""
-        return cls.from_ratings(materialize(averaged(pair_totals(rows)), "ratings"))
+        return cls.from_ratings(materialize(averaged(pair_totals(rows)), "ratings"), store)
 
     @classmethod
-    def from_ratings(cls, ratings: DataFrame) -> RatingMatrix:
+    def from_ratings(cls, ratings: DataFrame, store: Store = materialize) -> RatingMatrix:
         """Build the matrix from a stored table of averaged ratings."""
-
-        def stored_means(side: str) -> DataFrame:
-            means = side_means(ratings, side)
-            return materialize(means.withColumn(f"{side}_no", F.monotonically_increasing_id()), side)
-
-        users, businesses = map_together(ratings.sparkSession, stored_means, SIDES)
-        n = F.col("user_n")
-        size, mean, most = users.agg(
-            F.sum(n), F.sum(n * F.col("user_mean")) / F.sum(n), F.max(n)
-        ).first()
-        return cls(ratings, users, businesses, size or 0, mean, most or 0)
-
-    def users_above(self, n: int) -> DataFrame:
-        """`user_id` and `user_n` of the users who rated more than `n` businesses."""
-        return self.users.where(F.col("user_n") > n).select("user_id", "user_n")
-
-    def save(self, version: Version) -> None:
-        """Add the three tables and their summary to a version."""
-        version.write(ratings=self.ratings, users=self.users, businesses=self.businesses)
-        version.notes["rating_matrix"] = {
-            "n_ratings": self.n_ratings,
-            "global_mean": self.global_mean,
-            "max_user_n": self.max_user_n,
-        }
+        number = F.monotonically_increasing_id()
+        per_user, per_business = (side_means(ratings, side) for side in SIDES)
+        in_id_order = per_business.orderBy("business_id")
+        users, businesses = run_together(
+            ratings.sparkSession,
+            lambda: store(per_user.withColumn("user_no", number), "users"),
+            lambda: store(in_id_order.withColumn("business_no", number), "businesses"),
+        )
+        entries = (
+            ratings.join(businesses, "business_id")
+            .join(users, "user_id")
+            .select(*CELL, "rating", "user_n", "business_n", "business_mean")
+        )
+        stored, summary = run_together(
+            ratings.sparkSession, lambda: store(entries, "entries"), lambda: _summarize(users)
+        )
+        return cls(stored, users, businesses, *summary)
 
     @classmethod
     def load(cls, version: Version) -> RatingMatrix:
-        """Read what `save` wrote."""
-        tables = map(version.read, ("ratings", "users", "businesses"))
-        return cls(*tables, **version.notes["rating_matrix"])
+        """Read a matrix that was built with `version.store`."""
+        entries, users, businesses = map(version.read, ("entries", "users", "businesses"))
+        return cls(entries, users, businesses, *_summarize(users))
+
+    def locate(self, pairs: DataFrame) -> DataFrame:
+        """Add the number, count and mean of each pair's user and business; null if unknown."""
+        return lookup(lookup(pairs, self.businesses, "business_id"), self.users, "user_id")
+
+    def with_business_ids(self, rows: DataFrame, **numbers: str) -> DataFrame:
+        """Replace columns of business numbers by columns of ids, under the given names."""
+        for name, number in numbers.items():
+            ids = self.businesses.select("business_no", "business_id").toDF(number, name)
+            rows = rows.join(ids, number).drop(number)
+        return rows
+
+    def with_pair_ids(self, rows: DataFrame) -> DataFrame:
+        """Replace `user_no` and `business_no` by the ids."""
+        named = rows.join(self.users.select("user_no", "user_id"), "user_no").drop("user_no")
+        return self.with_business_ids(named, business_id="business_no")
+
+
+def _summarize(users: DataFrame) -> tuple[int, float | None, int]:
+    """The number of all ratings, their mean, and the most that one user has."""
+    n = F.col("user_n")
+    size, mean, most = users.agg(F.sum(n), F.sum(n * F.col("user_mean")) / F.sum(n), F.max(n)).first()
+    return size or 0, mean, most or 0
 
 
 def degree_profile(ratings: DataFrame, side: str) -> DataFrame:

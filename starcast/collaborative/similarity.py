@@ -20,7 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.collaborative.ratings import RatingMatrix
+from starcast.collaborative.ratings import CELL, RatingMatrix
+from starcast.functions.numbers import rounded
 from starcast.operators.intersection import common_members
 from starcast.operators.keyed import lookup, top_per_key
 from starcast.operators.salting import every_salt, salt_of
@@ -37,48 +38,45 @@ class PearsonSimilarity:
     block_size: int = 512
 
     def compute(self, matrix: RatingMatrix, involving: DataFrame | None = None) -> DataFrame:
-        """`business_a` < `business_b`, `n_common` and `similarity`, rounded to 9 decimals.
+        """Business numbers `a` < `b`, their `n_common` and their `similarity` to 9 decimals.
 
         There is no row if either business has the same rating from all the common users.
-        `involving`, a stored table of distinct `business_id`, asks only for rows that name one.
+        `involving`, a stored table of distinct `business_no`, asks only for rows that name one.
         """
         entries = self._entries(matrix, involving)
         # Holding a user back pays once their terms alone outnumber all ratings.
         extreme = max(self.block_size, math.isqrt(2 * matrix.n_ratings))
         if matrix.max_user_n <= extreme:
-            return self._correlate(self._tile_sums(entries, matrix.max_user_n), matrix)
-        entries = materialize(entries, "entries")
+            return self._correlate(self._tile_sums(entries, matrix.max_user_n))
         heavy = entries.where(F.col("user_n") > extreme)
         heaviest_first = [F.desc("user_n"), F.asc("user_no")]
         held = top_per_key(heavy, ["business_no"], heaviest_first, self.min_common - 1)
-        marks = held.select("user_no", "business_no", F.lit(True).alias("held"))
-        heavy = materialize(lookup(heavy, marks, "user_no", "business_no").fillna(False), "heavy")
+        marks = held.select(*CELL, F.lit(True).alias("held"))
+        heavy = materialize(lookup(heavy, marks, *CELL).fillna(False), "heavy")
         proposing = entries.where(F.col("user_n") <= extreme).unionByName(
             heavy.where(~F.col("held")).drop("held")
         )
         sums = self._tile_sums(proposing, matrix.max_user_n)
-        return self._correlate(_add_held_terms(sums, heavy), matrix)
+        return self._correlate(_add_held_terms(sums, heavy))
 
     def compute_via_light_users(self, matrix: RatingMatrix, max_user_n: int) -> DataFrame:
         """Those rows of `compute` whose businesses share a user with at most `max_user_n` ratings.
 
         All heavier users are held back, so the values are the true ones but rows may be missing.
         """
-        entries = materialize(self._entries(matrix, None), "entries")
+        entries = self._entries(matrix, None)
         sums = self._tile_sums(entries.where(F.col("user_n") <= max_user_n), max_user_n)
         heavy = entries.where(F.col("user_n") > max_user_n).withColumn("held", F.lit(True))
-        return self._correlate(_add_held_terms(sums, heavy), matrix)
+        return self._correlate(_add_held_terms(sums, heavy))
 
     def _entries(self, matrix: RatingMatrix, involving: DataFrame | None) -> DataFrame:
-        """The ratings of businesses with enough users, by number, and whether they are `wanted`."""
-        businesses = matrix.businesses.where(F.col("business_n") >= self.min_common)
-        rows = matrix.ratings.join(businesses, "business_id").join(matrix.users, "user_id")
+        """The ratings of businesses with enough users, and whether those are `wanted`."""
+        eligible = matrix.entries.where(F.col("business_n") >= self.min_common)
+        entries = eligible.select(*CELL, "rating", "user_n")
         if involving is None:
-            rows = rows.withColumn("wanted", F.lit(True))
-        else:
-            marks = involving.select("business_id", F.lit(True).alias("wanted"))
-            rows = lookup(rows, marks, "business_id").fillna(False)
-        return rows.select("user_no", "user_n", "business_no", "rating", "wanted")
+            return entries.withColumn("wanted", F.lit(True))
+        marks = involving.select("business_no", F.lit(True).alias("wanted"))
+        return lookup(entries, marks, "business_no").fillna(False)
 
     def _tile_sums(self, entries: DataFrame, max_user_n: int) -> DataFrame:
         """The six sums over these entries, for every two businesses of which one is wanted."""
@@ -124,26 +122,21 @@ class PearsonSimilarity:
             .select("left", "right")
         )
 
-    def _correlate(self, sums: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    def _correlate(self, sums: DataFrame) -> DataFrame:
         n, x, y, xx, yy, xy = map(F.col, _SUMS)
         spread_x, spread_y = n * xx - x * x, n * yy - y * y
         # The most that rounding in sums of n terms can leave of a spread that is really 0.
         noise = 2 * sys.float_info.epsilon * n * n
         pearson = (n * xy - x * y) / F.sqrt(spread_x * spread_y)
-        similarity = F.round(F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0)), 9)
-        ids = matrix.businesses.select("business_no", "business_id")
-        return (
-            sums.where((n >= self.min_common) & (spread_x > noise * xx) & (spread_y > noise * yy))
-            .select("a", "b", n.alias("n_common"), similarity.alias("similarity"))
-            .join(ids.toDF("a", "id_a"), "a")
-            .join(ids.toDF("b", "id_b"), "b")
-            .select(
-                F.least("id_a", "id_b").alias("business_a"),
-                F.greatest("id_a", "id_b").alias("business_b"),
-                "n_common",
-                "similarity",
-            )
-        )
+        similarity = rounded(F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0)), 9)
+        defined = (n >= self.min_common) & (spread_x > noise * xx) & (spread_y > noise * yy)
+        return sums.where(defined).select("a", "b", n.alias("n_common"), similarity.alias("similarity"))
+
+
+def with_ids(similarities: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """The similarities between `business_a` and `business_b`, the smaller id first."""
+    named = matrix.with_business_ids(similarities, business_a="a", business_b="b")
+    return named.select("business_a", "business_b", "n_common", "similarity")
 
 
 def _terms(co_ratings: DataFrame) -> DataFrame:

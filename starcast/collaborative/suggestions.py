@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.collaborative.item_model import ItemModel
 from starcast.collaborative.neighbours import nearest
+from starcast.collaborative.ratings import CELL
+from starcast.concurrency import map_together
+from starcast.features.profiles import Profile
+from starcast.functions.numbers import rounded
 from starcast.models.predictor import Predictor
-from starcast.operators.frames import summaries_as_rows, union_all
+from starcast.operators.frames import summaries_as_rows
 from starcast.operators.keyed import count_per_key, lookup, top_per_key
 from starcast.sources.ratings import PAIR, is_usable
 from starcast.storage.scratch import materialize
@@ -19,7 +24,7 @@ SUGGESTIONS = 10
 
 
 def candidates(model: ItemModel, max_user_n_per_task: int = 4096) -> DataFrame:
-    """The unrated businesses in the neighbour lists of those that a user rated.
+    """The unrated businesses in the neighbour lists of those that a user rated, by number.
 
     `score` is the candidate's mean, moved by how the user rated its `n_sources` sources.
 
@@ -28,56 +33,64 @@ def candidates(model: ItemModel, max_user_n_per_task: int = 4096) -> DataFrame:
     Those of heavier users are summed up wherever they arise, and spread by candidate.
     """
     matrix = model.matrix
-    means = matrix.businesses.select("business_id", "business_mean")
-    lists = materialize(
+    means = matrix.businesses.select("business_no", "business_mean").toDF("neighbour_no", "mean")
+    lists = (
         nearest(model.similarities)
-        .join(means, "business_id")
-        .join(means.toDF("neighbour_id", "neighbour_mean"), "neighbour_id"),
-        "neighbours",
+        .join(means, "neighbour_no")
+        .groupBy("business_no")
+        .agg(F.collect_list(F.struct("neighbour_no", "similarity", "mean")).alias("neighbours"))
     )
-    if matrix.max_user_n <= max_user_n_per_task:
-        return _tally(_votes(matrix.ratings, lists).repartition("user_id"))
-    heavy_users = matrix.users_above(max_user_n_per_task)
-    light = _votes(matrix.ratings.join(heavy_users, "user_id", "anti"), lists)
-    heavy = _votes(matrix.ratings.join(heavy_users, "user_id", "semi"), lists)
-    return _tally(light.repartition("user_id")).unionByName(_tally(heavy))
-
-
-def _votes(ratings: DataFrame, lists: DataFrame) -> DataFrame:
-    """The votes, and for each rated business a veto: a row without a similarity."""
-    deviation = F.col("rating") - F.col("business_mean")
-    votes = ratings.join(lists, "business_id").select(
-        "user_id",
-        F.col("neighbour_id").alias("business_id"),
-        "similarity",
-        (F.col("neighbour_mean") + deviation).alias("vote"),
+    sources = lookup(matrix.entries, materialize(lists, "neighbours"), "business_no")
+    ordinary = F.col("user_n") <= max_user_n_per_task
+    found = _tally(sources.where(ordinary).repartition("user_no").sortWithinPartitions("user_no"))
+    if matrix.max_user_n > max_user_n_per_task:
+        found = found.unionByName(_tally(sources.where(~ordinary)))
+    return found
+
+
+def _tally(sources: DataFrame) -> DataFrame:
+    """Count the votes. A rating also casts a veto, a vote without weight, on its own business."""
+    nothing = F.lit(None).cast("double")
+    veto = F.struct(
+        F.col("business_no").alias("neighbour_no"), nothing.alias("similarity"), nothing.alias("mean")
     )
-    return union_all([votes, ratings.select(*PAIR)])
-
-
-def _tally(votes: DataFrame) -> DataFrame:
-    tallied = votes.groupBy(*PAIR).agg(
-        (F.sum(F.col("similarity") * F.col("vote")) / F.sum("similarity")).alias("score"),
-        F.count("similarity").alias("n_sources"),
-        F.bool_or(F.isnull("similarity")).alias("rated"),
+    votes = sources.select(
+        "user_no",
+        (F.col("rating") - F.col("business_mean")).alias("deviation"),
+        F.inline(F.concat(F.coalesce("neighbours", F.array()), F.array(veto))),
+    )
+    weight, vote = F.col("similarity"), F.col("mean") + F.col("deviation")
+    tallied = votes.groupBy("user_no", F.col("neighbour_no").alias("business_no")).agg(
+        (F.sum(weight * vote) / F.sum(weight)).alias("score"),
+        F.count("*").alias("n_sources"),
+        F.bool_or(weight.isNull()).alias("vetoed"),
     )
-    return tallied.where(~F.col("rated")).drop("rated")
+    return tallied.where(~F.col("vetoed")).drop("vetoed")
 
 
 def suggest(model: ItemModel, n: int = SUGGESTIONS) -> DataFrame:
     """Each user's `n` best candidates. Scores that agree to 9 decimals tie, and the id decides."""
-    order = [F.round("score", 9).desc(), F.asc("business_id")]
-    best = top_per_key(candidates(model), ["user_id"], order, n)
+    order = [rounded("score", 9).desc(), F.asc("business_no")]
+    best = model.matrix.with_pair_ids(top_per_key(candidates(model), ["user_no"], order, n))
     return best.select("user_id", "rank_no", "business_id", "score", "n_sources")
 
 
-def rerank(pairs: DataFrame, predictor: Predictor, n: int = SUGGESTIONS) -> DataFrame:
-    """Each user's `n` candidate pairs that the predictor scores highest, of those it can score."""
-    scored = predictor.score(pairs.select(*PAIR)).where("complete")
-    stored = materialize(scored.select(*PAIR, F.col("prediction").alias("score")), "candidates")
+def rerank(model: ItemModel, predictor: Predictor, n: int = SUGGESTIONS) -> DataFrame:
+    """Each user's `n` candidates that the predictor scores highest, of those that it can score."""
+    matrix = model.matrix
+
+    def by_number(profile: Profile) -> Profile:
+        side, number = (matrix.users, "user_no") if profile.key == "user_id" else (matrix.businesses, "business_no")
+        table = profile.table.join(side, profile.key).select(number, *profile.ranges)
+        return replace(profile, key=number, table=materialize(table, "profile"))
+
+    profiles = map_together(matrix.users.sparkSession, by_number, predictor.features.profiles)
+    numbered = Predictor(replace(predictor.features, profiles=tuple(profiles)), predictor.model)
+    scored = numbered.score(candidates(model).select(*CELL)).where("complete")
+    stored = materialize(scored.select(*CELL, F.col("prediction").alias("score")), "candidates")
     usable = stored.dropna(subset="score")
-    best = top_per_key(usable, ["user_id"], [F.desc("score"), F.asc("business_id")], n)
-    counted = best.join(count_per_key("user_id", n_candidates=usable), "user_id")
+    best = top_per_key(usable, ["user_no"], [F.desc("score"), F.asc("business_no")], n)
+    counted = matrix.with_pair_ids(best.join(count_per_key("user_no", n_candidates=usable), "user_no"))
     return counted.select("user_id", "rank_no", "n_candidates", "business_id", "score")
 
 

@@ -13,6 +13,11 @@ from starcast.sources.site import Site
 KEY = "business_id"
 
 
+def ids(profiles: DataFrame) -> DataFrame:
+    """Each business that has a profile, once."""
+    return profiles.select(KEY).distinct()
+
+
 def attributes(profiles: DataFrame) -> DataFrame:
     """`stars` and `review_count` of each business's last line, and its number of lines."""
     lines = profiles.select(KEY, "file_pos", finite("stars").alias("stars"), "review_count")

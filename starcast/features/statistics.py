@@ -32,12 +32,12 @@ def _bin_of(value: Column, bins: int) -> Column:
 def histograms(rows: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:
     """Per scaled feature and bin: the `train` and `val` rows in it, and the mean training stars."""
     training = F.col("dataset") == "train"
-    binned = rows.select(
+    values = rows.select(
         training.alias("training"),
         F.when(training, F.col("stars")).alias("stars"),
-        F.posexplode(F.array(*(_bin_of(F.col(name), bins) for name in features))).alias("i", "bin"),
+        F.posexplode(F.array(*features)).alias("i", "value"),
     )
-    filled = binned.groupBy("i", "bin").agg(
+    filled = values.groupBy("i", _bin_of(F.col("value"), bins).alias("bin")).agg(
         F.count_if("training").alias("n_train"),
         F.count_if(~F.col("training")).alias("n_val"),
         F.avg("stars").alias("mean_stars"),

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r" *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def is_finite(value: Column | str) -> Column:
     """Whether a double is neither NaN nor infinite; Spark orders NaN above infinity."""
     return F.abs(value) < math.inf
@@ -19,7 +23,7 @@ def is_finite(value: Column | str) -> Column:
 
 def finite(value: Column | str) -> Column:
     """The value, or null where it is NaN or infinite."""
-    return F.when(is_finite(value), F.col(value) if isinstance(value, str) else value)
+    return F.when(is_finite(value), _column(value))
 
 
 def parse_decimal(text: Column) -> Column:
@@ -27,6 +31,13 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{DECIMAL_PATTERN}\z"), finite(text.try_cast("double")))
 
 
+def rounded(value: Column | str, decimals: int) -> Column:
+    """Round a double in floating point. `F.round` builds a BigDecimal for every row."""
+    scale = 10.0**decimals
+    # Adding zero turns the -0.0 of a tiny negative value into 0.0.
+    return F.rint(_column(value) * scale) / scale + 0.0
+
+
 def floor_power_of_two(count: Column) -> Column:
     """The greatest power of two that is not above a positive whole number."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(count)) - 1)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.collaborative.ratings import RatingMatrix, averaged, pair_totals
-from starcast.collaborative.similarity import PearsonSimilarity
+from starcast.collaborative.similarity import PearsonSimilarity, with_ids
 from starcast.concurrency import run_together
 from starcast.features import businesses, users
 from starcast.features.profiles import business_profile, user_profile
@@ -201,30 +201,27 @@ class SimilarityTables(MaintainedTables):
 
     def _write_first(self, site: Site, version: Version) -> None:
         matrix = self._write_totals(version, pair_totals(site.ratings("train")))
-        version.write(similarities=self.similarity.compute(matrix))
+        version.write(similarities=with_ids(self.similarity.compute(matrix), matrix))
 
     def _write_next(self, old: Version, delivery: Delivery, new: Version) -> None:
         delivered = pair_totals(delivery.accepted(RATING))
-        matrix, touched = run_together(
-            self.spark,
-            lambda: self._write_totals(new, add_totals(PAIR, old.read("totals"), delivered)),
-            lambda: materialize(delivered.select("business_id").distinct(), "touched"),
-        )
+        matrix = self._write_totals(new, add_totals(PAIR, old.read("totals"), delivered))
+        rated = delivered.select("business_id").distinct()
+        touched = materialize(matrix.businesses.join(rated, "business_id"), "touched")
         keys = ("business_a", "business_b")
         before = old.read("similarities").withColumn("previous_similarity", F.col("similarity"))
         kept = before
         for key in keys:
-            kept = kept.join(touched.toDF(key), key, "anti")
+            kept = kept.join(touched.select(F.col("business_id").alias(key)), key, "anti")
         recomputed = lookup(
-            self.similarity.compute(matrix, involving=touched),
+            with_ids(self.similarity.compute(matrix, involving=touched), matrix),
             before.select(*keys, "previous_similarity"),
             *keys,
         )
         new.write(similarities=recomputed.unionByName(kept))
 
     def _write_totals(self, version: Version, totals: DataFrame) -> RatingMatrix:
-        version.write(totals=totals)
-        return RatingMatrix.from_ratings(averaged(version.read("totals")))
+        return RatingMatrix.from_ratings(averaged(version.store(totals, "totals")))
 
 
 class RatingLog(MaintainedTables):

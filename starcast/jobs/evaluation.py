@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starcast.collaborative.ratings import RatingMatrix, averaged, pair_totals
 from starcast.concurrency import run_together
 from starcast.functions.metrics import error, mae, rmse, squared_error
+from starcast.functions.numbers import rounded
 from starcast.models.profile_means import ProfileMeans
 from starcast.operators.frames import small_table, summaries_as_rows
 from starcast.operators.keyed import lookup, top_overall
@@ -74,7 +75,7 @@ def _judged(scored: DataFrame) -> DataFrame:
 
 def error_bands(scored: DataFrame, last_band: int = 4) -> DataFrame:
     """How many predictions miss by under one star, by one to two and so on, and to which side."""
-    miss = F.round(error(), 9)
+    miss = rounded(error(), 9)
     counts = (
         _judged(scored)
         .select(miss.alias("miss"))

@@ -183,7 +183,7 @@ def cross_validate_depth(
     return version
 
 
-def blend(training: TrainingSet, pairs: DataFrame, tuning_folds: int = 5) -> DataFrame:
+def blend(training: TrainingSet, pairs: DataFrame, tuning_folds: int = 10) -> DataFrame:
     """Mix item-based filtering, by `weight`, with the trees; the former alone if the latter can't.
 
     The weight is the least-squares choice on one fold of the training ratings, which a second

@@ -18,8 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.collaborative.item_model import ItemModel
-from starcast.collaborative.ratings import RatingMatrix
-from starcast.collaborative.similarity import PearsonSimilarity
 from starcast.concurrency import run_together
 from starcast.features.profiles import FeatureSet, business_only_features, full_features
 from starcast.functions.metrics import rmse
@@ -127,9 +125,8 @@ def predict_by_similar_items(
 
 def train_item_model(spark: SparkSession, ratings_path: str, model_folder: str) -> Version:
     """Publish the averaged ratings, their means and the similarities, for `ItemModel.load`."""
-    matrix = RatingMatrix.from_rows(read_ratings(spark, ratings_path))
     with VersionedFolder(spark, model_folder).publish() as version:
-        ItemModel(matrix, PearsonSimilarity().compute(matrix)).save(version)
+        ItemModel.fit(read_ratings(spark, ratings_path), store=version.store)
     return version
 
 

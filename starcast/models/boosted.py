@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from starcast.functions.nulls import has_all
 from starcast.models.base import LABEL, Model, UntrainedModel
-from starcast.operators.frames import spread
 from starcast.storage.versions import Version
 
 _VECTOR = "_features"
@@ -27,6 +26,18 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return assembler.transform(rows)
 
 
+def _balanced(examples: DataFrame, n: int, rows_per_task: int = 25_000) -> DataFrame:
+    """Even out a table that fits one wave of tasks, into tasks that are worth starting.
+
+    Boosting runs every task dozens of times. A larger table keeps the splits of its files.
+    """
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    if examples.rdd.getNumPartitions() >= cores and n >= cores * rows_per_task:
+        return examples
+    tasks = max(2, min(cores, n // rows_per_task))
+    return examples.repartition(tasks, "file_pos").sortWithinPartitions("file_pos")
+
+
 @dataclass(frozen=True)
 class BoostedModel:
     """Fitted trees, and the columns that feed them."""
@@ -88,7 +99,8 @@ class BoostedTrees:
 
     def fit(self, examples: DataFrame, features: Sequence[str]) -> Model:
         """Fit the trees to the stars."""
-        if examples.isEmpty():
+        n = examples.count()
+        if n == 0:
             return UntrainedModel()
         regressor = GBTRegressor(
             featuresCol=_VECTOR,
@@ -102,5 +114,5 @@ class BoostedTrees:
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
         )
-        rows = _with_vector(spread(examples.select(*features, LABEL)), features)
+        rows = _with_vector(_balanced(examples.select("file_pos", *features, LABEL), n), features)
         return BoostedModel(regressor.fit(rows), tuple(features))

@@ -13,7 +13,7 @@ import io
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import ClassVar
 
 import numpy as np
@@ -32,6 +32,11 @@ WANTED_STEPS_PER_EPOCH = 400
 MIN_BATCH_SIZE = 8
 
 
+def _cache_sized(block: np.ndarray, rows: int = 256) -> list[np.ndarray]:
+    """Cut a block into parts whose activations fit the processor's cache."""
+    return np.split(block, range(rows, len(block), rows))
+
+
 def _save_arrays(version: Version, name: str, **arrays: np.typing.ArrayLike) -> None:
     content = io.BytesIO()
     np.savez(content, **arrays)
@@ -82,7 +87,8 @@ class DenseModel:
         @F.arrow_udf("double")
         def forward(*columns: pa.Array) -> pa.Array:
             x = as_matrix(columns)
-            return pa.array(network.predict(x), mask=np.isnan(x).any(axis=1))
+            outputs = np.concatenate([network.predict(part) for part in _cache_sized(x)])
+            return pa.array(outputs, mask=np.isnan(x).any(axis=1))
 
         return rows.withColumn(output, forward(*self.features))
 
@@ -220,9 +226,9 @@ def _loss_and_gradient(
 ) -> tuple[int, float, np.ndarray]:
     def measure(blocks: Iterator[np.ndarray]) -> np.ndarray:
         total = np.zeros(2 + network.parameters.size)
-        for block in blocks:
-            loss, gradient = network.loss_and_gradient(block[:, :-1], block[:, -1])
-            total += np.concatenate([[len(block), loss], gradient])
+        for part in chain.from_iterable(map(_cache_sized, blocks)):
+            loss, gradient = network.loss_and_gradient(part[:, :-1], part[:, -1])
+            total += np.concatenate([[len(part), loss], gradient])
         return total
 
     total = sum_over_partitions(rows, measure, partitions)

@@ -35,12 +35,16 @@ def number_runs(rows: DataFrame, run_keys: Sequence[str], name: str, start: int
     )
 
 
+def number_partitions(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number rows in the order in which they lie, partition by partition."""
+    return number_runs(rows.withColumn("_run", F.spark_partition_id()), ["_run"], name, start)
+
+
 def number_rows(
     rows: DataFrame, order: str = "file_pos", name: str = "row_no", start: int = 1
 ) -> DataFrame:
     """Number rows by a column whose values don't repeat."""
-    ordered = rows.repartitionByRange(order).sortWithinPartitions(order)
-    return number_runs(ordered.withColumn("_run", F.spark_partition_id()), ["_run"], name, start)
+    return number_partitions(rows.orderBy(order), name, start)
 
 
 def dense_index(rows: DataFrame, key: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.operators.frames import small_table
+
 
 class Range(NamedTuple):
     """How many non-null values a column has, and the least and greatest of them."""
@@ -41,6 +43,13 @@ def measure_ranges(rows: DataFrame, columns: Iterable[str]) -> dict[str, Range]:
     return {name: Range(*found) for name, found in rows.agg(*summaries).first().asDict().items()}
 
 
+def ranges_table(spark: SparkSession, ranges: Mapping[str, Range]) -> DataFrame:
+    """One row for each feature's range."""
+    rows = [(feature, *found, found.width) for feature, found in sorted(ranges.items())]
+    schema = "feature string, n bigint, min_value double, max_value double, value_range double"
+    return small_table(spark, rows, schema)
+
+
 def with_scaled(rows: DataFrame, **sources: str) -> DataFrame:
     """Add each named column as its source, scaled over these very rows, which are read twice."""
     ranges = measure_ranges(rows, sources.values())

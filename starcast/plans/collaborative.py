@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.collaborative import ratings, suggestions
+from starcast.collaborative import neighbours, ratings, similarity, suggestions
 from starcast.collaborative.biases import AlternatingBiases
 from starcast.collaborative.factors import FactorModel, LatentFactors
 from starcast.collaborative.item_model import ItemModel
-from starcast.collaborative.neighbours import ApproximateNeighbours, nearest
 from starcast.collaborative.ratings import SIDES, RatingMatrix
 from starcast.features import businesses
 from starcast.jobs import evaluation, predict
@@ -54,17 +53,21 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson similarity of businesses with three or more common users, saved as a model."""
     ratings_path, folder = Site(spark, data_dir).ratings_path("train"), scratch_path(spark, "model")
-    return predict.train_item_model(spark, ratings_path, folder).read("similarities")
+    predict.train_item_model(spark, ratings_path, folder)
+    model = ItemModel.load(spark, folder)
+    return similarity.with_ids(model.similarities, model.matrix)
 
 
 def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's twenty most similar businesses."""
-    return nearest(_item_model(Site(spark, data_dir)).similarities)
+    model = _item_model(Site(spark, data_dir))
+    return neighbours.with_ids(neighbours.nearest(model.similarities), model.matrix)
 
 
 def approx_item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the lists of `item_neighbours`, without pairing up the ratings of heavy raters."""
-    return ApproximateNeighbours().find(_matrix(Site(spark, data_dir)))
+    matrix = _matrix(Site(spark, data_dir))
+    return neighbours.with_ids(neighbours.ApproximateNeighbours().find(matrix), matrix)
 
 
 def predict_ratings_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:

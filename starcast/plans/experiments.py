@@ -52,9 +52,9 @@ def blend_trees_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten suggestions per user: item-based filtering proposes them and the trees order them."""
     site = Site(spark, data_dir)
-    candidates, predictor = run_together(
+    model, predictor = run_together(
         spark,
-        lambda: suggestions.candidates(ItemModel.fit(site.ratings("train"))),
+        lambda: ItemModel.fit(site.ratings("train")),
         lambda: training_set(site).fit(BoostedTrees()),
     )
-    return suggestions.rerank(candidates, predictor)
+    return suggestions.rerank(model, predictor)

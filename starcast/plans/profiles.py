@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.concurrency import run_together
 from starcast.features import audits, businesses, profiles, users
-from starcast.operators.frames import small_table, stack
+from starcast.operators.frames import stack
 from starcast.operators.numbering import dense_index
-from starcast.operators.scaling import with_scaled
+from starcast.operators.scaling import ranges_table, with_scaled
 from starcast.sources.site import Site
 from starcast.storage.scratch import materialize, scratch_path
 from starcast.storage.versions import VersionedFolder
@@ -64,9 +64,7 @@ def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: profiles.feature_ranges(user_measures, profiles.USER_FEATURES),
         lambda: profiles.feature_ranges(business_measures, profiles.BUSINESS_FEATURES),
     )
-    rows = [(name, *found, found.width) for name, found in sorted((of_users | of_businesses).items())]
-    schema = "feature string, n bigint, min_value double, max_value double, value_range double"
-    return small_table(spark, rows, schema)
+    return ranges_table(spark, of_users | of_businesses)
 
 
 def _published(profile: profiles.Profile) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Queries that read tables as streams, run until all has arrived, and return the stored result."""
+"""Queries that read tables as streams, run until all has arrived, and return the stored result.
+
+Given a `folder`, a query keeps its state there, and the next call takes up only the new files.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from starcast.models.profile_means import ProfileMeans
 from starcast.sources.site import Site
 from starcast.sources.tables import table_path
 from starcast.storage.scratch import scratch_path
+from starcast.storage.versions import VersionedFolder
 from starcast.streaming import totals
 from starcast.streaming.batches import drain, read_stream
 from starcast.streaming.ingest import DeliveryIngest
@@ -20,69 +24,89 @@ def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, table), table)
 
 
-def stream_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_ingest(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Route arriving raw lines to typed tables or the quarantine, and count them per entity."""
-    job = DeliveryIngest(spark, scratch_path(spark, "ingest"))
+    job = DeliveryIngest(spark, folder or scratch_path(spark, "ingest"))
     drain(job.writer(_stream(spark, data_dir, "delivery_lines")))
     return job.counts()
 
 
-def stream_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each user's current attributes, from a stream of profile lines in any order."""
-    job = totals.CurrentUsers(spark, scratch_path(spark, "users"))
+    job = totals.CurrentUsers(spark, folder or scratch_path(spark, "users"))
     drain(job.writer(_stream(spark, data_dir, "user_profiles")))
     return job.read()
 
 
-def stream_business_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_business_activity(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each business's photo and tip counts and their features, from two streams."""
-    job = totals.BusinessActivity(spark, scratch_path(spark, "activity"))
+    job = totals.BusinessActivity(spark, folder or scratch_path(spark, "activity"))
     drain(job.writer(_stream(spark, data_dir, "photos"), _stream(spark, data_dir, "tips")))
     return job.read(Site(spark, data_dir).table("business_profiles"))
 
 
-def stream_business_rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_business_rating_means(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each business's mean rating, from a stream in which users may rate it again."""
-    job = totals.BusinessRatingMeans(spark, scratch_path(spark, "means"))
+    job = totals.BusinessRatingMeans(spark, folder or scratch_path(spark, "means"))
     drain(job.writer(_stream(spark, data_dir, "train_ratings")))
     return job.read()
 
 
-def stream_monthly_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_error(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The monthly error of the profile-based prediction on a stream of reviews."""
-    job = totals.MonthlyError(spark, scratch_path(spark, "months"))
+    job = totals.MonthlyError(spark, folder or scratch_path(spark, "months"))
     profiles = ProfileMeans.from_site(Site(spark, data_dir))
     drain(job.writer(_stream(spark, data_dir, "reviews"), profiles))
     return job.read()
 
 
-def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_count(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Running word counts over a stream of tips."""
-    job = totals.WordCounts(spark, scratch_path(spark, "words"))
+    job = totals.WordCounts(spark, folder or scratch_path(spark, "words"))
     drain(job.writer(_stream(spark, data_dir, "tips")))
     return job.read()
 
 
-def stream_score_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_item_cf(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Save an item-based model, then answer a stream of pairs from it."""
-    model_folder = scratch_path(spark, "model")
-    predict.train_item_model(spark, Site(spark, data_dir).ratings_path("train"), model_folder)
-    job = ItemModelScoring(spark, scratch_path(spark, "predictions"))
+    job = ItemModelScoring(spark, folder or scratch_path(spark, "predictions"))
+    model_folder = f"{job.store.folder}/model"
+    if not VersionedFolder(spark, model_folder).latest():
+        predict.train_item_model(spark, Site(spark, data_dir).ratings_path("train"), model_folder)
     drain(job.writer(_stream(spark, data_dir, "val_ratings"), model_folder))
     return job.read().drop("n_neighbours")
 
 
-def stream_score_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_boosted(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Save boosted trees with their profiles, then score a stream of pairs with them."""
-    model_folder = scratch_path(spark, "model")
-    predict.train_model(spark, data_dir, model_folder, predict.BOOSTED)
-    job = PredictorScoring(spark, scratch_path(spark, "predictions"))
+    job = PredictorScoring(spark, folder or scratch_path(spark, "predictions"))
+    model_folder = f"{job.store.folder}/model"
+    if not VersionedFolder(spark, model_folder).latest():
+        predict.train_model(spark, data_dir, model_folder, predict.BOOSTED)
     drain(job.writer(_stream(spark, data_dir, "val_ratings"), model_folder))
     return job.read()
 
 
-def stream_dense_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dense_training(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Train the network on a stream of ratings; each batch's error before and after learning it."""
-    job = DenseTraining(spark, scratch_path(spark, "network"))
+    job = DenseTraining(spark, folder or scratch_path(spark, "network"))
     drain(job.writer(_stream(spark, data_dir, "train_ratings"), Site(spark, data_dir)))
     return job.read()

@@ -97,8 +97,7 @@ def write_matrix(
     """Write the columns as a matrix and `stars` as its labels, both in `file_pos` order."""
 
     def write(fields: Sequence[str], path: str) -> None:
-        ordered = examples.repartitionByRange("file_pos").sortWithinPartitions("file_pos")
-        ordered.select(F.concat_ws(",", *fields)).write.text(path)
+        examples.orderBy("file_pos").select(F.concat_ws(",", *fields)).write.text(path)
 
     run_together(
         examples.sparkSession,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from starcast.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writes rows down under a name and returns a scan of them, as `materialize` does.
+Store = Callable[[DataFrame, str], DataFrame]
+
 _application_folders: dict[tuple[str, str], str] = {}
 
 

@@ -49,6 +49,11 @@ class Version:
         """Add several Parquet tables at once."""
         map_together(self.spark, lambda name: self.write_table(name, tables[name]), tables)
 
+    def store(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a Parquet table, and return a scan of it."""
+        self.write_table(name, rows)
+        return self.read(name)
+
     def read(self, name: str) -> DataFrame:
         """Scan one of the tables."""
         return self.spark.read.schema(self.schemas[name]).parquet(self.path(name))

@@ -70,8 +70,7 @@ class BusinessActivity:
 
         Scaling happens on reading, because one new photo can move the feature of every business.
         """
-        listed = profiles.select(businesses.KEY).distinct()
-        counts = zero_filled(listed, businesses.KEY, self.store.read("activity"))
+        counts = zero_filled(businesses.ids(profiles), businesses.KEY, self.store.read("activity"))
         return with_scaled(materialize(counts, "activity"), f3="n_photos", f7="n_tips")
 
 
