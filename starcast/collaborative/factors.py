@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.collaborative.biases import AlternatingBiases
-from starcast.collaborative.ratings import RatingMatrix
+from starcast.collaborative.ratings import CELL, RatingMatrix
 from starcast.concurrency import run_together
 from starcast.functions.nulls import has_all
 from starcast.operators.frames import small_table
@@ -80,8 +80,8 @@ class LatentFactors:
         )
         residuals = (
             biases.predict_cells(matrix.entries)
-            .withColumn("user_salt", salt_of("business_no", "user_n", self.rows_per_salt))
-            .withColumn("business_salt", salt_of("user_no", "business_n", self.rows_per_salt))
+            .withColumn("user_salt", salt_of(CELL, "user_n", self.rows_per_salt))
+            .withColumn("business_salt", salt_of(CELL, "business_n", self.rows_per_salt))
             .join(user_slots, ["user_no", "user_salt"])
             .join(business_slots, ["business_no", "business_salt"])
             .selectExpr("user_slot", "business_slot", "rating - prediction AS residual")

@@ -80,7 +80,7 @@ class PearsonSimilarity:
 
     def _tile_sums(self, entries: DataFrame, max_user_n: int) -> DataFrame:
         """The six sums over these entries, for every two businesses of which one is wanted."""
-        block = salt_of("business_no", "user_n", self.block_size).alias("block")
+        block = salt_of(CELL, "user_n", self.block_size).alias("block")
         blocks = entries.groupBy("user_no", "user_n", block).agg(
             F.collect_list(F.struct("business_no", "rating", "wanted")).alias("entries")
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ def salt_count(size: str, rows_per_salt: int) -> Column:
     return F.ceil(F.col(size) / rows_per_salt)
 
 
-def salt_of(member: str, size: str, rows_per_salt: int) -> Column:
-    """The part of its key that a row belongs to, by a column that differs within the key."""
-    return F.pmod(F.xxhash64(member), salt_count(size, rows_per_salt))
+def salt_of(row_keys: Sequence[str], size: str, rows_per_salt: int) -> Column:
+    """The part of its key that a row belongs to, drawn from the columns that identify the row."""
+    return F.pmod(F.xxhash64(*row_keys), salt_count(size, rows_per_salt))
 
 
 def every_salt(size: str, rows_per_salt: int) -> Column:
