@@ -81,7 +81,8 @@ def _options(args: Namespace) -> predict.Options:
 
 
 def _matrix_files(args: Namespace) -> matrices.MatrixFiles:
-    return matrices.MatrixFiles(args.train_matrix, args.train_labels, args.test_matrix, args.ratings)
+    paths = args.train_matrix, args.train_labels, args.test_matrix, args.ratings
+    return matrices.MatrixFiles(*paths)
 
 
 def _delivered_lines(spark: SparkSession, args: Namespace) -> DataFrame:

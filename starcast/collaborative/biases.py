@@ -52,7 +52,8 @@ class AlternatingBiases:
         with_users = entries.withColumn("user_bias", F.lit(0.0))
         for _ in range(self.sweeps):
             businesses = self._estimate(with_users, "business", given="user")
-            users = self._estimate(entries.join(businesses, "business_no"), "user", given="business")
+            with_businesses = entries.join(businesses, "business_no")
+            users = self._estimate(with_businesses, "user", given="business")
             with_users = entries.join(users, "user_no")
         return BiasModel(matrix, users, businesses)
 

@@ -119,7 +119,9 @@ class LatentFactors:
         fitted = als.fit(materialize(residuals, "residuals"))
         return fitted.userFactors, fitted.itemFactors
 
-    def _per_id(self, side: str, slots: DataFrame, factors: DataFrame, bias: DataFrame) -> DataFrame:
+    def _per_id(
+        self, side: str, slots: DataFrame, factors: DataFrame, bias: DataFrame
+    ) -> DataFrame:
         means = F.array(*(F.avg(F.col("features")[i]) for i in range(self.rank)))
         return (
             slots.join(factors.withColumnRenamed("id", f"{side}_slot"), f"{side}_slot")

@@ -86,7 +86,8 @@ class ItemModel:
 
         A pair without neighbours falls back on the mean of its business, of its user, or of all.
         """
-        rows = self._per_pair(self._locate(pairs), k, deviation=weighted_deviation(), kept=F.count("*"))
+        located = self._locate(pairs)
+        rows = self._per_pair(located, k, deviation=weighted_deviation(), kept=F.count("*"))
         basis = (
             F.when(F.isnotnull("kept"), "neighbours")
             .when(F.isnotnull("business_no"), "business_mean")
@@ -146,9 +147,12 @@ class ItemModel:
         return summaries_as_rows(rows, results)
 
 
-def _attach(located: DataFrame, neighbours: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+def _attach(
+    located: DataFrame, neighbours: DataFrame, aggregates: Mapping[str, Column]
+) -> DataFrame:
     """Aggregate the neighbours once per distinct pair, and hand the values to all its repeats."""
-    per_pair = neighbours.groupBy(*CELL).agg(*(value.alias(name) for name, value in aggregates.items()))
+    values = (value.alias(name) for name, value in aggregates.items())
+    per_pair = neighbours.groupBy(*CELL).agg(*values)
     return lookup(located, materialize(per_pair, "neighbourhoods"), *CELL)
 
 

@@ -105,7 +105,8 @@ class RatingMatrix:
 def _summarize(users: DataFrame) -> tuple[int, float | None, int]:
     """The number of all ratings, their mean, and the most that one user has."""
     n = F.col("user_n")
-    size, mean, most = users.agg(F.sum(n), F.sum(n * F.col("user_mean")) / F.sum(n), F.max(n)).first()
+    global_mean = F.sum(n * F.col("user_mean")) / F.sum(n)
+    size, mean, most = users.agg(F.sum(n), global_mean, F.max(n)).first()
     return size or 0, mean, most or 0
 
 

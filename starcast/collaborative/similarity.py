@@ -130,7 +130,9 @@ class PearsonSimilarity:
         pearson = (n * xy - x * y) / F.sqrt(spread_x * spread_y)
         similarity = rounded(F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0)), 9)
         defined = (n >= self.min_common) & (spread_x > noise * xx) & (spread_y > noise * yy)
-        return sums.where(defined).select("a", "b", n.alias("n_common"), similarity.alias("similarity"))
+        return sums.where(defined).select(
+            "a", "b", n.alias("n_common"), similarity.alias("similarity")
+        )
 
 
 def with_ids(similarities: DataFrame, matrix: RatingMatrix) -> DataFrame:

@@ -52,7 +52,9 @@ def _tally(sources: DataFrame) -> DataFrame:
     """Count the votes. A rating also casts a veto, a vote without weight, on its own business."""
     nothing = F.lit(None).cast("double")
     veto = F.struct(
-        F.col("business_no").alias("neighbour_no"), nothing.alias("similarity"), nothing.alias("mean")
+        F.col("business_no").alias("neighbour_no"),
+        nothing.alias("similarity"),
+        nothing.alias("mean"),
     )
     votes = sources.select(
         "user_no",
@@ -80,7 +82,8 @@ def rerank(model: ItemModel, predictor: Predictor, n: int = SUGGESTIONS) -> Data
     matrix = model.matrix
 
     def by_number(profile: Profile) -> Profile:
-        side, number = (matrix.users, "user_no") if profile.key == "user_id" else (matrix.businesses, "business_no")
+        side = matrix.users if profile.key == "user_id" else matrix.businesses
+        number = profile.key.replace("_id", "_no")
         table = profile.table.join(side, profile.key).select(number, *profile.ranges)
         return replace(profile, key=number, table=materialize(table, "profile"))
 
@@ -90,7 +93,8 @@ def rerank(model: ItemModel, predictor: Predictor, n: int = SUGGESTIONS) -> Data
     stored = materialize(scored.select(*CELL, F.col("prediction").alias("score")), "candidates")
     usable = stored.dropna(subset="score")
     best = top_per_key(usable, ["user_no"], [F.desc("score"), F.asc("business_no")], n)
-    counted = matrix.with_pair_ids(best.join(count_per_key("user_no", n_candidates=usable), "user_no"))
+    counts = count_per_key("user_no", n_candidates=usable)
+    counted = matrix.with_pair_ids(best.join(counts, "user_no"))
     return counted.select("user_id", "rank_no", "n_candidates", "business_id", "score")
 
 

@@ -11,7 +11,7 @@ SECONDS_PER_DAY = 86_400
 
 def vote_total() -> Column:
     """A user's useful, funny and cool votes together; null if one is null or the sum overflows."""
-    useful, funny, cool = (F.col(name).cast("decimal(20,0)") for name in ("useful", "funny", "cool"))
+    useful, funny, cool = (F.col(c).cast("decimal(20,0)") for c in ("useful", "funny", "cool"))
     return (useful + funny + cool).try_cast("bigint")
 
 

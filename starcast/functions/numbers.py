@@ -32,10 +32,10 @@ def parse_decimal(text: Column) -> Column:
 
 
 def rounded(value: Column | str, decimals: int) -> Column:
-    """Round a double in floating point. `F.round` builds a BigDecimal for every row."""
+    """Round a double, halves away from zero. `F.round` would build a BigDecimal for every row."""
     scale = 10.0**decimals
-    # Adding zero turns the -0.0 of a tiny negative value into 0.0.
-    return F.rint(_column(value) * scale) / scale + 0.0
+    # One more bit of scale tips exact halves outwards, and adding zero turns -0.0 into 0.0.
+    return F.rint(_column(value) * math.nextafter(scale, math.inf)) / scale + 0.0
 
 
 def floor_power_of_two(count: Column) -> Column:

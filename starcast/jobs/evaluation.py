@@ -36,7 +36,9 @@ def evaluate_prediction_file(
         read_ratings(spark, ratings_path)
         .where(is_usable())
         .groupBy(*PAIR)
-        .agg(F.count("*").alias("n"), F.avg("stars").alias("stars"), F.var_pop("stars").alias("var"))
+        .agg(
+            F.count("*").alias("n"), F.avg("stars").alias("stars"), F.var_pop("stars").alias("var")
+        )
     )
     n_scored = F.sum(F.when(F.isnotnull("prediction"), F.col("n")))
     total_error = F.sum(F.col("n") * (F.col("var") + error() * error()))

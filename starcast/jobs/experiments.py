@@ -101,7 +101,9 @@ def compare_feature_sets(
     return version
 
 
-def error_by_tree_count(training: TrainingSet, held_out: DataFrame, trees: BoostedTrees) -> DataFrame:
+def error_by_tree_count(
+    training: TrainingSet, held_out: DataFrame, trees: BoostedTrees
+) -> DataFrame:
     """Training and held-out error after each tree of one model, to show how many are enough."""
     spark = held_out.sparkSession
     predictor, judged = run_together(
@@ -190,11 +192,12 @@ def blend(training: TrainingSet, pairs: DataFrame, tuning_folds: int = 10) -> Da
     item model hasn't seen. The trees are too small to remember single ratings, and fit only once.
     """
     tuning = fold_of_pair(tuning_folds) == 0
+    tuning_examples = training.examples.where(tuning).drop(*training.features.names)
     predictor, for_pairs, for_tuning = run_together(
         pairs.sparkSession,
         lambda: training.fit(BoostedTrees()),
         lambda: ItemModel.fit(training.rows).predict(pairs),
-        lambda: ItemModel.fit(training.rows.where(~tuning)).predict(training.examples.where(tuning)),
+        lambda: ItemModel.fit(training.rows.where(~tuning)).predict(tuning_examples),
     )
 
     def with_both(by_items: DataFrame) -> DataFrame:
@@ -208,5 +211,10 @@ def blend(training: TrainingSet, pairs: DataFrame, tuning_folds: int = 10) -> Da
     weight = min(max(best, 0.01), 0.99)
     mixed = F.coalesce(weight * by_items + (1 - weight) * by_trees, by_items)
     return with_both(for_pairs).select(
-        "file_pos", *PAIR, by_items, by_trees, F.lit(weight).alias("weight"), mixed.alias("prediction")
+        "file_pos",
+        *PAIR,
+        by_items,
+        by_trees,
+        F.lit(weight).alias("weight"),
+        mixed.alias("prediction"),
     )

@@ -24,6 +24,7 @@ from starcast.sources.matrix import (
     read_rating_labels,
     write_matrix,
 )
+from starcast.sources.ratings import PAIR
 from starcast.sources.site import Site
 from starcast.storage.scratch import materialize
 from starcast.storage.versions import Version, VersionedFolder
@@ -194,7 +195,7 @@ def export_matrices(spark: SparkSession, input_folder: str, output: str) -> Vers
     with VersionedFolder(spark, output).publish() as version:
 
         def export(dataset: str) -> None:
-            rows = features.examples(site.ratings(dataset)).select("file_pos", *features.names, LABEL)
+            rows = features.examples(site.ratings(dataset)).drop(*PAIR)
             paths = version.path(f"{dataset}_matrix"), version.path(f"{dataset}_labels")
             write_matrix(materialize(rows, dataset), features.names, *paths)
 

@@ -94,7 +94,9 @@ def train_model(
     return publish_predictor(predictor, VersionedFolder(spark, model_folder), **unusable)
 
 
-def publish_predictor(predictor: Predictor, folder: VersionedFolder, **tables: DataFrame) -> Version:
+def publish_predictor(
+    predictor: Predictor, folder: VersionedFolder, **tables: DataFrame
+) -> Version:
     """Publish a fitted predictor, and any tables that document its training."""
     with folder.publish() as version:
         run_together(folder.spark, lambda: predictor.save(version), lambda: version.write(**tables))
@@ -102,7 +104,11 @@ def publish_predictor(predictor: Predictor, folder: VersionedFolder, **tables: D
 
 
 def score_pairs(
-    spark: SparkSession, model_folder: str, pairs_path: str, output: str, options: Options = Options()
+    spark: SparkSession,
+    model_folder: str,
+    pairs_path: str,
+    output: str,
+    options: Options = Options(),
 ) -> Version:
     """Score pairs with a saved model. Neither the ratings nor the site's files are read."""
     predictor = Predictor.load(spark, model_folder)
@@ -111,7 +117,11 @@ def score_pairs(
 
 
 def predict_by_similar_items(
-    spark: SparkSession, ratings_path: str, pairs_path: str, output: str, options: Options = Options()
+    spark: SparkSession,
+    ratings_path: str,
+    pairs_path: str,
+    output: str,
+    options: Options = Options(),
 ) -> Version:
     """Predict with item-based filtering, which needs only the ratings and scores every pair."""
     rows = read_ratings(spark, ratings_path)

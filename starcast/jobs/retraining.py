@@ -21,7 +21,12 @@ from starcast.concurrency import map_together, run_together
 from starcast.features import businesses, users
 from starcast.features.profiles import FULL, FeatureSet, Profile
 from starcast.functions.metrics import rmse
-from starcast.jobs.deliveries import BusinessFeatureTables, RatingLog, UserFeatureTables, fingerprint
+from starcast.jobs.deliveries import (
+    BusinessFeatureTables,
+    RatingLog,
+    UserFeatureTables,
+    fingerprint,
+)
 from starcast.models.base import Regressor
 from starcast.models.boosted import BoostedTrees
 from starcast.models.predictor import Predictor
@@ -110,7 +115,8 @@ class ModelStore:
             rows = scored.withColumnRenamed("prediction", role)
         n_val, old_error, new_error = rows.agg(F.count("*"), *map(rmse, names)).first()
         better = old_error is not None and new_error is not None and new_error < old_error
-        old_n, new_n = (VersionedFolder(self.spark, at).current().notes["n_train"] for at in folders)
+        saved = (VersionedFolder(self.spark, folder).current() for folder in folders)
+        old_n, new_n = (model.notes["n_train"] for model in saved)
         report = small_table(
             self.spark,
             [

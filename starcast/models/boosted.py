@@ -27,12 +27,13 @@ def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _balanced(examples: DataFrame, n: int, rows_per_task: int = 25_000) -> DataFrame:
-    """Even out a table that fits one wave of tasks, into tasks that are worth starting.
+    """Deal a table of few splits into one even wave of tasks that are worth starting.
 
-    Boosting runs every task dozens of times. A larger table keeps the splits of its files.
+    Boosting runs every task dozens of times, and waits for the largest each time. A table of
+    many splits evens out by itself, and isn't shuffled.
     """
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    if examples.rdd.getNumPartitions() >= cores and n >= cores * rows_per_task:
+    if examples.rdd.getNumPartitions() > 2 * cores:
         return examples
     tasks = max(2, min(cores, n // rows_per_task))
     return examples.repartition(tasks, "file_pos").sortWithinPartitions("file_pos")
@@ -54,7 +55,7 @@ class BoostedModel:
         return scored.withColumn(output, prediction).drop(_VECTOR, _OUTPUT)
 
     def rmse_by_tree_count(self, examples: DataFrame) -> list[float]:
-        """The error of the first tree, the first two and so on, from one pass over some examples."""
+        """The error of the first tree, the first two and so on, from one pass over examples."""
         losses = self.trees.evaluateEachIteration(_with_vector(examples, self.features), "squared")
         return [math.sqrt(loss) for loss in losses]
 

@@ -28,7 +28,7 @@ class Network:
         """Build a network from each layer's weights, as inputs by units, and biases."""
         sizes = (len(layers[0][0]), *(len(biases) for _, biases in layers))
         if sizes[-1] != 1 or [np.shape(weights) for weights, _ in layers] != list(pairwise(sizes)):
-            raise ValueError("each layer must take the units of the one before, and end in one unit")
+            raise ValueError("each layer must take the units of the one before; the last has one")
         flat = [np.ravel(part) for layer in layers for part in layer]
         return cls(sizes, np.concatenate(flat, dtype=float))
 

@@ -34,5 +34,6 @@ class ProfileMeans:
 
     def predict(self, pairs: DataFrame, output: str = "prediction") -> DataFrame:
         """Add both values and their mean, which is null if either is."""
-        rows = lookup(lookup(pairs, self.user_averages, users.KEY), self.business_stars, businesses.KEY)
+        rows = lookup(pairs, self.user_averages, users.KEY)
+        rows = lookup(rows, self.business_stars, businesses.KEY)
         return rows.withColumn(output, (F.col("user_average") + F.col("business_stars")) / 2)

@@ -25,7 +25,8 @@ class TrainingSet:
     @classmethod
     def build(cls, features: FeatureSet, ratings: DataFrame, strict: bool = False) -> TrainingSet:
         """Attach the features. `strict` fails on a rating that lacks a feature or its stars."""
-        reason = F.when(~F.col("complete"), "missing_feature").when(F.isnull(LABEL), "missing_label")
+        no_label = F.when(F.isnull(LABEL), "missing_label")
+        reason = F.when(F.col("complete"), no_label).otherwise("missing_feature")
         rows = features.attach(ratings).withColumn("reason", reason).drop("complete")
         training = cls(features, materialize(rows, "training"))
         if strict:

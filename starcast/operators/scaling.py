@@ -53,4 +53,5 @@ def ranges_table(spark: SparkSession, ranges: Mapping[str, Range]) -> DataFrame:
 def with_scaled(rows: DataFrame, **sources: str) -> DataFrame:
     """Add each named column as its source, scaled over these very rows, which are read twice."""
     ranges = measure_ranges(rows, sources.values())
-    return rows.withColumns({name: ranges[source].scale(source) for name, source in sources.items()})
+    scaled = {name: ranges[source].scale(source) for name, source in sources.items()}
+    return rows.withColumns(scaled)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.text import words
 from starcast.operators.frames import small_table
+from starcast.operators.keyed import lookup
 
 
 def tokenize(texts: DataFrame, column: str = "text") -> DataFrame:
@@ -30,7 +31,7 @@ def frequent_words(texts: DataFrame, column: str = "text", share: float = 0.001)
     candidates = tokens.freqItems(["word"], support=share / 2).first()[0]
     spark = texts.sparkSession
     wanted = small_table(spark, [(word, word) for word in candidates], "word string, kept string")
-    counts = dict(tokens.join(F.broadcast(wanted), "word", "left").groupBy("kept").count().collect())
+    counts = dict(lookup(tokens, wanted, "word").groupBy("kept").count().collect())
     total = sum(counts.values())
     counts.pop(None, None)
     frequent = [(word, total, n) for word, n in counts.items() if n / total >= share]

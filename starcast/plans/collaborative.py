@@ -36,7 +36,8 @@ def rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = _averaged_ratings(Site(spark, data_dir))
     means = {side: ratings.side_means(rated, side) for side in SIDES}
     means["global"] = rated.agg(F.lit(""), F.count("*"), F.avg("rating"))
-    return stack("kind", {k: rows.toDF("entity_id", "n", "mean_stars") for k, rows in means.items()})
+    columns = ("entity_id", "n", "mean_stars")
+    return stack("kind", {kind: rows.toDF(*columns) for kind, rows in means.items()})
 
 
 def rating_degree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +98,8 @@ def item_cf_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_n_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many businesses that users liked in validation stand in their `item_cf_top_n` lists."""
-    return suggestions.hit_rates(item_cf_top_n(spark, data_dir), Site(spark, data_dir).ratings("val"))
+    held_out = Site(spark, data_dir).ratings("val")
+    return suggestions.hit_rates(item_cf_top_n(spark, data_dir), held_out)
 
 
 def prediction_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,7 +136,8 @@ def _after_appending(query: str, **delivered: str) -> str:
     """A query on tables that have the delivered rows behind their own."""
     tables = ", ".join(
         f"""{table} AS (FROM main.{table} UNION ALL BY NAME
-                        SELECT * REPLACE (file_pos + (1::HUGEINT << 64) AS file_pos) FROM ({rows}))"""
+                        SELECT * REPLACE (file_pos + (1::HUGEINT << 64) AS file_pos)
+                        FROM ({rows}))"""
         for table, rows in delivered.items()
     )
     return f"WITH {tables} FROM ({query})"

@@ -17,7 +17,8 @@ from starcast.storage.scratch import scratch_path
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the network, the trees and item-based filtering on the same validation ratings."""
     site, output = Site(spark, data_dir), scratch_path(spark, "comparison")
-    return experiments.compare_models(training_set(site), site.ratings("val"), output).read("ranking")
+    published = experiments.compare_models(training_set(site), site.ratings("val"), output)
+    return published.read("ranking")
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def features_mean_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unscorable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings and pairs that would stop a strict run, written to a quarantine with the cause."""
+    """The ratings and pairs that lack a feature, written to a quarantine with the cause."""
     site = Site(spark, data_dir)
     rows = audits.unscorable(site.all_ratings().drop("stars"), site)
     output = VersionedFolder(spark, scratch_path(spark, "unscorable"))

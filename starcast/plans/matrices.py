@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise, product
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,8 @@ def sine_network(sizes: Sequence[int] = (10, 128, 64, 32, 1)) -> Network:
     for layer, (inputs, units) in enumerate(pairwise(sizes), start=1):
         i, j = np.ogrid[:inputs, :units]
         bias = 3.0 if layer == len(sizes) - 1 else 0.1
-        layers.append((np.sin(layer + 3 * i + 7 * j + i * j) / np.sqrt(inputs), np.full(units, bias)))
+        weights = np.sin(layer + 3 * i + 7 * j + i * j) / np.sqrt(inputs)
+        layers.append((weights, np.full(units, bias)))
     return Network.from_layers(layers)
 
 
@@ -93,7 +94,8 @@ def dense_variant_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the network with and without a fourth hidden layer and a tenfold learning rate."""
     variants = [
         DenseRegressor(hidden_layers, learning_rate)
-        for hidden_layers, learning_rate in product([(128, 64, 32), (128, 64, 32, 16)], [0.001, 0.01])
+        for hidden_layers in [(128, 64, 32), (128, 64, 32, 16)]
+        for learning_rate in [0.001, 0.01]
     ]
     examples = MatrixExamples.read(spark, matrix_tables(data_dir))
     output = scratch_path(spark, "best-network")
@@ -103,7 +105,8 @@ def dense_variant_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_forward_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the valid lines of the test matrix with the weights of `sine_network`."""
     lines = matrix_tables(data_dir).matrix(spark, "test").where("valid")
-    return DenseModel(sine_network(), MATRIX_COLUMNS).transform(lines).select("row_no", "prediction")
+    model = DenseModel(sine_network(), MATRIX_COLUMNS)
+    return model.transform(lines).select("row_no", "prediction")
 
 
 def dense_full_batch_training(spark: SparkSession, data_dir: str) -> DataFrame:

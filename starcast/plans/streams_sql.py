@@ -14,7 +14,8 @@ from starcast.plans.words_sql import word_counts_of
 STREAM_DELIVERY_INGEST = f"""
 SELECT entity, count(*) FILTER (reason IS NULL AND NOT {IS_RATING_HEADER}) AS n_accepted,
        count(*) FILTER ({IS_RATING_HEADER}) AS n_headers, count(reason) AS n_rejected
-FROM delivery_lines LEFT JOIN (SELECT file_pos, reason FROM ({DELIVERY_QUARANTINE})) USING (file_pos)
+FROM delivery_lines
+LEFT JOIN (SELECT file_pos, reason FROM ({DELIVERY_QUARANTINE})) USING (file_pos)
 GROUP BY entity
 """
 

@@ -21,7 +21,9 @@ SETTINGS = {
 }
 
 
-def build_session(app_name: str = "starcast", extra: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "starcast", extra: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and `spark.checkpoint.dir` come from the cluster."""
     settings = {**SETTINGS, **(extra or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()

@@ -127,7 +127,7 @@ def _check_rating_lines(lines: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
-    """Add the typed columns and the `outcome` to every line, or to those of `only` some entities."""
+    """Add the typed columns and the `outcome` to all lines, or to those of `only` some entities."""
     entity = F.col("entity")
     entities = only or list(ENTITIES)
     parts = []

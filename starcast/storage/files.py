@@ -52,10 +52,16 @@ def write_new(spark: SparkSession, path: str, content: bytes) -> None:
         raise ConcurrentWriteError(f"{path} was written by someone else")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder under `parent`; that folder alone goes away when the application ends."""
-    folder = f"{parent}/starcast-{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new folder with a random name, which goes away on `remove` or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/starcast-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made, with all that is in it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

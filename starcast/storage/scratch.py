@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.errors import StarcastError
-from starcast.storage import files
+from starcast.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Store = Callable[[DataFrame, str], DataFrame]
 
 _application_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -34,13 +37,25 @@ def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
-        _application_folders[key] = files.make_temporary_folder(spark, shared)
+        _application_folders[key] = TemporaryFolder(spark, shared).path
     return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet. What is written there lasts until the application ends."""
-    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch paths of a block last only as long as it, so a stream leaves no trail."""
+    folder = TemporaryFolder(spark, _application_folder(spark))
+    token = _block_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

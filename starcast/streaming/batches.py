@@ -11,10 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from starcast.operators.frames import union_all
 from starcast.operators.keyed import latest_per_key
 from starcast.sources.tables import TABLE_SCHEMAS
+from starcast.storage.scratch import short_lived_scratch
 from starcast.storage.versions import Version, VersionedFolder
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, table: str, files_per_batch: int = 1000
+) -> DataFrame:
     """The Parquet files that arrive at a path, with the declared schema of a table."""
     parent, _, name = path.rstrip("/").rpartition("/")
     # A file source refuses the path of a single file, but takes a pattern that matches just it.
@@ -50,7 +53,7 @@ class BatchStore:
                 # A stateful batch must still run, or Spark wouldn't save its state.
                 batch.write.format("noop").mode("append").save()
                 return
-            with self.batches.publish(batch_id) as version:
+            with short_lived_scratch(self.spark), self.batches.publish(batch_id) as version:
                 fill(batch, version)
 
         writer = rows.writeStream.outputMode(mode).foreachBatch(store)
@@ -89,7 +92,9 @@ class UpsertStore(BatchStore):
     def _merge(self, table: str, oldest_first: Sequence[DataFrame]) -> DataFrame:
         if len(oldest_first) == 1:
             return oldest_first[0]
-        layers = union_all(rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(oldest_first))
+        layers = union_all(
+            rows.withColumn("_layer", F.lit(i)) for i, rows in enumerate(oldest_first)
+        )
         return latest_per_key(layers, self.keys[table], "_layer").select(*oldest_first[0].columns)
 
     def upsert(self, version: Version, **changes: DataFrame) -> None:

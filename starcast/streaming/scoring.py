@@ -37,7 +37,7 @@ class ItemModelScoring:
 
 
 class PredictorScoring:
-    """Appends a saved predictor's `predictions`, and pairs that lack a feature to a `quarantine`."""
+    """Appends a saved predictor's `predictions`, and pairs without features to a `quarantine`."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.store = BatchStore(spark, folder)

@@ -11,10 +11,10 @@ LARGEST = 2**63 - 1
 
 # The last two sort one way by code point and the other way in UTF-16.
 BUSINESSES = [f"b{i}" for i in range(22)] + ["B1", " b1", '"b2"', "a,b", "", "é", "～", "🍜"]
-USERS = [f"u{i}" for i in range(30)] + ["U1", "u1 ", '"u2"', "#u", "u\\3", "é", "x\ny"]
+USERS = [f"u{i}" for i in range(30)] + ["U1", "u1 ", '"u2"', "#u", "u\\3", "e\N{COMBINING ACUTE ACCENT}", "x\ny"]
 HEADER = ("user_id", "business_id", None)
 
-TEXTS = ["a  b", "", " A a ", "x\r\ny\rz\n", "tab\there too", "é é 🍜", "\r\r\n\n", None]
+TEXTS = ["a  b", "", " A a ", "x\r\ny\rz\n", "tab\there\xa0too", "é e\N{COMBINING ACUTE ACCENT} 🍜", "\r\r\n\n", None]
 TIMES = [
     datetime(2021, 1, 31, 23, 59, 59, 999_999, UTC),
     datetime(2021, 2, 1, tzinfo=UTC),
@@ -41,7 +41,7 @@ def _business_profiles(pick):
 def _user_profiles(pick):
     rows = [("u0", 99.0, -5, 10**12, 0, 0, "1066-10-14")]
     rows += [
-        (key, pick([1.5, 3.25, 4.0]), pick(range(50)), pick(range(9)), 1, 2, f"20{10 + i % 9}-03-27")
+        (key, pick([1.5, 3.25, 4.0]), pick(range(50)), pick(range(9)), 1, 2, f"201{i % 9}-03-27")
         for i, key in enumerate([*USERS[:28], *USERS[30:], "unrated"])
     ]
     return rows + [
@@ -131,7 +131,8 @@ def odd_tables():
     special += [("u0", "evened", 3.0), ("u1", "evened", 3.0), ("u2", "evened", 5.0)]
     validation = [*_ratings(pick, 120, anyone), ("u1", "ghost", 4.0), ("ghost", "ghost", 1.0)]
     labels = [pick(["4.0", "1", " 5 ", "2e0", "3"] * 5 + ["", "None", "inf"]) for _ in range(95)]
-    checkins = [("b0", _entries(99)), *((pick(BUSINESSES), _entries(pick(range(9)))) for _ in range(20))]
+    visited = [(pick(BUSINESSES), _entries(pick(range(9)))) for _ in range(20)]
+    checkins = [("b0", _entries(99)), *visited, ("b0", _entries(20)), ("b1", None)]
     return {
         "business_profiles": positioned(_business_profiles(pick)),
         "user_profiles": positioned(_user_profiles(pick)),
@@ -142,7 +143,7 @@ def odd_tables():
         "photos": [(f"p{i % 50}", pick(anywhere), pick(TEXTS)) for i in range(60)],
         "tips": [(pick(anyone), pick(anywhere), pick(TIMES), pick(TEXTS)) for _ in range(80)]
         + [("u10", "b20", None, "again")] * 12,
-        "checkins": positioned([*checkins, ("b0", _entries(20)), ("b1", None), ("ghost", _entries(50))]),
+        "checkins": positioned([*checkins, ("ghost", _entries(50))]),
         "train_ratings": positioned(_ratings(pick, 650, USERS) + special),
         "val_ratings": positioned(validation),
         "matrix_train": positioned(zip(_matrix_lines(pick, 80))),

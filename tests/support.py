@@ -75,7 +75,8 @@ def run_sql(data_dir, sql):
     connection = duckdb.connect()
     for table in TABLE_SCHEMAS:
         path = Path(data_dir, f"{table}.parquet")
-        connection.sql(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {table} AS FROM '{files}'")
     return connection.sql(sql)
 
 

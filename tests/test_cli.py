@@ -13,6 +13,10 @@ from starcast.sources.tables import table_path
 from starcast.storage.versions import VersionedFolder
 
 
+def csv_line(row):
+    return ",".join("" if value is None else str(value) for value in row.values())
+
+
 @pytest.fixture(scope="module")
 def raw(small_dir, tmp_path_factory):
     """The small tables as the raw files that they stand for."""
@@ -26,7 +30,7 @@ def raw(small_dir, tmp_path_factory):
     for table, file in ENTITY_FILES.items():
         export(table, file.file_name, lambda row: json.dumps(row, default=str))
     for table in ("train_ratings", "val_ratings"):
-        export(table, f"{table}.csv", lambda row: ",".join("" if v is None else str(v) for v in row.values()))
+        export(table, f"{table}.csv", csv_line)
     for table in ("matrix_train", "matrix_labels", "matrix_test"):
         export(table, f"{table}.txt", lambda row: row["line"])
     return folder
@@ -89,7 +93,8 @@ def test_matrix_files_train_the_network(run, raw, tmp_path):
     files.append(raw / "val_ratings.csv")
     report = run("evaluate-matrices", *files, tmp_path / "once")
     epoch = run("train-matrices", *files, tmp_path / "resumable", "--epochs", 1)
-    assert (epoch["examples_seen"], epoch["rmse"]) == (report["n_train"], pytest.approx(report["rmse"]))
+    assert epoch["examples_seen"] == report["n_train"]
+    assert epoch["rmse"] == pytest.approx(report["rmse"])
     assert "bad or unpaired" in run("evaluate-matrices", *files, tmp_path, "--strict", status=1)
 
 

@@ -39,7 +39,8 @@ def write_ratings(folder, sizes, n_businesses):
         for business in draw.sample(range(n_businesses), size)
     ]
     val = [(f"u{user}", f"b{b}", 3.0) for user in range(len(sizes) + 1) for b in range(0, 70, 3)]
-    return write_tables(folder, {"train_ratings": positioned(train), "val_ratings": positioned(val)})
+    tables = {"train_ratings": positioned(train), "val_ratings": positioned(val)}
+    return write_tables(folder, tables)
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +83,8 @@ def test_users_who_rated_everything_cost_no_quadratic_work(spark):
     places = spark.range(100_000)
     raters = F.array(F.lit("heavy 1"), F.lit("heavy 2"), F.floor(F.col("id") / 2).cast("string"))
     rows = places.select(
-        F.col("id").cast("string").alias("business_id"), F.posexplode(raters).alias("stars", "user_id")
+        F.col("id").cast("string").alias("business_id"),
+        F.posexplode(raters).alias("stars", "user_id"),
     )
     found = PearsonSimilarity().compute(RatingMatrix.from_rows(rows))
     assert rows_of(found.groupBy("n_common", "similarity").count()) == [(3, 1.0, 50_000)]
@@ -117,7 +119,9 @@ def test_reranking_keeps_the_candidates_with_the_highest_scores(spark, odd_dir):
 
 
 @pytest.mark.parametrize(("light_users", "exact_search"), [(200, False), (4, True)])
-def test_approximate_neighbours_are_true_and_nearly_the_best(spark, tmp_path, light_users, exact_search):
+def test_approximate_neighbours_are_true_and_nearly_the_best(
+    spark, tmp_path, light_users, exact_search
+):
     """With too few light users to propose the neighbours, the audit must widen the search."""
     data_dir = write_ratings(tmp_path, [60] * 8 + [8] * light_users, 60)
     matrix = RatingMatrix.from_rows(Site(spark, data_dir).ratings("train"))

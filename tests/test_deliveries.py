@@ -46,10 +46,13 @@ def test_two_halves_each_sent_twice_equal_the_whole_delivery(
     assert version.number == 3
     expected = run_sql(odd_dir, expected_sql)
     columns = [name for name in expected.columns if name not in ABOUT_THE_DELIVERY]
-    assert_same_rows(rows_of(version.read(table).select(columns)), expected.select(*columns).fetchall())
+    found = version.read(table).select(columns)
+    assert_same_rows(rows_of(found), expected.select(*columns).fetchall())
 
 
-def test_a_stop_leaves_the_old_table_and_a_rerun_finishes(spark, odd_dir, lines, tmp_path, monkeypatch):
+def test_a_stop_leaves_the_old_table_and_a_rerun_finishes(
+    spark, odd_dir, lines, tmp_path, monkeypatch
+):
     tables = deliveries.BusinessTable(spark, str(tmp_path))
     before = rows_of(tables.create(Site(spark, odd_dir)).read("businesses"))
     with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
@@ -71,7 +74,8 @@ def test_only_a_better_model_is_published_and_a_restart_refits_nothing(
     truth = site.ratings("val").dropna().collect()
     # Made-up deliveries: the validation ratings themselves, and their opposites.
     helpful = lines_frame(spark, [("rating", f"{u},{b},{stars}") for _, u, b, stars in truth])
-    harmful = lines_frame(spark, [("rating", f"{u},{b},{6 - stars}") for _, u, b, stars in truth] * 3)
+    opposites = [("rating", f"{u},{b},{6 - stars}") for _, u, b, stars in truth]
+    harmful = lines_frame(spark, opposites * 3)
     store = ModelStore(spark, str(tmp_path), LeastSquares())
 
     def published(report):

@@ -14,7 +14,9 @@ from tests.support import positioned, ratings_frame, rows_of, run_sql, write_tab
 @pytest.fixture(scope="module")
 def site(spark, tmp_path_factory):
     """Nobody rates b3 or b4, b9 has no profile, and u3 has tips but no review."""
-    business = [("b1", 0.5, 999), ("b1", 4.0, 30), ("b2", 2.0, 10), ("b3", 5.0, 50), ("b4", 1.0, 20)]
+    outdated = ("b1", 0.5, 999)
+    business = [outdated, ("b1", 4.0, 30), ("b2", 2.0, 10), ("b3", 5.0, 50), ("b4", 1.0, 20)]
+    reviews = [("u1", 5.0), ("u1", 4.0), ("u2", 1.0)]
     user = [
         ("u1", 4.0, 11, 1, 2, 2, "2010-05-01"),
         ("u2", 1.0, 1, 0, 0, 0, "2016-01-31"),
@@ -25,7 +27,7 @@ def site(spark, tmp_path_factory):
     tables = {
         "business_profiles": positioned((key, None, *values, None) for key, *values in business),
         "user_profiles": positioned(user),
-        "reviews": [("r", u, "b1", s, None, None) for u, s in [("u1", 5.0), ("u1", 4.0), ("u2", 1.0)]],
+        "reviews": [("r", author, "b1", stars, None, None) for author, stars in reviews],
         "photos": [("p", key, None) for key in ["b1"] * 2 + ["b3"] * 4 + ["b9"] * 9],
         "tips": [(u, b, None, None) for u, places in tips.items() for b in places.split()],
         "checkins": positioned(checkins),
@@ -39,7 +41,8 @@ def feature_set(site):
 
 
 def test_each_feature_is_scaled_over_its_own_population(spark, feature_set):
-    rows = feature_set.attach(ratings_frame(spark, [("u1", "b1", 5.0), ("u2", "b2", 1.0)]), strict=True)
+    pairs = ratings_frame(spark, [("u1", "b1", 5.0), ("u2", "b2", 1.0)])
+    rows = feature_set.attach(pairs, strict=True)
     assert rows_of(rows.orderBy("file_pos").select(*FULL)) == [
         (0.75, 0.75, 0.5, 0.5, 0.25, 0.5, 0.25, 1, 1, 0.5),
         (0, 0.25, 0, 0, 0, 0, 1, 0.5, 0, 0),
@@ -58,7 +61,8 @@ def test_gaps_are_filled_with_the_mean_over_profiles(spark, feature_set):
 
 
 def test_variance_is_taken_around_the_profile_average(site):
-    found = users.rating_variance(site.table("reviews"), users.attributes(site.table("user_profiles")))
+    current = users.attributes(site.table("user_profiles"))
+    found = users.rating_variance(site.table("reviews"), current)
     assert sorted(rows_of(found)) == [("u1", 2, 1.0), ("u2", 1, None)]
 
 
@@ -74,7 +78,8 @@ def test_a_saved_feature_set_keeps_order_and_ranges(spark, feature_set, tmp_path
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
 def test_estimated_quantiles_are_values_of_nearly_the_right_rank(request, spark, data):
     data_dir = request.getfixturevalue(data)
-    rows = run_sql(data_dir, features_sql.FEATURES_FULL).df().query("complete and dataset == 'train'")
+    attached = run_sql(data_dir, features_sql.FEATURES_FULL).df()
+    rows = attached.query("complete and dataset == 'train'")
     estimates = features.approx_feature_quantiles(spark, data_dir).collect()
     assert len(estimates) == 50
     for feature, pct, n, value in estimates:

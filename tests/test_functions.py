@@ -28,15 +28,16 @@ def test_powers_of_two_are_exact_beyond_the_precision_of_a_double(spark):
     assert apply(spark, numbers.floor_power_of_two, expected, "bigint") == expected
 
 
-def test_rounding_leaves_no_negative_zero(spark):
-    found = apply(spark, lambda v: numbers.rounded(v, 9), [0.1234567896, -1e-17], "double")
-    assert found[0.1234567896] == 0.12345679
+def test_halves_are_rounded_away_from_zero_and_no_negative_zero_is_left(spark):
+    expected = {0.1234567896: 0.12345679, 1 / 1024: 0.000976563, -1 / 1024: -0.000976563, -1e-17: 0}
+    found = apply(spark, lambda value: numbers.rounded(value, 9), expected, "double")
+    assert found == expected
     assert math.copysign(1, found[-1e-17]) == 1
 
 
 def test_words_keep_empty_pieces_and_split_only_at_spaces_and_line_ends(spark):
     expected = {"a  B,": ["a", "", "B,"], "": [""], "a\r\nb\rc\n": ["a", "b", "c", ""]}
-    expected["a\tb c"] = ["a\tb c"]
+    expected["a\tb\xa0c"] = ["a\tb\xa0c"]
     assert apply(spark, text.words, expected) == expected
 
 
@@ -49,7 +50,7 @@ def test_votes_are_null_only_if_the_whole_sum_overflows(spark):
     largest = 2**63 - 1
     votes = [(1, 2, 3), (1, None, 3), (largest, 1, 0), (largest, 1, -1)]
     rows = small_table(spark, votes, "useful bigint, funny bigint, cool bigint")
-    assert [n for (n,) in rows.select(attributes.vote_total()).collect()] == [6, None, None, largest]
+    assert rows.select(attributes.vote_total()).collect() == [(6,), (None,), (None,), (largest,)]
 
 
 def test_entries_are_counted_in_maps_arrays_and_strings(spark):
@@ -80,10 +81,11 @@ def test_a_line_must_be_exactly_one_json_object(spark):
 def test_json_values_are_never_coerced(spark):
     def readings(line):
         readers = json_values.as_string, json_values.as_integer, json_values.as_number
-        return F.struct(*(read(fields_of(line)["a"]) for read in (*readers, json_values.as_entry_count)))
+        value = fields_of(line)["a"]
+        return F.struct(*(read(value) for read in readers), json_values.as_entry_count(value))
 
     expected = {
-        r'{"a": "4é"}': ("4é", None, None, None),
+        r'{"a": "4\u00e9"}': ("4é", None, None, None),
         '{"a": "4"}': ("4", None, None, None),
         '{"a": -4}': (None, -4, -4.0, None),
         '{"a": 4.0}': (None, None, 4.0, None),

@@ -203,13 +203,14 @@ def test_the_two_star_averages_matter_most(result):
 def test_the_blend_is_at_least_as_good_as_its_parts(result, rows, medium_dir):
     scored = beside_pairs(result(experiments.blend_trees_item_cf), rows).sort_values("file_pos")
     by_items, by_trees = scored["cf_prediction"], scored["tree_prediction"]
-    alone = run_sql(medium_dir, collaborative_sql.PREDICT_RATINGS_ITEM_CF).df().sort_values("file_pos")
+    alone = run_sql(medium_dir, collaborative_sql.PREDICT_RATINGS_ITEM_CF).order("file_pos").df()
     assert np.allclose(by_items, alone["prediction"])
     (weight,) = set(scored["weight"])
     assert 0 < weight < 1
-    assert np.allclose(scored["prediction"], (weight * by_items + (1 - weight) * by_trees).fillna(by_items))
+    mixed = weight * by_items + (1 - weight) * by_trees
+    assert np.allclose(scored["prediction"], mixed.fillna(by_items))
     stars = scored["stars"].where(by_trees.notna())
-    assert rmse_of(scored["prediction"], stars) < min(rmse_of(by_items, stars), rmse_of(by_trees, stars))
+    assert rmse_of(mixed, stars) < min(rmse_of(by_items, stars), rmse_of(by_trees, stars))
 
 
 def test_trees_order_the_item_based_candidates(result, medium_dir):
@@ -231,7 +232,8 @@ def test_trees_order_the_item_based_candidates(result, medium_dir):
 def test_factors_improve_on_biases(result, rows, medium_dir):
     scored = beside_pairs(result(collaborative.latent_factor_ratings), rows)
     rated = run_sql(medium_dir, collaborative_sql.AVERAGED_RATINGS).df()
-    known = scored["user_id"].isin(rated["user_id"]) & scored["business_id"].isin(rated["business_id"])
+    known = scored["user_id"].isin(rated["user_id"])
+    known &= scored["business_id"].isin(rated["business_id"])
     assert (scored["known"] == known).all() and (np.isfinite(scored["prediction"]) == known).all()
     biases = beside_pairs(run_sql(medium_dir, collaborative_sql.BIAS_BASELINE).df(), rows)
     stars = scored["stars"].where(known)

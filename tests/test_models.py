@@ -76,7 +76,8 @@ def test_one_shard_is_plain_mini_batch_adam(spark):
 def test_training_depends_on_the_seed_but_not_on_the_partitioning(spark):
     def fitted(partitions, seed):
         regressor = DenseRegressor((6, 4), seed=seed)
-        return regressor.fit(examples_of(spark).repartition(partitions), FEATURES).network.parameters
+        examples = examples_of(spark).repartition(partitions)
+        return regressor.fit(examples, FEATURES).network.parameters
 
     first = fitted(1, seed=1)
     assert np.array_equal(first, fitted(7, seed=1))
@@ -102,7 +103,7 @@ def test_the_full_batch_query_reports_the_losses_of_plain_adam(spark, odd_dir):
     rows = run_sql(odd_dir, MATRIX_EXAMPLES).df().query("dataset == 'train'")
     batch = rows[list(MATRIX_COLUMNS)].to_numpy(), rows["stars"].to_numpy()
     _, losses = plain_adam(sine_network(), [batch] * 11)
-    expected = [(step, len(rows), pytest.approx(loss, rel=1e-9)) for step, loss in enumerate(losses)]
+    expected = [(i, len(rows), pytest.approx(loss, rel=1e-9)) for i, loss in enumerate(losses)]
     assert sorted(rows_of(dense_full_batch_training(spark, odd_dir))) == expected
 
 

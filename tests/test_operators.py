@@ -5,7 +5,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given, settings as test_settings, strategies
+from hypothesis import given, strategies
+from hypothesis import settings as search_settings
 from pyspark.sql import functions as F
 
 from starcast.operators import keyed, numbering
@@ -17,7 +18,8 @@ from starcast.operators.vectors import sum_over_partitions
 from starcast.operators.words import frequent_words
 from tests.support import assert_same_rows, rows_of, settings
 
-few_examples = test_settings(max_examples=8, deadline=None, database=None, derandomize=True)
+few_examples = search_settings(max_examples=8, deadline=None, database=None, derandomize=True)
+finite_floats = strategies.floats(allow_nan=False, allow_infinity=False)
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -31,7 +33,8 @@ def test_an_upsert_tells_what_became_of_each_row(spark):
     stored = small_table(spark, [(1, 1), (2, None), (3, None), (4, 4)], "key int, x int")
     changes = small_table(spark, [(2, None), (3, 3), (4, None), (5, None)], "key int, x int")
     expected = [(1, 1, "kept"), (2, None, "unchanged"), (3, 3, "updated"), (4, None, "updated")]
-    assert_same_rows(rows_of(keyed.upsert(stored, changes, "key")), [*expected, (5, None, "inserted")])
+    expected.append((5, None, "inserted"))
+    assert_same_rows(rows_of(keyed.upsert(stored, changes, "key")), expected)
 
 
 @few_examples
@@ -50,7 +53,7 @@ def test_ids_are_indexed_in_order_of_code_points(spark):
 
 
 @few_examples
-@given(strategies.lists(strategies.none() | strategies.floats(allow_nan=False, allow_infinity=False)))
+@given(strategies.lists(strategies.none() | finite_floats))
 def test_scaled_values_lie_between_zero_and_one(spark, values):
     for value, scaled in with_scaled(small_table(spark, zip(values), "x double"), s="x").collect():
         assert scaled is None if value is None else 0 <= scaled <= 1

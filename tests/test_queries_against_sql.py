@@ -29,7 +29,8 @@ def results(request, spark, pool):
         frame = query(spark, data_dir)
         return frame.columns, rows_of(frame)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     return {
         (case["query"], case["data"]): pool.submit(
             run, case["query"], request.getfixturevalue(case["data"])

@@ -29,7 +29,7 @@ def write(folder, name, content):
 
 def test_lines_keep_their_order_over_splits_and_files(spark, tmp_path):
     lines = [f"line {i}" * (i % 4) for i in range(900)]
-    first, second, third = ("".join(f"{line}\n" for line in lines[i : i + 300]) for i in (0, 300, 600))
+    first, second, third = ("\n".join(lines[i : i + 300]) + "\n" for i in (0, 300, 600))
     write(tmp_path, "part-2.txt", third.replace("\n", "\r\n"))
     write(tmp_path, "part-0.txt", first)
     (tmp_path / "part-1.txt.gz").write_bytes(gzip.compress(second.encode()))
@@ -53,7 +53,7 @@ def test_rating_files_drop_every_header_and_know_no_quoting(spark, tmp_path):
 def test_entity_files_keep_missing_values_and_set_unreadable_lines_aside(spark, tmp_path):
     bad = ['{"business_id": "a", "sta', "", "[]", "null", '{"stars": 1}']
     bad += ['{"business_id": "a", "stars": "many"}']
-    good = ['{"business_id": "a", "stars": 1, "review_count": 9}', '{"stars": 2, "business_id": "a"}']
+    good = ['{"business_id":"a","stars":1,"review_count":9}', '{"stars": 2, "business_id": "a"}']
     write(tmp_path, "business.json", "\n".join(good + bad))
     site = Site(spark, str(tmp_path))
     assert rows_of(businesses.attributes(site.table("business_profiles"))) == [("a", 2.0, None, 2)]
@@ -79,12 +79,15 @@ def publish(spark, folder, rows, single_file=False):
     scored = ratings_frame(spark, rows).withColumnRenamed("stars", "prediction").repartition(4)
     with VersionedFolder(spark, str(folder)).publish() as version:
         write_predictions(scored, version, single_file)
-    return version, [file.read_text() for file in sorted(Path(version.path("predictions")).glob("*.csv"))]
+    files = sorted(Path(version.path("predictions")).glob("*.csv"))
+    return version, [file.read_text() for file in files]
 
 
 def test_a_prediction_file_holds_ids_verbatim_and_sets_the_rest_aside(spark, tmp_path):
-    writable = [("#u", ' "b" ', 4.5), ("a\\", 'b"', 1e-05), ("\x00", "é", -1.0), ("#u", ' "b" ', 4.5)]
-    others = [("u", "b", None), (None, "b", 1.0), ("", "b", 1.0), ("u", "a,b", 1.0), ("u\n", "b", 1.0)]
+    repeated = ("#u", ' "b" ', 4.5)
+    writable = [repeated, ("a\\", 'b"', 1e-05), ("\x00", "é", -1.0), repeated]
+    bad_ids = [(None, "b"), ("", "b"), ("u", "a,b"), ("u\n", "b")]
+    others = [("u", "b", None), *((*pair, 1.0) for pair in bad_ids)]
     version, files = publish(spark, tmp_path, others + writable, single_file=True)
     assert files == [HEADER + '#u, "b" ,4.5\na\\,b",1.0E-5\n\x00,é,-1.0\n#u, "b" ,4.5\n']
     reasons = [row["reason"] for row in version.read("set_aside").orderBy("file_pos").collect()]
@@ -108,7 +111,8 @@ def test_bad_matrix_lines_shift_nothing_and_stop_a_strict_read(spark, tmp_path):
     matrix_path = write(tmp_path, "x.txt", "1,2\n3\n5,6,rest\n7,8\n9,0\n")
     matrix = read_matrix(spark, matrix_path, ["x", "y"])
     labels = read_labels(spark, write(tmp_path, "y.txt", "1\n2\nNone\n4.5\n"))
-    assert sorted(rows_of(align_labels(matrix, labels).select("row_no", "x", "label", "status"))) == [
+    aligned = align_labels(matrix, labels)
+    assert sorted(rows_of(aligned.select("row_no", "x", "label", "status"))) == [
         (1, 1.0, 1.0, "ok"),
         (2, None, 2.0, "bad_features"),
         (3, 5.0, None, "bad_label"),
@@ -136,7 +140,8 @@ def test_a_delivery_is_split_into_typed_tables_a_quarantine_and_a_report(spark,
     assert loaded.read("business").dtypes[-1] == ("open_days", "int")
     rejected = [(*line, why) for line, why in outcomes.items() if why not in ("accepted", "header")]
     assert_same_rows(rows_of(loaded.read("quarantine").drop("file_pos")), rejected)
-    assert_same_rows(rows_of(loaded.read("report")), [(e, why, 1) for (e, _), why in outcomes.items()])
+    counts = [(entity, outcome, 1) for (entity, _), outcome in outcomes.items()]
+    assert_same_rows(rows_of(loaded.read("report")), counts)
 
     with pytest.raises(BadInputError):
         load_delivery(lines_frame(spark, outcomes), str(tmp_path), strict=True)

@@ -5,8 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from starcast.concurrency import run_together
 from starcast.errors import ConcurrentWriteError, NothingPublishedError, StarcastError
-from starcast.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from starcast.storage.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_path,
+    short_lived_scratch,
+)
 from starcast.storage.versions import VersionedFolder
 from tests.support import SimulatedStop, stop
 
@@ -56,6 +62,15 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    lasting = materialize(spark.range(3), "lasting")
+    with short_lived_scratch(spark):
+        (brief,) = run_together(spark, lambda: materialize(spark.range(3), "brief"))
+        file = Path(brief.inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.exists() and lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StarcastError, match=CHECKPOINT_SETTING):
