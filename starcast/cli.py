@@ -17,8 +17,8 @@ from starcast.jobs.retraining import ModelStore
 from starcast.models.dense import DenseRegressor
 from starcast.plans import streams
 from starcast.session import build_session
+from starcast.sources.delivery import read_delivery
 from starcast.sources.site import Site
-from starcast.sources.tables import TABLE_SCHEMAS
 from starcast.storage.versions import Version, VersionedFolder
 from starcast.streaming.batches import BatchStore
 
@@ -60,7 +60,7 @@ ARGUMENTS = {
     "train_labels": {"help": "one number per line of the training matrix"},
     "test_matrix": {"help": "one line per data line of the ratings"},
     "text": {"help": "text file, or folder of them"},
-    "lines": {"help": "Parquet table of delivered lines"},
+    "lines": {"help": "Parquet table of delivered lines, or folder of files named by entity"},
     "model": {"help": "folder of the saved model"},
     "state": {"help": "folder in which the job keeps its state between runs"},
     "output": {"help": "folder in which a new version is published"},
@@ -85,10 +85,6 @@ def _matrix_files(args: Namespace) -> matrices.MatrixFiles:
     return matrices.MatrixFiles(*paths)
 
 
-def _delivered_lines(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS["delivery_lines"]).parquet(args.lines)
-
-
 def _predict(spark: SparkSession, args: Namespace) -> Version:
     """Fit a model to a site's features, and write a prediction file."""
     method, options = METHODS[args.method], _options(args)
@@ -110,8 +106,9 @@ def _train(spark: SparkSession, args: Namespace) -> Version:
 
 
 def _score(spark: SparkSession, args: Namespace) -> Version:
-    """Write a prediction file with a saved model."""
-    return predict.score_pairs(spark, args.model, args.pairs, args.output, _options(args))
+    """Write a prediction file with a saved model, or with the one in use after `retrain`."""
+    model_folder = ModelStore(spark, args.model).published_folder() or args.model
+    return predict.score_pairs(spark, model_folder, args.pairs, args.output, _options(args))
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -143,20 +140,21 @@ def _count_words(spark: SparkSession, args: Namespace) -> Version:
 
 def _load_delivery(spark: SparkSession, args: Namespace) -> Version:
     """Split delivered lines into typed tables and a quarantine."""
-    return deliveries.load_delivery(_delivered_lines(spark, args), args.output, strict=args.strict)
+    lines = read_delivery(spark, args.lines)
+    return deliveries.load_delivery(lines, args.output, strict=args.strict)
 
 
 def _apply_delivery(spark: SparkSession, args: Namespace) -> Version:
     """Update stored tables from a delivery. The first run builds them from the input folder."""
     tables = MAINTAINED_TABLES[args.tables](spark, args.state)
     tables.create(Site(spark, args.input))
-    return tables.apply(_delivered_lines(spark, args), strict=args.strict)
+    return tables.apply(read_delivery(spark, args.lines), strict=args.strict)
 
 
 def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Retrain the trees after a delivery, and switch to them if they are better."""
     site = Site(spark, args.input)
-    return ModelStore(spark, args.state).retrain(site, _delivered_lines(spark, args))
+    return ModelStore(spark, args.state).retrain(site, read_delivery(spark, args.lines))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> Version:

@@ -18,11 +18,12 @@ NEIGHBOURS = 20
 
 def positive_links(similarities: DataFrame) -> DataFrame:
     """The positive similarities in both directions, from `business_no` to `neighbour_no`."""
+    directions = (
+        F.struct(F.col(source).alias("business_no"), F.col(target).alias("neighbour_no"))
+        for source, target in [("a", "b"), ("b", "a")]
+    )
     positive = similarities.where(F.col("similarity") > 0)
-    columns = ("business_no", "neighbour_no", "n_common", "similarity")
-    forth = positive.select("a", "b", "n_common", "similarity").toDF(*columns)
-    back = positive.select("b", "a", "n_common", "similarity").toDF(*columns)
-    return forth.unionByName(back)
+    return positive.select(F.inline(F.array(*directions)), "n_common", "similarity")
 
 
 def most_similar_first() -> list[Column]:

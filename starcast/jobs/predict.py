@@ -1,13 +1,4 @@
-"""From a site's files to a prediction file, in one run or with a saved model in between.
-
-A published prediction output holds:
-
-* `predictions`: the CSV file or files, in the order of the pairs;
-* `scored`: every pair with its prediction, as Parquet;
-* `set_aside`: the pairs that are not in the CSV output, with the reason;
-* `quarantine` and `unreadable`, if the run trained: the ratings and raw lines it couldn't use;
-* the notes `n_pairs`, `n_scored` and `rmse`, the error over the scored pairs that have stars.
-"""
+"""From a site's files to a prediction file, in one run or with a saved model in between."""
 
 from __future__ import annotations
 
@@ -20,7 +11,6 @@ from pyspark.sql import functions as F
 from starcast.collaborative.item_model import ItemModel
 from starcast.concurrency import run_together
 from starcast.features.profiles import FeatureSet, business_only_features, full_features
-from starcast.functions.metrics import rmse
 from starcast.functions.nulls import has_all
 from starcast.models.base import Regressor
 from starcast.models.boosted import BoostedTrees
@@ -29,9 +19,10 @@ from starcast.models.linear import LeastSquares
 from starcast.models.predictor import Predictor
 from starcast.models.training import TrainingSet
 from starcast.operators.frames import require_none
-from starcast.sources.predictions import write_predictions
+from starcast.sources.predictions import publish_predictions
 from starcast.sources.ratings import PAIR, is_usable, read_ratings
 from starcast.sources.site import Site
+from starcast.storage.scratch import short_lived_scratch
 from starcast.storage.versions import Version, VersionedFolder
 
 
@@ -76,9 +67,10 @@ def predict_ratings(
 
     The training ratings are those in the input folder unless `ratings_path` names others.
     """
-    predictor, unusable = _fit(Site(spark, input_folder), ratings_path, method, options.strict)
-    scored = predictor.score(read_ratings(spark, pairs_path), options.fill_missing)
-    return _publish(scored, output, options, **unusable)
+    with short_lived_scratch(spark):
+        predictor, unusable = _fit(Site(spark, input_folder), ratings_path, method, options.strict)
+        scored = predictor.score(read_ratings(spark, pairs_path), options.fill_missing)
+        return publish_predictions(scored, output, options.strict, options.single_file, **unusable)
 
 
 def train_model(
@@ -90,8 +82,9 @@ def train_model(
     ratings_path: str | None = None,
 ) -> Version:
     """Fit a model and publish it with its scaled profiles, for `score_pairs` to use later."""
-    predictor, unusable = _fit(Site(spark, input_folder), ratings_path, method, strict)
-    return publish_predictor(predictor, VersionedFolder(spark, model_folder), **unusable)
+    with short_lived_scratch(spark):
+        predictor, unusable = _fit(Site(spark, input_folder), ratings_path, method, strict)
+        return publish_predictor(predictor, VersionedFolder(spark, model_folder), **unusable)
 
 
 def publish_predictor(
@@ -112,8 +105,9 @@ def score_pairs(
 ) -> Version:
     """Score pairs with a saved model. Neither the ratings nor the site's files are read."""
     predictor = Predictor.load(spark, model_folder)
-    scored = predictor.score(read_ratings(spark, pairs_path), options.fill_missing)
-    return _publish(scored, output, options)
+    with short_lived_scratch(spark):
+        scored = predictor.score(read_ratings(spark, pairs_path), options.fill_missing)
+        return publish_predictions(scored, output, options.strict, options.single_file)
 
 
 def predict_by_similar_items(
@@ -124,18 +118,21 @@ def predict_by_similar_items(
     options: Options = Options(),
 ) -> Version:
     """Predict with item-based filtering, which needs only the ratings and scores every pair."""
-    rows = read_ratings(spark, ratings_path)
     reason = F.when(has_all(PAIR), "missing_label").otherwise("missing_id")
-    quarantine = rows.where(~is_usable()).withColumn("reason", reason)
-    if options.strict:
-        require_none(quarantine, "some training ratings can't be used")
-    scored = ItemModel.fit(rows).predict(read_ratings(spark, pairs_path))
-    return _publish(scored, output, options, quarantine=quarantine)
+    with short_lived_scratch(spark):
+        rows = read_ratings(spark, ratings_path)
+        quarantine = rows.where(~is_usable()).withColumn("reason", reason)
+        if options.strict:
+            require_none(quarantine, "some training ratings can't be used")
+        scored = ItemModel.fit(rows).predict(read_ratings(spark, pairs_path))
+        return publish_predictions(
+            scored, output, options.strict, options.single_file, quarantine=quarantine
+        )
 
 
 def train_item_model(spark: SparkSession, ratings_path: str, model_folder: str) -> Version:
     """Publish the averaged ratings, their means and the similarities, for `ItemModel.load`."""
-    with VersionedFolder(spark, model_folder).publish() as version:
+    with short_lived_scratch(spark), VersionedFolder(spark, model_folder).publish() as version:
         ItemModel.fit(read_ratings(spark, ratings_path), store=version.store)
     return version
 
@@ -153,22 +150,3 @@ def _fit(
     ratings = read_ratings(site.spark, ratings_path or site.ratings_path("train"))
     training = TrainingSet.build(features, ratings, strict)
     return training.fit(method.regressor), {**unusable, "quarantine": training.quarantine}
-
-
-def _publish(scored: DataFrame, output: str, options: Options, **tables: DataFrame) -> Version:
-    spark = scored.sparkSession
-    with VersionedFolder(spark, output).publish() as version:
-        version.write(scored=scored, **tables)
-        stored = version.read("scored")
-        figures = stored.agg(
-            F.count("*").alias("n_pairs"),
-            F.count("prediction").alias("n_scored"),
-            rmse().alias("rmse"),
-        )
-        summary, _ = run_together(
-            spark, figures.first, lambda: write_predictions(stored, version, options.single_file)
-        )
-        if options.strict:
-            require_none(version.read("set_aside"), "some pairs can't be scored or written")
-        version.notes.update(summary.asDict())
-    return version

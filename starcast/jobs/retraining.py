@@ -62,6 +62,11 @@ class ModelStore:
         choice = self._published.latest()
         return choice.notes["model"] if choice else INITIAL
 
+    def published_folder(self) -> str | None:
+        """Where the model in use is saved, once a run has chosen one."""
+        choice = self._published.latest()
+        return self.model_folder(choice.notes["model"]) if choice else None
+
     def retrain(self, site: Site, lines: DataFrame) -> DataFrame:
         """Apply a delivery, fit a candidate, and switch to it if its validation error is lower.
 

@@ -18,25 +18,38 @@ from starcast.models.base import LABEL, Model, UntrainedModel
 from starcast.storage.versions import Version
 
 _VECTOR = "_features"
+_WEIGHT = "_weight"
 _OUTPUT = "_tree_sum"
 
+_MIN_ROWS_PER_TASK = 25_000
+_MAX_ROWS_PER_TASK = 2_000_000
+
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR, handleInvalid="keep")
     return assembler.transform(rows)
 
 
-def _balanced(examples: DataFrame, n: int, rows_per_task: int = 25_000) -> DataFrame:
-    """Deal a table of few splits into one even wave of tasks that are worth starting.
+def _training_rows(examples: DataFrame, features: Sequence[str]) -> tuple[int, DataFrame]:
+    """The number of examples, and weighted rows for MLlib, which goes over them dozens of times.
+
+    Under squared loss, examples with equal features act as one of their mean stars and their
+    total weight. They are merged if that at least halves them, as it does for few features.
 
-    Boosting runs every task dozens of times, and waits for the largest each time. A table of
-    many splits evens out by itself, and isn't shuffled.
+    A table of few splits is dealt into one even wave of tasks, since every pass waits for its
+    largest task. A table of many splits evens out by itself, and isn't shuffled.
     """
+    n, distinct = examples.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*features))).first()
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    if examples.rdd.getNumPartitions() > 2 * cores:
-        return examples
-    tasks = max(2, min(cores, n // rows_per_task))
-    return examples.repartition(tasks, "file_pos").sortWithinPartitions("file_pos")
+    if 2 * distinct <= n:
+        merged = F.avg(LABEL).alias(LABEL), F.count("*").alias(_WEIGHT)
+        rows, keys, size = examples.groupBy(*features).agg(*merged), features, distinct
+    else:
+        rows, keys, size = examples.withColumn(_WEIGHT, F.lit(1)), ["file_pos"], n
+        if rows.rdd.getNumPartitions() > 2 * cores:
+            return n, rows
+    tasks = max(2, min(cores, size // _MIN_ROWS_PER_TASK), size // _MAX_ROWS_PER_TASK)
+    return n, rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 
 @dataclass(frozen=True)
@@ -56,8 +69,8 @@ class BoostedModel:
 
     def rmse_by_tree_count(self, examples: DataFrame) -> list[float]:
         """The error of the first tree, the first two and so on, from one pass over examples."""
-        losses = self.trees.evaluateEachIteration(_with_vector(examples, self.features), "squared")
-        return [math.sqrt(loss) for loss in losses]
+        rows = _with_vector(examples, self.features).withColumn(_WEIGHT, F.lit(1))
+        return [math.sqrt(loss) for loss in self.trees.evaluateEachIteration(rows, "squared")]
 
     def error_reduction(self, training: DataFrame) -> dict[str, float]:
         """By how much each feature lowered the mean squared error over the training examples.
@@ -100,20 +113,20 @@ class BoostedTrees:
 
     def fit(self, examples: DataFrame, features: Sequence[str]) -> Model:
         """Fit the trees to the stars."""
-        n = examples.count()
+        n, rows = _training_rows(examples, features)
         if n == 0:
             return UntrainedModel()
         regressor = GBTRegressor(
             featuresCol=_VECTOR,
             labelCol=LABEL,
+            weightCol=_WEIGHT,
             predictionCol=_OUTPUT,
             lossType="squared",
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
             stepSize=self.step_size,
             maxBins=self.max_bins,
-            minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=min(self.min_leaf_rows / n, 0.25),
             seed=self.seed,
         )
-        rows = _with_vector(_balanced(examples.select("file_pos", *features, LABEL), n), features)
-        return BoostedModel(regressor.fit(rows), tuple(features))
+        return BoostedModel(regressor.fit(_with_vector(rows, features)), tuple(features))

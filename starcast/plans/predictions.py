@@ -1,4 +1,4 @@
-"""Queries that predict the validation pairs from features, and that write or grade the result."""
+"""Queries that predict the validation pairs from their features and profiles."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.concurrency import map_together
-from starcast.features import businesses
 from starcast.features.profiles import full_features
 from starcast.jobs import evaluation, predict
 from starcast.models.base import Regressor
@@ -16,11 +15,9 @@ from starcast.models.linear import LeastSquares
 from starcast.models.predictor import Predictor
 from starcast.models.training import TrainingSet
 from starcast.operators.frames import stack
-from starcast.operators.keyed import lookup
-from starcast.sources.predictions import read_predictions, write_predictions
 from starcast.sources.ratings import PAIR
 from starcast.sources.site import Site
-from starcast.storage.scratch import materialize, scratch_path
+from starcast.storage.scratch import scratch_path
 from starcast.storage.versions import VersionedFolder
 
 
@@ -79,30 +76,6 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("model", {"dense_network": network, "boosted_trees": trees})
 
 
-def _publish_business_stars(site: Site) -> str:
-    """Publish each validation pair's business stars as its prediction, and return the folder."""
-    stars = businesses.attributes(site.table("business_profiles")).select(
-        "business_id", F.col("stars").alias("prediction")
-    )
-    scored = lookup(site.ratings("val"), materialize(stars, "stars"), "business_id")
-    output = scratch_path(site.spark, "predictions")
-    with VersionedFolder(site.spark, output).publish() as version:
-        write_predictions(materialize(scored, "scored"), version)
-    return output
-
-
-def write_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a prediction file that predicts each business's own stars, and read it back."""
-    return read_predictions(spark, _publish_business_stars(Site(spark, data_dir)))
-
-
-def evaluate_prediction_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade the file of `write_predictions_csv` against the validation ratings."""
-    site = Site(spark, data_dir)
-    output = _publish_business_stars(site)
-    return evaluation.evaluate_prediction_file(spark, output, site.ratings_path("val"))
-
-
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of four predictors that need no training."""
     return evaluation.baseline_errors(Site(spark, data_dir))

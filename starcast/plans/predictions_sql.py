@@ -3,23 +3,6 @@
 from starcast.plans.collaborative_sql import AVERAGED_RATINGS, VALIDATION_PAIRS
 from starcast.plans.profiles_sql import BUSINESS_ATTRIBUTES, USER_ATTRIBUTES
 
-WRITE_PREDICTIONS_CSV = rf"""
-SELECT row_number() OVER (ORDER BY file_pos) AS row_no, user_id, business_id, b.stars AS prediction
-FROM ({VALIDATION_PAIRS}) JOIN ({BUSINESS_ATTRIBUTES}) b USING (business_id)
-WHERE b.stars IS NOT NULL AND user_id <> '' AND business_id <> ''
-  AND NOT regexp_matches(user_id || business_id, '[,\r\n]')
-"""
-
-EVALUATE_PREDICTION_FILE = f"""
-WITH lines AS ({WRITE_PREDICTIONS_CSV})
-SELECT (SELECT count(*) FROM lines) AS n_lines, count(prediction) AS n_scored,
-       count(*) - count(prediction) AS n_missing, sqrt(avg((prediction - stars) ** 2)) AS rmse
-FROM ({VALIDATION_PAIRS})
-LEFT JOIN (SELECT user_id, business_id, avg(prediction) AS prediction FROM lines GROUP BY ALL)
-     USING (user_id, business_id)
-WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND stars IS NOT NULL
-"""
-
 BASELINE_RMSE = f"""
 WITH judged AS (
     SELECT v.stars, (SELECT avg(rating) FROM ({AVERAGED_RATINGS})) AS global_mean,

@@ -13,13 +13,15 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions import json_values
 from starcast.functions.numbers import parse_decimal
 from starcast.operators.frames import require_none, spread, union_all, with_columns_once
+from starcast.sources.lines import in_file_order, scan_lines
 from starcast.sources.ratings import is_header, rating_fields
+from starcast.sources.tables import TABLE_SCHEMAS, is_table
 from starcast.storage.scratch import materialize
 from starcast.storage.versions import Version
 
@@ -77,6 +79,14 @@ ENTITIES = {
 }
 
 
+def read_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a table, or of a folder of files named like `user.json` or `rating-2.csv`."""
+    if is_table(path):
+        return spark.read.schema(TABLE_SCHEMAS["delivery_lines"]).parquet(path)
+    entity = F.regexp_extract(F.input_file_name(), r"/([^/.-]*)[^/]*$", 1)
+    return in_file_order(scan_lines(spark, path).select(entity.alias("entity"), "*"), "file_pos")
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.concurrency import run_together
+from starcast.functions.metrics import rmse
+from starcast.operators.frames import require_none
 from starcast.sources.lines import in_file_order
 from starcast.sources.ratings import PAIR, scan_ratings_csv
 from starcast.storage.versions import Version, VersionedFolder
@@ -25,7 +27,7 @@ _VERBATIM = {
 }
 
 
-def unwritable_reason() -> Column:
+def _unwritable_reason() -> Column:
     """Why a scored pair can't become a line of the file; null if it can."""
     user_fits, business_fits = (F.col(key).rlike(r"\A[^,\r\n]++\z") for key in PAIR)
     return F.when(F.col("prediction").isNull(), "no_prediction").when(
@@ -33,22 +35,48 @@ def unwritable_reason() -> Column:
     )
 
 
-def write_predictions(scored: DataFrame, version: Version, single_file: bool = False) -> None:
-    """Add the CSV folder `predictions`, and the table `set_aside` of the pairs it can't hold.
+def publish_predictions(
+    scored: DataFrame,
+    output: str,
+    strict: bool = False,
+    single_file: bool = False,
+    **tables: DataFrame,
+) -> Version:
+    """Publish scored pairs, along with any further tables. The version holds:
 
-    Each CSV file has the header, and name order is line order. `single_file` gives one file,
-    which one task has to write, so it suits small outputs only.
+    * `predictions`: CSV files that each have the header, and whose name order is the line order;
+    * `scored`: every pair, as Parquet;
+    * `set_aside`: the pairs that the CSV files can't hold, and why; `strict` fails on those;
+    * the notes `n_pairs`, `n_scored` and `rmse`, the error over the scored pairs that have stars.
+
+    `single_file` gives one CSV file, which one task has to write, so it suits small outputs only.
     """
-    judged = scored.select("file_pos", *PAIR, "prediction", unwritable_reason().alias("reason"))
-    writable = judged.where(F.col("reason").isNull())
-    parts = writable.repartition(1) if single_file else writable.repartitionByRange("file_pos")
+    spark = scored.sparkSession
+    with VersionedFolder(spark, output).publish() as version:
+        version.write(scored=scored, **tables)
+        stored = version.read("scored")
+        pairs = stored.select("file_pos", *PAIR, "prediction", _unwritable_reason().alias("reason"))
+        figures = stored.agg(
+            F.count("*").alias("n_pairs"),
+            F.count("prediction").alias("n_scored"),
+            rmse().alias("rmse"),
+        )
+        writable = pairs.where(F.isnull("reason"))
+        run_together(
+            spark,
+            lambda: _write_csv(writable, version.path("predictions"), single_file),
+            lambda: version.write_table("set_aside", pairs.dropna(subset="reason")),
+            lambda: version.notes.update(figures.first().asDict()),
+        )
+        if strict:
+            require_none(version.read("set_aside"), "some pairs can't be scored or written")
+    return version
+
+
+def _write_csv(pairs: DataFrame, path: str, single_file: bool) -> None:
+    parts = pairs.repartition(1) if single_file else pairs.repartitionByRange("file_pos")
     lines = parts.sortWithinPartitions("file_pos").select(*PAIR, "prediction")
-    writer = lines.toDF(*HEADER.split(",")).write.options(header=True, **_VERBATIM)
-    run_together(
-        version.spark,
-        lambda: writer.csv(version.path("predictions")),
-        lambda: version.write_table("set_aside", judged.where(F.col("reason").isNotNull())),
-    )
+    lines.toDF(*HEADER.split(",")).write.options(header=True, **_VERBATIM).csv(path)
 
 
 def scan_predictions(spark: SparkSession, path: str) -> DataFrame:

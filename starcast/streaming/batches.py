@@ -59,6 +59,10 @@ class BatchStore:
         writer = rows.writeStream.outputMode(mode).foreachBatch(store)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
 
+    def before(self, version: Version) -> Version | None:
+        """The version of the batch before this one, found without listing all batches."""
+        return self.batches.version(version.number - 1) if version.number else None
+
     def appended(self, table: str) -> DataFrame:
         """The rows that all batches wrote to a table."""
         schema = self.batches.current().schemas[table]
@@ -84,10 +88,9 @@ class UpsertStore(BatchStore):
         self.keys = keys
         self.compact_every = compact_every
 
-    def _in_force(self) -> list[Version]:
-        """The last version that holds the tables whole, and all later ones."""
-        latest = self.batches.latest()
-        return [self.batches.version(number) for number in latest.notes["layers"]] if latest else []
+    def _layers(self, top: Version | None) -> list[Version]:
+        """The last version that holds the tables whole, and all later ones up to `top`."""
+        return [self.batches.version(number) for number in top.notes["layers"]] if top else []
 
     def _merge(self, table: str, oldest_first: Sequence[DataFrame]) -> DataFrame:
         if len(oldest_first) == 1:
@@ -99,7 +102,7 @@ class UpsertStore(BatchStore):
 
     def upsert(self, version: Version, **changes: DataFrame) -> None:
         """Fill a batch's version with the new rows of every table."""
-        earlier = self._in_force()
+        earlier = self._layers(self.before(version))
         if len(earlier) >= self.compact_every:
             changes = {
                 table: self._merge(table, [*(layer.read(table) for layer in earlier), rows])
@@ -115,9 +118,11 @@ class UpsertStore(BatchStore):
             aggregate, lambda rows, version: self.upsert(version, **{table: rows}), "update"
         )
 
-    def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table, or those with the keys of `only`."""
-        layers = [layer.read(table) for layer in self._in_force() or [self.batches.current()]]
+    def read(
+        self, table: str, as_of: Version | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
+        """A table after the last batch or `as_of` another: all rows, or the keys of `only`."""
+        layers = [layer.read(table) for layer in self._layers(as_of or self.batches.current())]
         if only is not None:
             layers = [rows.join(only, list(self.keys[table]), "semi") for rows in layers]
         return self._merge(table, layers)

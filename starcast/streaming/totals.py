@@ -89,13 +89,12 @@ class BusinessRatingMeans:
         return self.store.writer(pair_totals(clean_ratings(ratings)), self._apply, "update")
 
     def _apply(self, batch: DataFrame, version: Version) -> None:
-        version.write(changed_pairs=batch)
-        pairs = version.read("changed_pairs")
+        pairs = materialize(batch, "changed-pairs")
         terms = [_contribution(pairs, 1)]
-        if self.store.batches.latest():
+        if earlier := self.store.before(version):
             touched = pairs.select(businesses.KEY).distinct()
-            terms.append(_contribution(self.store.read("pairs", only=pairs), -1))
-            terms.append(self.store.read("businesses", only=touched))
+            terms.append(_contribution(self.store.read("pairs", earlier, only=pairs), -1))
+            terms.append(self.store.read("businesses", earlier, only=touched))
         self.store.upsert(version, pairs=pairs, businesses=add_totals([businesses.KEY], *terms))
 
     def read(self) -> DataFrame:
@@ -137,7 +136,7 @@ class MonthlyError:
                     squared_error().alias("squared_error"),
                 )
             )
-            if earlier := self.store.batches.latest():
+            if earlier := self.store.before(version):
                 months = add_totals(["month_start"], months, earlier.read("months"))
             version.write(months=months)
 

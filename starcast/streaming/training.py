@@ -29,6 +29,11 @@ _PROGRESS = {
 }
 
 
+def _state_after(batch: Version | None) -> TrainingState | None:
+    """The state that a batch saved; there is none until the first example has come."""
+    return load_state(batch) if batch and batch.notes["examples_seen"] else None
+
+
 class DenseTraining:
     """One distributed pass over each batch, after which the whole training state is published."""
 
@@ -60,13 +65,9 @@ class DenseTraining:
 
         return self.store.writer(clean_ratings(ratings), learn)
 
-    def _last_state(self) -> TrainingState | None:
-        latest = self.store.batches.latest()
-        return load_state(latest) if latest and latest.notes["examples_seen"] else None
-
     def _train(self, examples: DataFrame, features: tuple[str, ...], version: Version) -> None:
         n, fresh = self.regressor.start(examples, features)
-        state = self._last_state() or fresh
+        state = _state_after(self.store.before(version)) or fresh
         if n:
             scored = DenseModel(state.network, features).transform(examples, "before")
             state = self.regressor.train_epoch(state, examples, features, n)
@@ -83,7 +84,8 @@ class DenseTraining:
 
     def predictor(self) -> Predictor:
         """The network as of the last finished batch."""
-        features, state = FeatureSet.load(self._features.current()), self._last_state()
+        features = FeatureSet.load(self._features.current())
+        state = _state_after(self.store.batches.latest())
         model = DenseModel(state.network, features.names) if state else UntrainedModel()
         return Predictor(features, model)
 

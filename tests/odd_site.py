@@ -11,10 +11,10 @@ LARGEST = 2**63 - 1
 
 # The last two sort one way by code point and the other way in UTF-16.
 BUSINESSES = [f"b{i}" for i in range(22)] + ["B1", " b1", '"b2"', "a,b", "", "é", "～", "🍜"]
-USERS = [f"u{i}" for i in range(30)] + ["U1", "u1 ", '"u2"', "#u", "u\\3", "e\N{COMBINING ACUTE ACCENT}", "x\ny"]
+USERS = [f"u{i}" for i in range(30)] + ["U1", "u1 ", '"u2"', "#u", "u\\3", "e\u0301", "x\ny"]
 HEADER = ("user_id", "business_id", None)
 
-TEXTS = ["a  b", "", " A a ", "x\r\ny\rz\n", "tab\there\xa0too", "é e\N{COMBINING ACUTE ACCENT} 🍜", "\r\r\n\n", None]
+TEXTS = ["a  b", "", " A a ", "x\r\ny\rz\n", "tab\there\xa0too", "é e\u0301 🍜", "\r\r\n\n", None]
 TIMES = [
     datetime(2021, 1, 31, 23, 59, 59, 999_999, UTC),
     datetime(2021, 2, 1, tzinfo=UTC),

@@ -91,5 +91,5 @@ def test_only_a_better_model_is_published_and_a_restart_refits_nothing(
     assert store.published_name() == deliveries.fingerprint(helpful)
 
     assert published(store.retrain(site, harmful)) == "current"
-    assert store.published_name() == deliveries.fingerprint(helpful)
+    assert store.published_folder() == store.model_folder(deliveries.fingerprint(helpful))
     assert Predictor.load(spark, store.model_folder(INITIAL)).model.kind == "least_squares"

@@ -9,14 +9,15 @@ import pytest
 from starcast.errors import BadInputError
 from starcast.features import businesses
 from starcast.jobs.deliveries import load_delivery
+from starcast.jobs.evaluation import evaluate_prediction_file
 from starcast.jobs.words import count_words_in_files
+from starcast.sources.delivery import read_delivery
 from starcast.sources.entities import ENTITY_FILES
 from starcast.sources.lines import read_lines
 from starcast.sources.matrix import align_labels, read_labels, read_matrix
-from starcast.sources.predictions import read_predictions, write_predictions
+from starcast.sources.predictions import publish_predictions, read_predictions
 from starcast.sources.ratings import read_ratings
 from starcast.sources.site import Site
-from starcast.storage.versions import VersionedFolder
 from tests.support import assert_same_rows, lines_frame, ratings_frame, rows_of, settings
 
 HEADER = "user_id, business_id, prediction\n"
@@ -76,9 +77,8 @@ def test_words_are_counted_in_a_folder_of_text_files(spark, tmp_path_factory):
 
 
 def publish(spark, folder, rows, single_file=False):
-    scored = ratings_frame(spark, rows).withColumnRenamed("stars", "prediction").repartition(4)
-    with VersionedFolder(spark, str(folder)).publish() as version:
-        write_predictions(scored, version, single_file)
+    scored = ratings_frame(spark, rows).selectExpr("*", "stars AS prediction").repartition(4)
+    version = publish_predictions(scored, str(folder), single_file=single_file)
     files = sorted(Path(version.path("predictions")).glob("*.csv"))
     return version, [file.read_text() for file in files]
 
@@ -107,6 +107,13 @@ def test_no_predictions_still_give_the_header(spark, tmp_path):
     assert publish(spark, tmp_path, [])[1] == [HEADER]
 
 
+def test_grading_averages_repeated_lines_and_counts_repeated_ratings(spark, tmp_path):
+    predictions = write(tmp_path, "predicted.csv", HEADER + "u,a,3\nu,a,5\n" + HEADER + "u,c,1\n")
+    ratings = write(tmp_path, "true.csv", "u,a,5\nu,a,5\nu,a,2\nu,a,\nU,a,4\n,a,4\n")
+    report = evaluate_prediction_file(spark, predictions, ratings)
+    assert_same_rows(rows_of(report), [(3, 3, 1, 2**0.5)])
+
+
 def test_bad_matrix_lines_shift_nothing_and_stop_a_strict_read(spark, tmp_path):
     matrix_path = write(tmp_path, "x.txt", "1,2\n3\n5,6,rest\n7,8\n9,0\n")
     matrix = read_matrix(spark, matrix_path, ["x", "y"])
@@ -125,6 +132,18 @@ def test_bad_matrix_lines_shift_nothing_and_stop_a_strict_read(spark, tmp_path):
         align_labels(matrix, labels, strict=True)
 
 
+def test_a_delivery_can_be_a_folder_of_raw_files(spark, tmp_path):
+    write(tmp_path, "photo-2.json", "second\n")
+    write(tmp_path, "photo-1.json", "first\n\n")
+    write(tmp_path, "rating.csv", "u,b,4")
+    assert sorted(rows_of(read_delivery(spark, str(tmp_path)))) == [
+        (1, "photo", "first"),
+        (2, "photo", ""),
+        (3, "photo", "second"),
+        (4, "rating", "u,b,4"),
+    ]
+
+
 def test_a_delivery_is_split_into_typed_tables_a_quarantine_and_a_report(spark, tmp_path):
     outcomes = {
         ("tip", '{"user_id": "u", "business_id": "b"}'): "accepted",
