@@ -136,20 +136,20 @@ class DenseRegressor:
     ) -> tuple[int, TrainingState | None]:
         """The number of examples and, if there are any, a state to begin from.
 
-        Weights are random, scaled as He et al. (2015) advise. Biases put the first layer's bends
-        through the mean example and the output at the mean stars, so that no steps are spent on
-        finding the centre of the data.
+        Weights are random, scaled as He et al. (2015) advise. The rest spares Adam thousands of
+        steps: biases put the first layer's bends through the mean example and the output at the
+        mean stars, and a telling feature that lies in a narrow band starts with larger weights.
         """
-        means = (F.round(F.avg(name), 6) for name in (LABEL, *features))
-        n, mean_stars, *mean_example = examples.agg(F.count("*"), *means).first()
+        n, means, gains = _describe(examples, features)
         if n == 0:
             return 0, None
         random = np.random.default_rng(self.seed)
         shapes = self._shapes(len(features))
         weights = [random.uniform(-1, 1, shape) * math.sqrt(6 / shape[0]) for shape in shapes]
+        weights[0] *= gains[:, None]
         biases = [np.zeros(units) for _, units in shapes]
-        biases[0] -= np.array(mean_example) @ weights[0]
-        biases[-1] += mean_stars
+        biases[0] -= means[:-1] @ weights[0]
+        biases[-1] += means[-1]
         return n, TrainingState.start(Network.from_layers(list(zip(weights, biases))))
 
     def train_epoch(
@@ -173,6 +173,28 @@ class DenseRegressor:
         return state
 
 
+def _describe(examples: DataFrame, features: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of examples, the means of the features and the stars, and each feature's gain.
+
+    The gain is 1 unless the feature explains clearly more of the stars than chance would. Then it
+    stretches the feature to about the spread of values that fill 0 to 1. Means and gains are
+    rounded, so that the order in which Spark happened to sum doesn't reach the weights.
+    """
+    columns = [*features, LABEL]
+    sums = (f"sum({term})" for c in columns for term in (c, f"{c} * {c}", f"{c} * {LABEL}"))
+    n, *totals = examples.selectExpr("count(*)", *sums).first()
+    if n == 0:
+        return 0, np.zeros(len(columns)), np.ones(len(features))
+    means, squares, products = np.reshape(totals, (-1, 3)).T / n
+    variances, covariances = squares - means**2, products - means * means[-1]
+    varies = variances > 1e-12 * squares
+    least_share = 0.01 + 25 / n
+    telling = varies & varies[-1] & (covariances**2 > least_share * variances * variances[-1])
+    gains = np.ones(len(columns))
+    gains[telling] = np.exp2(np.floor(np.log2(0.25 / np.sqrt(variances[telling])))).clip(min=1)
+    return n, np.round(means * gains, 6) / gains, gains[:-1]
+
+
 def _train_period(
     state: TrainingState, rows: DataFrame, shards: int, batch_size: int, learning_rate: float
 ) -> TrainingState:

@@ -51,7 +51,7 @@ def summaries_as_rows(rows: DataFrame, summaries: Iterable[Mapping[str, Column]]
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; leave larger scans alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def require_none(offending: DataFrame, problem: str) -> None:

@@ -54,4 +54,6 @@ def sum_over_partitions(
             lambda key, group: _as_row(key[0].as_py(), _add_in_order(group)), _SCHEMA
         )
         n_partitions = -(-n_partitions // fan_in)
-    return _add_in_order(vectors.toArrow())
+    collected = vectors.toArrow()
+    # Spark runs no task at all after a shuffle of no rows.
+    return _add_in_order(collected) if len(collected) else summarize(iter([]))

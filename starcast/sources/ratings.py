@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starcast.functions.nulls import has_all
 from starcast.functions.numbers import finite, parse_decimal
 from starcast.functions.text import field_at, leading_fields
+from starcast.operators.frames import spread
 from starcast.sources.lines import SPLIT_KEYS, in_file_order, scan_lines
 from starcast.sources.tables import RATINGS_SCHEMA, is_table
 
@@ -45,7 +46,7 @@ def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """The ratings or pairs of a CSV file or a table. Repeats and null ids stay; headers go."""
     if is_table(path):
-        return clean_ratings(spark.read.schema(RATINGS_SCHEMA).parquet(path))
+        return spread(clean_ratings(spark.read.schema(RATINGS_SCHEMA).parquet(path)))
     return in_file_order(scan_ratings_csv(spark, path), "file_pos")
 
 

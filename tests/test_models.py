@@ -17,7 +17,7 @@ from starcast.plans.matrices import dense_full_batch_training, matrix_tables, si
 from starcast.plans.matrices_sql import MATRIX_EXAMPLES
 from starcast.sources.matrix import MATRIX_COLUMNS
 from starcast.storage.versions import VersionedFolder
-from tests.support import SimulatedStop, rows_of, run_sql, stop
+from tests.support import SimulatedStop, rmse_of, rows_of, run_sql, stop
 
 FEATURES = ("a", "b", "c")
 X = np.random.default_rng(0).uniform(size=(300, 3))
@@ -93,6 +93,34 @@ def test_an_epoch_sees_every_example_once_even_if_all_are_copies(spark):
     assert state.steps <= 6, "the copies must be spread over the shards"
 
 
+def test_one_epoch_learns_from_a_feature_that_an_outlier_has_squeezed(spark):
+    """Both `a` and `c` lie in a narrow band. Only `a` matters, so a wild `c` must do no harm."""
+    draw = np.random.default_rng(1)
+    x = draw.uniform(size=(10_000, 3))
+    y = 1 + 3 * x[:, 0] + x[:, 1] + draw.normal(scale=0.8, size=len(x))
+    x *= [0.001, 1, 1e-6]
+    network = DenseRegressor().fit(examples_of(spark, x, y), FEATURES).network
+    assert rmse_of(network.predict(x), y) < 1.05 * 0.8
+    assert 0 < network.predict(np.array([[0.0005, 0.5, 1.0]]))[0] < 6
+
+
+@pytest.mark.parametrize("regressor", [DenseRegressor(), BoostedTrees(n_trees=2), LeastSquares()])
+@pytest.mark.parametrize("copies", [1, 50])
+def test_a_single_distinct_example_is_enough(spark, regressor, copies):
+    examples = examples_of(spark, np.full((copies, 3), 0.3), np.full(copies, 4.0))
+    scored = regressor.fit(examples, FEATURES).transform(examples)
+    assert scored.first()["prediction"] == pytest.approx(4, abs=0.1)
+
+
+def test_merging_equal_examples_keeps_their_weight(spark):
+    x = np.repeat([[0.0, 0, 0], [0.5, 0, 0], [1, 0, 0]], [300, 100, 100], axis=0)
+    y = np.repeat([1.0, 3, 3, 5], [150, 150, 100, 100])
+    examples = examples_of(spark, x, y)
+    stump = BoostedTrees(n_trees=1, max_depth=1).fit(examples, FEATURES)
+    predictions = dict(stump.transform(examples).select("a", "prediction").collect())
+    assert predictions == {0.0: 2.25, 0.5: 2.25, 1.0: 5.0}
+
+
 def test_full_batch_steps_do_not_depend_on_the_partitioning(spark):
     start = sine_network((3, 5, 4, 1))
     network, _ = train_full_batch(start, examples_of(spark).repartition(5), FEATURES, steps=3)
