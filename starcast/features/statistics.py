@@ -8,7 +8,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.frames import small_table
+from starcast.operators.frames import for_sketching, small_table
 from starcast.operators.moments import measure_moments
 
 
@@ -64,7 +64,8 @@ def approximate_quantiles(
     shares = [percent / 100 for percent in percents]
     sketches = [F.percentile_approx(f, shares, int(1 / rank_error)).alias(f) for f in features]
     return (
-        rows.agg(F.count("*").alias("n"), *sketches)
+        for_sketching(rows)
+        .agg(F.count("*").alias("n"), *sketches)
         .unpivot("n", list(features), "feature", "quantiles")
         .select("*", F.posexplode(F.lit(list(percents))).alias("i", "pct"))
         .select("feature", "pct", "n", F.get("quantiles", "i").alias("approx_value"))

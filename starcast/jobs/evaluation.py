@@ -103,13 +103,18 @@ def error_by_history(
 ) -> DataFrame:
     """The error by `basis` and by how many businesses the user rated in training."""
     reached = F.greatest(F.lit(0), *(F.when(F.col("user_n") >= step, step) for step in steps))
+    per_user = (
+        _judged(scored)
+        .groupBy("user_id", "basis")
+        .agg(F.count("*").alias("rows"), squared_error().alias("squared_error"))
+    )
     return (
-        lookup(_judged(scored), matrix.users, "user_id")
+        lookup(per_user, matrix.users, "user_id")
         .groupBy(reached.alias("history_from"), "basis")
         .agg(
-            F.count("*").alias("n"),
-            F.count_distinct("user_id").alias("n_users"),
-            rmse().alias("rmse"),
+            F.sum("rows").alias("n"),
+            F.count("user_id").alias("n_users"),
+            F.sqrt(F.sum("squared_error") / F.sum("rows")).alias("rmse"),
         )
     )
 

@@ -25,6 +25,7 @@ from starcast.models.base import LABEL, Model, UntrainedModel
 from starcast.models.network import Network, TrainingState
 from starcast.operators.vectors import as_matrix, sum_over_partitions
 from starcast.storage import files
+from starcast.storage.scratch import materialize
 from starcast.storage.versions import Version
 
 # On few examples, batches shrink towards MIN_BATCH_SIZE so that an epoch still has these steps.
@@ -104,14 +105,19 @@ class DenseModel:
 
 @dataclass(frozen=True)
 class DenseRegressor:
-    """Settings of the network. Given these and the examples, the cluster's size doesn't matter."""
+    """Settings of the network. Given these and the examples, the cluster's size doesn't matter.
+
+    More examples first make more shards of about `rows_per_shard`, and beyond `max_shards`, more
+    periods in an epoch.
+    """
 
     hidden_layers: tuple[int, ...] = (128, 64, 32)
     learning_rate: float = 0.001
     epochs: int = 1
     max_batch_size: int = 128
-    periods_per_epoch: int = 2
+    min_periods: int = 2
     min_shards: int = 8
+    max_shards: int = 8192
     rows_per_shard: int = 250_000
     seed: int = 42
 
@@ -156,17 +162,23 @@ class DenseRegressor:
         self, state: TrainingState, examples: DataFrame, features: Sequence[str], n: int
     ) -> TrainingState:
         """Train once on each of the `n` examples, in an order that the seed and the state fix."""
-        periods = self.periods_per_epoch
+        periods = max(self.min_periods, math.ceil(n / (self.max_shards * self.rows_per_shard)))
         shards = max(self.min_shards, math.ceil(n / (periods * self.rows_per_shard)))
         fitting_batch = max(MIN_BATCH_SIZE, n // (shards * WANTED_STEPS_PER_EPOCH))
         batch_size = min(self.max_batch_size, fitting_batch)
         draw = F.xxhash64(F.lit(self.seed), F.lit(state.examples_seen), "file_pos")
-        cell = F.pmod(draw, F.lit(periods * shards))
+        dealt = examples.select(
+            *features, LABEL, draw.alias("draw"), F.pmod(draw, F.lit(periods)).alias("period")
+        )
+        if periods > self.min_periods:
+            # Many periods can't each scan all examples, so every period gets its own folder.
+            dealt = materialize(dealt.repartitionByRange("period", "draw"), "epoch", "period")
+        shard = F.floor(F.pmod("draw", F.lit(periods * shards)) / periods).cast("int")
         for period in range(periods):
             rows = (
-                examples.where(cell % periods == period)
-                .repartitionById(shards, F.floor(cell / periods).cast("int"))
-                .sortWithinPartitions(draw)
+                dealt.where(F.col("period") == period)
+                .repartitionById(shards, shard)
+                .sortWithinPartitions("draw")
                 .select(*features, LABEL)
             )
             state = _train_period(state, rows, shards, batch_size, self.learning_rate)

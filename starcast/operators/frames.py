@@ -54,6 +54,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def for_sketching(rows: DataFrame, max_tasks: int = 8192) -> DataFrame:
+    """Bound the tasks that each build a sketch, since one task has to merge all the sketches."""
+    return rows.coalesce(max_tasks)
+
+
 def require_none(offending: DataFrame, problem: str) -> None:
     """Fail if there is any such row, and show one."""
     if examples := offending.take(1):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.text import words
-from starcast.operators.frames import small_table
+from starcast.operators.frames import for_sketching, small_table
 from starcast.operators.keyed import lookup
 
 
@@ -24,14 +24,14 @@ def frequent_words(texts: DataFrame, column: str = "text", share: float = 0.001)
     """The words that make up at least `share` of all, without shuffling the vocabulary.
 
     A heavy-hitter sketch of `2 / share` counters names the candidates; it can't miss a frequent
-    word. A second pass counts them and lumps all other words together, so memory, shuffle and
-    the collected rows are bounded by the size of the sketch.
+    word. A second pass counts them and lumps all other words together, so memory, broadcast,
+    shuffle and collected rows are bounded by the size of the sketch.
     """
     tokens = tokenize(texts.select(column), column)
-    candidates = tokens.freqItems(["word"], support=share / 2).first()[0]
+    candidates = for_sketching(tokens).freqItems(["word"], support=share / 2).first()[0]
     spark = texts.sparkSession
     wanted = small_table(spark, [(word, word) for word in candidates], "word string, kept string")
-    counts = dict(lookup(tokens, wanted, "word").groupBy("kept").count().collect())
+    counts = dict(lookup(tokens, F.broadcast(wanted), "word").groupBy("kept").count().collect())
     total = sum(counts.values())
     counts.pop(None, None)
     frequent = [(word, total, n) for word, n in counts.items() if n / total >= share]

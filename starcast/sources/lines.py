@@ -13,18 +13,14 @@ from starcast.sources.tables import LINES_SCHEMA, is_table
 
 SPLIT_KEYS = ("_file", "_split_start")
 
-
-def with_split_keys(scan: DataFrame) -> DataFrame:
-    """Add to a file scan the columns that tell from which split each row comes."""
-    file, start = SPLIT_KEYS
-    return scan.withColumns(
-        {file: F.col("_metadata.file_path"), start: F.col("_metadata.file_block_start")}
-    )
+# Spark numbers part files with five digits, so the names of any more would sort out of order.
+MAX_ORDERED_FILES = 100_000
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` of a text file, with its split keys."""
-    return with_split_keys(spark.read.text(path)).withColumnRenamed("value", "line")
+    """Every `line` of a text file, with the split keys: where the split that holds it starts."""
+    columns = "value", "_metadata.file_path", "_metadata.file_block_start"
+    return spark.read.text(path).select(*columns).toDF("line", *SPLIT_KEYS)
 
 
 def in_file_order(rows: DataFrame, name: str) -> DataFrame:
@@ -41,3 +37,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         return number_rows(spark.read.schema(LINES_SCHEMA).parquet(path))
     numbered = in_file_order(scan_lines(spark, path), "row_no")
     return numbered.select("row_no", F.col("row_no").alias("file_pos"), "line")
+
+
+def sorted_for_writing(rows: DataFrame, max_files: int = MAX_ORDERED_FILES) -> DataFrame:
+    """Arrange rows so that the written files, taken in name order, are in `file_pos` order."""
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= max_files:
+        return rows.repartitionByRange(max_files, "file_pos").sortWithinPartitions("file_pos")
+    return rows.orderBy("file_pos")

@@ -14,7 +14,7 @@ from starcast.functions.numbers import DECIMAL_PATTERN, is_finite, parse_decimal
 from starcast.functions.text import leading_fields
 from starcast.operators.frames import require_none, with_columns_once
 from starcast.operators.numbering import align_by_position, number_rows
-from starcast.sources.lines import read_lines
+from starcast.sources.lines import read_lines, sorted_for_writing
 from starcast.sources.ratings import read_ratings
 
 MATRIX_COLUMNS = tuple(f"f{i}" for i in range(10))
@@ -97,7 +97,7 @@ def write_matrix(
     """Write the columns as a matrix and `stars` as its labels, both in `file_pos` order."""
 
     def write(fields: Sequence[str], path: str) -> None:
-        examples.orderBy("file_pos").select(F.concat_ws(",", *fields)).write.text(path)
+        sorted_for_writing(examples).select(F.concat_ws(",", *fields)).write.text(path)
 
     run_together(
         examples.sparkSession,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcast.concurrency import run_together
 from starcast.functions.metrics import rmse
 from starcast.operators.frames import require_none
-from starcast.sources.lines import in_file_order
+from starcast.sources.lines import MAX_ORDERED_FILES, in_file_order, sorted_for_writing
 from starcast.sources.ratings import PAIR, scan_ratings_csv
 from starcast.storage.versions import Version, VersionedFolder
 
@@ -74,9 +74,9 @@ def publish_predictions(
 
 
 def _write_csv(pairs: DataFrame, path: str, single_file: bool) -> None:
-    parts = pairs.repartition(1) if single_file else pairs.repartitionByRange("file_pos")
-    lines = parts.sortWithinPartitions("file_pos").select(*PAIR, "prediction")
-    lines.toDF(*HEADER.split(",")).write.options(header=True, **_VERBATIM).csv(path)
+    ordered = sorted_for_writing(pairs, 1 if single_file else MAX_ORDERED_FILES)
+    lines = ordered.select(*PAIR, "prediction").toDF(*HEADER.split(","))
+    lines.write.options(header=True, **_VERBATIM).csv(path)
 
 
 def scan_predictions(spark: SparkSession, path: str) -> DataFrame:

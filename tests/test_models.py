@@ -64,7 +64,7 @@ def test_given_weights_are_applied_and_a_null_feature_gives_null(spark):
 
 
 def test_one_shard_is_plain_mini_batch_adam(spark):
-    regressor = DenseRegressor((6, 4), periods_per_epoch=1, min_shards=1, max_batch_size=8)
+    regressor = DenseRegressor((6, 4), min_periods=1, min_shards=1, max_batch_size=8)
     examples = examples_of(spark)
     _, start = regressor.start(examples, FEATURES)
     drawn = examples.orderBy(F.xxhash64(F.lit(regressor.seed), F.lit(0), "file_pos"))
@@ -93,6 +93,13 @@ def test_an_epoch_sees_every_example_once_even_if_all_are_copies(spark):
     assert state.steps <= 6, "the copies must be spread over the shards"
 
 
+def test_giving_each_period_a_folder_changes_no_weight(spark):
+    scanning = DenseRegressor((4,), min_periods=3, min_shards=2, rows_per_shard=50)
+    with_folders = replace(scanning, min_periods=1, max_shards=2)
+    a, b = (each.fit(examples_of(spark), FEATURES).network for each in (scanning, with_folders))
+    assert np.array_equal(a.parameters, b.parameters)
+
+
 def test_one_epoch_learns_from_a_feature_that_an_outlier_has_squeezed(spark):
     """Both `a` and `c` lie in a narrow band. Only `a` matters, so a wild `c` must do no harm."""
     draw = np.random.default_rng(1)

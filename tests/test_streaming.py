@@ -87,7 +87,7 @@ def test_streamed_pairs_get_the_predictions_of_a_batch_run(spark, odd_dir, tmp_p
 def test_stops_do_not_change_the_streamed_network(spark, odd_dir, tmp_path, monkeypatch):
     data_dir = str(tmp_path / "data")
     stopped, straight = (
-        DenseTraining(spark, str(tmp_path / name), DenseRegressor((8,), periods_per_epoch=1))
+        DenseTraining(spark, str(tmp_path / name), DenseRegressor((8,), min_periods=1))
         for name in ("stopped", "straight")
     )
 
