@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.collaborative.ratings import RatingMatrix
-from starcast.operators.keyed import zero_filled
+from starcast.collaborative.ratings import CELL, RatingMatrix
+from starcast.operators.salting import salted_lookup, salted_lookups
 from starcast.storage.scratch import materialize
 
 
@@ -22,14 +22,15 @@ class BiasModel:
 
     def predict_cells(self, cells: DataFrame) -> DataFrame:
         """Add the global mean plus both biases to rows that have `user_no` and `business_no`."""
-        rows = zero_filled(cells, "user_no", self.users)
-        rows = zero_filled(rows, "business_no", self.businesses)
+        rows = salted_lookups(cells, user_no=self.users, business_no=self.businesses)
+        rows = rows.fillna(0, ["user_bias", "business_bias"])
         prediction = F.lit(self.matrix.global_mean) + F.col("user_bias") + F.col("business_bias")
         return rows.select(*cells.columns, prediction.alias("prediction"))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a `prediction` to every pair. A null or unknown id has a bias of 0."""
-        return self.predict_cells(self.matrix.locate(pairs)).select(*pairs.columns, "prediction")
+        located = materialize(self.matrix.locate(pairs).select(*pairs.columns, *CELL), "pairs")
+        return self.predict_cells(located).select(*pairs.columns, "prediction")
 
 
 @dataclass(frozen=True)
@@ -45,16 +46,16 @@ class AlternatingBiases:
     def fit(self, matrix: RatingMatrix) -> BiasModel:
         """Start from biases of 0.
 
-        Every estimate is written down. That keeps the lineage short, and lets Spark broadcast it
-        while it is small and split hot ids once it isn't.
+        Every estimate is written down. That keeps the lineage short, and shows whether it is
+        small enough to broadcast.
         """
         entries = matrix.entries.withColumn("residual", F.col("rating") - F.lit(matrix.global_mean))
         with_users = entries.withColumn("user_bias", F.lit(0.0))
         for _ in range(self.sweeps):
             businesses = self._estimate(with_users, "business", given="user")
-            with_businesses = entries.join(businesses, "business_no")
+            with_businesses = salted_lookup(entries, businesses, "business_no")
             users = self._estimate(with_businesses, "user", given="business")
-            with_users = entries.join(users, "user_no")
+            with_users = salted_lookup(entries, users, "user_no")
         return BiasModel(matrix, users, businesses)
 
     def _estimate(self, entries: DataFrame, side: str, given: str) -> DataFrame:

@@ -16,9 +16,8 @@ from starcast.collaborative.ratings import CELL, RatingMatrix
 from starcast.concurrency import run_together
 from starcast.functions.nulls import has_all
 from starcast.operators.frames import small_table
-from starcast.operators.keyed import lookup
 from starcast.operators.numbering import number_partitions
-from starcast.operators.salting import every_salt, salt_of
+from starcast.operators.salting import every_salt, salt_of, salted_lookups
 from starcast.storage.scratch import materialize
 from starcast.storage.versions import Version
 
@@ -33,7 +32,7 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `known`, whether both ids have ratings, and for those pairs a `prediction`."""
-        rows = lookup(lookup(pairs, self.users, "user_id"), self.businesses, "business_id")
+        rows = salted_lookups(pairs, user_id=self.users, business_id=self.businesses)
         products = F.zip_with("user_factors", "business_factors", lambda a, b: a * b)
         offset = F.lit(self.global_mean) + F.col("user_bias") + F.col("business_bias")
         return rows.select(

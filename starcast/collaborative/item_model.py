@@ -15,7 +15,8 @@ from starcast.collaborative.similarity import PearsonSimilarity
 from starcast.functions.metrics import rmse
 from starcast.operators.frames import summaries_as_rows
 from starcast.operators.intersection import common_members
-from starcast.operators.keyed import lookup, top_per_key
+from starcast.operators.keyed import top_per_key
+from starcast.operators.salting import salted_lookup
 from starcast.storage.scratch import Store, materialize
 from starcast.storage.versions import VersionedFolder
 
@@ -153,7 +154,7 @@ def _attach(
     """Aggregate the neighbours once per distinct pair, and hand the values to all its repeats."""
     values = (value.alias(name) for name, value in aggregates.items())
     per_pair = neighbours.groupBy(*CELL).agg(*values)
-    return lookup(located, materialize(per_pair, "neighbourhoods"), *CELL)
+    return salted_lookup(located, materialize(per_pair, "neighbourhoods"), *CELL)
 
 
 def _moved_centre(deviation: str) -> Column:

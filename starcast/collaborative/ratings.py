@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.concurrency import run_together
 from starcast.functions.numbers import floor_power_of_two
-from starcast.operators.keyed import lookup
+from starcast.operators.salting import salted_lookups
 from starcast.sources.ratings import PAIR, is_usable
 from starcast.storage.scratch import Store, materialize
 from starcast.storage.versions import Version
@@ -69,10 +69,8 @@ class RatingMatrix:
             lambda: store(per_user.withColumn("user_no", number), "users"),
             lambda: store(in_id_order.withColumn("business_no", number), "businesses"),
         )
-        entries = (
-            ratings.join(businesses, "business_id")
-            .join(users, "user_id")
-            .select(*CELL, "rating", "user_n", "business_n", "business_mean")
+        entries = salted_lookups(ratings, business_id=businesses, user_id=users).select(
+            *CELL, "rating", "user_n", "business_n", "business_mean"
         )
         stored, summary = run_together(
             ratings.sparkSession, lambda: store(entries, "entries"), lambda: _summarize(users)
@@ -87,7 +85,7 @@ class RatingMatrix:
 
     def locate(self, pairs: DataFrame) -> DataFrame:
         """Add the number, count and mean of each pair's user and business; null if unknown."""
-        return lookup(lookup(pairs, self.businesses, "business_id"), self.users, "user_id")
+        return salted_lookups(pairs, business_id=self.businesses, user_id=self.users)
 
     def with_business_ids(self, rows: DataFrame, **numbers: str) -> DataFrame:
         """Replace columns of business numbers by columns of ids, under the given names."""

@@ -24,7 +24,7 @@ from starcast.collaborative.ratings import CELL, RatingMatrix
 from starcast.functions.numbers import rounded
 from starcast.operators.intersection import common_members
 from starcast.operators.keyed import lookup, top_per_key
-from starcast.operators.salting import every_salt, salt_of
+from starcast.operators.salting import every_salt, salt_of, salted_lookup
 from starcast.storage.scratch import materialize
 
 _SUMS = ("n", "x", "y", "xx", "yy", "xy")
@@ -76,7 +76,7 @@ class PearsonSimilarity:
         if involving is None:
             return entries.withColumn("wanted", F.lit(True))
         marks = involving.select("business_no", F.lit(True).alias("wanted"))
-        return lookup(entries, marks, "business_no").fillna(False)
+        return salted_lookup(entries, marks, "business_no").fillna(False)
 
     def _tile_sums(self, entries: DataFrame, max_user_n: int) -> DataFrame:
         """The six sums over these entries, for every two businesses of which one is wanted."""

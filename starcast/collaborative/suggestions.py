@@ -17,6 +17,7 @@ from starcast.functions.numbers import rounded
 from starcast.models.predictor import Predictor
 from starcast.operators.frames import summaries_as_rows
 from starcast.operators.keyed import count_per_key, lookup, top_per_key
+from starcast.operators.salting import salted_lookup
 from starcast.sources.ratings import PAIR, is_usable
 from starcast.storage.scratch import materialize
 
@@ -40,7 +41,7 @@ def candidates(model: ItemModel, max_user_n_per_task: int = 4096) -> DataFrame:
         .groupBy("business_no")
         .agg(F.collect_list(F.struct("neighbour_no", "similarity", "mean")).alias("neighbours"))
     )
-    sources = lookup(matrix.entries, materialize(lists, "neighbours"), "business_no")
+    sources = salted_lookup(matrix.entries, materialize(lists, "neighbours"), "business_no")
     ordinary = F.col("user_n") <= max_user_n_per_task
     found = _tally(sources.where(ordinary).repartition("user_no").sortWithinPartitions("user_no"))
     if matrix.max_user_n > max_user_n_per_task:
@@ -89,9 +90,10 @@ def rerank(model: ItemModel, predictor: Predictor, n: int = SUGGESTIONS) -> Data
 
     profiles = map_together(matrix.users.sparkSession, by_number, predictor.features.profiles)
     numbered = Predictor(replace(predictor.features, profiles=tuple(profiles)), predictor.model)
-    scored = numbered.score(candidates(model).select(*CELL)).where("complete")
-    stored = materialize(scored.select(*CELL, F.col("prediction").alias("score")), "candidates")
-    usable = stored.dropna(subset="score")
+    proposed = materialize(candidates(model).select(*CELL), "candidates")
+    scored = numbered.score(proposed).where("complete")
+    scores = materialize(scored.select(*CELL, F.col("prediction").alias("score")), "scores")
+    usable = scores.dropna(subset="score")
     best = top_per_key(usable, ["user_no"], [F.desc("score"), F.asc("business_no")], n)
     counts = count_per_key("user_no", n_candidates=usable)
     counted = matrix.with_pair_ids(best.join(counts, "user_no"))

@@ -10,6 +10,7 @@ from starcast.features import businesses, users
 from starcast.functions.nulls import has_all
 from starcast.operators.frames import union_all
 from starcast.operators.keyed import count_per_key, lookup
+from starcast.operators.salting import salted_lookups
 from starcast.sources.ratings import PAIR
 from starcast.sources.site import Site
 from starcast.storage.scratch import materialize
@@ -41,7 +42,7 @@ def unscorable(pairs: DataFrame, site: Site) -> DataFrame:
         .when(F.isnull("n_reviews"), "no_review")
         .when(~(F.col("user_filled") & F.col("business_filled")), "null_attribute")
     )
-    checked = lookup(lookup(pairs, known_users, users.KEY), known_businesses, businesses.KEY)
+    checked = salted_lookups(pairs, user_id=known_users, business_id=known_businesses)
     return checked.select(*pairs.columns, reason.alias("reason")).dropna(subset="reason")
 
 

@@ -18,6 +18,7 @@ from starcast.functions.nulls import has_all
 from starcast.operators.frames import require_none
 from starcast.operators.keyed import lookup
 from starcast.operators.numbering import number_rows
+from starcast.operators.salting import salted_lookups
 from starcast.operators.scaling import Range, measure_ranges
 from starcast.sources.site import Site
 from starcast.storage.scratch import materialize
@@ -118,9 +119,7 @@ class FeatureSet:
 
         No row is lost or multiplied. `strict` fails on a pair that isn't complete.
         """
-        rows = pairs
-        for profile in self.profiles:
-            rows = lookup(rows, profile.table, profile.key)
+        rows = salted_lookups(pairs, **{profile.key: profile.table for profile in self.profiles})
         rows = rows.select(*pairs.columns, *self.names, has_all(self.names).alias("complete"))
         if strict:
             require_none(rows.where(~F.col("complete")), "some pairs lack a feature")

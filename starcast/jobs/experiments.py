@@ -202,7 +202,8 @@ def blend(training: TrainingSet, pairs: DataFrame, tuning_folds: int = 10) -> Da
 
     def with_both(by_items: DataFrame) -> DataFrame:
         rows = by_items.select(*_SCORED_COLUMNS).withColumnRenamed("prediction", "cf_prediction")
-        return predictor.score(rows).withColumnRenamed("prediction", "tree_prediction")
+        scored = predictor.score(materialize(rows, "by-items"))
+        return scored.withColumnRenamed("prediction", "tree_prediction")
 
     by_items, by_trees = F.col("cf_prediction"), F.col("tree_prediction")
     gap = by_items - by_trees

@@ -114,10 +114,13 @@ class ModelStore:
         names = {"current": current, "candidate": candidate}
         folders = [self.model_folder(name) for name in names.values()]
         predictors = map_together(self.spark, lambda at: Predictor.load(self.spark, at), folders)
-        rows = held_out.dropna(subset="stars")
-        for role, predictor in zip(names, predictors):
-            scored = predictor.score(rows).where("complete").drop("complete")
-            rows = scored.withColumnRenamed("prediction", role)
+        old, new = (
+            predictor.score(held_out.dropna(subset="stars"))
+            .where("complete")
+            .select("file_pos", "stars", F.col("prediction").alias(role))
+            for role, predictor in zip(names, predictors)
+        )
+        rows = old.join(new.drop("stars"), "file_pos")
         n_val, old_error, new_error = rows.agg(F.count("*"), *map(rmse, names)).first()
         better = old_error is not None and new_error is not None and new_error < old_error
         saved = (VersionedFolder(self.spark, folder).current() for folder in folders)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.concurrency import map_together
 from starcast.features import businesses, users
-from starcast.operators.keyed import lookup
+from starcast.operators.salting import salted_lookups
 from starcast.sources.site import Site
 from starcast.storage.scratch import materialize
 
@@ -34,6 +34,5 @@ class ProfileMeans:
 
     def predict(self, pairs: DataFrame, output: str = "prediction") -> DataFrame:
         """Add both values and their mean, which is null if either is."""
-        rows = lookup(pairs, self.user_averages, users.KEY)
-        rows = lookup(rows, self.business_stars, businesses.KEY)
+        rows = salted_lookups(pairs, user_id=self.user_averages, business_id=self.business_stars)
         return rows.withColumn(output, (F.col("user_average") + F.col("business_stars")) / 2)

@@ -1,4 +1,4 @@
-"""Operators on rows that share a key. None of them sends a hot key's rows to one task."""
+"""Operators on rows that share a key. Those that group reduce a hot key before the shuffle."""
 
 from __future__ import annotations
 
@@ -39,9 +39,7 @@ def add_totals(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
     """Attach the columns of a table that has one row per key; null where the key is unknown.
 
-    No broadcast is forced. Where `rows` can have a hot key, pass a stored table as `dimension`:
-    Spark then broadcasts it only while its files are small, and otherwise shuffles both sides and
-    splits the hot partitions. It can't split them against an aggregate that it has just computed.
+    Where `rows` can have a hot key, use `salting.salted_lookup`.
     """
     added = [name for name in dimension.columns if name not in keys]
     return rows.join(dimension, list(keys), "left").select(*rows.columns, *added)

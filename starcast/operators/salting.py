@@ -1,12 +1,21 @@
-"""Salts that split a key into as many parts as its size calls for. A small key has one."""
+"""Splitting hot keys. A key gets as many salts as its size calls for, so a small key has one."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.frames import small_table
+from starcast.operators.keyed import lookup
+
+ROWS_PER_SALT = 50_000
+SAMPLES_PER_SALT = 50
+
+# Any key beyond these has under a ten-thousandth of the rows, and joins as well without salts.
+MAX_HOT_KEYS = 10_000
+
 
 def salt_count(size: str, rows_per_salt: int) -> Column:
     """Into how many parts a key with `size` rows is split."""
@@ -14,10 +23,65 @@ def salt_count(size: str, rows_per_salt: int) -> Column:
 
 
 def salt_of(row_keys: Sequence[str], size: str, rows_per_salt: int) -> Column:
-    """The part of its key that a row belongs to, drawn from the columns that identify the row."""
+    """The part of its key that a row belongs to. It is a hash, so a retried task agrees."""
     return F.pmod(F.xxhash64(*row_keys), salt_count(size, rows_per_salt))
 
 
 def every_salt(size: str, rows_per_salt: int) -> Column:
     """A generator that repeats a row for each part of its key."""
     return F.explode(F.sequence(F.lit(0).cast("bigint"), salt_count(size, rows_per_salt) - 1))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table's files are within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def salted_lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    *keys: str,
+    sample_from: DataFrame | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """The result of `lookup`, for rows of which one key, or null, may hold any share.
+
+    A stored dimension that is small enough is broadcast. Otherwise a sample shows the hot keys.
+    Their rows are spread over salts, and their dimension rows are repeated for each salt. The
+    sample steers only where rows go; `sample_from` can offer the same keys at less cost.
+    """
+    if fits_broadcast(dimension):
+        return lookup(rows, F.broadcast(dimension), *keys)
+    source = rows if sample_from is None else sample_from
+    tag = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("_tag")
+    hot = [] if rows.isStreaming else _estimate_hot_keys(source, tag, rows_per_salt)
+    if not hot:
+        return lookup(rows, dimension, *keys)
+    sizes = F.broadcast(small_table(rows.sparkSession, hot, "_tag bigint, _size double"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = lookup(side.select("*", tag), sizes, "_tag").fillna(1, "_size")
+        return sized.select(*side.columns, salt.alias("_salt"))
+
+    return lookup(
+        salted(rows, salt_of(source.columns, "_size", rows_per_salt)),
+        salted(dimension, every_salt("_size", rows_per_salt)),
+        *keys,
+        "_salt",
+    ).drop("_salt")
+
+
+def salted_lookups(rows: DataFrame, **dimensions: DataFrame) -> DataFrame:
+    """Attach several stored dimensions, each by the key that it is passed under."""
+    attached = rows
+    for key, dimension in dimensions.items():
+        attached = salted_lookup(attached, dimension, key, sample_from=rows)
+    return attached
+
+
+def _estimate_hot_keys(rows: DataFrame, tag: Column, rows_per_salt: int) -> list[tuple[int, float]]:
+    """The tag and the rough size of each key that needs more than one salt."""
+    fraction = min(1.0, SAMPLES_PER_SALT / rows_per_salt)
+    sizes = rows.sample(fraction, seed=0).groupBy(tag).agg((F.count("*") / fraction).alias("size"))
+    return sizes.where(F.col("size") > rows_per_salt).orderBy(F.desc("size")).take(MAX_HOT_KEYS)

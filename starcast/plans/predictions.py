@@ -12,7 +12,6 @@ from starcast.models.base import Regressor
 from starcast.models.boosted import BoostedTrees
 from starcast.models.dense import DenseRegressor
 from starcast.models.linear import LeastSquares
-from starcast.models.predictor import Predictor
 from starcast.models.training import TrainingSet
 from starcast.operators.frames import stack
 from starcast.sources.ratings import PAIR
@@ -68,7 +67,8 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     def before_and_after(regressor: Regressor) -> DataFrame:
         predictor, folder = training.fit(regressor), scratch_path(spark, "model")
         predict.publish_predictor(predictor, VersionedFolder(spark, folder))
-        reloaded = Predictor.load(spark, folder).score(site.ratings("val"))
+        pairs_path, output = site.ratings_path("val"), scratch_path(spark, "predictions")
+        reloaded = predict.score_pairs(spark, folder, pairs_path, output).read("scored")
         pairs = reloaded.select("file_pos", *PAIR, F.col("prediction").alias("reloaded_prediction"))
         return predictor.score(pairs).select("file_pos", *PAIR, "prediction", "reloaded_prediction")
 

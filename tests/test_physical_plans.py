@@ -6,37 +6,77 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.features.profiles import full_features
-from starcast.operators.keyed import top_per_key
-from starcast.plans import collaborative, features, matrices, profiles
+from starcast.operators.keyed import lookup, top_per_key
+from starcast.operators.salting import fits_broadcast, salted_lookup
+from starcast.plans import (
+    collaborative,
+    collaborative_sql,
+    features,
+    features_sql,
+    matrices,
+    profiles,
+)
 from starcast.sources.delivery import check_lines
 from starcast.sources.matrix import parse_matrix
 from starcast.sources.site import Site
 from starcast.sources.tables import read_table
-from tests.support import executed_plan, settings
+from starcast.storage.scratch import materialize
+from tests.support import assert_same_rows, executed_plan, rows_of, run_sql, settings
 
 
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
     limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spark, limits):
         yield
 
 
-def test_feature_lookups_split_a_hot_user_and_a_hot_business(spark, medium_dir):
-    def ids(hot_part):
-        return F.when(F.col("id") % 3 == hot_part, "hot").otherwise(F.col("id").cast("string"))
+def largest_share(rows):
+    """The share of the rows that the busiest task produces."""
+    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize("hot_id", ["hot", None])
+def test_features_spread_an_id_that_has_a_third_of_the_rows(spark, small_dir, hot_id):
+    ids = F.when(F.col("id") % 3 == 0, hot_id).otherwise(F.col("id").cast("string"))
+    pairs = spark.range(1_500_000).select("id", ids.alias("user_id"), ids.alias("business_id"))
+    feature_set = full_features(Site(spark, small_dir))
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert largest_share(feature_set.attach(pairs)) < 0.15
+
+
+def test_salts_change_no_row_of_a_lookup(spark):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 500)
+    rows = spark.range(6000).select("id", key.cast("int").alias("a"), (F.col("id") % 2).alias("b"))
+    dimension = spark.range(600).selectExpr("id div 2 AS a", "id % 2 AS b", "-id AS value")
+    salted = salted_lookup(rows, dimension, "a", "b", rows_per_salt=100)
+    assert "_salt" in executed_plan(salted)
+    assert_same_rows(rows_of(salted), rows_of(lookup(rows, dimension, "a", "b")))
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (features.features_full, features_sql.FEATURES_FULL),
+        (collaborative.predict_ratings_item_cf, collaborative_sql.PREDICT_RATINGS_ITEM_CF),
+        (collaborative.item_cf_top_n, collaborative_sql.ITEM_CF_TOP_N),
+    ],
+    ids=["features", "predictions", "suggestions"],
+)
+def test_queries_are_right_when_nearly_every_id_is_hot(spark, odd_dir, monkeypatch, query, sql):
+    monkeypatch.setitem(salted_lookup.__kwdefaults__, "rows_per_salt", 2)
+    assert_same_rows(rows_of(query(spark, odd_dir)), run_sql(odd_dir, sql).fetchall())
+
 
-    pairs = spark.range(120_000, numPartitions=12).select(
-        F.xxhash64("id").alias("file_pos"), ids(0).alias("user_id"), ids(1).alias("business_id")
-    )
-    plan = executed_plan(full_features(Site(spark, medium_dir)).attach(pairs))
-    assert plan.count("SortMergeJoin(skew=true)") == 2
+def test_a_table_is_broadcast_only_within_the_limit(spark):
+    table = materialize(spark.range(50_000).select(F.xxhash64("id").alias("key")), "keys")
+    for limit, expected in {"100k": False, "1m": True}.items():
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            assert fits_broadcast(table) == expected
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark):
