@@ -51,7 +51,11 @@ lists AS (SELECT business_id,
                                     ORDER BY similarity DESC, neighbour_id)::INTEGER AS rank_no,
                  neighbour_id, n_common, similarity
           FROM links QUALIFY rank_no <= 20),
-pairs AS ({VALIDATION_PAIRS})
+pairs AS ({VALIDATION_PAIRS}),
+also_rated AS MATERIALIZED (
+    SELECT file_pos, p.business_id, r.business_id AS neighbour_id, rating, mean AS neighbour_mean
+    FROM pairs p JOIN ratings r USING (user_id) JOIN means m ON m.business_id = r.business_id),
+neighbours AS MATERIALIZED (FROM also_rated JOIN links USING (business_id, neighbour_id))
 """
 
 ITEM_NEIGHBOURS = f"WITH {_MODEL} FROM lists"
@@ -63,11 +67,8 @@ def _evidence(k: int, min_common: int) -> str:
     FROM (SELECT file_pos,
                  row_number() OVER (PARTITION BY file_pos
                                     ORDER BY similarity DESC, neighbour_id)::INTEGER AS rank_no,
-                 neighbour_id, similarity, rating, mean AS neighbour_mean
-          FROM pairs p
-          JOIN ratings r ON r.user_id = p.user_id
-          JOIN links l ON l.business_id = p.business_id AND l.neighbour_id = r.business_id
-          JOIN means m ON m.business_id = r.business_id
+                 neighbour_id, similarity, rating, neighbour_mean
+          FROM neighbours
           WHERE n_common >= {min_common}
           QUALIFY rank_no <= {k})"""
 

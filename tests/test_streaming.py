@@ -13,6 +13,7 @@ from starcast.sources.tables import TABLE_SCHEMAS, table_path
 from starcast.storage import files
 from starcast.streaming.batches import BatchStore, UpsertStore, drain, read_stream
 from starcast.streaming.scoring import PredictorScoring
+from starcast.streaming.totals import BusinessRatingMeans
 from starcast.streaming.training import DenseTraining
 from tests.odd_site import odd_tables
 from tests.support import add_file, assert_same_rows, dealt, rows_of, run_sql, stop
@@ -105,6 +106,16 @@ def test_stops_do_not_change_the_streamed_network(spark, odd_dir, tmp_path, monk
     assert len(progress) == 3 and progress["n_examples"].sum() == len(rows)
 
 
+def test_totals_stay_right_when_a_running_stream_compacts(spark, odd_dir, tmp_path):
+    job = BusinessRatingMeans(spark, str(tmp_path))
+    job.store.compact_every = 2
+    path = table_path(odd_dir, "train_ratings")
+    drain(job.writer(read_stream(spark, path, "train_ratings", files_per_batch=1)))
+    assert job.store.batches.current().notes["layers"] == [2]
+    expected = run_sql(odd_dir, streams_sql.STREAM_BUSINESS_RATING_MEANS)
+    assert_same_rows(rows_of(job.read()), expected.fetchall())
+
+
 def test_compaction_keeps_the_newest_rows_and_bounds_what_a_read_merges(spark, tmp_path):
     store, expected = UpsertStore(spark, str(tmp_path), {"table": ["key"]}, compact_every=3), {}
     for batch in range(8):
