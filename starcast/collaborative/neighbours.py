@@ -46,32 +46,41 @@ def with_ids(lists: DataFrame, matrix: RatingMatrix) -> DataFrame:
 class ApproximateNeighbours:
     """Nearly the best neighbours, for when heavy raters cause most of the work.
 
-    Only businesses that share a user with at most `max_user_n` ratings are compared, over all
-    their common users. The lists of about `audit_size` businesses are then computed exactly. If
-    less than `min_recall` of those is found, the limit rises and the search is repeated. Once
-    the users above the limit cause less than half of the work, the exact search is the cheaper
-    one, and is used instead.
+    The work of the users with more than `light_up_to` ratings is thinned until it equals that of
+    all others. The lists of `audit_size` businesses are also computed exactly, and while less
+    than `min_recall` of those is found, the search is repeated with less thinning. Where thinning
+    wouldn't cut the heavy users' work to a `min_saving`-th, the exact search is about as cheap,
+    and is used instead.
     """
 
     k: int = NEIGHBOURS
-    max_user_n: int = 128
-    min_recall: float = 0.95
-    audit_size: int = 500
+    light_up_to: int = 128
+    min_saving: int = 8
+    min_recall: float = 0.93
+    audit_size: int = 400
     similarity: PearsonSimilarity = PearsonSimilarity()
 
     def find(self, matrix: RatingMatrix) -> DataFrame:
         """Lists in the form of `nearest`, with true similarities."""
-        limit, audit = self.max_user_n, None
-        while _share_of_work_above(matrix, limit) > 0.5:
-            found = self.similarity.compute_via_light_users(matrix, limit)
+        groups, audit = self._heavy_work_ratio(matrix), None
+        while groups >= self.min_saving:
+            found = self.similarity.compute_thinned(matrix, self.light_up_to, groups)
             lists = materialize(nearest(found, self.k), "neighbours")
             audit = audit or self._exact_sample(matrix)
             if recall(lists, audit) >= self.min_recall:
                 return lists
-            left_out = matrix.users.where(F.col("user_n") > limit)
-            limit = 4 * left_out.agg(F.min("user_n")).first()[0]
+            groups //= 4
         return nearest(self.similarity.compute(matrix), self.k)
 
+    def _heavy_work_ratio(self, matrix: RatingMatrix) -> int:
+        """How many times more work the heavy users' co-ratings are than everything else."""
+        if matrix.max_user_n <= self.light_up_to:
+            return 0
+        n = F.col("user_n").cast("double")
+        heavy_work = F.sum(F.when(n > self.light_up_to, n * n))
+        other_work = F.sum(F.when(n > self.light_up_to, n).otherwise(n * n))
+        return int(matrix.users.agg(heavy_work / other_work).first()[0])
+
     def _exact_sample(self, matrix: RatingMatrix) -> DataFrame:
         eligible = matrix.businesses.where(F.col("business_n") >= self.similarity.min_common)
         drawn = eligible.orderBy(F.xxhash64("business_id")).limit(self.audit_size)
@@ -80,15 +89,6 @@ class ApproximateNeighbours:
         return materialize(lists.join(sample, "business_no", "semi"), "audit")
 
 
-def _share_of_work_above(matrix: RatingMatrix, limit: int) -> float:
-    """The share of all co-ratings that users with more than `limit` ratings make."""
-    if matrix.max_user_n <= limit:
-        return 0.0
-    n = F.col("user_n").cast("double")
-    work = n * (n - 1)
-    return matrix.users.agg(F.sum(F.when(n > limit, work)) / F.sum(work)).first()[0]
-
-
 def recall(lists: DataFrame, exact: DataFrame) -> float:
     """The lesser of two shares of the exact lists: of their similarity, and of their businesses."""
     found, wanted = map_together(

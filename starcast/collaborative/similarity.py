@@ -56,18 +56,32 @@ class PearsonSimilarity:
         proposing = entries.where(F.col("user_n") <= extreme).unionByName(
             heavy.where(~F.col("held")).drop("held")
         )
-        sums = self._tile_sums(proposing, matrix.max_user_n)
-        return self._correlate(_add_held_terms(sums, heavy))
+        sums = materialize(self._tile_sums(proposing, matrix.max_user_n), "sums")
+        return self._correlate(_total(sums.unionByName(_held_terms(sums, heavy))))
 
-    def compute_via_light_users(self, matrix: RatingMatrix, max_user_n: int) -> DataFrame:
-        """Those rows of `compute` whose businesses share a user with at most `max_user_n` ratings.
+    def compute_thinned(self, matrix: RatingMatrix, light_up_to: int, groups: int) -> DataFrame:
+        """Some rows of `compute`, with their true values, for a part of the heavy users' work.
 
-        All heavier users are held back, so the values are the true ones but rows may be missing.
+        The businesses are dealt into `groups`, and a user with more than `light_up_to` ratings
+        pairs up only those of one group. Businesses of two groups still meet through any light
+        user, and then have the heavy users' terms looked up.
         """
         entries = self._entries(matrix, None)
-        sums = self._tile_sums(entries.where(F.col("user_n") <= max_user_n), max_user_n)
-        heavy = entries.where(F.col("user_n") > max_user_n).withColumn("held", F.lit(True))
-        return self._correlate(_add_held_terms(sums, heavy))
+        is_heavy = F.col("user_n") > light_up_to
+
+        def group_of(business_no: str) -> Column:
+            return F.pmod(F.xxhash64(business_no), F.lit(groups))
+
+        # In each group, a heavy user acts as a separate and lighter one.
+        split = {
+            "user_no": F.struct("user_no", F.when(is_heavy, group_of("business_no")).otherwise(0)),
+            "user_n": F.when(is_heavy, F.ceil(F.col("user_n") / groups)).otherwise(F.col("user_n")),
+        }
+        largest = max(light_up_to, math.ceil(matrix.max_user_n / groups))
+        sums = materialize(self._tile_sums(entries.withColumns(split), largest), "sums")
+        across = sums.where(group_of("a") != group_of("b"))
+        looked_up = _held_terms(across, entries.where(is_heavy).withColumn("held", F.lit(True)))
+        return self._correlate(_total(sums.unionByName(looked_up)))
 
     def _entries(self, matrix: RatingMatrix, involving: DataFrame | None) -> DataFrame:
         """The ratings of businesses with enough users, and whether those are `wanted`."""
@@ -151,9 +165,8 @@ def _total(terms: DataFrame) -> DataFrame:
     return terms.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
-def _add_held_terms(sums: DataFrame, heavy: DataFrame) -> DataFrame:
-    """Complete the sums by the heavy users whose rating of either business was `held` back."""
-    sums = materialize(sums, "co-rating-sums")
+def _held_terms(sums: DataFrame, heavy: DataFrame) -> DataFrame:
+    """What the sums lack: the terms of heavy users whose rating of either business was `held`."""
     raters = heavy.select("business_no", "user_no", "rating", "held")
     common = common_members(
         sums.select("a", "b"),
@@ -161,4 +174,4 @@ def _add_held_terms(sums: DataFrame, heavy: DataFrame) -> DataFrame:
         raters.toDF("b", "user_no", "y", "held_b"),
         "user_no",
     )
-    return _total(sums.unionByName(_terms(common.where(F.col("held_a") | F.col("held_b")))))
+    return _terms(common.where(F.col("held_a") | F.col("held_b")))

@@ -66,7 +66,7 @@ def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the lists of `item_neighbours`, without pairing up the ratings of heavy raters."""
+    """Nearly the lists of `item_neighbours`, at less cost where heavy raters dominate."""
     matrix = _matrix(Site(spark, data_dir))
     return neighbours.with_ids(neighbours.ApproximateNeighbours().find(matrix), matrix)
 

@@ -125,7 +125,7 @@ def test_approximate_neighbours_are_true_and_nearly_the_best(
     """With too few light users to propose the neighbours, the audit must widen the search."""
     data_dir = write_ratings(tmp_path, [60] * 8 + [8] * light_users, 60)
     matrix = RatingMatrix.from_rows(Site(spark, data_dir).ratings("train"))
-    lists = ApproximateNeighbours(max_user_n=8, audit_size=25).find(matrix)
+    lists = ApproximateNeighbours(light_up_to=8, min_saving=2, audit_size=25).find(matrix)
     found = neighbours.with_ids(lists, matrix).toPandas()
     exact = run_sql(data_dir, sql.ITEM_NEIGHBOURS).df()
     true = {(a, b): rest for a, b, *rest in run_sql(data_dir, sql.ITEM_SIMILARITY).fetchall()}
@@ -136,6 +136,15 @@ def test_approximate_neighbours_are_true_and_nearly_the_best(
     assert found["business_id"].nunique() >= 0.9 * exact["business_id"].nunique()
 
 
+def test_thinning_keeps_true_values_also_across_tiles(model, heavy_dir):
+    pearson = PearsonSimilarity(block_size=7)
+    thinned = pearson.compute_thinned(model.matrix, light_up_to=12, groups=3)
+    found = named(thinned, model.matrix)
+    exact, kept = run_sql(heavy_dir, sql.ITEM_SIMILARITY).fetchall(), {row[:2] for row in found}
+    assert 0.3 < len(found) / len(exact) < 0.6
+    assert_same_rows(found, [row for row in exact if row[:2] in kept])
+
+
 def test_raters_are_estimated_closely(spark):
     sizes = {"1": 1, "40": 40, "3000": 3000, "60000": 60_000}
     rows = spark.range(90_000).select("id", F.explode(F.lit(list(sizes))).alias("business_id"))
