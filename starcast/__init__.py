@@ -1 +1,8 @@
 """Starcast predicts the stars that users of a review site would give to businesses, on Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the few functions that they call, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

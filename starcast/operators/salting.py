@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.frames import small_table
 from starcast.operators.keyed import lookup
+from starcast.storage.scratch import materialize
 
 ROWS_PER_SALT = 50_000
 SAMPLES_PER_SALT = 50
@@ -55,10 +55,9 @@ def salted_lookup(
         return lookup(rows, F.broadcast(dimension), *keys)
     source = rows if sample_from is None else sample_from
     tag = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("_tag")
-    hot = [] if rows.isStreaming else _estimate_hot_keys(source, tag, rows_per_salt)
-    if not hot:
+    if rows.isStreaming or (hot := _estimate_hot_keys(source, tag, rows_per_salt)).isEmpty():
         return lookup(rows, dimension, *keys)
-    sizes = F.broadcast(small_table(rows.sparkSession, hot, "_tag bigint, _size double"))
+    sizes = F.broadcast(hot)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         sized = lookup(side.select("*", tag), sizes, "_tag").fillna(1, "_size")
@@ -80,8 +79,9 @@ def salted_lookups(rows: DataFrame, **dimensions: DataFrame) -> DataFrame:
     return attached
 
 
-def _estimate_hot_keys(rows: DataFrame, tag: Column, rows_per_salt: int) -> list[tuple[int, float]]:
-    """The tag and the rough size of each key that needs more than one salt."""
+def _estimate_hot_keys(rows: DataFrame, tag: Column, rows_per_salt: int) -> DataFrame:
+    """The `_tag` and the rough `_size` of each key that needs more than one salt."""
     fraction = min(1.0, SAMPLES_PER_SALT / rows_per_salt)
-    sizes = rows.sample(fraction, seed=0).groupBy(tag).agg((F.count("*") / fraction).alias("size"))
-    return sizes.where(F.col("size") > rows_per_salt).orderBy(F.desc("size")).take(MAX_HOT_KEYS)
+    size = (F.count("*") / fraction).alias("_size")
+    hot = rows.sample(fraction, seed=0).groupBy(tag).agg(size).where(F.col("_size") > rows_per_salt)
+    return materialize(hot.orderBy(F.desc("_size")).limit(MAX_HOT_KEYS), "hot-keys")

@@ -6,15 +6,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import starcast
-
-# Tasks carry the few functions that they call, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(starcast)
-
 _SCHEMA = "part bigint, vector binary"
 
 

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +13,22 @@ from starcast.errors import StarcastError
 from starcast.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Writes rows down under a name and returns a scan of them, as `materialize` does.
 Store = Callable[[DataFrame, str], DataFrame]
 
+# A thread's local property, which the threads that it starts for Spark actions inherit.
+_BLOCK_FOLDER = "starcast.scratch.folder"
+
 _application_folders: dict[tuple[str, str], str] = {}
-_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+_local_default: str | None = None
+
+
+def set_local_default(folder: str) -> None:
+    """Name the folder for local sessions that lack the setting, instead of their warehouse."""
+    global _local_default
+    _local_default = folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,8 +37,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise StarcastError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starcast-"))
-    return context.getCheckpointDir()
+    return _local_default or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -43,21 +50,39 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet. What is written there lasts until the application ends."""
-    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = spark.sparkContext.getLocalProperty(_BLOCK_FOLDER) or _application_folder(spark)
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Let the scratch paths of a block last only as long as it, so a stream leaves no trail."""
     folder = TemporaryFolder(spark, _application_folder(spark))
-    token = _block_folder.set(folder.path)
+    outer = spark.sparkContext.getLocalProperty(_BLOCK_FOLDER)
+    spark.sparkContext.setLocalProperty(_BLOCK_FOLDER, folder.path)
     try:
         yield
     finally:
-        _block_folder.reset(token)
+        spark.sparkContext.setLocalProperty(_BLOCK_FOLDER, outer)
         folder.remove()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in a block as soon as that action ends.
+
+    They would otherwise stay until a garbage collection, although a step that is stored with
+    `materialize` never reads them again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once, into a Parquet table, and return a scan of that table.
 
@@ -69,3 +94,14 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     path = scratch_path(spark, label)
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_result(
+    spark: SparkSession, compute: Callable[[], DataFrame], label: str
+) -> DataFrame:
+    """Like `materialize`, but remove the scratch tables that computing the rows has made."""
+    path = scratch_path(spark, label)
+    with short_lived_scratch(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -11,10 +11,11 @@ from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -23,16 +24,22 @@ def spark():
     return session
 
 
+def _data_dir(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """Two thousand training ratings."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """Twenty thousand training ratings: enough to judge a model."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
