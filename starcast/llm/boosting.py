@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for yes-or-no answers: fitted to a bounded sample, applied in Spark SQL."""
+"""Boosted trees for yes-or-no answers: fitted to a bounded sample, and applied in Spark SQL."""
 
 from __future__ import annotations
 
@@ -39,7 +39,8 @@ class Forest:
     def margin(self, x: Column) -> Column:
         """The same for an array column. The trees are one literal, so the plan stays small."""
         names, n_inner = ("features", "thresholds", "leaves"), self.features.shape[1]
-        trees = [dict(zip(names, tree)) for tree in zip(*(getattr(self, n).tolist() for n in names))]
+        tables = (getattr(self, name).tolist() for name in names)
+        trees = [dict(zip(names, tree)) for tree in zip(*tables)]
         schema = "features: array<int>, thresholds: array<double>, leaves: array<double>"
         literal = F.from_json(F.lit(json.dumps(trees)), f"array<struct<{schema}>>")
 
@@ -71,10 +72,8 @@ def fit_forest(x: np.ndarray, answers: np.ndarray, n_trees: int, depth: int, ste
         for level in range(depth):
             shape = 2**level, n_features, _BINS
             places = (nodes[:, None] * n_features * _BINS + cells).ravel()
-            pull, curve = (
-                np.bincount(places, np.repeat(slope, n_features), np.prod(shape)).reshape(shape).cumsum(2)
-                for slope in slopes
-            )
+            sums = (np.bincount(places, each.repeat(n_features), np.prod(shape)) for each in slopes)
+            pull, curve = (each.reshape(shape).cumsum(2) for each in sums)
             gains = pull**2 / (curve + _LEAF_PENALTY)
             gains += (pull[:, :, -1:] - pull) ** 2 / (curve[:, :, -1:] - curve + _LEAF_PENALTY)
             feature, cut = np.divmod(gains.reshape(2**level, -1).argmax(1), _BINS)

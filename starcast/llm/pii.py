@@ -7,6 +7,7 @@ sample of annotated candidates, uses NumPy.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -46,7 +47,7 @@ class PiiDetector:
         log_odds = slope * self.forest.margin(F.col("features")) + shift
         candidates = propose_spans(texts(one_row_per_id(docs)))
         scored = with_columns_once(candidates, probability=1 / (1 + F.exp(-log_odds)))
-        thresholds = F.create_map(*(F.lit(each) for pair in self.thresholds.items() for each in pair))
+        thresholds = F.create_map(*map(F.lit, chain.from_iterable(self.thresholds.items())))
         widest_first = Window.partitionBy("doc_id").orderBy(
             "start", F.desc("end"), F.desc("certain"), F.desc("probability"), "kind"
         )
@@ -78,15 +79,15 @@ class SpanBoosting:
     def fit(self, annotated: DataFrame) -> PiiDetector:
         """Learn from `doc_id`, `text` and `spans`, a list of the true `kind`, `start` and `end`.
 
-        A candidate is right if it is listed, and a null list is empty. A mere part of a true span
-        is neither right nor wrong. It is an error if there are no candidates to learn from, or
-        none to hold out.
+        A candidate is right if it is listed, where `phone` also stands for `loose_phone` and so
+        on. A mere part of a true span is neither right nor wrong, and a null list is empty. It is
+        an error if there are no candidates to learn from, or none to hold out.
         """
         annotated = texts(one_row_per_id(annotated), or_empty("spans").alias("spans"))
-        key = ["kind", "start", "end"]
 
         def is_this(span: Column) -> Column:
-            return F.struct(*(span[name].alias(name) for name in key)) == F.struct(*key)
+            same_place = (span["start"] == F.col("start")) & (span["end"] == F.col("end"))
+            return same_place & F.col("kind").endswith(span["kind"])
 
         def surrounds_this(span: Column) -> Column:
             before, behind = F.col("start") - span["start"], span["end"] - F.col("end")
@@ -96,7 +97,7 @@ class SpanBoosting:
             propose_spans(annotated)
             .join(annotated.select("doc_id", "spans"), "doc_id")
             .where(~F.exists("spans", surrounds_this))
-            .orderBy(F.xxhash64("doc_id", *key))
+            .orderBy(F.xxhash64("doc_id", "kind", "start"))
             .limit(self.max_candidates)
             .select(
                 "kind",
@@ -113,10 +114,8 @@ class SpanBoosting:
         margins = forest.margins(x[held_out])
         slope, shift = fit_calibration(margins, answers[held_out])
         chances, kinds = sigmoid(slope * margins + shift), kinds[held_out]
-        thresholds = {
-            kind: threshold_for_precision(chances[kinds == kind], self.precision, self.min_probability)
-            for kind in GENERATORS
-        }
+        aims = self.precision, self.min_probability
+        thresholds = {k: threshold_for_precision(chances[kinds == k], *aims) for k in GENERATORS}
         return PiiDetector(forest, (slope, shift), thresholds)
 
 

@@ -27,6 +27,10 @@ def _is_ip(value: Column) -> Column:
     return F.forall(parts, lambda part: part.isNotNull() & (part <= 255))
 
 
+def _is_phone(value: Column) -> Column:
+    return F.length(_digits(value)).between(9, 15)
+
+
 def _is_card(value: Column) -> Column:
     """Whether there are 13 to 19 digits that pass the Luhn check."""
 
@@ -43,13 +47,14 @@ def _is_card(value: Column) -> Column:
 class Generator:
     """A pattern, and a cheap `hint` that must occur in a text for the pattern to be tried.
 
-    A kind with a `check` has a format that settles the matter: a match that passes is personal
-    data, and one that fails is dropped. For the other kinds, a model decides.
+    A match that fails the `check` is dropped. A `certain` kind has a format that settles the
+    matter: every other match is personal data. For the remaining kinds, a model decides.
     """
 
     pattern: str
     hint: str = "[0-9]"
     check: Callable[[Column], Column] | None = None
+    certain: bool = False
 
 
 _AT = r"(?: ?[\[(](?:at|AT)[\])] ?| at | AT )"
@@ -59,18 +64,20 @@ GENERATORS = {
     "email": Generator(
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         hint="@",
-        check=lambda value: F.lit(True),
+        certain=True,
     ),
-    "ip": Generator(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", check=_is_ip),
-    "card": Generator(r"[0-9](?:[ -]?[0-9])++", check=_is_card),
-    "phone": Generator(
-        r"\+[0-9][ ().0-9-]+[0-9]", check=lambda value: F.length(_digits(value)).between(9, 15)
+    "ip": Generator(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", check=_is_ip, certain=True),
+    "card": Generator(r"[0-9](?:[ -]?[0-9])++", check=_is_card, certain=True),
+    "phone": Generator(r"\+[0-9][ ().0-9-]+[0-9]", check=_is_phone, certain=True),
+    # The two rules above run on into a number that stands next to theirs, and then lose both.
+    "loose_card": Generator(r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\w)", check=_is_card),
+    "loose_phone": Generator(
+        r"(?<![\w+.-])(?:(?:\+\d{1,3} ?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|\(?\d[\d ()./-]{5,18}\d)\b"
     ),
     "spelled_email": Generator(
         rf"(?<![\w.-])[\w.-]++{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++",
         hint=r"[\[( ](?:at[\])]|AT[\])]|dot[\]) ]|DOT[\]) ])",
     ),
-    "local_phone": Generator(r"(?<![\w+.-])\(?[0-9][0-9 ()./-]{5,18}[0-9](?!\w)"),
     "national_id": Generator(r"(?<![\w-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
     "iban": Generator(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
     "hex_address": Generator(
@@ -92,7 +99,7 @@ CUES = {
 
 # Layouts of a value that speak for or against personal data.
 _LAYOUTS = {
-    "phone": r"^(\(\d{2,4}\) ?\d|\d{3}[ .-]\d{3}[ .-]\d{4}$|0\d{1,4}[ /-]\d)",
+    "phone": r"^(\+|\(\d{2,4}\) ?\d|\d{3}[ .-]\d{3}[ .-]\d{4}$|0\d{1,4}[ /-]\d)",
     "identity": r"^\d{3}-\d\d-\d{4}$",
     "date": r"^(\d{4}[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-](19|20)\d\d)( |$)",
     "issued_key": r"^(AKIA|ASIA|ghp_|sk_live_|xox[bp]-)",
@@ -156,12 +163,11 @@ def propose_spans(corpus: DataFrame) -> DataFrame:
     hints = sorted({generator.hint for generator in GENERATORS.values()})
 
     def all_matches(hinted: Column) -> Column:
-        return F.concat(
-            *(
-                or_empty(F.when(hinted[hints.index(generator.hint)], _matches(text, kind, generator)))
-                for kind, generator in GENERATORS.items()
-            )
+        by_kind = (
+            F.when(hinted[hints.index(generator.hint)], _matches(text, kind, generator))
+            for kind, generator in GENERATORS.items()
         )
+        return F.concat(*map(or_empty, by_kind))
 
     matches = let(F.array(*(text.rlike(hint) for hint in hints)), all_matches)
     so_far = Window.partitionBy("doc_id", "kind").orderBy("serial")
@@ -170,6 +176,7 @@ def propose_spans(corpus: DataFrame) -> DataFrame:
         for kind, generator in GENERATORS.items()
         if generator.check
     ]
+    certain = [kind for kind, generator in GENERATORS.items() if generator.certain]
     return (
         corpus.select("doc_id", F.inline(matches))
         .repartition("doc_id")
@@ -180,7 +187,7 @@ def propose_spans(corpus: DataFrame) -> DataFrame:
             "kind",
             (F.col("end") - F.length("value")).alias("start"),
             "end",
-            F.col("kind").isin([k for k, each in GENERATORS.items() if each.check]).alias("certain"),
+            F.col("kind").isin(certain).alias("certain"),
             _features().alias("features"),
         )
     )

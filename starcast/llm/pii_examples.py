@@ -27,26 +27,29 @@ _ALPHABETS = {
 _PHONES = ["(###) ###-####", "###-###-####", "###.###.####", "0## ### ####", "0# ## ## ## ##"]
 _NUMBERS = ["#" * 8, "#" * 9, "#" * 10, "#" * 11, "###-####", "### ## ####"]
 _TOKENS = [sign * length for sign in "%*" for length in (12, 14, 16, 20, 24, 32, 40, 64)]
-_IBANS = ["DE## #### #### #### #### ##", "GB## ~~~~ #### #### #### ##", "FR" + "#" * 25, "NL##~~~~" + "#" * 10]
+_IBANS = ["DE## #### #### #### #### ##", "GB## ~~~~ #### #### #### ##", "FR" + "#" * 25]
+_IBANS += ["NL##~~~~" + "#" * 10]
 
 # The kind of personal data, or None; the cue before it, or None; and its layouts.
 _RECIPES = [
     ("email", "contact", ["?????@example.com", "???.####@mail#.example.org"]),
     ("ip", None, ["1##.1#.##.1##", "##.#.1##.##"]),
-    ("card", None, ["4" + "#" * 15, "5### #### #### ####"]),
+    # Only one random number in ten passes the Luhn check.
+    *[("card", None, ["4" + "#" * 15, "5### #### #### ####", "37" + "#" * 13])] * 4,
     ("phone", "phone", ["+# (###) ###-####", "+## ### #######"]),
     ("phone", None, ["+# (###) ###-####", "+## ### #######"]),
-    ("spelled_email", None, ["????? [at] example [dot] com", "??????(at)?????.org", "???? at ?????? dot net"]),
+    ("spelled_email", None, ["????? [at] ???? [dot] com", "????(at)????.org", "?? at ?? dot net"]),
     ("spelled_email", "contact", ["????.??? at example dot ??", "????? (at) ?????? (dot) ???"]),
     (None, None, ["????? at ??? dot ??????", "?? at ????? dot ????"]),
-    ("local_phone", None, _PHONES),
-    ("local_phone", "phone", _PHONES + _NUMBERS),
+    ("phone", None, _PHONES),
+    ("phone", "phone", _PHONES + _NUMBERS),
     ("national_id", None, ["###-##-####"]),
     ("national_id", "identity", ["###-##-####", "### ## ####", "#" * 9]),
     (None, None, _NUMBERS),
     (None, "impersonal", [*_NUMBERS, "978-#-###-#####-#", "#.##.####", "###-###-####"]),
-    (None, None, ["20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "3.#######", "1# ### ### km"]),
-    (None, None, ["3##.4##.##.#", "#### #### #### ###", "1 2 3 4 5 6", "#" * 14, "1.###.### €"]),
+    (None, None, ["20##-0#-1#", "1#.0#.19##", "0#/2#/20##", "19##-20##", "3.#######"]),
+    (None, None, ["3##.4##.##.#", "#### #### #### ###", "1 2 3 4 5 6", "#" * 14]),
+    (None, None, ["1# ### ### km", "1.###.### €", "### ### ### EUR"]),
     ("iban", None, _IBANS),
     ("iban", "bank", _IBANS),
     (None, "impersonal", ["~~## ^^^^ ^^^^", "~~##^^^^^^^^"]),
@@ -89,7 +92,8 @@ def made_up_examples(spark: SparkSession, per_recipe: int = 200) -> DataFrame:
         for kind, cue, layouts in _RECIPES
     ]
     schema = "array<struct<kind: string, leads: array<string>, layouts: array<string>>>"
-    recipe = F.from_json(F.lit(json.dumps(records)), schema)[(F.col("id") % len(records)).cast("int")]
+    recipes = F.from_json(F.lit(json.dumps(records)), schema)
+    recipe = recipes[(F.col("id") % len(records)).cast("int")]
     parts = spark.range(per_recipe * len(records)).select(
         F.col("id").alias("doc_id"),
         recipe["kind"].alias("kind"),

@@ -51,7 +51,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return lookup(texts(one_row_per_id(docs)).select("doc_id"), listed, "doc_id").select(
         "doc_id",
-        *(count(kind) for kind, generator in GENERATORS.items() if generator.check),
+        *(count(kind) for kind, generator in GENERATORS.items() if generator.certain),
         F.sha2(F.array_join(certain["entry"], ","), 256).alias("base_sha256"),
         F.array_join(every["entry"], ",").alias("spans"),
         (F.size(every) - F.size(certain)).cast("bigint").alias("n_added"),
@@ -60,7 +60,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     """The vocabulary with word ends, from a folder that defaults to `$TOKENIZER_DIR`."""
-    return BytePairCodec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return BytePairCodec(os.path.join(folder, VOCABULARY_FILE))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,11 +61,16 @@ def test_query_keeps_every_span_of_the_plain_rules(spark, medium_dir):
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.spans.startswith(listed)
-        assert row.n_added == len(re.findall('password=|token = "|AKIA', text))
+        assert row.n_added == row.spans.count(":") / 2 - len(spans)
+        assert row.spans.count("secret") == len(re.findall('password=|token = "|AKIA', text))
+        assert row.spans.count("phone") == text.count("+1 (")
+        assert row.spans.count("card") == sum(map(is_card, re.findall(r"\b\d{16}\b", text)))
+        assert not re.search("spelled|national|iban|hex", row.spans)
 
 
 def test_certain_spans_equal_the_plain_rules_on_random_strings(spark, detector):
-    pieces = [*"a.@-+ (é😀_1", "b.c", "@x.y", "255.", "0001.", "256.", "4111 1111 1111 1111", "+49 301"]
+    pieces = [*"a.@-+ (é😀_1", "b.c", "@x.y", "255.", "0001.", "256.", "+49 301"]
+    pieces.append("4111 1111 1111 1111")
     texts = ["".join(random.Random(seed).choices(pieces, k=25)) for seed in range(2000)]
     spans = detector.find_spans(documents(spark, texts)).where("certain")
     expected = {(i, *span) for i, text in enumerate(texts) for span in plain_spans(text)}
@@ -76,14 +81,15 @@ def test_certain_spans_equal_the_plain_rules_on_random_strings(spark, detector):
 
 def test_format_and_context_decide_about_other_spans(spark, detector):
     private = {
-        "😀 Call 2025550143 now": "😀 Call [LOCAL_PHONE] now",
-        "Reach us on (202) 555-0143.": "Reach us on [LOCAL_PHONE].",
+        "😀 Call 2025550143 now": "😀 Call [LOOSE_PHONE] now",
+        "Reach us on (202) 555-0143.": "Reach us on [LOOSE_PHONE].",
         "My SSN is 000-12-3456, ok": "My SSN is [NATIONAL_ID], ok",
         "pat [at] example [dot] org wrote": "[SPELLED_EMAIL] wrote",
         "use password=9f8d3be313175c3ae3 here": "use password=[SECRET] here",
         "IBAN: DE00 1234 5678 9012 3456 78.": "IBAN: [IBAN].",
         "from 2001:db8:85a3::8a2e:370:7334 came": "from [HEX_ADDRESS] came",
         "é +1 (202) 555-0143 or a@b.example": "é [PHONE] or [EMAIL]",
+        "or +1 (202) 555-0143 4111111111111111 and": "or [LOOSE_PHONE] [LOOSE_CARD] and",
         "root@10.0.0.1 x": "[EMAIL][IP] x",
     }
     harmless = ["Order 2025550143 shipped", "on 2021-03-14 at 12:30:05", "from 1914-1918 on"]
@@ -111,7 +117,8 @@ def test_trees_in_sql_equal_trees_in_numpy_and_are_calibrated(spark):
     forest = fit_forest(x[:4000], answers[:4000], n_trees=15, depth=3, step=0.3)
     margins = forest.margins(x[4000:])
     rows = small_table(spark, zip(x[4000:].tolist()), "x array<double>")
-    assert [m for (m,) in rows.select(forest.margin(F.col("x"))).collect()] == pytest.approx(margins)
+    in_sql = [margin for (margin,) in rows.select(forest.margin(F.col("x"))).collect()]
+    assert in_sql == pytest.approx(margins)
     slope, shift = fit_calibration(margins, answers[4000:])
     assert np.abs(sigmoid(slope * margins + shift) - chances[4000:]).mean() < 0.06
 
