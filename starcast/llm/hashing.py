@@ -63,13 +63,18 @@ def is_not_space(characters: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(
-    texts: Sequence[str], in_word: CharacterTest = np.strings.isalnum
+    texts: Sequence[str], in_word: CharacterTest = np.strings.isalnum, stem: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The offsets and hashes of the texts' words: runs of `in_word` characters, in lower case."""
+    """The offsets and hashes of the texts' words: runs of `in_word` characters, in lower case.
+
+    With a `stem`, only that many first characters of each word are hashed.
+    """
     offsets, points = code_points(texts)
     inside = classify(points, in_word)
     joining = inside & ((points < _UNSPACED[0]) | (points > _UNSPACED[1]))
     border = ~(joining[1:] & joining[:-1])
     starts = np.flatnonzero(border & inside[1:]) + 1
     ends = np.flatnonzero(border & inside[:-1]) + 1
+    if stem:
+        ends = np.minimum(ends, starts + stem)
     return np.searchsorted(starts, offsets), mix(span_hashes(points + 1, starts, ends))

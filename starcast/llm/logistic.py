@@ -8,6 +8,7 @@ import numpy as np
 
 _STEPS = 400
 _FIRST_STEP = 0.5
+_DENSE_PENALTY = 0.1
 _LOGIT_OF_NEVER = -20.0
 
 
@@ -43,26 +44,24 @@ class LogisticModel:
         return sigmoid(intercept + (features.dense * dense).sum(1) + evidence)
 
 
-def fit_logistic(
-    features: Features, answers: np.ndarray, n_binary: int, penalty: float
-) -> LogisticModel:
+def fit_logistic(features: Features, answers: np.ndarray, penalties: np.ndarray) -> LogisticModel:
     """Minimise the log-loss over the rows whose answer isn't NaN, by projected Adam steps.
 
-    Binary features can only speak for a 1. Their weights pay a linear `penalty`, which leaves
-    those at 0 that merely accompany better ones. Dense weights pay a slight quadratic one.
+    Binary features can only speak for a 1, and each pays its own of the quadratic `penalties`.
     """
-    known, n_dense = ~np.isnan(answers), features.dense.shape[1]
+    known, n_dense, n_binary = ~np.isnan(answers), features.dense.shape[1], len(penalties)
+    penalties = np.concatenate([[0], np.full(n_dense, _DENSE_PENALTY), penalties])
     weights, momentum, scale = np.zeros((3, 1 + n_dense + n_binary))
     if not np.nansum(answers):
         weights[0] = _LOGIT_OF_NEVER
         return LogisticModel(weights)
     for step in range(1, _STEPS + 1):
         errors = np.where(known, LogisticModel(weights).predict(features) - answers, 0)
-        gradient = np.concatenate(
+        gradient = penalties * weights + np.concatenate(
             [
                 [errors.sum()],
-                np.einsum("i,ij->j", errors, features.dense) + 0.1 * weights[1 : 1 + n_dense],
-                np.bincount(features.columns, errors[features.rows], n_binary) + penalty,
+                np.einsum("i,ij->j", errors, features.dense),
+                np.bincount(features.columns, errors[features.rows], n_binary),
             ]
         )
         momentum = 0.9 * momentum + 0.1 * gradient

@@ -26,6 +26,9 @@ from starcast.storage.scratch import materialize
 REJECT_FROM = 0.5
 N_STYLES = 4
 
+# The forms of an inflected word are each too rare to learn, but share their first letters.
+STEM_LENGTH = 5
+
 # A marker is this many times as frequent in its category as outside, and its log-likelihood
 # ratio has a chance below one in a thousand.
 MIN_LIFT = 2
@@ -33,12 +36,13 @@ MIN_LIKELIHOOD_RATIO = 10.83
 
 
 def _describe(block: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The offsets and hashes of each text's distinct words, and its measures of style.
+    """The offsets and hashes of each text's distinct words and stems, and its measures of style.
 
     These are its length, its variety of words, and its shares of ASCII capitals and symbols.
     """
     offsets, words = word_hashes(block)
-    in_order = [np.sort(own) for own in np.split(words.view(np.int64), offsets[1:-1])]
+    terms = np.column_stack([words, word_hashes(block, stem=STEM_LENGTH)[1]]).view(np.int64)
+    in_order = [np.sort(own, axis=None) for own in np.split(terms, offsets[1:-1])]
     distinct = [own[arrays.run_offsets(own)[:-1]] for own in in_order]
     n_words, n_distinct = np.diff(offsets), np.array([len(own) for own in distinct])
 
@@ -47,7 +51,7 @@ def _describe(block: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n_bytes = np.maximum(counts.sum(1), 1)
     style = [
         np.log1p(n_words) / 5 - 1,
-        n_distinct / np.maximum(n_words, 1) - 0.5,
+        n_distinct / np.maximum(n_words, 1) - 1,
         np.sqrt(counts[:, ord("A") : ord("Z") + 1].sum(1) / n_bytes),
         np.sqrt(counts[:, symbols].sum(1) / n_bytes),
     ]
@@ -105,7 +109,7 @@ class ChainModel:
     def drop_rejected(
         self, docs: DataFrame, category: str, threshold: float = REJECT_FROM
     ) -> DataFrame:
-        """The rows, with all their columns, whose probability of a category is below a threshold."""
+        """The whole rows whose probability of a category is below the threshold."""
         return spread(docs).where(self.probabilities(text_or_empty())[category] < threshold)
 
 
@@ -115,13 +119,14 @@ class ClassifierChain:
 
     At most `max_examples` labelled documents, chosen by a hash of their id, are learned from.
     Their labels are broadcast, and their markers collected: up to `markers_per_category` words
-    for each category. `penalty` is the cost of a unit of marker weight, in units of log-loss.
+    for each category. The weakest markers pay the full `penalty` on their squared weight; the
+    clearer the evidence for a marker, the less it pays.
     """
 
     max_examples: int = 50_000
     markers_per_category: int = 2048
     folds: int = 4
-    penalty: float = 0.5
+    penalty: float = 2.0
 
     def fit(self, docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> ChainModel:
         """Learn the categories in the given order, from 0/1 columns of `labels` with these names.
@@ -131,7 +136,7 @@ class ClassifierChain:
         labelled document gets a probability near 0 everywhere.
         """
         examples = materialize(self._examples(docs, labels, categories), "toxicity-examples")
-        markers = self._choose_markers(examples, len(categories))
+        markers, evidence = self._choose_markers(examples, len(categories))
 
         def keep_markers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -141,34 +146,37 @@ class ClassifierChain:
 
         sample = examples.mapInArrow(keep_markers, examples.schema).toArrow().sort_by("doc_id")
         (_, answers), (_, style), (offsets, places) = (
-            arrays.from_lists(sample[name].combine_chunks()) for name in ("labels", "style", "words")
+            arrays.from_lists(sample[c].combine_chunks()) for c in ("labels", "style", "words")
         )
         features = Features(style.reshape(-1, N_STYLES), arrays.owners(offsets), places)
         folds, links = sample["fold"].to_numpy(), {}
-        for category, answer in zip(categories, answers.reshape(-1, len(categories)).T):
-            links[category] = fit_logistic(features, answer, len(markers), self.penalty)
+        for i, category in enumerate(categories):
+            answer = answers[i :: len(categories)]
+            penalties = self.penalty * (MIN_LIKELIHOOD_RATIO / evidence[i]) ** 2
+            links[category] = fit_logistic(features, answer, penalties)
             if len(links) < len(categories):
-                unseen = self._out_of_fold(features, answer, folds, len(markers))
+                unseen = self._out_of_fold(features, answer, folds, penalties)
                 features = features.with_dense(unseen)
         return ChainModel(markers, links)
 
     def _out_of_fold(
-        self, features: Features, answers: np.ndarray, folds: np.ndarray, n_markers: int
+        self, features: Features, answers: np.ndarray, folds: np.ndarray, penalties: np.ndarray
     ) -> np.ndarray:
         """Each example's probability under a model that was fitted to the other folds."""
         unseen = np.zeros(len(answers))
         for fold in range(self.folds):
             hidden = np.where(folds == fold, np.nan, answers)
-            model = fit_logistic(features, hidden, n_markers, self.penalty)
+            model = fit_logistic(features, hidden, penalties)
             unseen[folds == fold] = model.predict(features)[folds == fold]
         return unseen
 
     def _examples(self, docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> DataFrame:
         """The sampled documents' `labels`, with NaN for null, their `words`, `style` and `fold`."""
         answers = [F.max((F.col(name).cast("double") > 0).cast("double")) for name in categories]
+        listed = F.array(*(F.coalesce(answer, F.lit(np.nan)) for answer in answers))
         sample = (
             labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
-            .agg(F.array(*(F.coalesce(answer, F.lit(np.nan)) for answer in answers)).alias("labels"))
+            .agg(listed.alias("labels"))
             .join(docs.select("doc_id"), "doc_id", "left_semi")
             .orderBy(F.xxhash64("doc_id"))
             .limit(self.max_examples)
@@ -189,8 +197,10 @@ class ClassifierChain:
             " style array<double>",
         )
 
-    def _choose_markers(self, examples: DataFrame, n_categories: int) -> np.ndarray:
-        """The sorted hashes of the words that point most clearly to any category."""
+    def _choose_markers(
+        self, examples: DataFrame, n_categories: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the clearest markers, and a row of their evidence per category."""
         tallies = [
             F.count_if(F.col("labels")[category] == answer)
             for category in range(n_categories)
@@ -218,4 +228,8 @@ class ClassifierChain:
         )
         order = [F.desc("evidence"), F.col("word")]
         best = top_per_key(scored, ["category"], order, self.markers_per_category)
-        return np.unique(best.select("word").toArrow()["word"].to_numpy())
+        words, categories, ratios, _ = (column.to_numpy() for column in best.toArrow().columns)
+        markers, places = np.unique(words, return_inverse=True)
+        table = np.full((n_categories, len(markers)), MIN_LIKELIHOOD_RATIO)
+        table[categories, places] = ratios
+        return markers, table

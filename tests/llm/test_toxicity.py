@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcast.llm import queries
 from starcast.llm.corpus import read_corpus
 from starcast.llm.logistic import Features, fit_logistic
-from starcast.llm.toxicity import N_STYLES, ClassifierChain
+from starcast.llm.toxicity import ClassifierChain
 from tests.llm.support import by_id, documents, read_rows, stored, words
 
 LABELS = "doc_id bigint, insult int, threat int, toxic int"
@@ -33,22 +33,30 @@ def test_query_scores_every_document(spark, small_dir):
     assert all(row.toxic == (row.p_toxic >= 0.5) and 0 <= row.p_junk <= 1 for row in found.values())
 
 
-def test_later_categories_build_on_earlier_ones_and_odd_rows_are_scored(spark):
-    # "grunk" and "zarb" are made-up stand-ins for an insult and a threat.
+def fit_made_up(spark, is_toxic):
+    """A chain for texts with "grunk" and "zarb", made-up stand-ins for an insult and a threat."""
     flags = [(i % 5 == 0, i % 7 == 0) for i in range(600)]
-    texts = [harmless(i) + " grunk" * insult + " zarb" * threat for i, (insult, threat) in enumerate(flags)]
-    labels = [(i, int(a), int(b), int(a or b)) for i, (a, b) in enumerate(flags)]
+    texts = [harmless(i) + " grunk" * a + " zarb" * b for i, (a, b) in enumerate(flags)]
+    labels = [(i, int(a), int(b), int(is_toxic(a, b))) for i, (a, b) in enumerate(flags)]
     labels += [(5, 0, 0, 0), (600, None, None, 0), (None, 1, 1, 1), (9999, 1, 1, 1)]
-    model = ClassifierChain(max_examples=500).fit(
-        documents(spark, [*texts, None]), stored(spark, labels, LABELS), ["insult", "threat", "toxic"]
-    )
-    assert (model.links["toxic"].weights[1 + N_STYLES :][:2] > 1).all()
+    training = documents(spark, [*texts, None]), stored(spark, labels, LABELS)
+    return ClassifierChain(max_examples=500).fit(*training, ["insult", "threat", "toxic"])
 
+
+def test_a_later_category_builds_on_the_earlier_ones(spark):
+    """Markers only speak for a category, so "and no threat" can come only through the chain."""
+    model = fit_made_up(spark, lambda insult, threat: insult and not threat)
+    texts = [f"{harmless(1)} {end}" for end in ("", "grunk", "zarb", "grunk zarb")]
+    found = by_id(model.score(documents(spark, texts)))
+    expected = [(0, 0, 0), (1, 0, 1), (0, 1, 0), (1, 1, 0)]
+    assert np.allclose([found[i].probability for i in range(4)], expected, atol=0.1)
+
+
+def test_odd_rows_are_scored(spark):
+    model = fit_made_up(spark, lambda insult, threat: insult or threat)
     rows = [(0, None), (1, ""), (2, harmless(0, 200_000)), (3, harmless(0, 200_000) + " ZARB!")]
     rows += [(4, f"grunk {harmless(1)}"), (None, harmless(2)), (0, None)]
     docs = documents(spark, rows)
-    insult = model.score(docs).where("doc_id = 4").first().probability
-    assert insult.insult > 0.9 and insult.threat < 0.1 and insult.toxic > 0.9
     kept = model.drop_rejected(docs, "toxic")
     assert kept.columns == docs.columns
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["0", "0", "1", "2", "None"]
@@ -59,9 +67,9 @@ def test_out_of_fold_probabilities_do_not_know_their_own_answer():
     """Each example has a marker to itself, by which a fit to all of them learns its answer."""
     n, answers = 80, np.arange(80) % 2.0
     features = Features(np.zeros((n, 1)), np.arange(n), np.arange(n))
-    chain = ClassifierChain(penalty=0.01)
-    assert np.abs(fit_logistic(features, answers, n, 0.01).predict(features) - answers).max() < 0.1
-    unseen = chain._out_of_fold(features, answers, np.arange(n) // 20, n)
+    slight = np.full(n, 0.01)
+    assert np.abs(fit_logistic(features, answers, slight).predict(features) - answers).max() < 0.1
+    unseen = ClassifierChain()._out_of_fold(features, answers, np.arange(n) // 20, slight)
     assert np.allclose(unseen[::2], unseen[1::2])
 
 
