@@ -59,6 +59,12 @@ def for_sketching(rows: DataFrame, max_tasks: int = 8192) -> DataFrame:
     return rows.coalesce(max_tasks)
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A name for distinct rows that depends on their content, but not on how they are stored."""
+    n, mixed = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*sorted(rows.columns))))).first()
+    return f"{n}-{mixed or 0}"
+
+
 def require_none(offending: DataFrame, problem: str) -> None:
     """Fail if there is any such row, and show one."""
     if examples := offending.take(1):

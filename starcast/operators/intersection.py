@@ -2,30 +2,45 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.concurrency import run_together
-from starcast.operators.keyed import count_per_key
+from starcast.operators.salting import HotKeys
 from starcast.storage.scratch import materialize
 
+STEPS_PER_SALT = 1_000_000
+
 
 def common_members(pairs: DataFrame, left: DataFrame, right: DataFrame, member: str) -> DataFrame:
     """For each pair of keys, one row per `member` that both keys' lists hold.
 
-    `pairs` has two columns: a key of `left` and a key of `right`. Each pair walks the shorter of
-    its lists and looks the members up in the longer. A key that is in many pairs and also has a
-    long list therefore never costs the product of the two.
+    `pairs` has four columns: a key of `left`, a key of `right`, and the lengths of their lists,
+    which only steer the work. A null length is that of an empty list.
+
+    Each pair walks the shorter of its lists and looks the members up in the longer. A key that is
+    in many pairs and also has a long list therefore never costs the product of the two. A key is
+    salted by the steps that its pairs walk, which Spark can't see in the size of a join's input.
     """
-    left_key, right_key = pairs.columns
-    left_sizes, right_sizes = run_together(
+    *keys, left_size, right_size = pairs.columns
+    routes = pairs.dropna().select(
+        *keys,
+        (F.col(left_size) <= F.col(right_size)).alias("by_left"),
+        F.least(left_size, right_size).alias("steps"),
+    )
+    routes = materialize(routes, "routes")
+    *hot, all_by_left = run_together(
         pairs.sparkSession,
-        lambda: materialize(count_per_key(left_key, left_size=left), "list-sizes"),
-        lambda: materialize(count_per_key(right_key, right_size=right), "list-sizes"),
+        *(partial(HotKeys.find, routes, [key], F.sum("steps"), STEPS_PER_SALT) for key in keys),
+        routes.where("NOT by_left").isEmpty,
     )
-    sized = pairs.join(left_sizes, left_key).join(right_sizes, right_key)
-    left_is_shorter = F.col("left_size") <= F.col("right_size")
-    routed = materialize(sized.select(*pairs.columns, left_is_shorter.alias("by_left")), "routes")
-    by_left = routed.where("by_left").join(left, left_key).join(right, [right_key, member])
-    by_right = routed.where("NOT by_left").join(right, right_key).join(left, [left_key, member])
-    return by_left.unionByName(by_right).drop("by_left")
+    lists = left, right
+
+    def walk(own: int, other: int) -> DataFrame:
+        starts = routes.where(F.col("by_left") == (own == 0)).select(*keys)
+        walked = hot[own].join(starts, lists[own], [keys[own]], "inner", keys)
+        return hot[other].join(walked, lists[other], [keys[other], member], "inner", keys)
+
+    return walk(0, 1) if all_by_left else walk(0, 1).unionByName(walk(1, 0))

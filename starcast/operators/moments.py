@@ -25,6 +25,13 @@ class Moments:
         return float(np.clip(self.scatter[i, j] / spread, -1, 1)) if spread else None
 
 
+def measure_means(rows: DataFrame, columns: Sequence[str]) -> tuple[int, list[float]]:
+    """The number of rows and the mean of each column. That of a constant is exactly its value."""
+    centres = [F.when(F.min(c) == F.max(c), F.min(c)).otherwise(F.avg(c)) for c in columns]
+    n, *means = rows.agg(F.count("*"), *centres).first()
+    return n, means
+
+
 def measure_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     """Measure columns without nulls in two passes.
 
@@ -32,8 +39,7 @@ def measure_moments(rows: DataFrame, columns: Sequence[str]) -> Moments:
     band. A constant column is centred on its own value, so its scatter is exactly 0.
     """
     width = len(columns)
-    centres = [F.when(F.min(c) == F.max(c), F.min(c)).otherwise(F.avg(c)) for c in columns]
-    n, *means = rows.agg(F.count("*"), *centres).first()
+    n, means = measure_means(rows, columns)
     scatter = np.zeros((width, width))
     if n == 0:
         return Moments(0, np.zeros(width), scatter)

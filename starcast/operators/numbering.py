@@ -8,28 +8,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.frames import small_table
+from starcast.operators.salting import broadcast_limit
 from starcast.storage.scratch import materialize
 
+# As many as 250 TB have splits of 128 MB. Their shifts take 48 MB.
+MAX_BROADCAST_RUNS = 2_000_000
+_TASK_SHIFT = 33
+
 
 def number_runs(rows: DataFrame, run_keys: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number rows by `run_keys`, and within a run in the order in which they come.
 
     A run is a stretch of rows that one task produces, such as a file split or a sorted
-    partition. One count per run is collected. The run keys are dropped.
+    partition. Three numbers per run are collected, and the run keys are dropped. The rows aren't
+    shuffled unless broadcasts are turned off, or there are more than `MAX_BROADCAST_RUNS`.
     """
     stored = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()), "numbered")
-    runs = stored.groupBy(*run_keys).agg(F.min("_serial"), F.count("*")).collect()
-    shifts, next_number = [], start
-    for *run, first_serial, size in sorted(runs):
-        shifts.append((*run, next_number - first_serial))
-        next_number += size
-    key_types = ", ".join(f"{key} {kind}" for key, kind in stored.select(*run_keys).dtypes)
-    shift_table = small_table(rows.sparkSession, shifts, f"{key_types}, _shift bigint")
-    return stored.join(shift_table, list(run_keys)).select(
+    # A serial starts with its task's number, so the hash only has to tell one task's runs apart.
+    task, run = F.shiftright("_serial", _TASK_SHIFT), F.xxhash64(*run_keys)
+    summary = F.min(run).alias("run"), F.min("_serial").alias("first"), F.count("*").alias("size")
+    runs = stored.groupBy(*run_keys).agg(*summary).coalesce(1).sortWithinPartitions(*run_keys)
+    ids, firsts, sizes = (column.to_numpy() for column in runs.drop(*run_keys).toArrow().columns)
+    shift = start + sizes.cumsum() - sizes - firsts
+    shifts = rows.sparkSession.createDataFrame(
+        pa.table({"_task": firsts >> _TASK_SHIFT, "_id": ids, "_shift": shift})
+    )
+    if len(ids) <= MAX_BROADCAST_RUNS and broadcast_limit(rows.sparkSession) >= 0:
+        shifts = F.broadcast(shifts)
+    return stored.join(shifts, (task == F.col("_task")) & (run == F.col("_id"))).select(
         (F.col("_serial") + F.col("_shift")).alias(name),
         *(column for column in rows.columns if column not in run_keys),
     )

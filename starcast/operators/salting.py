@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.keyed import lookup
@@ -15,6 +16,7 @@ SAMPLES_PER_SALT = 50
 
 # Any key beyond these has under a ten-thousandth of the rows, and joins as well without salts.
 MAX_HOT_KEYS = 10_000
+MAX_PUSHED_KEYS = 1000
 
 
 def salt_count(size: str, rows_per_salt: int) -> Column:
@@ -32,12 +34,52 @@ def every_salt(size: str, rows_per_salt: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), salt_count(size, rows_per_salt) - 1))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table's files are within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether a stored table's files are within the `broadcast_limit`."""
+    limit = broadcast_limit(table.sparkSession)
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The `_tag` and `_size` of the keys that need salts, if there are any."""
+
+    tag: Column
+    sizes: DataFrame | None
+    rows_per_salt: int
+
+    @classmethod
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], size: Column, rows_per_salt: int
+    ) -> HotKeys:
+        """The keys whose `size`, an aggregate over their rows, calls for more than one salt."""
+        typed = (F.col(key).cast(rows.schema[key].dataType) for key in keys)
+        tag = F.xxhash64(*typed).alias("_tag")
+        hot = rows.groupBy(tag).agg(size.alias("_size")).where(F.col("_size") > rows_per_salt)
+        hottest = materialize(hot.orderBy(F.desc("_size")).limit(MAX_HOT_KEYS), "hot-keys")
+        return cls(tag, None if hottest.isEmpty() else F.broadcast(hottest), rows_per_salt)
+
+    def join(
+        self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, deal_by: Sequence[str]
+    ) -> DataFrame:
+        """Join, with a hot key's rows dealt over its salts and its table rows repeated for each."""
+        if self.sizes is None:
+            return rows.join(table, list(on), how)
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            sized = lookup(side.select("*", self.tag), self.sizes, "_tag").fillna(1, "_size")
+            return sized.select(*side.columns, salt.alias("_salt"))
+
+        dealt = salted(rows, salt_of(deal_by, "_size", self.rows_per_salt))
+        repeated = salted(table, every_salt("_size", self.rows_per_salt))
+        return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
 def salted_lookup(
     rows: DataFrame,
     dimension: DataFrame,
@@ -47,28 +89,20 @@ def salted_lookup(
 ) -> DataFrame:
     """The result of `lookup`, for rows of which one key, or null, may hold any share.
 
-    A stored dimension that is small enough is broadcast. Otherwise a sample shows the hot keys.
-    Their rows are spread over salts, and their dimension rows are repeated for each salt. The
-    sample steers only where rows go; `sample_from` can offer the same keys at less cost.
+    A stored dimension that is small enough is broadcast. Otherwise a sample shows the hot keys,
+    which are salted. The sample steers only where rows go; `sample_from` can offer the same keys
+    at less cost.
     """
     if fits_broadcast(dimension):
         return lookup(rows, F.broadcast(dimension), *keys)
-    source = rows if sample_from is None else sample_from
-    tag = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("_tag")
-    if rows.isStreaming or (hot := _estimate_hot_keys(source, tag, rows_per_salt)).isEmpty():
+    if rows.isStreaming:
         return lookup(rows, dimension, *keys)
-    sizes = F.broadcast(hot)
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = lookup(side.select("*", tag), sizes, "_tag").fillna(1, "_size")
-        return sized.select(*side.columns, salt.alias("_salt"))
-
-    return lookup(
-        salted(rows, salt_of(source.columns, "_size", rows_per_salt)),
-        salted(dimension, every_salt("_size", rows_per_salt)),
-        *keys,
-        "_salt",
-    ).drop("_salt")
+    source = rows if sample_from is None else sample_from
+    fraction = min(1.0, SAMPLES_PER_SALT / rows_per_salt)
+    sample = source.sample(fraction, seed=0)
+    hot = HotKeys.find(sample, keys, F.count("*") / fraction, rows_per_salt)
+    added = [name for name in dimension.columns if name not in keys]
+    return hot.join(rows, dimension, keys, "left", source.columns).select(*rows.columns, *added)
 
 
 def salted_lookups(rows: DataFrame, **dimensions: DataFrame) -> DataFrame:
@@ -79,9 +113,23 @@ def salted_lookups(rows: DataFrame, **dimensions: DataFrame) -> DataFrame:
     return attached
 
 
-def _estimate_hot_keys(rows: DataFrame, tag: Column, rows_per_salt: int) -> DataFrame:
-    """The `_tag` and the rough `_size` of each key that needs more than one salt."""
-    fraction = min(1.0, SAMPLES_PER_SALT / rows_per_salt)
-    size = (F.count("*") / fraction).alias("_size")
-    hot = rows.sample(fraction, seed=0).groupBy(tag).agg(size).where(F.col("_size") > rows_per_salt)
-    return materialize(hot.orderBy(F.desc("_size")).limit(MAX_HOT_KEYS), "hot-keys")
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that match a row of the stored, distinct `keys`, and those that don't."""
+    marked = salted_lookup(rows, keys.withColumn("_listed", F.lit(True)), *keys.columns)
+    listed = F.col("_listed").isNotNull()
+    return marked.where(listed).drop("_listed"), marked.where(~listed).drop("_listed")
+
+
+def pruner(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that rids a large table of keys that a stored batch lacks, where that is cheap.
+
+    A few keys reach the scan, which skips nearly all of a table that is sorted by them. More are
+    broadcast if they fit. A batch too large for that is worth a shuffle of the whole table.
+    """
+    keys = batch.select(key).dropna().distinct()
+    if len(few := keys.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
+        wanted = F.col(key).isin([value for (value,) in few])
+        return lambda table: table.where(wanted)
+    if fits_broadcast(batch):
+        return lambda table: table.join(F.broadcast(keys), key, "semi").select(*table.columns)
+    return lambda table: table

@@ -1,8 +1,9 @@
-"""Summing one NumPy vector per partition."""
+"""Combining one NumPy vector per partition."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,22 +23,22 @@ def _as_row(part: int, vector: np.ndarray) -> pa.Table:
     return pa.table({"part": [part], "vector": [vector.tobytes()]})
 
 
-def _add_in_order(rows: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(vector) for vector in rows.sort_by("part")["vector"].to_pylist())
-
-
 def sum_over_partitions(
     rows: DataFrame,
     summarize: Callable[[Iterator[np.ndarray]], np.ndarray],
     n_partitions: int,
     fan_in: int = 64,
+    add: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
 ) -> np.ndarray:
-    """Turn each partition, given as blocks of rows, into a vector of doubles, and add them up.
+    """Turn each partition, given as blocks of rows, into a vector of doubles, and `add` them up.
 
     The vectors are added in a tree, so no task reads more than `fan_in` of them and no more are
     collected. They are added in partition order, so the sum is the same in every run.
     """
 
+    def add_in_order(parts: pa.Table) -> np.ndarray:
+        return reduce(add, map(np.frombuffer, parts.sort_by("part")["vector"].to_pylist()))
+
     def one_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = summarize(as_matrix(batch.columns) for batch in batches)
         yield from _as_row(TaskContext.get().partitionId(), vector).to_batches()
@@ -46,9 +47,9 @@ def sum_over_partitions(
     while n_partitions > fan_in:
         groups = vectors.groupBy(F.floor(F.col("part") / fan_in).alias("group"))
         vectors = groups.applyInArrow(
-            lambda key, group: _as_row(key[0].as_py(), _add_in_order(group)), _SCHEMA
+            lambda key, group: _as_row(key[0].as_py(), add_in_order(group)), _SCHEMA
         )
         n_partitions = -(-n_partitions // fan_in)
     collected = vectors.toArrow()
     # Spark runs no task at all after a shuffle of no rows.
-    return _add_in_order(collected) if len(collected) else summarize(iter([]))
+    return add_in_order(collected) if len(collected) else summarize(iter([]))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,5 +28,22 @@ def build_session(
     app_name: str = "starcast", extra: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Master, memory and `spark.checkpoint.dir` come from the cluster."""
-    settings = {**SETTINGS, **(extra or {})}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    values = {**SETTINGS, **(extra or {})}
+    return SparkSession.builder.appName(app_name).config(map=values).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    changed = {name: old for name, old in before.items() if old != values[name]}
+    for name in changed:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name, old in changed.items():
+            if old is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, old)

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def parent_of(spark: SparkSession, path: str) -> str:
+    """The folder in which a path lies."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).getParent().toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     system, location = _locate(spark, folder)
@@ -41,14 +47,20 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. An existing file is never replaced."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
+    move_to_new(spark, draft, path)
+
+
+def move_to_new(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished draft its name, unless a file has it already."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise ConcurrentWriteError(f"{path} was written by someone else")
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.errors import StarcastError
+from starcast.session import settings
 from starcast.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -67,20 +68,13 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each action in a block as soon as that action ends.
 
     They would otherwise stay until a garbage collection, although a step that is stored with
     `materialize` never reads them again.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        if before != "true":
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"})
 
 
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:

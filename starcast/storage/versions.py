@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -95,6 +96,22 @@ class VersionedFolder:
             return version
         raise NothingPublishedError(f"{self.root} holds no finished version")
 
+    def read_all(self, name: str, since: int = 0) -> DataFrame:
+        """One scan of a table in all published versions, from a number on.
+
+        A listing finds their folders. A record is opened only where a stop has left two.
+        """
+        last, attempts = self.current(), defaultdict(list)
+        for folder in files.list_names(self.spark, self.root):
+            number = folder.partition("-")[0]
+            if number.isdigit() and since <= int(number) <= last.number:
+                attempts[int(number)].append(f"{self.root}/{folder}/{name}")
+        paths = (
+            found[0] if len(found) == 1 else self.version(number).path(name)
+            for number, found in attempts.items()
+        )
+        return self.spark.read.schema(last.schemas[name]).parquet(*paths)
+
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Version]:
         """Give a new version to fill, and publish it if the block ends without an error."""

@@ -2,7 +2,7 @@
 
 import math
 import random
-from contextlib import contextmanager
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -113,17 +113,33 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+def run_measured(spark, action):
+    """Run an action, and return what `stages_of` tells of it."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield
+        action()
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return stages_of(spark, group)
+
+
+def stages_of(spark, job_group):
+    """For each stage of a job group, its tasks' rows: `(read from shuffles, passed on)`."""
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = []
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        tasks = context.statusStore().taskList(stage, 0, 1000)
+        metrics = [tasks.apply(i).taskMetrics().get() for i in range(tasks.size())]
+        stages.append([(m.shuffleReadMetrics().recordsRead(), _passed_on(m)) for m in metrics])
+    return stages
+
+
+def _passed_on(metrics):
+    return metrics.shuffleWriteMetrics().recordsWritten() + metrics.outputMetrics().recordsWritten()
+
+
+def shuffled_rows(stages):
+    return sum(read for tasks in stages for read, _ in tasks)

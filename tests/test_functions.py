@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions import attributes, json_values, numbers, text
 from starcast.operators.frames import small_table
-from tests.support import settings
+from starcast.session import settings
 
 
 def apply(spark, function, values, kind="string"):

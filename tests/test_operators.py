@@ -10,13 +10,17 @@ from hypothesis import settings as search_settings
 from pyspark.sql import functions as F
 
 from starcast.operators import keyed, numbering
+from starcast.operators import intersection
+from starcast.operators.binning import quantile_edges
 from starcast.operators.frames import small_table
 from starcast.operators.intersection import common_members
 from starcast.operators.moments import measure_moments
+from starcast.operators.running import totals_before
 from starcast.operators.scaling import with_scaled
 from starcast.operators.vectors import sum_over_partitions
 from starcast.operators.words import frequent_words
-from tests.support import assert_same_rows, rows_of, settings
+from starcast.session import settings
+from tests.support import assert_same_rows, rows_of
 
 few_examples = search_settings(max_examples=8, deadline=None, database=None, derandomize=True)
 finite_floats = strategies.floats(allow_nan=False, allow_infinity=False)
@@ -90,18 +94,19 @@ def test_vectors_are_summed_through_several_levels(spark):
     assert sum_over_partitions(rows, count_and_sum, 11, fan_in=3).tolist() == [1000, 499_500]
 
 
-def test_common_members_are_found_from_either_side(spark):
+@pytest.mark.parametrize("steps_per_salt", [intersection.STEPS_PER_SALT, 20])
+def test_common_members_are_found_from_either_side(spark, monkeypatch, steps_per_salt):
+    monkeypatch.setattr(intersection, "STEPS_PER_SALT", steps_per_salt)
     draw = random.Random(1)
     left, right = ({key: draw.sample(range(30), key * 4) for key in range(7)} for _ in range(2))
-    pairs = [(a, b) for a in range(8) for b in range(8)]
+    pairs = [(a, b, 4 * a, 4 * b) for a in range(8) for b in range(8)]
 
     def table(lists, key):
         rows = [(owner, member) for owner, members in lists.items() for member in members]
         return small_table(spark, rows, f"{key} int, member int")
 
-    found = common_members(
-        small_table(spark, pairs, "a int, b int"), table(left, "a"), table(right, "b"), "member"
-    )
+    sized = small_table(spark, pairs, "a int, b int, a_size int, b_size int")
+    found = common_members(sized, table(left, "a"), table(right, "b"), "member")
     expected = [(a, b, m) for a in left for b in right for m in set(left[a]) & set(right[b])]
     assert_same_rows(rows_of(found.select("a", "b", "member")), expected)
 
@@ -115,3 +120,24 @@ def test_frequent_words_survive_a_vocabulary_far_larger_than_the_sketch(spark):
     assert len(counts) > 1000
     expected = [(word, len(words), n) for word, n in counts.items() if n >= 0.01 * len(words)]
     assert_same_rows(rows_of(frequent_words(rows, share=0.01)), expected)
+
+
+def test_bins_are_even_beside_an_outlier_and_set_a_rare_value_apart(spark):
+    rows = spark.range(4000).selectExpr(
+        "if(id = 0, 0D, 1 - id * 1e-12) AS squeezed", "double(id = 7) AS rare", "0.5D AS constant"
+    )
+    edges = quantile_edges(rows, rows.columns, max_bins=8)
+    sizes = np.bincount(np.searchsorted(edges["squeezed"], rows.toPandas()["squeezed"]))
+    assert sizes == pytest.approx([500] * 8, abs=20)
+    assert (edges["rare"], edges["constant"]) == ([0.5], [])
+    assert edges == quantile_edges(rows.repartition(5), rows.columns, max_bins=8)
+
+
+def test_running_totals_carry_over_when_a_key_spans_many_tasks(spark):
+    rows = spark.range(3000).selectExpr("least(id % 9, 2) AS key", "id div 18 AS time", "id AS n")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(totals_before(rows, "key", "time"))
+    plain = rows_of(rows)
+    moments = {row[:2] for row in plain}
+    expected = [(*at, sum(n for k, t, n in plain if k == at[0] and t < at[1])) for at in moments]
+    assert_same_rows(found, expected)

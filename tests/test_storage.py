@@ -72,6 +72,6 @@ def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty={}.get)
     with pytest.raises(StarcastError, match=CHECKPOINT_SETTING):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "anything")
