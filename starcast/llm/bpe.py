@@ -149,8 +149,8 @@ class BytePairCodec:
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         if not _is_supported(spec):
             raise ValueError(f"{path} is no plain byte-level BPE that splits at white space")
-        vocab, alphabet = spec["model"]["vocab"], _byte_alphabet()
-        pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in spec["model"]["merges"])
+        vocab, rules, alphabet = spec["model"]["vocab"], spec["model"]["merges"], _byte_alphabet()
+        pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in rules)
         merges = Merges([(vocab[left], vocab[right], vocab[left + right]) for left, right in pairs])
         if not merges.build_on_earlier_ranks():
             raise ValueError(f"the merges of {path} aren't in the order of their training")
@@ -165,9 +165,9 @@ class BytePairCodec:
         # Without a decoder, a text is its tokens as they are spelled, with spaces between them.
         to_bytes = {ord(letter): byte for byte, letter in enumerate(alphabet)}
         spellings = {
-            number: token.translate(to_bytes).encode("latin-1") if spec["decoder"] else token.encode()
-            for token, number in vocab.items()
-        } | {number: token.encode() for token, number in special_ids.items()}
+            id_: token.translate(to_bytes).encode("latin-1") if spec["decoder"] else token.encode()
+            for token, id_ in vocab.items()
+        } | {id_: token.encode() for token, id_ in special_ids.items()}
         self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
         self._separator = b"" if spec["decoder"] else b" "
 

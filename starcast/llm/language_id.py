@@ -136,15 +136,13 @@ class LanguageModel:
                 scores = np.repeat(log_priors[:, None], len(block), axis=1)
                 for rows, bounds, buckets in settings.sparse_counts(offsets, points):
                     for total, weights in zip(scores, matrix.value):
-                        total[rows] += np.add.reduceat(weights.take(buckets), bounds[:-1], dtype=float)
+                        terms = weights.take(buckets)
+                        total[rows] += np.add.reduceat(terms, bounds[:-1], dtype=float)
                 posterior = 1 / np.exp(scores - scores.max(0)).sum(0)
                 has_letter = np.diff(offsets) > 1
+                best = names.take(np.where(has_letter, scores.argmax(0), len(scores)))
                 yield pa.record_batch(
-                    {
-                        "doc_id": block["doc_id"],
-                        "lang_pred": names.take(np.where(has_letter, scores.argmax(0), len(scores))),
-                        "score": posterior * has_letter,
-                    }
+                    {"doc_id": block["doc_id"], "lang_pred": best, "score": posterior * has_letter}
                 )
 
         schema = "doc_id bigint, lang_pred string, score double"

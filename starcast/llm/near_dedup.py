@@ -93,7 +93,8 @@ class NearDedup:
         pairs = followers.select("doc_id", "pivot").distinct()
         pairs = salted_lookup(pairs, with_text.toDF("pivot", "pivot_text"), "pivot")
         pairs = pairs.join(with_text, "doc_id")
-        classes = connected_components(pairs.mapInArrow(self._verify, "doc_id bigint, pivot bigint"))
+        verified = pairs.mapInArrow(self._verify, "doc_id bigint, pivot bigint")
+        classes = connected_components(verified)
 
         undecided = _undecided(_with_class(followers, classes))
         is_large = F.col("bucket_load") > self.block_bytes
@@ -126,8 +127,9 @@ class NearDedup:
         def totals(rows: DataFrame, *names: str) -> DataFrame:
             return rows.groupBy("doc_id").agg(F.count("*"), F.sum("weight")).toDF("doc_id", *names)
 
-        sizes = lookup(totals(shingles, "n", "weight"), totals(own, "n_own", "own_weight"), "doc_id")
-        sized = materialize(members.join(sizes.fillna(0), "doc_id"), "sized-members")
+        in_all, in_own = totals(shingles, "n", "weight"), totals(own, "n_own", "own_weight")
+        sizes = lookup(in_all, in_own, "doc_id").fillna(0)
+        sized = materialize(members.join(sizes, "doc_id"), "sized-members")
         partners = sized.groupBy("bucket").agg(
             F.min("weight").alias("least_weight"),
             F.max(1 - F.col("n") / F.col("weight")).alias("most_repetition"),
@@ -147,14 +149,12 @@ class NearDedup:
         block = F.when(in_main, n_open + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_open))
         partners = F.sequence(F.lit(0), F.when(in_main, n_open).otherwise(n_open + n_main) - 1)
         low, high = F.least("block", "partner"), F.greatest("block", "partner")
+        tiles = F.collect_list(F.struct("bucket", low.alias("low"), high.alias("high")))
         return (
             members.select("*", block.alias("block"), F.explode(partners).alias("partner"))
             .where("block != partner")
             .groupBy("doc_id")
-            .agg(
-                F.first("class_id").alias("class_id"),
-                F.collect_list(F.struct("bucket", low.alias("low"), high.alias("high"))).alias("tiles"),
-            )
+            .agg(F.first("class_id").alias("class_id"), tiles.alias("tiles"))
         )
 
     def _sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Suffix sorting by bucket-pointer refinement (Schürmann and Stoye, 2007), for one task's bytes."""
+"""Suffix sorting by bucket-pointer refinement (Schürmann and Stoye, 2007), within a task."""
 
 from __future__ import annotations
 

@@ -66,7 +66,9 @@ def _waves(calls: Column) -> Column:
     return let(let(calls["id"], lambda ids: F.transform(calls, lambda c: siblings(ids, c))), settle)
 
 
-def _event(role: Column, problems: dict[str, Column], more: Column, **fields: Column) -> list[Column]:
+def _event(
+    role: Column, problems: dict[str, Column], more: Column, **fields: Column
+) -> list[Column]:
     """The `role`, `problems` and `json` of an output row. Keys are sorted, and nulls left out."""
     named = [F.when(holds, name) for name, holds in problems.items()]
     ordered = [value.alias(key) for key, value in sorted({**fields, "role": role}.items())]
@@ -82,7 +84,7 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
     needs = calls.select("site", "conv_id", F.explode("depends_on").alias("needed"))
     needs = salted_lookup(needs.select("site", _link(F.col("needed")).alias("link")), links, "link")
     is_met = (F.col("call.place") < F.col("site.place")) & (F.col("n_results") > 0)
-    unmet = needs.where(~is_met.eqNullSafe(True)).select("site", F.lit(True).alias("unmet")).distinct()
+    unmet = needs.where(~is_met.eqNullSafe(True)).groupBy("site").agg(F.count("*").alias("unmet"))
 
     schemas = tools.groupBy("name").agg(F.max("parameters").alias("parameters"))
     schemas = schemas.select("name", parse_whole(F.col("parameters")).alias("schema"))
@@ -96,7 +98,7 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
         "missing_result": owns_id & (F.col("n_results") == 0),
         "repeated_result": owns_id & (F.col("n_results") > 1),
         "cyclic_dependency": F.col("cyclic"),
-        "unmet_dependency": F.col("unmet") & ~F.col("cyclic"),
+        "unmet_dependency": (F.col("unmet") > 0) & ~F.col("cyclic"),
         "unknown_tool": F.col("schema").isNull(),
         "malformed_arguments": parsed.isNull(),
     }
@@ -129,8 +131,9 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     other columns are ignored, and no rows give no rows.
     """
     schema = StructType.fromDDL(MESSAGE_SCHEMA)
-    absent = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in messages.columns}
-    log = messages.withColumns(absent).to(schema).fillna("", "text").distinct()
+    absent = (field for field in schema if field.name not in messages.columns)
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
+    log = messages.withColumns(nulls).to(schema).fillna("", "text").distinct()
     log = materialize(log.withColumn("tie", F.xxhash64(F.to_json(F.struct("*")))), "chat-log")
     log = log.withColumn("place", _place(F.lit(-1), F.lit(0)))
     is_result, issued = F.col("role").eqNullSafe(RESULT_ROLE), F.col("tool_calls")
@@ -186,7 +189,7 @@ def _in_order(events: DataFrame) -> DataFrame:
     order = [*wave, F.col("logged_at").isNotNull(), "place.serial", "logged_at"]
     ordered = materialize(events, "chat-events").orderBy(*order).drop("place", "logged_at")
     numbered = number_partitions(ordered, "row_no").withColumn("chat", F.struct("conv_id"))
-    firsts = materialize(numbered.groupBy("chat").agg(F.min("row_no").alias("first")), "chat-starts")
+    firsts = materialize(numbered.groupBy("chat").agg(F.min("row_no").alias("first")), "starts")
     position = (F.col("row_no") - F.col("first")).alias("position")
     return salted_lookup(numbered, firsts, "chat").select(
         "conv_id", position, "role", "call_id", "problems", "json"
@@ -199,7 +202,8 @@ def pack_chats(formatted: DataFrame, max_messages: int = 1024) -> DataFrame:
     A longer conversation continues in further parts. A part is `sound` if it has no problems.
     """
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    return formatted.groupBy("conv_id", F.floor(F.col("position") / max_messages).alias("part")).agg(
+    part = F.floor(F.col("position") / max_messages).alias("part")
+    return formatted.groupBy("conv_id", part).agg(
         F.bool_and(F.size("problems") == 0).alias("sound"),
         F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json"),
     )

@@ -58,9 +58,11 @@ def test_posteriors_equal_those_of_unhashed_counts(spark):
 def test_odd_rows_and_ties(spark):
     twins = stored(spark, [(0, "same", "b"), (1, "same", "a")], SCHEMA)
     model = NaiveBayesLanguages().fit(twins)
-    rows = [(0, None), (1, ""), (2, "12 ! ½"), (3, "1 " * 400_000 + "same"), (None, "x"), (0, None)]
+    rows = [(0, None), (1, ""), (2, "12 ! ½"), (3, "1 " * 400_000 + "same"), (None, "x")]
+    rows.append(rows[0])
     found = Counter(map(tuple, model.predict(documents(spark, rows)).collect()))
-    assert found == Counter([(i, "und", 0) for i in (0, 0, 1, 2)] + [(3, "a", 0.5), (None, "a", 0.5)])
+    undetermined = [(i, "und", 0) for i in (0, 0, 1, 2)]
+    assert found == Counter([*undetermined, (3, "a", 0.5), (None, "a", 0.5)])
     assert model.predict(documents(spark, [])).isEmpty()
     with pytest.raises(BadInputError):
         NaiveBayesLanguages(max_languages=1).fit(twins)

@@ -13,8 +13,8 @@ from starcast.llm import queries
 from starcast.llm.components import connected_components
 from starcast.llm.near_dedup import NearDedup
 from starcast.llm.shingles import Shingles
+from starcast.session import settings
 from tests.llm.support import by_id, documents, edited, prose, read_texts, stored, words
-from tests.support import settings
 
 
 def weights(text, n=5):
@@ -42,8 +42,8 @@ def smallest_reachable(ids, links):
 
 def brute_force(texts):
     sets = {i: weights(text) for i, text in texts.items()}
-    meeting = (p for p in combinations(sets, 2) if not sets[p[0]].keys().isdisjoint(sets[p[1]].keys()))
-    links = (p for p in meeting if probability_jaccard(sets[p[0]], sets[p[1]]) >= 0.8 - 1e-9)
+    meeting = ((a, b) for a, b in combinations(sets, 2) if sets[a].keys() & sets[b].keys())
+    links = ((a, b) for a, b in meeting if probability_jaccard(sets[a], sets[b]) >= 0.8 - 1e-9)
     return smallest_reachable(sets, links)
 
 
@@ -63,7 +63,10 @@ def test_similarity_follows_its_definition_and_stays_below_its_bound(texts):
 
 @pytest.mark.parametrize(
     "texts",
-    [["a " * 50 + "b c", "a b " + "c " * 50], [prose(5000, 0), edited(words(5000, 0), range(900), 1)]],
+    [
+        ["a " * 50 + "b c", "a b " + "c " * 50],
+        [prose(5000, 0), edited(words(5000, 0), range(900), 1)],
+    ],
 )
 def test_signatures_agree_as_often_as_the_similarity_says(texts):
     shingles = Shingles.of(texts, 1)
@@ -94,7 +97,8 @@ def test_crowded_buckets_lose_no_link(spark):
     expected = brute_force(dict(enumerate(texts)))
     assert 20 < len(set(expected.values())) < 150
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert classes_of(NearDedup(block_bytes=20_000).classes(documents(spark, texts))) == expected
+        found = classes_of(NearDedup(block_bytes=20_000).classes(documents(spark, texts)))
+    assert found == expected
 
 
 def test_large_groups_and_shared_boilerplate_reach_no_tile(spark, monkeypatch):

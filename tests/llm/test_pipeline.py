@@ -36,7 +36,7 @@ def test_each_stage_drops_its_own_cases(spark, folder):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, folder), name)
         assert kept.dtypes == docs.dtypes
-        dropped[name] = {i for (i,) in docs.select("doc_id").exceptAll(kept.select("doc_id")).collect()}
+        dropped[name] = {row.doc_id for row in docs.exceptAll(kept).collect()}
         docs = kept
     assert dropped == {
         "toxicity": {1, *range(100, 130)},

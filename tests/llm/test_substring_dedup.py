@@ -34,7 +34,10 @@ def removals(dedup, docs):
     return {i: (list(map(tuple, row.removed)), bytes(row.kept)) for i, row in found.items()}
 
 
-@given(st.lists(st.sampled_from([b"a", b"ab" * 9, b"\0", b"\xff" * 11]), max_size=30), st.integers(1, 600))
+@given(
+    st.lists(st.sampled_from([b"a", b"ab" * 9, b"\0", b"\xff" * 11]), max_size=30),
+    st.integers(1, 600),
+)
 def test_suffixes_are_sorted_to_the_wanted_depth(parts, depth):
     data = b"".join(parts)
     with pytest.MonkeyPatch.context() as patch:

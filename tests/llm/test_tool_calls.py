@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from starcast.llm.json_schema import parse_whole, schema_violations
 from starcast.llm.tool_calls import MESSAGE_SCHEMA, format_chats, pack_chats
+from starcast.session import settings
 from tests.llm.support import stored
-from tests.support import executed_plan, settings
+from tests.support import executed_plan
 
 POINT = {"type": "object", "required": ["x"], "properties": {"x": {"type": "number", "minimum": 0}}}
 SCHEMA = {
@@ -44,9 +45,10 @@ def formatted(spark, tools, messages):
 def test_schemas_are_checked_at_any_depth(spark):
     cases = {
         '{"n": 3.0, "unit": 1, "note": null, "path": [{"x": 0.5, "free": []}]}': [],
-        '{"n": "3", "unit": "1", "note": "long"}': ["$.n: type", "$.note: maxLength", "$.unit: enum"],
+        '{"n": "3", "unit": "1"}': ["$.n: type", "$.unit: enum"],
+        '{"note": "long", "path": [7]}': ["$.note: maxLength", "$.path[0]: type"],
         '{"n": 10.5, "other": 1}': ["$.n: maximum", "$.n: type", "$.other: forbidden"],
-        '{"path": [{"x": -1}, {}, 7]}': ["$.path[0].x: minimum", "$.path[1].x: required", "$.path[2]: type"],
+        '{"path": [{"x": -1}, {}]}': ["$.path[0].x: minimum", "$.path[1].x: required"],
         '{"path": [], "n": true}': ["$.n: type", "$.path: minItems"],
         "[]": ["$: type"],
     }
@@ -56,9 +58,10 @@ def test_schemas_are_checked_at_any_depth(spark):
 
 def test_a_chat_is_reordered_and_serialised_canonically(spark, tools):
     arguments = '{ "path": [{"y": "\\u00e9", "x": 1.50}],\n "n": 2 }'
+    plan = [call("b", "a", name="go", arguments=arguments), call("a")]
     messages = [
         (1, 0, "user", 'say "hi"', None, None),
-        (1, 1, "assistant", None, [call("b", "a", name="go", arguments=arguments), call("a")], None),
+        (1, 1, "assistant", None, plan, None),
         (1, 2, "assistant", "done", [], None),
         (1, 3, "tool", "B", None, "b"),
         (1, 9, "tool", "A", None, "a"),
