@@ -47,7 +47,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Each document's `doc_id`, token `ids`, `n_tokens`, and the text that the ids decode to."""
     codec = word_codec()
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return codec.encode(docs).select("doc_id", "ids", n_tokens, codec.decode("ids").alias("decoded"))
+    return codec.encode(docs).select("*", n_tokens, codec.decode("ids").alias("decoded"))
 
 
 STAGES = [
