@@ -2,74 +2,86 @@
 
 from __future__ import annotations
 
+import json
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import ClassVar
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.nulls import has_all
 from starcast.models.base import LABEL, Model, UntrainedModel
+from starcast.operators.binning import quantile_edges
+from starcast.storage import files
+from starcast.storage.scratch import materialize, short_lived_scratch
 from starcast.storage.versions import Version
 
+# Each feature, in input order, with the borders between its bins.
+Edges = dict[str, list[float]]
+
 _VECTOR = "_features"
 _WEIGHT = "_weight"
 _OUTPUT = "_tree_sum"
 
-_MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 
-def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR, handleInvalid="keep")
-    return assembler.transform(rows)
+def _bin_columns(edges: Edges) -> list[str]:
+    return [f"_bin_{name}" for name in edges]
 
 
-def _training_rows(examples: DataFrame, features: Sequence[str]) -> tuple[int, DataFrame]:
-    """The number of examples, and weighted rows for MLlib, which goes over them dozens of times.
+def _with_bins(rows: DataFrame, edges: Edges) -> DataFrame:
+    # One more border gives even a constant feature the two bins that a Bucketizer asks for.
+    splits = [[-math.inf, *borders, sys.float_info.max, math.inf] for borders in edges.values()]
+    bins = _bin_columns(edges)
+    binned = Bucketizer(splitsArray=splits, inputCols=list(edges), outputCols=bins).transform(rows)
+    # A sum has no metadata, so the trees see ordered numbers rather than categories.
+    return binned.withColumns({name: F.col(name) + 0 for name in bins})
 
-    Under squared loss, examples with equal features act as one of their mean stars and their
-    total weight. They are merged if that at least halves them, as it does for few features.
 
-    A table of few splits is dealt into one even wave of tasks, since every pass waits for its
-    largest task. A table of many splits evens out by itself, and isn't shuffled.
-    """
-    n, distinct = examples.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*features))).first()
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    if 2 * distinct <= n:
-        merged = F.avg(LABEL).alias(LABEL), F.count("*").alias(_WEIGHT)
-        rows, keys, size = examples.groupBy(*features).agg(*merged), features, distinct
-    else:
-        rows, keys, size = examples.withColumn(_WEIGHT, F.lit(1)), ["file_pos"], n
-        if rows.rdd.getNumPartitions() > 2 * cores:
-            return n, rows
-    tasks = max(2, min(cores, size // _MIN_ROWS_PER_TASK), size // _MAX_ROWS_PER_TASK)
-    return n, rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+def _with_vector(binned: DataFrame, edges: Edges) -> DataFrame:
+    bins = _bin_columns(edges)
+    assembler = VectorAssembler(inputCols=bins, outputCol=_VECTOR, handleInvalid="keep")
+    return assembler.transform(binned).drop(*bins)
+
+
+@dataclass(frozen=True)
+class BinnedExamples:
+    """`n` examples as a stored table of `n_rows` weighted rows, which several fits can share."""
+
+    edges: Edges
+    rows: DataFrame
+    n_rows: int
+    n: int
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Fitted trees, and the columns that feed them."""
+    """Fitted trees, and the bins that feed them."""
 
     kind: ClassVar[str] = "boosted_trees"
 
     trees: GBTRegressionModel
-    features: tuple[str, ...]
+    edges: Edges
+
+    def _inputs(self, rows: DataFrame) -> DataFrame:
+        return _with_vector(_with_bins(rows, self.edges), self.edges)
 
     def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the trees' prediction; null where a feature is null."""
-        scored = self.trees.transform(_with_vector(rows, self.features))
-        prediction = F.when(has_all(self.features), F.col(_OUTPUT))
+        scored = self.trees.transform(self._inputs(rows))
+        prediction = F.when(has_all(list(self.edges)), F.col(_OUTPUT))
         return scored.withColumn(output, prediction).drop(_VECTOR, _OUTPUT)
 
     def rmse_by_tree_count(self, examples: DataFrame) -> list[float]:
         """The error of the first tree, the first two and so on, from one pass over examples."""
-        rows = _with_vector(examples, self.features).withColumn(_WEIGHT, F.lit(1))
+        rows = self._inputs(examples).withColumn(_WEIGHT, F.lit(1))
         return [math.sqrt(loss) for loss in self.trees.evaluateEachIteration(rows, "squared")]
 
     def error_reduction(self, training: DataFrame) -> dict[str, float]:
@@ -84,21 +96,23 @@ class BoostedModel:
             max(before - after, 0) * tree.featureImportances.toArray()
             for (before, after), tree in zip(pairwise(losses), self.trees.trees)
         )
-        return dict(zip(self.features, by_feature.tolist()))
+        return dict(zip(self.edges, by_feature.tolist()))
 
     def save(self, version: Version) -> None:
-        """Add the trees to a version."""
+        """Add the trees and their bins to a version."""
+        files.write_new(version.spark, version.path("bins.json"), json.dumps(self.edges).encode())
         self.trees.save(version.path("trees"))
 
     @classmethod
     def load(cls, version: Version, features: Sequence[str]) -> BoostedModel:
         """Read what `save` wrote."""
-        return cls(GBTRegressionModel.load(version.path("trees")), tuple(features))
+        edges = json.loads(files.read_bytes(version.spark, version.path("bins.json")))
+        return cls(GBTRegressionModel.load(version.path("trees")), edges)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Settings of the trees.
+    """Settings of the trees. Given these and the examples, the cluster's size doesn't matter.
 
     Every level of every tree is one pass over the examples, so the defaults favour few, shallow
     trees with a large step and fine bins.
@@ -113,9 +127,30 @@ class BoostedTrees:
 
     def fit(self, examples: DataFrame, features: Sequence[str]) -> Model:
         """Fit the trees to the stars."""
-        n, rows = _training_rows(examples, features)
-        if n == 0:
+        with short_lived_scratch(examples.sparkSession):
+            return self.fit_binned(self.bin(examples, features))
+
+    def bin(self, examples: DataFrame, features: Sequence[str]) -> BinnedExamples:
+        """Bin the features on borders from all examples, and merge the examples with equal bins.
+
+        MLlib would take its split points from a sample of each partition. Under squared loss,
+        merged examples act as one of their mean stars and their total weight.
+        """
+        edges = quantile_edges(examples, features, self.max_bins)
+        alike = _with_bins(examples, edges).groupBy(*_bin_columns(edges))
+        merged = alike.agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(_WEIGHT))
+        rows = materialize(merged, "binned")
+        n_rows, n = rows.agg(F.count("*"), F.sum(_WEIGHT)).first()
+        return BinnedExamples(edges, rows, n_rows, n or 0)
+
+    def fit_binned(self, examples: BinnedExamples) -> Model:
+        """Fit the trees to what `bin` made."""
+        if examples.n == 0:
             return UntrainedModel()
+        # Every pass waits for its largest task, so the rows are dealt out evenly, by their content.
+        tasks = 1 + max(math.isqrt(examples.n_rows) // 64, examples.n_rows // _MAX_ROWS_PER_TASK)
+        bins = _bin_columns(examples.edges)
+        rows = examples.rows.repartition(tasks, *bins).sortWithinPartitions(*bins)
         regressor = GBTRegressor(
             featuresCol=_VECTOR,
             labelCol=LABEL,
@@ -126,7 +161,7 @@ class BoostedTrees:
             maxDepth=self.max_depth,
             stepSize=self.step_size,
             maxBins=self.max_bins,
-            minWeightFractionPerNode=min(self.min_leaf_rows / n, 0.25),
+            minWeightFractionPerNode=min(self.min_leaf_rows / examples.n, 0.25),
             seed=self.seed,
         )
-        return BoostedModel(regressor.fit(_with_vector(rows, features)), tuple(features))
+        return BoostedModel(regressor.fit(_with_vector(rows, examples.edges)), examples.edges)

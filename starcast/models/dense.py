@@ -25,12 +25,11 @@ from starcast.models.base import LABEL, Model, UntrainedModel
 from starcast.models.network import Network, TrainingState
 from starcast.operators.vectors import as_matrix, sum_over_partitions
 from starcast.storage import files
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import materialize, short_lived_scratch
 from starcast.storage.versions import Version
 
-# On few examples, batches shrink towards MIN_BATCH_SIZE so that an epoch still has these steps.
-WANTED_STEPS_PER_EPOCH = 400
-MIN_BATCH_SIZE = 8
+# Up to this many periods each scan all examples; more get a folder each.
+MAX_SCANNING_PERIODS = 3
 
 
 def _cache_sized(block: np.ndarray, rows: int = 256) -> list[np.ndarray]:
@@ -107,18 +106,18 @@ class DenseModel:
 class DenseRegressor:
     """Settings of the network. Given these and the examples, the cluster's size doesn't matter.
 
-    More examples first make more shards of about `rows_per_shard`, and beyond `max_shards`, more
-    periods in an epoch.
+    A shard takes about `steps_per_average` steps of `batch_size` examples. An epoch's first period
+    has `first_shards`, and each further one four times as many, up to `max_shards`. The number of
+    examples only decides where that schedule ends.
     """
 
     hidden_layers: tuple[int, ...] = (128, 64, 32)
     learning_rate: float = 0.001
     epochs: int = 1
-    max_batch_size: int = 128
-    min_periods: int = 2
-    min_shards: int = 8
+    batch_size: int = 32
+    steps_per_average: int = 512
+    first_shards: int = 2
     max_shards: int = 8192
-    rows_per_shard: int = 250_000
     seed: int = 42
 
     def parameter_count(self, n_features: int) -> int:
@@ -158,30 +157,38 @@ class DenseRegressor:
         biases[-1] += means[-1]
         return n, TrainingState.start(Network.from_layers(list(zip(weights, biases))))
 
+    def periods(self, n: int) -> list[range]:
+        """The numbers of the shards in each period of an epoch over `n` examples."""
+        remaining = range(math.ceil(n / (self.batch_size * self.steps_per_average)))
+        periods, width = [], self.first_shards
+        while remaining:
+            periods.append(remaining[:width])
+            remaining, width = remaining[width:], min(4 * width, self.max_shards)
+        return periods
+
     def train_epoch(
         self, state: TrainingState, examples: DataFrame, features: Sequence[str], n: int
     ) -> TrainingState:
         """Train once on each of the `n` examples, in an order that the seed and the state fix."""
-        periods = max(self.min_periods, math.ceil(n / (self.max_shards * self.rows_per_shard)))
-        shards = max(self.min_shards, math.ceil(n / (periods * self.rows_per_shard)))
-        fitting_batch = max(MIN_BATCH_SIZE, n // (shards * WANTED_STEPS_PER_EPOCH))
-        batch_size = min(self.max_batch_size, fitting_batch)
+        periods = self.periods(n)
         draw = F.xxhash64(F.lit(self.seed), F.lit(state.examples_seen), "file_pos")
-        dealt = examples.select(
-            *features, LABEL, draw.alias("draw"), F.pmod(draw, F.lit(periods)).alias("period")
-        )
-        if periods > self.min_periods:
-            # Many periods can't each scan all examples, so every period gets its own folder.
-            dealt = materialize(dealt.repartitionByRange("period", "draw"), "epoch", "period")
-        shard = F.floor(F.pmod("draw", F.lit(periods * shards)) / periods).cast("int")
-        for period in range(periods):
-            rows = (
-                dealt.where(F.col("period") == period)
-                .repartitionById(shards, shard)
-                .sortWithinPartitions("draw")
-                .select(*features, LABEL)
-            )
-            state = _train_period(state, rows, shards, batch_size, self.learning_rate)
+        shard = F.floor(F.pmod("draw", F.lit(n)) / (self.batch_size * self.steps_per_average))
+        growing = [shards for shards in periods[:-1] if len(shards) < self.max_shards]
+        at_full_width = F.greatest(shard - sum(map(len, growing)), F.lit(0))
+        passed = ((shard >= shards.stop).cast("int") for shards in growing)
+        period = sum(passed, F.floor(at_full_width / self.max_shards))
+        dealt = examples.select(*features, LABEL, draw.alias("draw")).withColumn("period", period)
+        with short_lived_scratch(examples.sparkSession):
+            if len(periods) > MAX_SCANNING_PERIODS:
+                dealt = materialize(dealt.repartitionByRange("period", "draw"), "epoch", "period")
+            for number, shards in enumerate(periods):
+                rows = (
+                    dealt.where(F.col("period") == number)
+                    .repartitionById(len(shards), (shard - shards.start).cast("int"))
+                    .sortWithinPartitions("draw")
+                    .select(*features, LABEL)
+                )
+                state = _train_period(state, rows, len(shards), self.batch_size, self.learning_rate)
         return state
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.models.base import LABEL, Model, UntrainedModel
-from starcast.operators.moments import Moments, measure_moments
+from starcast.operators.moments import measure_means
+from starcast.operators.vectors import sum_over_partitions
 from starcast.storage.versions import Version
 
-# Eigenvalues of the features' correlation matrix up to this size are rounding noise.
+# Singular values of the centred, unit-length features up to this size are rounding noise.
 RANK_TOLERANCE = 1e-12
 
 
@@ -51,23 +52,42 @@ class LeastSquares:
     """
 
     def fit(self, examples: DataFrame, features: Sequence[str]) -> Model:
-        """Solve the normal equations, which Spark sums up in two passes."""
-        moments = measure_moments(examples, [*features, LABEL])
-        if moments.n == 0:
+        """Reduce the examples to the triangle of their QR decomposition, and solve that.
+
+        Each task decomposes its own rows, and the triangles merge in a tree (Demmel et al., 2012).
+        The normal equations would square the condition number, and lose a direction where one
+        outlier holds the extremes of two features.
+        """
+        rows = examples.select(*features, LABEL)
+        n, means = measure_means(rows, rows.columns)
+        if n == 0:
             return UntrainedModel()
-        intercept, *weights = _smallest_solution(moments).tolist()
+        width = 1 + len(means)
+
+        def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+            return np.linalg.qr(np.append(one, other).reshape(-1, width), mode="r").ravel()
+
+        def decompose(blocks: Iterator[np.ndarray]) -> np.ndarray:
+            triangle = np.zeros(width * width)
+            for block in blocks:
+                triangle = merge(triangle, np.column_stack([np.ones(len(block)), block - means]))
+            return triangle
+
+        triangle = sum_over_partitions(rows, decompose, rows.rdd.getNumPartitions(), add=merge)
+        intercept, *weights = _smallest_solution(triangle.reshape(width, width), means).tolist()
         return LinearModel(intercept, dict(zip(features, weights)))
 
 
-def _smallest_solution(moments: Moments) -> np.ndarray:
-    """Intercept and weights that predict the last column from the others."""
-    scatter, with_label = moments.scatter[:-1, :-1], moments.scatter[:-1, -1]
-    means, mean_label = moments.means[:-1], moments.means[-1]
-    spread = np.sqrt(np.where(scatter.diagonal() > 0, scatter.diagonal(), 1))
-    strengths, axes = np.linalg.eigh(scatter / np.outer(spread, spread))
-    axes /= spread[:, None]
+def _smallest_solution(triangle: np.ndarray, centres: list[float]) -> np.ndarray:
+    """Intercept and weights, from the triangle of a column of ones, the features and the stars."""
+    # The first row holds what rounding has left of the means after centring.
+    *means, mean_label = centres + triangle[0, 1:] / triangle[0, 0]
+    means, inputs, label = np.array(means), triangle[1:-1, 1:-1], triangle[1:-1, -1]
+    spread = np.where(inputs.any(axis=0), np.linalg.norm(inputs, axis=0), 1)
+    outputs, strengths, axes = np.linalg.svd(inputs / spread)
+    axes = axes.T / spread[:, None]
     felt = strengths > RANK_TOLERANCE
-    weights = axes[:, felt] @ (axes[:, felt].T @ with_label / strengths[felt])
+    weights = axes[:, felt] @ (outputs[:, felt].T @ label / strengths[felt])
     solution = np.concatenate([[mean_label - means @ weights], weights])
     # Along the other axes, the weights can move without changing any training prediction.
     free, _ = np.linalg.qr(np.vstack([-means @ axes[:, ~felt], axes[:, ~felt]]))

@@ -1,6 +1,7 @@
 """The network, the linear fit and the trees on small arrays, against NumPy."""
 
 from dataclasses import replace
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.errors import StarcastError
 from starcast.jobs import matrices
+from starcast.models import dense
 from starcast.models.boosted import BoostedTrees
 from starcast.models.dense import DenseModel, DenseRegressor, load_state, train_full_batch
 from starcast.models.linear import LeastSquares
@@ -15,6 +17,7 @@ from starcast.models.network import Network
 from starcast.operators.frames import small_table
 from starcast.plans.matrices import dense_full_batch_training, matrix_tables, sine_network
 from starcast.plans.matrices_sql import MATRIX_EXAMPLES
+from starcast.session import settings
 from starcast.sources.matrix import MATRIX_COLUMNS
 from starcast.storage.versions import VersionedFolder
 from tests.support import SimulatedStop, rmse_of, rows_of, run_sql, stop
@@ -41,6 +44,17 @@ def plain_adam(network, batches):
     return parameters, losses
 
 
+def exact_least_squares(design, y):
+    """The unique solution, by Gauss-Jordan elimination in rational numbers."""
+    rows = np.vectorize(Fraction)(np.column_stack([design, y]))
+    system = rows[:, :-1].T @ rows
+    for i in range(len(system)):
+        pivot = system[i] / system[i, i]
+        system -= np.outer(system[:, i], pivot)
+        system[i] = pivot
+    return system[:, -1].astype(float)
+
+
 def test_the_gradient_matches_finite_differences():
     network = sine_network((3, 5, 4, 1))
 
@@ -64,7 +78,7 @@ def test_given_weights_are_applied_and_a_null_feature_gives_null(spark):
 
 
 def test_one_shard_is_plain_mini_batch_adam(spark):
-    regressor = DenseRegressor((6, 4), min_periods=1, min_shards=1, max_batch_size=8)
+    regressor = DenseRegressor((6, 4), batch_size=8)
     examples = examples_of(spark)
     _, start = regressor.start(examples, FEATURES)
     drawn = examples.orderBy(F.xxhash64(F.lit(regressor.seed), F.lit(0), "file_pos"))
@@ -75,7 +89,7 @@ def test_one_shard_is_plain_mini_batch_adam(spark):
 
 def test_training_depends_on_the_seed_but_not_on_the_partitioning(spark):
     def fitted(partitions, seed):
-        regressor = DenseRegressor((6, 4), seed=seed)
+        regressor = DenseRegressor((6, 4), batch_size=8, steps_per_average=3, seed=seed)
         examples = examples_of(spark).repartition(partitions)
         return regressor.fit(examples, FEATURES).network.parameters
 
@@ -85,7 +99,7 @@ def test_training_depends_on_the_seed_but_not_on_the_partitioning(spark):
 
 
 def test_an_epoch_sees_every_example_once_even_if_all_are_copies(spark):
-    regressor = DenseRegressor((4,), rows_per_shard=10)
+    regressor = DenseRegressor((4,), batch_size=5, steps_per_average=2, first_shards=15)
     examples = examples_of(spark, np.ones_like(X), np.ones_like(Y))
     n, state = regressor.start(examples, FEATURES)
     state = regressor.train_epoch(state, examples, FEATURES, n)
@@ -93,11 +107,23 @@ def test_an_epoch_sees_every_example_once_even_if_all_are_copies(spark):
     assert state.steps <= 6, "the copies must be spread over the shards"
 
 
-def test_giving_each_period_a_folder_changes_no_weight(spark):
-    scanning = DenseRegressor((4,), min_periods=3, min_shards=2, rows_per_shard=50)
-    with_folders = replace(scanning, min_periods=1, max_shards=2)
-    a, b = (each.fit(examples_of(spark), FEATURES).network for each in (scanning, with_folders))
-    assert np.array_equal(a.parameters, b.parameters)
+def test_giving_each_period_a_folder_changes_no_weight(spark, monkeypatch):
+    regressor = DenseRegressor(
+        (4,), batch_size=5, steps_per_average=5, first_shards=1, max_shards=3
+    )
+    assert list(map(len, regressor.periods(len(X)))) == [1, 3, 3, 3, 2]
+    n, start = regressor.start(examples_of(spark), FEATURES)
+    with_folders = regressor.train_epoch(start, examples_of(spark), FEATURES, n)
+    monkeypatch.setattr(dense, "MAX_SCANNING_PERIODS", 5)
+    scanning = regressor.train_epoch(start, examples_of(spark), FEATURES, n)
+    assert with_folders.examples_seen == n
+    assert np.array_equal(with_folders.network.parameters, scanning.network.parameters)
+
+
+def test_more_examples_only_lengthen_the_schedule():
+    small, large = (DenseRegressor().periods(n) for n in (10**6, 10**11))
+    assert small[:-1] == large[: len(small) - 1]
+    assert max(map(len, large)) == DenseRegressor().max_shards
 
 
 def test_one_epoch_learns_from_a_feature_that_an_outlier_has_squeezed(spark):
@@ -119,6 +145,20 @@ def test_a_single_distinct_example_is_enough(spark, regressor, copies):
     assert scored.first()["prediction"] == pytest.approx(4, abs=0.1)
 
 
+def test_trees_do_not_depend_on_the_partitioning(spark):
+    """MLlib samples its split points from tables of more than 10,000 rows."""
+    draw = np.random.default_rng(2)
+    x = draw.uniform(size=(40_000, 3))
+    examples = examples_of(spark, x, np.round(1 + 3 * x[:, 0] + x[:, 1] * draw.normal(size=len(x))))
+
+    def predictions(partitions):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            model = BoostedTrees(n_trees=4).fit(examples.repartition(partitions), FEATURES)
+        return model.transform(examples).toPandas()["prediction"].to_numpy()
+
+    assert np.allclose(predictions(2), predictions(19), rtol=0, atol=1e-12)
+
+
 def test_merging_equal_examples_keeps_their_weight(spark):
     x = np.repeat([[0.0, 0, 0], [0.5, 0, 0], [1, 0, 0]], [300, 100, 100], axis=0)
     y = np.repeat([1.0, 3, 3, 5], [150, 150, 100, 100])
@@ -160,6 +200,9 @@ def test_a_run_that_stops_inside_an_epoch_ends_with_the_same_model(
 
     with pytest.raises(StarcastError, match="another run"):
         matrices.train_resumably(examples, stopped, replace(regressor, seed=1))
+    relabelled = replace(examples, train=examples.train.withColumn("stars", 6 - F.col("stars")))
+    with pytest.raises(StarcastError, match="another run"):
+        matrices.train_resumably(relabelled, stopped, regressor)
 
 
 @pytest.mark.parametrize(
@@ -175,10 +218,21 @@ def test_a_run_that_stops_inside_an_epoch_ends_with_the_same_model(
 def test_the_linear_fit_is_the_smallest_least_squares_solution(spark, x):
     y = Y[: len(x)]
     model = LeastSquares().fit(examples_of(spark, x, y), FEATURES)
-    expected = np.linalg.lstsq(np.column_stack([np.ones(len(x)), x]), y)[0]
+    design = np.column_stack([np.ones(len(x)), x])
+    unique = np.linalg.matrix_rank(design) == design.shape[1]
+    expected = exact_least_squares(design, y) if unique else np.linalg.lstsq(design, y)[0]
     assert [model.intercept, *model.weights.values()] == pytest.approx(expected, rel=1e-6, abs=1e-9)
 
 
+def test_the_linear_fit_reaches_the_minimum_when_one_outlier_squeezes_two_features(spark):
+    x = np.vstack([X[:-1] * [1e-7, 1e-7, 1], [1, 1, 0.5]])
+    design = np.column_stack([np.ones(len(x)), x])
+    examples = examples_of(spark, x).repartition(70)
+    scored = LeastSquares().fit(examples, FEATURES).transform(examples).toPandas()
+    least = rmse_of(design @ exact_least_squares(design, Y), Y)
+    assert rmse_of(scored["prediction"], scored["stars"]) == pytest.approx(least, rel=1e-6)
+
+
 def test_the_error_reduction_of_the_features_adds_up_to_that_of_the_trees(spark):
     examples = examples_of(spark)
     model = BoostedTrees(n_trees=4, max_depth=3, min_leaf_rows=5).fit(examples, FEATURES)
