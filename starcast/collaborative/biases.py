@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.collaborative.ratings import CELL, RatingMatrix
-from starcast.operators.salting import salted_lookup, salted_lookups
-from starcast.storage.scratch import materialize
+from starcast.collaborative.ratings import CELL, SIDES, RatingMatrix
+from starcast.operators.salting import ROWS_PER_SALT, every_salt, salt_of, salted_lookups
+from starcast.storage.scratch import materialize, materialize_result
 
 
 @dataclass(frozen=True)
@@ -42,23 +42,46 @@ class AlternatingBiases:
 
     sweeps: int = 10
     damping: float = 5.0
+    rows_per_salt: int = ROWS_PER_SALT
 
     def fit(self, matrix: RatingMatrix) -> BiasModel:
         """Start from biases of 0.
 
-        Every estimate is written down. That keeps the lineage short, and shows whether it is
-        small enough to broadcast.
+        The ratings are laid out once by user and once by business, and stay where they are. Only
+        biases and partial sums move. Every estimate is written down, which keeps the lineage short.
         """
-        entries = matrix.entries.withColumn("residual", F.col("rating") - F.lit(matrix.global_mean))
-        with_users = entries.withColumn("user_bias", F.lit(0.0))
-        for _ in range(self.sweeps):
-            businesses = self._estimate(with_users, "business", given="user")
-            with_businesses = salted_lookup(entries, businesses, "business_no")
-            users = self._estimate(with_businesses, "user", given="business")
-            with_users = salted_lookup(entries, users, "user_no")
-        return BiasModel(matrix, users, businesses)
-
-    def _estimate(self, entries: DataFrame, side: str, given: str) -> DataFrame:
+        spark = matrix.entries.sparkSession
+        by_user, by_business = (self._lay_out(matrix, side).persist() for side in SIDES)
+
+        def sweep(users: DataFrame) -> tuple[DataFrame, DataFrame]:
+            businesses = self._estimate("business", by_user, users, given="user")
+            return self._estimate("user", by_business, businesses, given="business"), businesses
+
+        def all_but_the_last_sweep() -> DataFrame:
+            users = matrix.users.select("user_no", "user_n", F.lit(0.0).alias("user_bias"))
+            for _ in range(self.sweeps - 1):
+                users, _ = sweep(users)
+            return users
+
+        try:
+            users, businesses = sweep(materialize_result(spark, all_but_the_last_sweep, "biases"))
+        finally:
+            by_user.unpersist()
+            by_business.unpersist()
+        return BiasModel(matrix, users.drop("user_n"), businesses.drop("business_n"))
+
+    def _lay_out(self, matrix: RatingMatrix, side: str) -> DataFrame:
+        """The residuals from the global mean, partitioned by one side's number and a salt."""
+        tasks = int(matrix.entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        residual = (F.col("rating") - F.lit(matrix.global_mean)).alias("residual")
+        salt = salt_of(CELL, f"{side}_n", self.rows_per_salt).alias("salt")
+        rows, keys = matrix.entries.select(*CELL, residual, salt), (f"{side}_no", "salt")
+        return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+    def _estimate(self, side: str, laid_out: DataFrame, biases: DataFrame, given: str) -> DataFrame:
+        salted = biases.withColumn("salt", every_salt(f"{given}_n", self.rows_per_salt))
+        entries = laid_out.join(salted.hint("merge"), [f"{given}_no", "salt"])
         unexplained = F.sum(F.col("residual") - F.col(f"{given}_bias"))
         bias = (unexplained / (self.damping + F.count("*"))).alias(f"{side}_bias")
-        return materialize(entries.groupBy(f"{side}_no").agg(bias), "biases")
+        estimates = entries.groupBy(f"{side}_no").agg(F.count("*").alias(f"{side}_n"), bias)
+        return materialize(estimates, "biases")

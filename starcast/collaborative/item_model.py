@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.collaborative.neighbours import NEIGHBOURS, most_similar_first, positive_links
-from starcast.collaborative.ratings import CELL, RatingMatrix
-from starcast.collaborative.similarity import PearsonSimilarity
+from starcast.collaborative.ratings import CELL, RatingMatrix, averaged, pair_totals
+from starcast.collaborative.similarity import ASIDE, PearsonSimilarity
 from starcast.functions.metrics import rmse
 from starcast.operators.frames import summaries_as_rows
 from starcast.operators.intersection import common_members
-from starcast.operators.keyed import top_per_key
-from starcast.operators.salting import salted_lookup
+from starcast.operators.keyed import count_per_key, top_per_key
+from starcast.operators.salting import pruner, salted_lookup
 from starcast.storage.scratch import Store, materialize
-from starcast.storage.versions import VersionedFolder
+from starcast.storage.versions import Version, VersionedFolder
+
+MAX_WALK = 1024
 
 
 def weighted_deviation(kept: Column | None = None) -> Column:
@@ -29,16 +31,26 @@ def weighted_deviation(kept: Column | None = None) -> Column:
 
 @dataclass(frozen=True)
 class ItemModel:
-    """The rating matrix and a stored table of similarities.
+    """The rating matrix, stored similarities, and their positive `links` in both directions.
 
-    A pair's neighbours are found by going through its user's ratings. If any user has more than
-    `max_walk` ratings, each pair goes through the shorter of that list and its business's
-    similarities instead.
+    A pair's neighbours are found by going through its user's ratings. Where a user has more than
+    `MAX_WALK` of them, the model also holds `link_counts`, and such a pair goes through its
+    business's links if those are fewer.
     """
 
     matrix: RatingMatrix
     similarities: DataFrame
-    max_walk: int = 1024
+    links: DataFrame
+    link_counts: DataFrame | None
+
+    @classmethod
+    def of(cls, matrix: RatingMatrix, found: DataFrame, store: Store = materialize) -> ItemModel:
+        """The model of a matrix and the similarities found in it, which are stored here."""
+        similarities = store(found, "similarities")
+        links, counts = positive_links(similarities), None
+        if matrix.max_user_n > MAX_WALK:
+            counts = store(count_per_key("business_no", n_links=links), "link_counts")
+        return cls(matrix, similarities, links, counts)
 
     @classmethod
     def fit(
@@ -49,33 +61,73 @@ class ItemModel:
     ) -> ItemModel:
         """Learn from rating rows. Those without both ids and stars are ignored."""
         matrix = RatingMatrix.from_rows(rows, store)
-        return cls(matrix, store(similarity.compute(matrix), "similarities"))
+        return cls.of(matrix, similarity.compute(matrix), store)
+
+    @classmethod
+    def fit_with_and_without(
+        cls, rows: DataFrame, aside: Column, similarity: PearsonSimilarity = PearsonSimilarity()
+    ) -> tuple[ItemModel, ItemModel]:
+        """The models of all rows and of those whose ids aren't `aside`, for the work of one."""
+        ratings = materialize(averaged(pair_totals(rows)).withColumn(ASIDE, aside), "ratings")
+        matrix = RatingMatrix.from_ratings(ratings)
+        of_all, of_rest = similarity.compute_with_and_without(matrix)
+        return cls.of(matrix, of_all), cls.of(matrix.without(F.col(ASIDE)), of_rest)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ItemModel:
         """Read the model that is published in a folder, having been fitted with its `store`."""
         version = VersionedFolder(spark, folder).current()
-        return cls(RatingMatrix.load(version), version.read("similarities"))
+        similarities, tables = version.read("similarities"), version.schemas
+        links = version.read("links") if "links" in tables else positive_links(similarities)
+        counts = version.read("link_counts") if "link_counts" in tables else None
+        return cls(RatingMatrix.load(version), similarities, links, counts)
+
+    def save_sorted(self, version: Version) -> None:
+        """Add the model to a version, with each table sorted by the key that `part_for` seeks."""
+        version.write(
+            users=self.matrix.users.orderBy("user_id"),
+            businesses=self.matrix.businesses.orderBy("business_id"),
+            entries=self.matrix.entries.orderBy(*CELL),
+            similarities=self.similarities,
+            links=self.links.orderBy("business_no", "neighbour_no"),
+        )
+        if self.link_counts is not None:
+            version.write(link_counts=self.link_counts.orderBy("business_no"))
+
+    def part_for(self, pairs: DataFrame) -> ItemModel:
+        """What it takes to `predict` some stored pairs, so that a small batch costs little."""
+        users = pruner(pairs, "user_id")(self.matrix.users)
+        businesses = pruner(pairs, "business_id")(self.matrix.businesses)
+        matrix = replace(self.matrix, users=users, businesses=businesses)
+        cells = materialize(matrix.locate(pairs).select(*CELL), "cells")
+        of_users, of_businesses = (pruner(cells, key) for key in CELL)
+        return ItemModel(
+            replace(matrix, entries=of_users(matrix.entries)),
+            self.similarities,
+            of_businesses(self.links),
+            None if self.link_counts is None else of_businesses(self.link_counts),
+        )
 
     def _locate(self, pairs: DataFrame) -> DataFrame:
         """Store the pairs with their numbers and their `centre`: the best mean that is known."""
         centre = F.coalesce("business_mean", "user_mean", F.lit(self.matrix.global_mean))
-        located = self.matrix.locate(pairs).select(*pairs.columns, *CELL, centre.alias("centre"))
-        return materialize(located, "pairs")
+        located = self.matrix.locate(pairs).withColumn("centre", centre)
+        return materialize(located.select(*pairs.columns, *CELL, "user_n", "centre"), "pairs")
 
     def _rated_neighbours(self, located: DataFrame) -> DataFrame:
         """For each distinct pair, every positively similar business that its user rated."""
-        targets = located.select(*CELL).dropna().distinct()
         rated = self.matrix.entries.select(
             "user_no",
             F.col("business_no").alias("neighbour_no"),
             "rating",
             F.col("business_mean").alias("neighbour_mean"),
         )
-        links = positive_links(self.similarities)
-        if self.matrix.max_user_n > self.max_walk:
-            return common_members(targets, rated, links, "neighbour_no")
-        return targets.join(rated, "user_no").join(links, ["business_no", "neighbour_no"])
+        n_links = F.lit(MAX_WALK)
+        if self.link_counts is not None:
+            located = salted_lookup(located, self.link_counts, "business_no")
+            n_links = F.greatest("n_links", n_links)
+        targets = located.select(*CELL, "user_n", n_links.alias("n_links")).distinct()
+        return common_members(targets, rated, self.links, "neighbour_no")
 
     def _per_pair(self, located: DataFrame, k: int, **aggregates: Column) -> DataFrame:
         """Attach aggregates over each pair's `k` nearest neighbours; null if it has none."""

@@ -8,12 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.collaborative.ratings import RatingMatrix
-from starcast.collaborative.similarity import PearsonSimilarity
-from starcast.concurrency import map_together
+from starcast.collaborative.similarity import (
+    ASIDE,
+    PearsonSimilarity,
+    held_terms,
+    listed,
+    terms_within,
+    total,
+)
 from starcast.operators.keyed import top_per_key
+from starcast.operators.numbering import number_partitions
+from starcast.operators.salting import salted_lookup
 from starcast.storage.scratch import materialize
 
 NEIGHBOURS = 20
+SIGNATURE_BITS = 32
 
 
 def positive_links(similarities: DataFrame) -> DataFrame:
@@ -46,54 +55,43 @@ def with_ids(lists: DataFrame, matrix: RatingMatrix) -> DataFrame:
 class ApproximateNeighbours:
     """Nearly the best neighbours, for when heavy raters cause most of the work.
 
-    The work of the users with more than `light_up_to` ratings is thinned until it equals that of
-    all others. The lists of `audit_size` businesses are also computed exactly, and while less
-    than `min_recall` of those is found, the search is repeated with less thinning. Where thinning
-    wouldn't cut the heavy users' work to a `min_saving`-th, the exact search is about as cheap,
-    and is used instead.
+    Every user proposes the pairs within buckets of at most `bucket_size` of their ratings, so a
+    rating makes a bounded number of candidates. A light user has one bucket. A heavy user's
+    businesses are lined up by their SimHash (Charikar, 2002), so that similar ones share a bucket.
+    The candidates then get their true similarity over all users.
     """
 
     k: int = NEIGHBOURS
-    light_up_to: int = 128
-    min_saving: int = 8
-    min_recall: float = 0.93
-    audit_size: int = 400
+    bucket_size: int = 64
     similarity: PearsonSimilarity = PearsonSimilarity()
 
     def find(self, matrix: RatingMatrix) -> DataFrame:
         """Lists in the form of `nearest`, with true similarities."""
-        groups, audit = self._heavy_work_ratio(matrix), None
-        while groups >= self.min_saving:
-            found = self.similarity.compute_thinned(matrix, self.light_up_to, groups)
-            lists = materialize(nearest(found, self.k), "neighbours")
-            audit = audit or self._exact_sample(matrix)
-            if recall(lists, audit) >= self.min_recall:
-                return lists
-            groups //= 4
-        return nearest(self.similarity.compute(matrix), self.k)
-
-    def _heavy_work_ratio(self, matrix: RatingMatrix) -> int:
-        """How many times more work the heavy users' co-ratings are than everything else."""
-        if matrix.max_user_n <= self.light_up_to:
-            return 0
-        n = F.col("user_n").cast("double")
-        heavy_work = F.sum(F.when(n > self.light_up_to, n * n))
-        other_work = F.sum(F.when(n > self.light_up_to, n).otherwise(n * n))
-        return int(matrix.users.agg(heavy_work / other_work).first()[0])
-
-    def _exact_sample(self, matrix: RatingMatrix) -> DataFrame:
-        eligible = matrix.businesses.where(F.col("business_n") >= self.similarity.min_common)
-        drawn = eligible.orderBy(F.xxhash64("business_id")).limit(self.audit_size)
-        sample = materialize(drawn.select("business_no"), "audited")
-        lists = nearest(self.similarity.compute(matrix, involving=sample), self.k)
-        return materialize(lists.join(sample, "business_no", "semi"), "audit")
-
-
-def recall(lists: DataFrame, exact: DataFrame) -> float:
-    """The lesser of two shares of the exact lists: of their similarity, and of their businesses."""
-    found, wanted = map_together(
-        lists.sparkSession,
-        lambda rows: rows.agg(F.sum("similarity"), F.count_if(F.col("rank_no") == 1)).first(),
-        [lists.join(exact, "business_no", "semi"), exact],
-    )
-    return min((part or 0) / whole if whole else 1.0 for part, whole in zip(found, wanted))
+        return nearest(self.candidate_similarities(matrix), self.k)
+
+    def candidate_similarities(self, matrix: RatingMatrix) -> DataFrame:
+        """The rows of the exact similarities that some user proposes."""
+        entries, is_heavy = self.similarity.entries(matrix), F.col("user_n") > self.bucket_size
+        light_terms = terms_within(listed(entries.where(~is_heavy), "user_no"))
+        light_sums = materialize(total(light_terms, ASIDE), "sums")
+        heavy = entries.where(is_heavy).withColumn("held", F.lit(True))
+        proposed = terms_within(self._buckets(heavy, matrix.users.where(is_heavy)))
+        proposed = materialize(proposed.select("a", "b"), "proposed")
+        heavy_terms = held_terms(light_sums.select("a", "b").union(proposed), heavy)
+        return self.similarity.correlate(light_sums.unionByName(heavy_terms))
+
+    def _buckets(self, heavy: DataFrame, users: DataFrame) -> DataFrame:
+        """The heavy users' entries, listed by bucket. Each user starts at another signature bit."""
+        draws = materialize(users.select("user_no", F.xxhash64("user_id").alias("draw")), "draws")
+        heavy = salted_lookup(heavy, draws, "user_no")
+        # A bit tells whether a random half of the users rates the business above its mean.
+        halves = (F.getbit("draw", F.lit(bit)) == 1 for bit in range(SIGNATURE_BITS))
+        above = (F.avg(F.when(half, F.col("rating"))) > F.avg("rating") for half in halves)
+        bits = F.concat(*(F.when(each, "1").otherwise("0") for each in above))
+        signatures = materialize(heavy.groupBy("business_no").agg(bits.alias("bits")), "simhash")
+        first_bit = F.pmod("draw", F.lit(SIGNATURE_BITS)) + 1
+        turned = F.substring(F.repeat("bits", 2), first_bit, SIGNATURE_BITS)
+        signed = salted_lookup(heavy, signatures, "business_no")
+        lined_up = signed.orderBy("draw", turned, "business_no").drop("draw", "bits")
+        bucket = F.floor(F.col("place") / self.bucket_size)
+        return listed(number_partitions(lined_up, "place", start=0), "user_no", bucket)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.concurrency import run_together
 from starcast.functions.numbers import floor_power_of_two
-from starcast.operators.salting import salted_lookups
+from starcast.operators.salting import fits_broadcast, salted_lookups
 from starcast.sources.ratings import PAIR, is_usable
 from starcast.storage.scratch import Store, materialize
 from starcast.storage.versions import Version
@@ -29,9 +29,9 @@ def averaged(totals: DataFrame) -> DataFrame:
     return totals.select(*PAIR, (F.col("total") / F.col("n_rows")).alias("rating"))
 
 
-def side_means(ratings: DataFrame, side: str) -> DataFrame:
+def side_means(ratings: DataFrame, side: str, by: str = "id") -> DataFrame:
     """For each `user` or `business`: its number of ratings, `SIDE_n`, and their `SIDE_mean`."""
-    return ratings.groupBy(f"{side}_id").agg(
+    return ratings.groupBy(f"{side}_{by}").agg(
         F.count("*").alias(f"{side}_n"), F.avg("rating").alias(f"{side}_mean")
     )
 
@@ -60,7 +60,7 @@ class RatingMatrix:
 
     @classmethod
     def from_ratings(cls, ratings: DataFrame, store: Store = materialize) -> RatingMatrix:
-        """Build the matrix from a stored table of averaged ratings."""
+        """Build the matrix from stored, averaged ratings. Further columns stay in the entries."""
         number = F.monotonically_increasing_id()
         per_user, per_business = (side_means(ratings, side) for side in SIDES)
         in_id_order = per_business.orderBy("business_id")
@@ -69,9 +69,8 @@ class RatingMatrix:
             lambda: store(per_user.withColumn("user_no", number), "users"),
             lambda: store(in_id_order.withColumn("business_no", number), "businesses"),
         )
-        entries = salted_lookups(ratings, business_id=businesses, user_id=users).select(
-            *CELL, "rating", "user_n", "business_n", "business_mean"
-        )
+        located = salted_lookups(ratings, business_id=businesses, user_id=users)
+        entries = located.drop(*PAIR, "user_mean")
         stored, summary = run_together(
             ratings.sparkSession, lambda: store(entries, "entries"), lambda: _summarize(users)
         )
@@ -87,17 +86,35 @@ class RatingMatrix:
         """Add the number, count and mean of each pair's user and business; null if unknown."""
         return salted_lookups(pairs, business_id=self.businesses, user_id=self.users)
 
+    def without(self, unwanted: Column) -> RatingMatrix:
+        """The matrix of the other entries, with new counts and means but the same numbers."""
+        rest = self.entries.where(~unwanted).select(*CELL, "rating")
+
+        def recount(side: str, table: DataFrame) -> DataFrame:
+            ids = table.select(f"{side}_no", f"{side}_id")
+            return materialize(side_means(rest, side, by="no").join(ids, f"{side}_no"), side)
+
+        users, businesses = recount("user", self.users), recount("business", self.businesses)
+        located = salted_lookups(rest, business_no=businesses, user_no=users)
+        entries = materialize(located.drop(*PAIR, "user_mean"), "entries")
+        return RatingMatrix(entries, users, businesses, *_summarize(users))
+
     def with_business_ids(self, rows: DataFrame, **numbers: str) -> DataFrame:
         """Replace columns of business numbers by columns of ids, under the given names."""
-        for name, number in numbers.items():
-            ids = self.businesses.select("business_no", "business_id").toDF(number, name)
-            rows = rows.join(ids, number).drop(number)
-        return rows
+        ids = self.businesses.select("business_no", "business_id")
+        return _replace_keys(rows, {no: ids.toDF(no, name) for name, no in numbers.items()})
 
     def with_pair_ids(self, rows: DataFrame) -> DataFrame:
         """Replace `user_no` and `business_no` by the ids."""
-        named = rows.join(self.users.select("user_no", "user_id"), "user_no").drop("user_no")
-        return self.with_business_ids(named, business_id="business_no")
+        sides = zip(CELL, PAIR, (self.users, self.businesses))
+        return _replace_keys(rows, {no: table.select(no, name) for no, name, table in sides})
+
+
+def _replace_keys(rows: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    if not all(map(fits_broadcast, dimensions.values())):
+        # Looking for hot keys reads the rows again, and mustn't compute them again.
+        rows = materialize(rows, "numbered")
+    return salted_lookups(rows, **dimensions).drop(*dimensions)
 
 
 def _summarize(users: DataFrame) -> tuple[int, float | None, int]:

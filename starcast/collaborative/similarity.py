@@ -1,20 +1,19 @@
 """Pearson similarity of businesses over the users who rated both (Sarwar et al., 2001).
 
-The correlation needs six sums per two businesses, to which each common user adds one term. A user
-with n ratings has n² / 2 terms, so heavy raters get two kinds of care. Neither changes the result.
-
-* Their ratings are cut into blocks, and every two blocks form a tile that any task can sum up.
-  No row or task grows with the size of a user.
-* The very heaviest don't propose businesses at all. Two businesses need three common users, so
-  they still meet through the lightest of those when each holds back its two heaviest raters.
-  This is prefix filtering (Chaudhuri et al., 2006). The held-back terms are looked up afterwards,
-  only for the businesses that did meet, so a user who rated everything costs a linear join.
+The correlation needs a few sums per two businesses, to which each common user adds one term. A
+user with n ratings has n² / 2 terms, so heavy raters get two kinds of care. Neither changes the
+result.
+
+* Two businesses need three common users, so they still meet through the lightest of those when
+  each holds back its two heaviest raters. This is prefix filtering (Chaudhuri et al., 2006). The
+  held-back terms are looked up afterwards, only for the businesses that did meet, so a user who
+  rated everything costs a linear join.
+* Their other ratings are cut into blocks, and every two blocks form a tile that any task can sum
+  up. No row or task grows with the size of a user.
 """
 
 from __future__ import annotations
 
-import math
-import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,16 +22,27 @@ from pyspark.sql import functions as F
 from starcast.collaborative.ratings import CELL, RatingMatrix
 from starcast.functions.numbers import rounded
 from starcast.operators.intersection import common_members
-from starcast.operators.keyed import lookup, top_per_key
-from starcast.operators.salting import every_salt, salt_of, salted_lookup
+from starcast.operators.keyed import count_per_key, lookup, top_per_key
+from starcast.operators.salting import every_salt, salt_of, salted_lookup, salted_lookups
 from starcast.storage.scratch import materialize
 
-_SUMS = ("n", "x", "y", "xx", "yy", "xy")
+# An optional column of a matrix's entries, which marks those that a second model must not see.
+ASIDE = "aside"
+
+# What is kept of the terms of two businesses, and how it adds up.
+_SUMS = {
+    **dict.fromkeys(("n", "x", "y", "xx", "yy", "xy"), F.sum),
+    **dict.fromkeys(("min_x", "min_y"), F.min),
+    **dict.fromkeys(("max_x", "max_y"), F.max),
+}
 
 
 @dataclass(frozen=True)
 class PearsonSimilarity:
-    """`min_common` users must have rated both businesses. `block_size` only shapes the work."""
+    """`min_common` users must have rated both businesses.
+
+    A user with more than `block_size` ratings is heavy; that setting only shapes the work.
+    """
 
     min_common: int = 3
     block_size: int = 512
@@ -43,110 +53,72 @@ class PearsonSimilarity:
         There is no row if either business has the same rating from all the common users.
         `involving`, a stored table of distinct `business_no`, asks only for rows that name one.
         """
-        entries = self._entries(matrix, involving)
-        # Holding a user back pays once their terms alone outnumber all ratings.
-        extreme = max(self.block_size, math.isqrt(2 * matrix.n_ratings))
-        if matrix.max_user_n <= extreme:
-            return self._correlate(self._tile_sums(entries, matrix.max_user_n))
-        heavy = entries.where(F.col("user_n") > extreme)
-        heaviest_first = [F.desc("user_n"), F.asc("user_no")]
-        held = top_per_key(heavy, ["business_no"], heaviest_first, self.min_common - 1)
-        marks = held.select(*CELL, F.lit(True).alias("held"))
-        heavy = materialize(lookup(heavy, marks, *CELL).fillna(False), "heavy")
-        proposing = entries.where(F.col("user_n") <= extreme).unionByName(
-            heavy.where(~F.col("held")).drop("held")
-        )
-        sums = materialize(self._tile_sums(proposing, matrix.max_user_n), "sums")
-        return self._correlate(_total(sums.unionByName(_held_terms(sums, heavy))))
+        return self.correlate(self._terms(matrix, involving))
+
+    def compute_with_and_without(self, matrix: RatingMatrix) -> tuple[DataFrame, DataFrame]:
+        """The result for all entries and that for those not `aside`, from one pass over pairs."""
+        sums = materialize(total(self._terms(matrix, None), ASIDE), "sums")
+        return self.correlate(sums), self.correlate(sums.where(~F.col(ASIDE)))
 
-    def compute_thinned(self, matrix: RatingMatrix, light_up_to: int, groups: int) -> DataFrame:
-        """Some rows of `compute`, with their true values, for a part of the heavy users' work.
+    def entries(self, matrix: RatingMatrix, involving: DataFrame | None = None) -> DataFrame:
+        """The ratings of businesses with enough users, and whether those are `wanted`.
 
-        The businesses are dealt into `groups`, and a user with more than `light_up_to` ratings
-        pairs up only those of one group. Businesses of two groups still meet through any light
-        user, and then have the heavy users' terms looked up.
+        Each is taken relative to its business's rounded mean, which keeps the sums small and exact.
         """
-        entries = self._entries(matrix, None)
-        is_heavy = F.col("user_n") > light_up_to
-
-        def group_of(business_no: str) -> Column:
-            return F.pmod(F.xxhash64(business_no), F.lit(groups))
-
-        # In each group, a heavy user acts as a separate and lighter one.
-        split = {
-            "user_no": F.struct("user_no", F.when(is_heavy, group_of("business_no")).otherwise(0)),
-            "user_n": F.when(is_heavy, F.ceil(F.col("user_n") / groups)).otherwise(F.col("user_n")),
-        }
-        largest = max(light_up_to, math.ceil(matrix.max_user_n / groups))
-        sums = materialize(self._tile_sums(entries.withColumns(split), largest), "sums")
-        across = sums.where(group_of("a") != group_of("b"))
-        looked_up = _held_terms(across, entries.where(is_heavy).withColumn("held", F.lit(True)))
-        return self._correlate(_total(sums.unionByName(looked_up)))
-
-    def _entries(self, matrix: RatingMatrix, involving: DataFrame | None) -> DataFrame:
-        """The ratings of businesses with enough users, and whether those are `wanted`."""
-        eligible = matrix.entries.where(F.col("business_n") >= self.min_common)
-        entries = eligible.select(*CELL, "rating", "user_n")
+        entries = matrix.entries.where(F.col("business_n") >= self.min_common).select(
+            *CELL,
+            "user_n",
+            (F.col("rating") - F.rint("business_mean")).alias("rating"),
+            ASIDE if ASIDE in matrix.entries.columns else F.lit(False).alias(ASIDE),
+        )
         if involving is None:
             return entries.withColumn("wanted", F.lit(True))
         marks = involving.select("business_no", F.lit(True).alias("wanted"))
         return salted_lookup(entries, marks, "business_no").fillna(False)
 
-    def _tile_sums(self, entries: DataFrame, max_user_n: int) -> DataFrame:
-        """The six sums over these entries, for every two businesses of which one is wanted."""
-        block = salt_of(CELL, "user_n", self.block_size).alias("block")
-        blocks = entries.groupBy("user_no", "user_n", block).agg(
-            F.collect_list(F.struct("business_no", "rating", "wanted")).alias("entries")
-        )
-        wanted = F.filter("entries", lambda entry: entry["wanted"]).alias("left")
-        tiles = blocks.select(wanted, F.col("entries").alias("right"))
-        if max_user_n > self.block_size:
-            tiles = tiles.unionByName(self._tiles_between_blocks(blocks, wanted))
-        own, other = F.col("own"), F.col("other")
-        ascending = own["business_no"] < other["business_no"]
-        co_ratings = (
-            tiles.select(F.explode("left").alias("own"), "right")
-            .select("own", F.explode("right").alias("other"))
-            .where(ascending | ~other["wanted"])
-            .select(
-                F.least(own["business_no"], other["business_no"]).alias("a"),
-                F.greatest(own["business_no"], other["business_no"]).alias("b"),
-                F.when(ascending, own["rating"]).otherwise(other["rating"]).alias("x"),
-                F.when(ascending, other["rating"]).otherwise(own["rating"]).alias("y"),
-            )
-        )
-        return _total(_terms(co_ratings))
-
-    def _tiles_between_blocks(self, blocks: DataFrame, wanted: Column) -> DataFrame:
-        """Bring every two different blocks of a user together, spread evenly over the tasks."""
-        copies = (
-            blocks.where(F.col("user_n") > self.block_size)
-            .withColumn("partner", every_salt("user_n", self.block_size))
-            .where(F.col("partner") != F.col("block"))
-        )
+    def _terms(self, matrix: RatingMatrix, involving: DataFrame | None) -> DataFrame:
+        """All terms, or partial sums of them, of the businesses that may have enough in common."""
+        entries, is_heavy = self.entries(matrix, involving), F.col("user_n") > self.block_size
+        light_terms = terms_within(listed(entries.where(~is_heavy), "user_no"))
+        if matrix.max_user_n <= self.block_size:
+            return light_terms
+        heavy, heaviest_first = entries.where(is_heavy), [F.desc("user_n"), F.asc("user_no")]
+        held = top_per_key(heavy, ["business_no"], heaviest_first, self.min_common - 1)
+        marks = held.select(*CELL, F.lit(True).alias("held"))
+        heavy = materialize(lookup(heavy, marks, *CELL).fillna(False), "heavy")
+        proposed = light_terms.unionByName(self._tile_terms(heavy.where(~F.col("held"))))
+        sums = materialize(total(proposed, ASIDE), "sums")
+        return sums.unionByName(held_terms(sums, heavy))
+
+    def _tile_terms(self, entries: DataFrame) -> DataFrame:
+        """The terms within and between the blocks of each user, spread evenly over the tasks."""
+        sizes = materialize(count_per_key("user_no", size=entries), "proposing-users")
+        block = salt_of(CELL, "size", self.block_size).alias("block")
+        blocks = listed(salted_lookup(entries, sizes, "user_no"), "user_no", "size", block)
+        copies = blocks.withColumn("partner", every_salt("size", self.block_size))
+        copies = copies.where(F.col("partner") != F.col("block"))
+        # Two wanted businesses meet only where the earlier block is on the left.
+        later = F.col("partner") < F.col("block")
+        met = F.filter("entries", lambda entry: later | ~entry["wanted"])
         keys = ["user_no", "i", "j"]
-        left = copies.select("user_no", "block", "partner", wanted).toDF(*keys, "left")
-        right = copies.select("user_no", "partner", "block", "entries").toDF(*keys, "right")
+        left = copies.select("user_no", "block", "partner", _wanted()).toDF(*keys, "left")
+        right = copies.select("user_no", "partner", "block", met).toDF(*keys, "others")
         # Tiles are small to send but large to sum, so Spark must not merge their partitions.
-        tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return (
-            left.where(F.size("left") > 0)
-            .repartition(tasks, *keys)
-            .join(right.repartition(tasks, *keys).hint("merge"), keys)
-            .select("left", "right")
-        )
-
-    def _correlate(self, sums: DataFrame) -> DataFrame:
-        n, x, y, xx, yy, xy = map(F.col, _SUMS)
-        spread_x, spread_y = n * xx - x * x, n * yy - y * y
-        # The most that rounding in sums of n terms can leave of a spread that is really 0.
-        noise = 2 * sys.float_info.epsilon * n * n
-        pearson = (n * xy - x * y) / F.sqrt(spread_x * spread_y)
+        tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left = left.where(F.size("left") > 0).repartition(tasks, *keys)
+        right = right.where(F.size("others") > 0).repartition(tasks, *keys)
+        tiles = left.join(right.hint("merge"), keys)
+        between = _terms_with_others(tiles.select(F.explode("left").alias("own"), "others"))
+        return terms_within(blocks).unionByName(between)
+
+    def correlate(self, terms: DataFrame) -> DataFrame:
+        """The rows of `compute` for the businesses of which these are all the terms."""
+        n, x, y, xx, yy, xy, min_x, min_y, max_x, max_y = map(F.col, _SUMS)
+        spreads = F.greatest((n * xx - x * x) * (n * yy - y * y), F.lit(0.0))
+        pearson = F.coalesce(F.try_divide(n * xy - x * y, F.sqrt(spreads)), F.lit(0.0))
         similarity = rounded(F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0)), 9)
-        defined = (n >= self.min_common) & (spread_x > noise * xx) & (spread_y > noise * yy)
-        return sums.where(defined).select(
-            "a", "b", n.alias("n_common"), similarity.alias("similarity")
-        )
+        defined = total(terms).where((n >= self.min_common) & (min_x < max_x) & (min_y < max_y))
+        return defined.select("a", "b", n.alias("n_common"), similarity.alias("similarity"))
 
 
 def with_ids(similarities: DataFrame, matrix: RatingMatrix) -> DataFrame:
@@ -155,23 +127,59 @@ def with_ids(similarities: DataFrame, matrix: RatingMatrix) -> DataFrame:
     return named.select("business_a", "business_b", "n_common", "similarity")
 
 
-def _terms(co_ratings: DataFrame) -> DataFrame:
+def listed(entries: DataFrame, *keys: Column | str) -> DataFrame:
+    """The `entries` of each small group as a list, with the wanted ones first."""
+    found = F.collect_list(F.struct("wanted", "business_no", "rating", ASIDE))
+    return entries.groupBy(*keys).agg(F.sort_array(found, asc=False).alias("entries"))
+
+
+def _wanted() -> Column:
+    return F.filter("entries", lambda entry: entry["wanted"])
+
+
+def terms_within(lists: DataFrame) -> DataFrame:
+    """The terms of each wanted entry with those behind it in its list: one triangle of pairs."""
+    owns = lists.select("entries", F.posexplode(_wanted()).alias("place", "own"))
+    behind = F.slice("entries", F.col("place") + 2, F.size("entries"))
+    return _terms_with_others(owns, behind)
+
+
+def _terms_with_others(owns: DataFrame, others: Column | str = "others") -> DataFrame:
+    own, other = F.col("own"), F.col("other")
+    ascending = own["business_no"] < other["business_no"]
+    co_ratings = owns.select(own, F.explode(others).alias("other")).select(
+        F.least(own["business_no"], other["business_no"]).alias("a"),
+        F.greatest(own["business_no"], other["business_no"]).alias("b"),
+        (own[ASIDE] | other[ASIDE]).alias(ASIDE),
+        F.when(ascending, own["rating"]).otherwise(other["rating"]).alias("x"),
+        F.when(ascending, other["rating"]).otherwise(own["rating"]).alias("y"),
+    )
+    return _as_terms(co_ratings)
+
+
+def _as_terms(co_ratings: DataFrame) -> DataFrame:
     """What a user who gave `x` to business `a` and `y` to business `b` adds to their sums."""
-    x, y = F.col("x"), F.col("y")
-    return co_ratings.select("a", "b", F.lit(1), x, y, x * x, y * y, x * y).toDF("a", "b", *_SUMS)
+    x, y, keys = F.col("x"), F.col("y"), ("a", "b", ASIDE)
+    terms = co_ratings.select(*keys, F.lit(1), x, y, x * x, y * y, x * y, x, y, x, y)
+    return terms.toDF(*keys, *_SUMS)
 
 
-def _total(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in _SUMS))
+def total(terms: DataFrame, *also_by: str) -> DataFrame:
+    """The sums of every two businesses, in the form of terms."""
+    return terms.groupBy("a", "b", *also_by).agg(*(add(c).alias(c) for c, add in _SUMS.items()))
 
 
-def _held_terms(sums: DataFrame, heavy: DataFrame) -> DataFrame:
-    """What the sums lack: the terms of heavy users whose rating of either business was `held`."""
-    raters = heavy.select("business_no", "user_no", "rating", "held")
+def held_terms(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
+    """For each `a` and `b`, the terms of the heavy users whose rating of either was `held`."""
+    raters = heavy.select("business_no", "user_no", "rating", "held", ASIDE)
+    sizes = materialize(count_per_key("business_no", size=raters), "heavy-raters")
+    pairs = pairs.select("a", "b")
+    sized = salted_lookups(pairs, a=sizes.toDF("a", "a_size"), b=sizes.toDF("b", "b_size"))
     common = common_members(
-        sums.select("a", "b"),
-        raters.toDF("a", "user_no", "x", "held_a"),
-        raters.toDF("b", "user_no", "y", "held_b"),
+        sized.dropna().distinct(),
+        raters.toDF("a", "user_no", "x", "held_a", "aside_a"),
+        raters.toDF("b", "user_no", "y", "held_b", "aside_b"),
         "user_no",
     )
-    return _terms(common.where(F.col("held_a") | F.col("held_b")))
+    lacking = common.where(F.col("held_a") | F.col("held_b"))
+    return _as_terms(lacking.withColumn(ASIDE, F.col("aside_a") | F.col("aside_b")))

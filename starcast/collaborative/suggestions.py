@@ -36,8 +36,7 @@ def candidates(model: ItemModel, max_user_n_per_task: int = 4096) -> DataFrame:
     matrix = model.matrix
     means = matrix.businesses.select("business_no", "business_mean").toDF("neighbour_no", "mean")
     lists = (
-        nearest(model.similarities)
-        .join(means, "neighbour_no")
+        salted_lookup(materialize(nearest(model.similarities), "nearest"), means, "neighbour_no")
         .groupBy("business_no")
         .agg(F.collect_list(F.struct("neighbour_no", "similarity", "mean")).alias("neighbours"))
     )

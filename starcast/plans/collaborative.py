@@ -20,15 +20,16 @@ from starcast.storage.versions import VersionedFolder
 
 
 def _averaged_ratings(site: Site) -> DataFrame:
-    return materialize(ratings.averaged(ratings.pair_totals(site.ratings("train"))), "ratings")
+    totals = ratings.pair_totals(site.unordered_ratings("train"))
+    return materialize(ratings.averaged(totals), "ratings")
 
 
 def _matrix(site: Site) -> RatingMatrix:
-    return RatingMatrix.from_rows(site.ratings("train"))
+    return RatingMatrix.from_rows(site.unordered_ratings("train"))
 
 
 def _item_model(site: Site) -> ItemModel:
-    return ItemModel.fit(site.ratings("train"))
+    return ItemModel.fit(site.unordered_ratings("train"))
 
 
 def rating_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def rating_degree_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different users rated each business."""
-    return ratings.estimate_raters(Site(spark, data_dir).ratings("train"))
+    return ratings.estimate_raters(Site(spark, data_dir).unordered_ratings("train"))
 
 
 def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def boosted_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     model, predictor = run_together(
         spark,
-        lambda: ItemModel.fit(site.ratings("train")),
+        lambda: ItemModel.fit(site.unordered_ratings("train")),
         lambda: training_set(site).fit(BoostedTrees()),
     )
     return suggestions.rerank(model, predictor)

@@ -1,31 +1,35 @@
 """Collaborative filtering with heavy raters. Tiny limits make small tables take every path."""
 
 import random
-from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.collaborative import neighbours, similarity, suggestions
+from starcast.collaborative import item_model, neighbours, similarity, suggestions
+from starcast.collaborative.biases import AlternatingBiases
 from starcast.collaborative.factors import LatentFactors
 from starcast.collaborative.item_model import ItemModel
 from starcast.collaborative.neighbours import ApproximateNeighbours
 from starcast.collaborative.ratings import RatingMatrix, estimate_raters
 from starcast.collaborative.similarity import PearsonSimilarity
 from starcast.features.profiles import full_features
+from starcast.jobs import predict
 from starcast.models.linear import LinearModel
 from starcast.models.predictor import Predictor
 from starcast.plans import collaborative_sql as sql
-from starcast.plans import profiles_sql
+from starcast.plans import collaborative, profiles_sql
 from starcast.sources.site import Site
 from tests.support import (
     assert_same_rows,
+    executed_plan,
     positioned,
     ratings_frame,
     rmse_of,
     rows_of,
+    run_measured,
     run_sql,
+    shuffled_rows,
     write_tables,
 )
 
@@ -90,8 +94,47 @@ def test_users_who_rated_everything_cost_no_quadratic_work(spark):
     assert rows_of(found.groupBy("n_common", "similarity").count()) == [(3, 1.0, 50_000)]
 
 
-def test_walking_the_shorter_list_changes_no_prediction(spark, model, heavy_dir):
-    scored = replace(model, max_walk=5).predict(Site(spark, heavy_dir).ratings("val"))
+def test_one_heavy_user_among_many_ratings_costs_linear_work(spark):
+    """The user's 1,000 ratings make 499,500 pairs, which is less than the number of all ratings."""
+    heavy = spark.range(1000).selectExpr("'heavy' AS user_id", "string(id) AS business_id")
+    single = spark.range(600_000).selectExpr("string(id)", "string(id % 1000)")
+    matrix = RatingMatrix.from_rows(heavy.union(single).withColumn("stars", F.lit(3.0)))
+    stages = run_measured(spark, lambda: PearsonSimilarity().compute(matrix).count())
+    assert shuffled_rows(stages) < matrix.n_ratings + 20 * 1000
+
+
+def test_each_two_ratings_of_a_user_make_one_term(spark):
+    rows = ratings_frame(spark, [("u", f"b{i}", 3.0) for i in range(40)])
+    pearson = PearsonSimilarity(min_common=1, block_size=7)
+    entries = pearson.entries(RatingMatrix.from_rows(rows))
+    within = similarity.terms_within(similarity.listed(entries, "user_no"))
+    assert within.count() == pearson._tile_terms(entries).count() == 40 * 39 / 2
+    assert "Filter" not in executed_plan(within).split("Generate")[0]
+
+
+def test_one_other_rating_among_twenty_million_still_varies(spark):
+    n = 20_000_000
+    sums = (1, 2, n, *[5.0 * n - 1] * 2, *[25.0 * n - 9] * 3, 4.0, 4.0, 5.0, 5.0)
+    names = "a b n x y xx yy xy min_x min_y max_x max_y".split()
+    terms = spark.range(1).select(*map(F.lit, sums)).toDF(*names)
+    assert rows_of(PearsonSimilarity().correlate(terms)) == [(1, 2, n, 1.0)]
+
+
+def test_a_model_without_some_pairs_equals_one_fitted_without_them(spark, heavy_dir):
+    train, pairs = (Site(spark, heavy_dir).ratings(name) for name in ("train", "val"))
+    aside = F.xxhash64("user_id", "business_id") % 4 == 0
+    both = ItemModel.fit_with_and_without(train, aside, PearsonSimilarity(block_size=30))
+    for model, rows in zip(both, [train, train.where(~aside)]):
+        assert_same_rows(rows_of(model.predict(pairs)), rows_of(ItemModel.fit(rows).predict(pairs)))
+
+
+def test_walking_the_shorter_list_changes_no_prediction(spark, heavy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(item_model, "MAX_WALK", 5)
+    site, folder = Site(spark, heavy_dir), str(tmp_path)
+    predict.train_item_model(spark, site.ratings_path("train"), folder, for_streams=True)
+    model, pairs = ItemModel.load(spark, folder), site.ratings("val")
+    assert model.link_counts is not None
+    scored = model.part_for(pairs).predict(pairs)
     expected = run_sql(heavy_dir, sql.PREDICT_RATINGS_ITEM_CF).fetchall()
     assert max(n_neighbours for *_, n_neighbours, _ in expected) == 20
     assert_same_rows(rows_of(scored.drop("stars")), expected)
@@ -118,31 +161,49 @@ def test_reranking_keeps_the_candidates_with_the_highest_scores(spark, odd_dir):
     assert_same_rows(rows_of(found), run_sql(odd_dir, expected).fetchall())
 
 
-@pytest.mark.parametrize(("light_users", "exact_search"), [(200, False), (4, True)])
-def test_approximate_neighbours_are_true_and_nearly_the_best(
-    spark, tmp_path, light_users, exact_search
-):
-    """With too few light users to propose the neighbours, the audit must widen the search."""
-    data_dir = write_ratings(tmp_path, [60] * 8 + [8] * light_users, 60)
-    matrix = RatingMatrix.from_rows(Site(spark, data_dir).ratings("train"))
-    lists = ApproximateNeighbours(light_up_to=8, min_saving=2, audit_size=25).find(matrix)
-    found = neighbours.with_ids(lists, matrix).toPandas()
-    exact = run_sql(data_dir, sql.ITEM_NEIGHBOURS).df()
+def assert_true_and_nearly_the_best(lists, data_dir):
+    """Check approximate lists, and return their share of the exact lists' similarity."""
+    found, exact = lists.toPandas(), run_sql(data_dir, sql.ITEM_NEIGHBOURS).df()
     true = {(a, b): rest for a, b, *rest in run_sql(data_dir, sql.ITEM_SIMILARITY).fetchall()}
     for business, _, neighbour, *values in found.itertuples(index=False):
         assert values == pytest.approx(true[min(business, neighbour), max(business, neighbour)])
     share = found["similarity"].sum() / exact["similarity"].sum()
-    assert share == pytest.approx(1) if exact_search else 0.9 <= share < 0.9999
-    assert found["business_id"].nunique() >= 0.9 * exact["business_id"].nunique()
+    assert share >= 0.9 and found["business_id"].nunique() >= 0.9 * exact["business_id"].nunique()
+    return share
+
+
+@pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
+def test_the_approximate_query_is_true_and_nearly_the_best(request, spark, data):
+    data_dir = request.getfixturevalue(data)
+    assert_true_and_nearly_the_best(collaborative.approx_item_neighbours(spark, data_dir), data_dir)
+
+
+@pytest.mark.parametrize("light_users", [200, 4])
+def test_heavy_raters_alone_propose_nearly_the_best_neighbours(spark, tmp_path, light_users):
+    data_dir = write_ratings(tmp_path, [600] * 8 + [8] * light_users, 600)
+    lists = collaborative.approx_item_neighbours(spark, data_dir)
+    assert assert_true_and_nearly_the_best(lists, data_dir) < 0.9999
+
+
+def test_candidates_grow_linearly_with_the_ratings_of_heavy_users(spark):
+    def candidates(n):
+        users = F.explode(F.lit(list("abcdefghij"))).alias("user_id")
+        rows = spark.range(n).select(F.col("id").cast("string").alias("business_id"), users)
+        matrix = RatingMatrix.from_rows(rows.withColumn("stars", F.xxhash64("*") % 3 + 3.0))
+        return ApproximateNeighbours(bucket_size=8).candidate_similarities(matrix).count()
+
+    few, many = candidates(2000), candidates(8000)
+    assert many <= 10 * 8000 * 7 / 2 and many < 4.5 * few
 
 
-def test_thinning_keeps_true_values_also_across_tiles(model, heavy_dir):
-    pearson = PearsonSimilarity(block_size=7)
-    thinned = pearson.compute_thinned(model.matrix, light_up_to=12, groups=3)
-    found = named(thinned, model.matrix)
-    exact, kept = run_sql(heavy_dir, sql.ITEM_SIMILARITY).fetchall(), {row[:2] for row in found}
-    assert 0.3 < len(found) / len(exact) < 0.6
-    assert_same_rows(found, [row for row in exact if row[:2] in kept])
+def test_salts_change_no_bias_and_the_ratings_are_not_shuffled_in_each_sweep(spark, tmp_path):
+    data_dir = write_ratings(tmp_path, [150] * 150, 150)
+    site, biases, fitted = Site(spark, data_dir), AlternatingBiases(rows_per_salt=80), []
+    matrix = RatingMatrix.from_rows(site.ratings("train"))
+    stages = run_measured(spark, lambda: fitted.append(biases.fit(matrix)))
+    assert shuffled_rows(stages) < 4 * matrix.n_ratings
+    scored = fitted[0].predict(site.ratings("val").drop("stars"))
+    assert_same_rows(rows_of(scored), run_sql(data_dir, sql.BIAS_BASELINE).fetchall())
 
 
 def test_raters_are_estimated_closely(spark):

@@ -5,7 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.collaborative import item_model, suggestions
+from starcast.collaborative.item_model import ItemModel
 from starcast.features.profiles import full_features
+from starcast.operators import intersection
 from starcast.operators.keyed import lookup, top_per_key
 from starcast.operators.salting import fits_broadcast, salted_lookup
 from starcast.plans import (
@@ -16,12 +19,14 @@ from starcast.plans import (
     matrices,
     profiles,
 )
+from starcast.session import settings
 from starcast.sources.delivery import check_lines
 from starcast.sources.matrix import parse_matrix
+from starcast.sources.ratings import read_ratings, read_unordered_ratings
 from starcast.sources.site import Site
 from starcast.sources.tables import read_table
 from starcast.storage.scratch import materialize
-from tests.support import assert_same_rows, executed_plan, rows_of, run_sql, settings
+from tests.support import assert_same_rows, executed_plan, rows_of, run_measured, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -72,6 +77,37 @@ def test_queries_are_right_when_nearly_every_id_is_hot(spark, odd_dir, monkeypat
     assert_same_rows(rows_of(query(spark, odd_dir)), run_sql(odd_dir, sql).fetchall())
 
 
+def test_item_based_work_is_spread_when_a_user_and_a_business_are_hot(spark, monkeypatch):
+    """Each has a third of the pairs, and far more ratings than any other."""
+    monkeypatch.setitem(salted_lookup.__kwdefaults__, "rows_per_salt", 100)
+    monkeypatch.setattr(intersection, "STEPS_PER_SALT", 1000)
+    monkeypatch.setattr(item_model, "MAX_WALK", 20)
+    cells = spark.range(30_000).selectExpr(
+        "if(id < 300, 0, id div 10) AS user", "if(id % 10 = 0, 0, pmod(hash(id), 300)) AS business"
+    )
+    ids = ["string(user) AS user_id", "string(business) AS business_id"]
+    ratings = cells.selectExpr(*ids, "double(user % 4 + pmod(hash(*), 2)) AS stars")
+    pairs = spark.range(9000).selectExpr(
+        "if(id % 3 = 0, 0, id div 3) AS user", "if(id % 3 = 1, 0, pmod(hash(id), 300)) AS business"
+    )
+    unaided = {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with settings(spark, unaided):
+        model, pairs = ItemModel.fit(ratings), pairs.selectExpr(*ids)
+        for job in (model.predict, model.explain, lambda _: suggestions.suggest(model)):
+            stages = run_measured(spark, lambda job=job: materialize(job(pairs), "result"))
+            loads = [load for tasks in stages for load in zip(*tasks) if any(r for r, _ in tasks)]
+            assert max(max(load) / sum(load) for load in loads if sum(load) > 8000) < 0.2
+
+
+def test_raw_ratings_are_numbered_without_a_shuffle_and_only_where_order_counts(spark, tmp_path):
+    path = tmp_path / "ratings.csv"
+    path.write_text("u,b,4\n" * 1000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert "hashpartitioning" not in executed_plan(read_ratings(spark, str(path)))
+    plain = executed_plan(read_unordered_ratings(spark, str(path)))
+    assert "FileScan text" in plain and "Exchange" not in plain
+
+
 def test_a_table_is_broadcast_only_within_the_limit(spark):
     table = materialize(spark.range(50_000).select(F.xxhash64("id").alias("key")), "keys")
     for limit, expected in {"100k": False, "1m": True}.items():
