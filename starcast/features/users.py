@@ -13,16 +13,15 @@ from starcast.sources.site import Site
 KEY = "user_id"
 
 
+def line_attributes(profiles: DataFrame) -> DataFrame:
+    """The attributes of every profile line, with its `file_pos`."""
+    votes, join_year = vote_total().alias("votes"), leading_year("yelping_since").alias("join_year")
+    return profiles.select(KEY, "file_pos", "average_stars", "review_count", votes, join_year)
+
+
 def latest_lines(profiles: DataFrame) -> DataFrame:
     """The attributes of each user's last line, with its `file_pos`, from a table or a stream."""
-    lines = profiles.select(
-        KEY,
-        "file_pos",
-        finite("average_stars").alias("average_stars"),
-        "review_count",
-        vote_total().alias("votes"),
-        leading_year("yelping_since").alias("join_year"),
-    )
+    lines = line_attributes(profiles).withColumn("average_stars", finite("average_stars"))
     return latest_per_key(lines, [KEY])
 
 

@@ -55,3 +55,12 @@ def as_entry_count(value: Column) -> Column:
     """The number of entries of a JSON object, 0 for an absent field, else null."""
     entries = F.array_size(F.map_keys(value.try_cast("map<string,variant>")))
     return F.when(is_absent(value), 0).otherwise(entries)
+
+
+def as_entries(value: Column) -> Column:
+    """An object's entries as text; or a list's elements or a string's code points, by place."""
+    parts = F.coalesce(
+        value.try_cast("array<string>"), F.regexp_extract_all(as_string(value), F.lit("(?s)."), 0)
+    )
+    by_place = F.transform(parts, lambda part, place: F.struct(place.cast("string"), part))
+    return F.coalesce(value.try_cast("map<string,string>"), F.map_from_entries(by_place))

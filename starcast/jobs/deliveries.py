@@ -14,12 +14,13 @@ from starcast.collaborative.similarity import PearsonSimilarity, with_ids
 from starcast.concurrency import run_together
 from starcast.features import businesses, users
 from starcast.features.profiles import business_profile, user_profile
-from starcast.operators.frames import union_all
+from starcast.operators.frames import fingerprint
 from starcast.operators.keyed import add_totals, latest_per_key, lookup, upsert, zero_filled
+from starcast.operators.salting import split_by_keys
 from starcast.sources.delivery import RATING, Delivery
 from starcast.sources.ratings import PAIR
 from starcast.sources.site import Site
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import materialize, short_lived_scratch
 from starcast.storage.versions import Version, VersionedFolder
 
 
@@ -40,12 +41,6 @@ def validate_delivery(lines: DataFrame, output: str) -> Version:
     return folder.publish_tables(quarantine=delivery.rejected(), report=delivery.report())
 
 
-def fingerprint(lines: DataFrame) -> str:
-    """A name for a delivery that depends on its content, but not on how its rows are stored."""
-    n, mixed = lines.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*sorted(lines.columns))))).first()
-    return f"{n}-{mixed or 0}"
-
-
 class MaintainedTables(ABC):
     """Tables that start from a site's export and from then on change only through deliveries.
 
@@ -63,7 +58,7 @@ class MaintainedTables(ABC):
         """Store the state of the export, unless the folder already holds a state."""
         if existing := self.versions.latest():
             return existing
-        with self.versions.publish() as version:
+        with short_lived_scratch(self.spark), self.versions.publish() as version:
             self._write_first(site, version)
             version.notes["deliveries"] = []
         return version
@@ -74,8 +69,8 @@ class MaintainedTables(ABC):
         old = self.versions.current()
         if name in old.notes["deliveries"]:
             return old
-        delivery = Delivery.check(lines, self.entities, strict)
-        with self.versions.publish(old.number + 1) as new:
+        with short_lived_scratch(self.spark), self.versions.publish(old.number + 1) as new:
+            delivery = Delivery.check(lines, self.entities, strict)
             run_together(
                 self.spark,
                 lambda: self._write_next(old, delivery, new),
@@ -106,7 +101,8 @@ class BusinessTable(MaintainedTables):
         version.write(businesses=_business_attributes(site.table("business_profiles")))
 
     def _write_next(self, old: Version, delivery: Delivery, new: Version) -> None:
-        changes = _business_attributes(delivery.accepted("business"))
+        lines = delivery.accepted("business").drop("open_days")
+        changes = latest_per_key(lines, [businesses.KEY]).drop("file_pos")
         new.write(businesses=upsert(old.read("businesses").drop("action"), changes, businesses.KEY))
 
 
@@ -119,7 +115,8 @@ class UserTable(MaintainedTables):
         version.write(users=users.attributes(site.table("user_profiles")))
 
     def _write_next(self, old: Version, delivery: Delivery, new: Version) -> None:
-        changes = users.attributes(delivery.accepted("user"))
+        lines = users.line_attributes(delivery.accepted("user"))
+        changes = latest_per_key(lines, [users.KEY]).drop("file_pos")
         new.write(users=upsert(old.read("users").drop("action"), changes, users.KEY))
 
 
@@ -192,36 +189,36 @@ class UserFeatureTables(MaintainedTables):
 class SimilarityTables(MaintainedTables):
     """Item `similarities`, and the `totals` of each pair's ratings behind them.
 
-    A delivery recomputes only the rows that name a business it rates. After one, the rows also
-    have their `previous_similarity`.
+    A delivery recomputes only the rows that name a business it rates, from the ratings of just
+    that business's users. After one, the rows also have their `previous_similarity`.
     """
 
     entities = (RATING,)
     similarity = PearsonSimilarity()
 
     def _write_first(self, site: Site, version: Version) -> None:
-        matrix = self._write_totals(version, pair_totals(site.ratings("train")))
+        totals = version.store(pair_totals(site.unordered_ratings("train")), "totals")
+        matrix = RatingMatrix.from_ratings(averaged(totals))
         version.write(similarities=with_ids(self.similarity.compute(matrix), matrix))
 
     def _write_next(self, old: Version, delivery: Delivery, new: Version) -> None:
-        delivered = pair_totals(delivery.accepted(RATING))
-        matrix = self._write_totals(new, add_totals(PAIR, old.read("totals"), delivered))
-        rated = delivered.select("business_id").distinct()
-        touched = materialize(matrix.businesses.join(rated, "business_id"), "touched")
-        keys = ("business_a", "business_b")
-        before = old.read("similarities").withColumn("previous_similarity", F.col("similarity"))
-        kept = before
-        for key in keys:
-            kept = kept.join(touched.select(F.col("business_id").alias(key)), key, "anti")
-        recomputed = lookup(
-            with_ids(self.similarity.compute(matrix, involving=touched), matrix),
-            before.select(*keys, "previous_similarity"),
-            *keys,
-        )
-        new.write(similarities=recomputed.unionByName(kept))
+        delivered = materialize(pair_totals(delivery.accepted(RATING)), "delivered")
+        rated_again, others = split_by_keys(old.read("totals"), delivered.select(*PAIR))
+        totals = new.store(others.unionByName(add_totals(PAIR, rated_again, delivered)), "totals")
+
+        touched = materialize(delivered.select("business_id").distinct(), "touched")
+        raters = split_by_keys(totals, touched)[0].select("user_id").distinct()
+        relevant = split_by_keys(totals, materialize(raters, "raters"))[0]
+        matrix = RatingMatrix.from_ratings(materialize(averaged(relevant), "ratings"))
+        involving = materialize(matrix.businesses.join(touched, "business_id"), "touched")
+        found = with_ids(self.similarity.compute(matrix, involving), matrix)
 
-    def _write_totals(self, version: Version, totals: DataFrame) -> RatingMatrix:
-        return RatingMatrix.from_ratings(averaged(version.store(totals, "totals")))
+        keys = ("business_a", "business_b")
+        kept = old.read("similarities").withColumn("previous_similarity", F.col("similarity"))
+        outdated_by_a, kept = split_by_keys(kept, touched.toDF(keys[0]))
+        outdated_by_b, kept = split_by_keys(kept, touched.toDF(keys[1]))
+        outdated = outdated_by_a.union(outdated_by_b).select(*keys, "previous_similarity")
+        new.write(similarities=lookup(found, outdated, *keys).unionByName(kept))
 
 
 class RatingLog(MaintainedTables):
@@ -237,5 +234,6 @@ class RatingLog(MaintainedTables):
 
     def after(self, exported: DataFrame) -> DataFrame:
         """The export's ratings and all delivered ones."""
-        _, *delivered = map(self.versions.version, self.versions.numbers())
-        return union_all([exported, *(version.read("ratings") for version in delivered)])
+        if not self.versions.current().notes["deliveries"]:
+            return exported
+        return exported.unionByName(self.versions.read_all("ratings", since=2))

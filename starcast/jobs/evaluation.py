@@ -15,7 +15,7 @@ from starcast.models.profile_means import ProfileMeans
 from starcast.operators.frames import small_table, summaries_as_rows
 from starcast.operators.keyed import lookup, top_overall
 from starcast.sources.predictions import scan_predictions
-from starcast.sources.ratings import PAIR, is_usable, read_ratings
+from starcast.sources.ratings import PAIR, is_usable, read_unordered_ratings
 from starcast.sources.site import Site
 
 
@@ -33,7 +33,7 @@ def evaluate_prediction_file(
         .agg(F.count("*").alias("lines"), F.avg("prediction").alias("prediction"))
     )
     truth = (
-        read_ratings(spark, ratings_path)
+        read_unordered_ratings(spark, ratings_path)
         .where(is_usable())
         .groupBy(*PAIR)
         .agg(
@@ -53,12 +53,12 @@ def evaluate_prediction_file(
 
 def baseline_errors(site: Site) -> DataFrame:
     """The validation error of four predictors that need no training, on the rows all can score."""
-    ratings = averaged(pair_totals(site.ratings("train")))
+    ratings = averaged(pair_totals(site.unordered_ratings("train")))
     profiles, (global_mean,) = run_together(
         site.spark, lambda: ProfileMeans.from_site(site), ratings.agg(F.avg("rating")).first
     )
     judged = (
-        profiles.predict(site.ratings("val"), "profile_mean")
+        profiles.predict(site.unordered_ratings("val"), "profile_mean")
         .dropna(subset=["stars", "profile_mean"])
         .withColumn("global_mean", F.lit(global_mean).cast("double"))
     )

@@ -14,7 +14,7 @@ from starcast.features.profiles import full_features
 from starcast.functions.metrics import rmse
 from starcast.models.base import LABEL, Model
 from starcast.models.dense import DenseModel, DenseRegressor, load_state, save_state
-from starcast.operators.frames import require_none, small_table, stack
+from starcast.operators.frames import fingerprint, require_none, small_table, stack
 from starcast.operators.keyed import top_overall
 from starcast.sources.matrix import (
     MATRIX_COLUMNS,
@@ -82,7 +82,7 @@ class MatrixExamples:
         quarantine = (
             stack("dataset", {"train": train, "test": test})
             .where(F.col("status") != "ok")
-            .select("dataset", "row_no", "matrix_pos", "label_pos", "status")
+            .drop(*MATRIX_COLUMNS, "label")
         )
         if strict:
             require_none(quarantine, "some matrix lines or labels are bad or unpaired")
@@ -124,12 +124,13 @@ def train_resumably(examples: MatrixExamples, folder: str, regressor: DenseRegre
     """Train until `regressor.epochs` are finished, publishing the whole state after each.
 
     A folder that already holds epochs is continued from the last finished one, and the run ends
-    with the model of an uninterrupted one. Returns `epoch`, `examples_seen` and the test `rmse`.
+    with the model of an uninterrupted one; other examples or settings are refused. Returns
+    `epoch`, `examples_seen` and the test `rmse`.
     """
     spark = examples.train.sparkSession
     epochs = VersionedFolder(spark, folder)
     n, state = regressor.start(examples.train, MATRIX_COLUMNS)
-    run = f"{n} examples, {replace(regressor, epochs=0)}"
+    run = f"examples {fingerprint(examples.train)}, {replace(regressor, epochs=0)}"
     finished = epochs.latest()
     if finished and finished.notes["run"] != run:
         raise StarcastError(f"{folder} holds another run: {finished.notes['run']}")

@@ -21,17 +21,12 @@ from starcast.concurrency import map_together, run_together
 from starcast.features import businesses, users
 from starcast.features.profiles import FULL, FeatureSet, Profile
 from starcast.functions.metrics import rmse
-from starcast.jobs.deliveries import (
-    BusinessFeatureTables,
-    RatingLog,
-    UserFeatureTables,
-    fingerprint,
-)
+from starcast.jobs.deliveries import BusinessFeatureTables, RatingLog, UserFeatureTables
 from starcast.models.base import Regressor
 from starcast.models.boosted import BoostedTrees
 from starcast.models.predictor import Predictor
 from starcast.models.training import TrainingSet
-from starcast.operators.frames import small_table
+from starcast.operators.frames import fingerprint, small_table
 from starcast.sources.site import Site
 from starcast.storage.versions import Version, VersionedFolder
 

@@ -7,6 +7,7 @@ from starcast.plans.profiles_sql import (
     BUSINESS_FEATURES,
     USER_ATTRIBUTES,
     USER_FEATURES,
+    finite,
 )
 
 _RECORDS = """
@@ -105,14 +106,15 @@ WHERE NOT {IS_RATING_HEADER}
 
 
 def _merged(attributes: str, table: str, delivered: str, key: str, columns: list[str]) -> str:
-    """Upsert the attributes of the delivered lines into those of the table."""
+    """Upsert the attributes of the delivered lines, whose stars stay as sent, into the table's."""
+    as_sent = attributes.replace(finite(columns[0]), columns[0])
     values = ", ".join(f"if(b.{key} IS NULL, a.{c}, b.{c}) AS {c}" for c in columns)
     equal = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in columns)
     return f"""
     SELECT {key}, {values},
            CASE WHEN a.{key} IS NULL THEN 'inserted' WHEN b.{key} IS NULL THEN 'kept'
                 WHEN {equal} THEN 'unchanged' ELSE 'updated' END AS action
-    FROM ({attributes}) a FULL JOIN (WITH {table} AS ({delivered}) {attributes}) b USING ({key})"""
+    FROM ({attributes}) a FULL JOIN (WITH {table} AS ({delivered}) {as_sent}) b USING ({key})"""
 
 
 MERGE_BUSINESS_DELIVERY = _merged(

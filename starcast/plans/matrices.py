@@ -43,7 +43,7 @@ def load_feature_matrix(spark: SparkSession, data_dir: str, strict: bool = False
     """Every line of both matrices as ten numbers, in its place, and whether it is valid."""
     files = matrix_tables(data_dir)
     parsed = map_together(spark, lambda dataset: files.matrix(spark, dataset, strict), _DATASETS)
-    return stack("dataset", dict(zip(_DATASETS, parsed))).drop("file_pos")
+    return stack("dataset", dict(zip(_DATASETS, parsed))).drop("file_pos", "bad_line")
 
 
 def align_matrix_labels(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from starcast.concurrency import run_together
 from starcast.features import businesses, users
 from starcast.features.profiles import business_only_features
 from starcast.functions.metrics import error, rmse
-from starcast.jobs.matrices import MatrixExamples, usable_examples
+from starcast.jobs.matrices import usable_examples
 from starcast.models.boosted import BoostedModel, BoostedTrees
 from starcast.models.dense import DenseModel, DenseRegressor
 from starcast.models.profile_means import ProfileMeans
@@ -147,10 +147,12 @@ def network_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def network_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That network's prediction for each sound line of the test matrix, beside its true stars."""
-    examples = MatrixExamples.read(spark, matrix_tables(data_dir))
-    scored = DenseRegressor().fit(examples.train, MATRIX_COLUMNS).transform(examples.test)
-    return scored.select(F.col("file_pos").alias("row_no"), "stars", "prediction")
+    """That network's prediction for each sound line of the test matrix; its stars, if known."""
+    files = matrix_tables(data_dir)
+    examples = materialize(usable_examples(files.aligned(spark, "train")), "examples")
+    sound = files.aligned(spark, "test").dropna(subset=list(MATRIX_COLUMNS))
+    scored = DenseRegressor().fit(examples, MATRIX_COLUMNS).transform(sound)
+    return scored.select("row_no", F.col("label").alias("stars"), "prediction")
 
 
 def tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,4 +176,4 @@ def mean_filled_tree_predictions(spark: SparkSession, data_dir: str) -> DataFram
 def item_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-based prediction for every validation pair, beside its true stars."""
     site = Site(spark, data_dir)
-    return ItemModel.fit(site.ratings("train")).predict(site.ratings("val"))
+    return ItemModel.fit(site.unordered_ratings("train")).predict(site.ratings("val"))

@@ -2,23 +2,40 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from starcast.sources.lines import in_file_order, scan_lines
-from starcast.storage.scratch import materialize
+from starcast.functions import json_values
+from starcast.operators.frames import require_none, with_columns_once
+from starcast.sources.lines import SPLIT_KEYS, in_file_order, scan_lines
+
+# How a field of each declared type is read. Any other type is a plain cast.
+_READERS = {
+    "string": json_values.as_string,
+    "double": json_values.as_number,
+    "bigint": json_values.as_integer,
+    "map<string,string>": json_values.as_entries,
+}
 
 
 @dataclass(frozen=True)
 class EntityFile:
-    """A file and the fields read from it. Where it has a `key`, a key's last line is current."""
+    """A file and the fields read from it. Where it has a `key`, a key's last line is current.
+
+    A complete line names every field that isn't `optional`, if only as null.
+    """
 
     file_name: str
     schema: str
     key: str | None = None
+    optional: tuple[str, ...] = ()
 
 
 # The files of a site export, under the names of the tables that stand for them.
@@ -28,6 +45,7 @@ ENTITY_FILES = {
         "business_id string, name string, stars double, review_count bigint,"
         " hours map<string,string>",
         key="business_id",
+        optional=("name", "hours"),
     ),
     "user_profiles": EntityFile(
         "user.json",
@@ -35,7 +53,11 @@ ENTITY_FILES = {
         " cool bigint, yelping_since string",
         key="user_id",
     ),
-    "reviews": EntityFile("review_train.json", "user_id string, business_id string, stars double"),
+    "reviews": EntityFile(
+        "review_train.json",
+        "user_id string, business_id string, stars double",
+        optional=("business_id", "stars"),
+    ),
     "photos": EntityFile("photo.json", "business_id string"),
     "tips": EntityFile("tip.json", "user_id string, business_id string"),
     "checkins": EntityFile(
@@ -45,35 +67,50 @@ ENTITY_FILES = {
 
 
 class EntityRows(NamedTuple):
-    """The typed rows of a file, and each `line` that gave none."""
+    """The typed rows of a file, and the `file_pos`, `line` and `reason` of lines that gave none."""
 
     rows: DataFrame
     unreadable: DataFrame
 
 
-def read_entities(spark: SparkSession, folder: str, file: EntityFile) -> EntityRows:
-    """Parse a file once, keeping only the declared fields.
+def read_entities(
+    spark: SparkSession, path: str, file: EntityFile, strict: bool = False
+) -> EntityRows:
+    """Parse a file once, keeping only the declared fields. Files with a key get a `file_pos`.
 
-    A missing field is null. A line is unreadable if it is no JSON object, has a field that
-    doesn't fit the schema, or lacks the key. Files with a key get a `file_pos`.
+    A line is unreadable if it isn't exactly one JSON object (`malformed`), has a field of another
+    type (`bad_value`), or has no key (`missing_key`). Any other missing field is null. A map may
+    also come as a list or a string. `strict` fails on a line that is unreadable or incomplete.
     """
-    record = F.from_json(
-        "line", f"{file.schema}, _corrupt string", {"columnNameOfCorruptRecord": "_corrupt"}
+    schema, line, record = StructType.fromDDL(file.schema), F.col("line"), F.col("_record")
+
+    def typed(field: StructField) -> Column:
+        read = _READERS.get(field.dataType.simpleString(), lambda v: v.try_cast(field.dataType))
+        return read(record[field.name])
+
+    def any_field(condition: Callable[[str], Column], names: Iterable[str]) -> Column:
+        return reduce(operator.or_, map(condition, names), F.lit(False))
+
+    mistyped = any_field(lambda c: F.isnull(c) & ~json_values.is_absent(record[c]), schema.names)
+    required = (name for name in schema.names if name not in file.optional)
+    reason = (
+        F.when(record.isNull(), "malformed")
+        .when(mistyped, "bad_value")
+        .when(any_field(F.isnull, filter(None, [file.key])), "missing_key")
+        .when(any_field(lambda name: record[name].isNull(), required), "missing_field")
     )
-    readable = F.col("record").isNotNull() & F.col("record._corrupt").isNull()
-    if file.key:
-        readable &= F.col("record")[file.key].isNotNull()
+    lines = scan_lines(spark, path).withColumn("_parsed", json_values.parse_line(line))
+    fields = json_values.object_fields(F.col("_parsed"), line, schema.names)
     parsed = (
-        scan_lines(spark, f"{folder}/{file.file_name}")
-        .withColumn("record", record)
-        .withColumn("line", F.when(~readable, F.col("line")))
-        .withColumn("record", F.col("record").dropFields("_corrupt"))
-    )
-    if file.key:
-        stored, columns = in_file_order(parsed, "file_pos"), ["file_pos", "record.*"]
-    else:
-        stored, columns = materialize(parsed.select("line", "record"), "entities"), ["record.*"]
-    return EntityRows(
-        rows=stored.where(F.col("line").isNull()).select(*columns),
-        unreadable=stored.select("line").dropna(),
+        with_columns_once(lines, _record=fields)
+        .withColumns({field.name: typed(field) for field in schema})
+        .withColumn("reason", reason)
+        .withColumn("line", F.when(F.isnotnull("reason"), line))
     )
+    stored = in_file_order(parsed.select(*schema.names, "line", "reason", *SPLIT_KEYS), "file_pos")
+    flawed = stored.select("file_pos", "line", "reason").dropna()
+    if strict:
+        require_none(flawed, f"some lines of {path} can't be read or are incomplete")
+    readable = F.isnull("reason") | (F.col("reason") == "missing_field")
+    columns = ["file_pos", *schema.names] if file.key else schema.names
+    return EntityRows(stored.where(readable).select(*columns), flawed.where(~readable))

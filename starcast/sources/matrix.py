@@ -16,6 +16,7 @@ from starcast.operators.frames import require_none, with_columns_once
 from starcast.operators.numbering import align_by_position, number_rows
 from starcast.sources.lines import read_lines, sorted_for_writing
 from starcast.sources.ratings import read_ratings
+from starcast.sources.tables import is_table
 
 MATRIX_COLUMNS = tuple(f"f{i}" for i in range(10))
 
@@ -25,7 +26,8 @@ def parse_matrix(
 ) -> DataFrame:
     """Replace `line` by `valid` and one number per column; further fields are ignored.
 
-    A line is valid if it starts with enough finite decimal numbers. Otherwise all are null.
+    A line is valid if it starts with enough finite decimal numbers. Otherwise all are null, and
+    `bad_line` holds its text.
     """
     line = F.btrim("line", F.lit("'")) if strip_quotes else F.col("line")
     shape = rf"\A(?:{DECIMAL_PATTERN}(?:,|\z)){{{len(columns)}}}"
@@ -39,6 +41,7 @@ def parse_matrix(
             *(name for name in lines.columns if name != "line"),
             "valid",
             *(F.when(F.col("valid"), F.col(name)).alias(name) for name in columns),
+            F.when(~F.col("valid"), F.col("line")).alias("bad_line"),
         )
     )
 
@@ -60,14 +63,18 @@ def read_matrix(
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered `label` of every line of a label file; null where the line is no number."""
-    label = parse_decimal(F.col("line")).alias("label")
-    return read_lines(spark, path).select("row_no", "file_pos", label)
+    """The numbered `label` of every line of a label file; if it is no number, `bad_label_line`."""
+    labels = read_lines(spark, path).withColumn("label", parse_decimal(F.col("line")))
+    bad_line = F.when(F.isnull("label"), F.col("line")).alias("bad_label_line")
+    return labels.select("row_no", "file_pos", "label", bad_line)
 
 
 def read_rating_labels(spark: SparkSession, path: str) -> DataFrame:
     """The stars of every data line of a rating file, as a numbered `label`."""
-    return number_rows(read_ratings(spark, path).select("file_pos", F.col("stars").alias("label")))
+    labels = read_ratings(spark, path).select("file_pos", F.col("stars").alias("label"))
+    if is_table(path):
+        return number_rows(labels)
+    return labels.select(F.col("file_pos").alias("row_no"), "*")
 
 
 def align_labels(matrix: DataFrame, labels: DataFrame, strict: bool = False) -> DataFrame:

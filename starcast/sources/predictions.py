@@ -9,30 +9,18 @@ from starcast.concurrency import run_together
 from starcast.functions.metrics import rmse
 from starcast.operators.frames import require_none
 from starcast.sources.lines import MAX_ORDERED_FILES, in_file_order, sorted_for_writing
-from starcast.sources.ratings import PAIR, scan_ratings_csv
+from starcast.sources.ratings import PAIR, has_writable_ids, scan_ratings_csv, write_unquoted_csv
+from starcast.storage import files
 from starcast.storage.versions import Version, VersionedFolder
 
 # The header that consumers of the file expect. Data lines have no spaces after their commas.
 HEADER = "user_id, business_id, prediction"
 
-# The CSV writer can't do without a quote, an escape and a comment character. It gets line ends,
-# which no written id holds, and so leaves every id exactly as it is.
-_VERBATIM = {
-    "quote": "\r",
-    "escape": "\r",
-    "comment": "\n",
-    "escapeQuotes": False,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def _unwritable_reason() -> Column:
     """Why a scored pair can't become a line of the file; null if it can."""
-    user_fits, business_fits = (F.col(key).rlike(r"\A[^,\r\n]++\z") for key in PAIR)
-    return F.when(F.col("prediction").isNull(), "no_prediction").when(
-        ~(user_fits & business_fits).eqNullSafe(True), "unwritable_id"
-    )
+    unscored = F.when(F.col("prediction").isNull(), "no_prediction")
+    return unscored.when(~has_writable_ids(), "unwritable_id")
 
 
 def publish_predictions(
@@ -75,8 +63,23 @@ def publish_predictions(
 
 def _write_csv(pairs: DataFrame, path: str, single_file: bool) -> None:
     ordered = sorted_for_writing(pairs, 1 if single_file else MAX_ORDERED_FILES)
-    lines = ordered.select(*PAIR, "prediction").toDF(*HEADER.split(","))
-    lines.write.options(header=True, **_VERBATIM).csv(path)
+    write_unquoted_csv(ordered.select(*PAIR, "prediction").toDF(*HEADER.split(",")), path)
+
+
+def export_predictions(version: Version, path: str) -> None:
+    """Write published predictions as one new CSV file at exactly this path, in one task.
+
+    The file appears whole or not at all, and an existing one is never replaced.
+    """
+    spark = version.spark
+    drafts = files.TemporaryFolder(spark, files.parent_of(spark, path))
+    try:
+        folder = f"{drafts.path}/predictions"
+        _write_csv(version.read("scored").where(_unwritable_reason().isNull()), folder, True)
+        (name,) = (name for name in files.list_names(spark, folder) if name.endswith(".csv"))
+        files.move_to_new(spark, f"{folder}/{name}", path)
+    finally:
+        drafts.remove()
 
 
 def scan_predictions(spark: SparkSession, path: str) -> DataFrame:

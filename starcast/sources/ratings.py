@@ -11,9 +11,21 @@ from starcast.functions.text import field_at, leading_fields
 from starcast.operators.frames import spread
 from starcast.sources.lines import SPLIT_KEYS, in_file_order, scan_lines
 from starcast.sources.tables import RATINGS_SCHEMA, is_table
+from starcast.storage.versions import VersionedFolder
 
 PAIR = ("user_id", "business_id")
 
+# The CSV writer can't do without a quote, an escape and a comment character. It gets line ends,
+# which no written id holds, and so leaves every id exactly as it is.
+_VERBATIM = {
+    "quote": "\r",
+    "escape": "\r",
+    "comment": "\n",
+    "escapeQuotes": False,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def is_header(first_field: Column) -> Column:
     """Whether a line is a header. Files get concatenated, so one may stand anywhere."""
@@ -32,7 +44,9 @@ def clean_ratings(rows: DataFrame) -> DataFrame:
 
 
 def scan_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The typed data lines of a rating file, with their split keys."""
+    """The typed data lines of a rating file or of published ratings, with their split keys."""
+    if published := VersionedFolder(spark, path).latest():
+        path = published.path("ratings")
     user_id, business_id, stars = rating_fields(F.col("line"))
     typed = scan_lines(spark, path).select(
         user_id.alias("user_id"),
@@ -50,6 +64,23 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     return in_file_order(scan_ratings_csv(spark, path), "file_pos")
 
 
+def read_unordered_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of `read_ratings` without `file_pos`: a plain scan, for jobs that ignore order."""
+    rows = read_ratings(spark, path) if is_table(path) else scan_ratings_csv(spark, path)
+    return rows.select(*PAIR, "stars")
+
+
+def has_writable_ids() -> Column:
+    """Whether both ids can be fields of an unquoted line."""
+    user_fits, business_fits = (F.col(key).rlike(r"\A[^,\r\n]++\z") for key in PAIR)
+    return (user_fits & business_fits).eqNullSafe(True)
+
+
+def write_unquoted_csv(rows: DataFrame, path: str) -> None:
+    """Write rows with writable ids to files that each have the column names as their header."""
+    rows.write.options(header=True, **_VERBATIM).csv(path)
+
+
 def is_usable() -> Column:
     """Whether a cleaned row has both ids and stars."""
     return has_all([*PAIR, "stars"])

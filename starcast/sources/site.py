@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators.frames import stack
 from starcast.sources.entities import ENTITY_FILES, EntityFile, read_entities
-from starcast.sources.ratings import read_ratings
+from starcast.sources.ratings import read_ratings, read_unordered_ratings
 from starcast.sources.tables import read_table, table_path
 from starcast.storage import files
 
+# Session settings that name the rating files, where they aren't the folder's own.
+RATINGS_SETTINGS = {"train": "starcast.ratings.train", "val": "starcast.ratings.val"}
+
 
 class Site:
     """The profiles, activity and ratings of a review site.
 
     Each is read from `NAME.parquet` if the folder has it, and else from its raw file, which is
     parsed on first use. Pass `entity_files` for an export with other file names or field shapes.
+    `strict` fails on a raw line that is unreadable or incomplete.
     """
 
     def __init__(
@@ -25,10 +29,12 @@ class Site:
         spark: SparkSession,
         folder: str,
         entity_files: Mapping[str, EntityFile] = ENTITY_FILES,
+        strict: bool = False,
     ) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._entity_files = entity_files
+        self._strict = strict
         self._parsed: dict[str, DataFrame] = {}
         self._unreadable: dict[str, DataFrame] = {}
 
@@ -41,16 +47,19 @@ class Site:
             return read_table(self.spark, self.folder, name)
         if name not in self._parsed:
             file = self._entity_files[name]
-            rows, unreadable = read_entities(self.spark, self.folder, file)
+            path = f"{self.folder}/{file.file_name}"
+            rows, unreadable = read_entities(self.spark, path, file, self._strict)
             self._parsed[name], self._unreadable[file.file_name] = rows, unreadable
         return self._parsed[name]
 
     def unreadable_lines(self) -> DataFrame | None:
-        """`file` and `line` of what couldn't be parsed so far; None if no raw file was read."""
+        """The lines that couldn't be read so far, by `file`; None if no raw file was read."""
         return stack("file", self._unreadable) if self._unreadable else None
 
     def ratings_path(self, dataset: str) -> str:
         """Where the `train` or `val` ratings lie."""
+        if named := self.spark.conf.get(RATINGS_SETTINGS[dataset], None):
+            return named
         name = f"{dataset}_ratings"
         if self._has_table(name):
             return table_path(self.folder, name)
@@ -60,6 +69,10 @@ class Site:
         """The `train` or `val` ratings, without header lines."""
         return read_ratings(self.spark, self.ratings_path(dataset))
 
+    def unordered_ratings(self, dataset: str) -> DataFrame:
+        """The same without `file_pos`, which spares a raw file the numbering of its lines."""
+        return read_unordered_ratings(self.spark, self.ratings_path(dataset))
+
     def all_ratings(self) -> DataFrame:
         """Both rating sets, told apart by `dataset`."""
         return stack("dataset", {dataset: self.ratings(dataset) for dataset in ("train", "val")})

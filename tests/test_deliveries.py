@@ -11,7 +11,15 @@ from starcast.plans import deliveries_sql as sql
 from starcast.sources.site import Site
 from starcast.sources.tables import read_table
 from starcast.storage import files
-from tests.support import SimulatedStop, assert_same_rows, lines_frame, rows_of, run_sql, stop
+from tests.support import (
+    SimulatedStop,
+    assert_same_rows,
+    lines_frame,
+    rows_of,
+    run_sql,
+    stop,
+    write_tables,
+)
 
 # What describes only the last delivery, and so differs when one is split in two.
 ABOUT_THE_DELIVERY = {"action", "previous_similarity"}
@@ -50,6 +58,15 @@ def test_two_halves_each_sent_twice_equal_the_whole_delivery(
     assert_same_rows(rows_of(found), expected.select(*columns).fetchall())
 
 
+def test_a_delivered_row_replaces_the_stored_one_even_with_infinite_stars(spark, tmp_path):
+    stored = {"business_profiles": [(1, "b", "name", None, 7, None)]}
+    tables = deliveries.BusinessTable(spark, str(tmp_path / "state"))
+    tables.create(Site(spark, write_tables(tmp_path, stored)))
+    line = '{"business_id": "b", "stars": 1e999, "review_count": 7}'
+    merged = tables.apply(lines_frame(spark, [("business", line)])).read("businesses")
+    assert rows_of(merged) == [("b", float("inf"), 7, "updated")]
+
+
 def test_a_stop_leaves_the_old_table_and_a_rerun_finishes(
     spark, odd_dir, lines, tmp_path, monkeypatch
 ):

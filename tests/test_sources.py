@@ -11,6 +11,7 @@ from starcast.features import businesses
 from starcast.jobs.deliveries import load_delivery
 from starcast.jobs.evaluation import evaluate_prediction_file
 from starcast.jobs.words import count_words_in_files
+from starcast.session import settings
 from starcast.sources.delivery import read_delivery
 from starcast.sources.entities import ENTITY_FILES
 from starcast.sources.lines import read_lines
@@ -18,7 +19,7 @@ from starcast.sources.matrix import align_labels, read_labels, read_matrix
 from starcast.sources.predictions import publish_predictions, read_predictions
 from starcast.sources.ratings import read_ratings
 from starcast.sources.site import Site
-from tests.support import assert_same_rows, lines_frame, ratings_frame, rows_of, settings
+from tests.support import assert_same_rows, lines_frame, ratings_frame, rows_of
 
 HEADER = "user_id, business_id, prediction\n"
 
@@ -51,14 +52,32 @@ def test_rating_files_drop_every_header_and_know_no_quoting(spark, tmp_path):
     ]
 
 
+SOUND = '"stars": 1, "review_count": 9'
+UNREADABLE = {
+    **dict.fromkeys(['{"business_id": "a", "sta', "", "[]", "null"], "malformed"),
+    f'{{"business_id": "t", {SOUND}}}{{"business_id": "lost", {SOUND}}}': "malformed",
+    f'{{"business_id": 123, {SOUND}}}': "bad_value",
+    f'{{"business_id": {{"x": 1}}, {SOUND}}}': "bad_value",
+    '{"business_id": "a", "stars": "many"}': "bad_value",
+    '{"stars": 1}': "missing_key",
+}
+
+
 def test_entity_files_keep_missing_values_and_set_unreadable_lines_aside(spark, tmp_path):
-    bad = ['{"business_id": "a", "sta', "", "[]", "null", '{"stars": 1}']
-    bad += ['{"business_id": "a", "stars": "many"}']
     good = ['{"business_id":"a","stars":1,"review_count":9}', '{"stars": 2, "business_id": "a"}']
-    write(tmp_path, "business.json", "\n".join(good + bad))
+    write(tmp_path, "business.json", "\n".join([*good, *UNREADABLE]))
     site = Site(spark, str(tmp_path))
     assert rows_of(businesses.attributes(site.table("business_profiles"))) == [("a", 2.0, None, 2)]
-    assert_same_rows(rows_of(site.unreadable_lines()), [("business.json", line) for line in bad])
+    expected = [("business.json", i, *bad) for i, bad in enumerate(UNREADABLE.items(), 3)]
+    assert_same_rows(rows_of(site.unreadable_lines()), expected)
+
+
+@pytest.mark.parametrize("line", [*list(UNREADABLE)[4:7], '{"business_id": "m"}'])
+def test_a_strict_read_takes_a_null_but_no_bad_or_incomplete_line(spark, tmp_path, line):
+    with_null = '{"business_id": "n", "stars": null, "review_count": 1}'
+    write(tmp_path, "business.json", f"{with_null}\n{line}")
+    with pytest.raises(BadInputError, match="'file_pos': 2"):
+        Site(spark, str(tmp_path), strict=True).table("business_profiles")
 
 
 def test_another_shape_of_a_field_can_be_declared(spark, tmp_path):
