@@ -86,7 +86,8 @@ def stream_score_item_cf(
     job = ItemModelScoring(spark, folder or scratch_path(spark, "predictions"))
     model_folder = f"{job.store.folder}/model"
     if not VersionedFolder(spark, model_folder).latest():
-        predict.train_item_model(spark, Site(spark, data_dir).ratings_path("train"), model_folder)
+        ratings_path = Site(spark, data_dir).ratings_path("train")
+        predict.train_item_model(spark, ratings_path, model_folder, for_streams=True)
     drain(job.writer(_stream(spark, data_dir, "val_ratings"), model_folder))
     return job.read().drop("n_neighbours")
 

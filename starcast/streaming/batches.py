@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starcast.operators.frames import union_all
+from starcast.operators.frames import small_table, union_all
 from starcast.operators.keyed import latest_per_key
+from starcast.operators.salting import pruner
 from starcast.sources.tables import TABLE_SCHEMAS
-from starcast.storage.scratch import short_lived_scratch
+from starcast.storage.scratch import scratch_path, short_lived_scratch
 from starcast.storage.versions import Version, VersionedFolder
 
 
@@ -42,6 +44,7 @@ class BatchStore:
         self.spark = spark
         self.folder = folder
         self.batches = VersionedFolder(spark, f"{folder}/batches")
+        self._fill_without_rows: Callable[[Version], None] | None = None
 
     def writer(
         self, rows: DataFrame, fill: Callable[[DataFrame, Version], None], mode: str = "append"
@@ -56,6 +59,7 @@ class BatchStore:
             with short_lived_scratch(self.spark), self.batches.publish(batch_id) as version:
                 fill(batch, version)
 
+        self._fill_without_rows = partial(fill, small_table(self.spark, [], rows.schema.toDDL()))
         writer = rows.writeStream.outputMode(mode).foreachBatch(store)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint")
 
@@ -63,18 +67,30 @@ class BatchStore:
         """The version of the batch before this one, found without listing all batches."""
         return self.batches.version(version.number - 1) if version.number else None
 
+    def _results(self) -> VersionedFolder:
+        """The batches. Until a started stream has had one, a batch without rows stands in."""
+        if self._fill_without_rows is None or self.batches.numbers():
+            return self.batches
+        stand_in = VersionedFolder(self.spark, scratch_path(self.spark, "no-batches"))
+        with stand_in.publish(0) as version:
+            self._fill_without_rows(version)
+        return stand_in
+
+    def current(self) -> Version:
+        """The version of the last batch."""
+        return self._results().current()
+
     def appended(self, table: str) -> DataFrame:
         """The rows that all batches wrote to a table."""
-        schema = self.batches.current().schemas[table]
-        paths = (self.batches.version(number).path(table) for number in self.batches.numbers())
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._results().read_all(table)
 
 
 class UpsertStore(BatchStore):
     """Tables with one row per key, in which a batch replaces only the rows that it changes.
 
-    A batch writes just its changes, and reading takes each key's newest row. Every
-    `compact_every` batches the tables are written whole, so a read never merges more versions.
+    A batch writes just its changes, and reading takes each key's newest row. A read never merges
+    more than `compact_every` such layers: at that limit, the newest are merged into one. Older and
+    larger ones join them ever more rarely, so a row is rewritten only a few times.
     """
 
     def __init__(
@@ -89,8 +105,8 @@ class UpsertStore(BatchStore):
         self.compact_every = compact_every
 
     def _layers(self, top: Version | None) -> list[Version]:
-        """The last version that holds the tables whole, and all later ones up to `top`."""
-        return [self.batches.version(number) for number in top.notes["layers"]] if top else []
+        """The versions, oldest first, that together hold the tables as of `top`."""
+        return [*map(self.batches.version, top.notes["layers"][:-1]), top] if top else []
 
     def _merge(self, table: str, oldest_first: Sequence[DataFrame]) -> DataFrame:
         if len(oldest_first) == 1:
@@ -103,14 +119,24 @@ class UpsertStore(BatchStore):
     def upsert(self, version: Version, **changes: DataFrame) -> None:
         """Fill a batch's version with the new rows of every table."""
         earlier = self._layers(self.before(version))
-        if len(earlier) >= self.compact_every:
-            changes = {
-                table: self._merge(table, [*(layer.read(table) for layer in earlier), rows])
-                for table, rows in changes.items()
-            }
-            earlier = []
-        version.write(**changes)
-        version.notes["layers"] = [layer.number for layer in (*earlier, version)]
+        n_kept = self._n_kept([layer.number for layer in earlier], version.number)
+
+        def as_layer(table: str) -> DataFrame:
+            """Sorted by key, so that a search for a few keys skips most of it."""
+            if merged := [layer.read(table) for layer in earlier[n_kept:]]:
+                return self._merge(table, [*merged, changes[table]]).orderBy(*self.keys[table])
+            return changes[table].sortWithinPartitions(*self.keys[table])
+
+        version.write(**{table: as_layer(table) for table in changes})
+        version.notes["layers"] = [layer.number for layer in (*earlier[:n_kept], version)]
+
+    def _n_kept(self, layers: list[int], batch: int) -> int:
+        """How many layers stay. At the limit, the last to stay spans more batches than the rest."""
+        if len(layers) < self.compact_every:
+            return len(layers)
+        ends = [-1, *layers]
+        larger = (i for i in range(1, len(layers)) if ends[i] - ends[i - 1] > batch - ends[i])
+        return max(larger, default=0)
 
     def keep_current(self, table: str, aggregate: DataFrame) -> DataStreamWriter:
         """A writer that stores the rows that each batch changes in a streaming aggregate."""
@@ -121,8 +147,10 @@ class UpsertStore(BatchStore):
     def read(
         self, table: str, as_of: Version | None = None, only: DataFrame | None = None
     ) -> DataFrame:
-        """A table after the last batch or `as_of` another: all rows, or the keys of `only`."""
-        layers = [layer.read(table) for layer in self._layers(as_of or self.batches.current())]
+        """A table after the last batch or `as_of` another: all rows, or stored keys `only`."""
+        layers = [layer.read(table) for layer in self._layers(as_of or self.current())]
         if only is not None:
-            layers = [rows.join(only, list(self.keys[table]), "semi") for rows in layers]
+            keys = list(self.keys[table])
+            prune = pruner(only, keys[0])
+            layers = [prune(rows).join(only, keys, "semi") for rows in layers]
         return self._merge(table, layers)

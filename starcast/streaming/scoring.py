@@ -25,11 +25,13 @@ class ItemModelScoring:
         self.store = BatchStore(spark, folder)
 
     def writer(self, pairs: DataFrame, model_folder: str) -> DataStreamWriter:
-        """Load the model once, and score each batch with it."""
+        """Load the model once, and score each batch with the part of it that the batch needs."""
         model = ItemModel.load(self.store.spark, model_folder)
-        return self.store.writer(
-            _requests(pairs), lambda batch, version: version.write(predictions=model.predict(batch))
-        )
+
+        def score(batch: DataFrame, version: Version) -> None:
+            version.write(predictions=model.part_for(materialize(batch, "batch")).predict(batch))
+
+        return self.store.writer(_requests(pairs), score)
 
     def read(self) -> DataFrame:
         """All predictions so far."""

@@ -77,8 +77,8 @@ class BusinessActivity:
 class BusinessRatingMeans:
     """Each business's mean rating, in which a user weighs once however often they rate it.
 
-    Spark's state holds the totals of each pair. A business's totals then change by the difference
-    between its changed pairs' new and stored rows, so a batch never regroups all its users.
+    The stored totals of each pair are the only state, and a batch looks up just its own pairs. A
+    business's totals change by the difference between those pairs' new and stored rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -86,16 +86,17 @@ class BusinessRatingMeans:
 
     def writer(self, ratings: DataFrame) -> DataStreamWriter:
         """Take in rating rows; headers and rows without both ids and stars are ignored."""
-        return self.store.writer(pair_totals(clean_ratings(ratings)), self._apply, "update")
+        return self.store.writer(clean_ratings(ratings), self._apply)
 
     def _apply(self, batch: DataFrame, version: Version) -> None:
-        pairs = materialize(batch, "changed-pairs")
-        terms = [_contribution(pairs, 1)]
+        pairs, terms = materialize(pair_totals(batch), "batch-pairs"), []
         if earlier := self.store.before(version):
-            touched = pairs.select(businesses.KEY).distinct()
-            terms.append(_contribution(self.store.read("pairs", earlier, only=pairs), -1))
-            terms.append(self.store.read("businesses", earlier, only=touched))
-        self.store.upsert(version, pairs=pairs, businesses=add_totals([businesses.KEY], *terms))
+            touched = materialize(pairs.select(businesses.KEY).distinct(), "touched")
+            stored = materialize(self.store.read("pairs", earlier, only=pairs), "stored-pairs")
+            terms = [_contribution(stored, -1), self.store.read("businesses", earlier, touched)]
+            pairs = add_totals(PAIR, pairs, stored)
+        totals = add_totals([businesses.KEY], _contribution(pairs, 1), *terms)
+        self.store.upsert(version, pairs=pairs, businesses=totals)
 
     def read(self) -> DataFrame:
         """`n_rows`, `n_users` and `mean_stars` of every rated business."""
@@ -147,5 +148,5 @@ class MonthlyError:
     def read(self) -> DataFrame:
         """`n_reviews`, `n_scored` and `rmse` of every UTC month."""
         error = F.sqrt(F.try_divide("squared_error", "n_scored")).alias("rmse")
-        months = self.store.batches.current().read("months")
+        months = self.store.current().read("months")
         return months.select("month_start", "n_reviews", "n_scored", error)

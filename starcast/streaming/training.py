@@ -81,6 +81,9 @@ class DenseTraining:
         if state:
             save_state(version, state)
         version.notes.update(n_examples=n, examples_seen=state.examples_seen if state else 0)
+        columns = ", ".join(f"{name} {kind}" for name, kind in _PROGRESS.items())
+        progress = [(version.number, *map(version.notes.get, _PROGRESS))]
+        version.write(progress=small_table(version.spark, progress, f"batch_id bigint, {columns}"))
 
     def predictor(self) -> Predictor:
         """The network as of the last finished batch."""
@@ -94,10 +97,4 @@ class DenseTraining:
 
         `rmse_before` is measured before the network has seen the batch, so it is a held-out error.
         """
-        batches = self.store.batches
-        rows = [
-            (batch.number, *map(batch.notes.get, _PROGRESS))
-            for batch in map(batches.version, batches.numbers())
-        ]
-        columns = ", ".join(f"{name} {kind}" for name, kind in _PROGRESS.items())
-        return small_table(self.store.spark, rows, f"batch_id bigint, {columns}")
+        return self.store.appended("progress")

@@ -1,22 +1,36 @@
 """Streams that get their rows out of order, in several batches, and are killed on the way."""
 
+from contextlib import suppress
+
 import numpy as np
 import pytest
 
+from starcast.cli import STREAMS
 from starcast.jobs import predict
 from starcast.models.dense import DenseRegressor
 from starcast.models.predictor import Predictor
 from starcast.operators.frames import small_table
 from starcast.plans import features_sql, streams, streams_sql
+from starcast.session import settings
 from starcast.sources.site import Site
 from starcast.sources.tables import TABLE_SCHEMAS, table_path
 from starcast.storage import files
 from starcast.streaming.batches import BatchStore, UpsertStore, drain, read_stream
-from starcast.streaming.scoring import PredictorScoring
+from starcast.streaming.scoring import ItemModelScoring, PredictorScoring
 from starcast.streaming.totals import BusinessRatingMeans
 from starcast.streaming.training import DenseTraining
 from tests.odd_site import odd_tables
-from tests.support import add_file, assert_same_rows, dealt, rows_of, run_sql, stop
+from tests.support import (
+    SimulatedStop,
+    add_file,
+    assert_same_rows,
+    dealt,
+    rows_of,
+    run_sql,
+    shuffled_rows,
+    stages_of,
+    stop,
+)
 
 
 def run_with_stops(monkeypatch, data_dir, streamed, run):
@@ -88,7 +102,7 @@ def test_streamed_pairs_get_the_predictions_of_a_batch_run(spark, odd_dir, tmp_p
 def test_stops_do_not_change_the_streamed_network(spark, odd_dir, tmp_path, monkeypatch):
     data_dir = str(tmp_path / "data")
     stopped, straight = (
-        DenseTraining(spark, str(tmp_path / name), DenseRegressor((8,), min_periods=1))
+        DenseTraining(spark, str(tmp_path / name), DenseRegressor((8,)))
         for name in ("stopped", "straight")
     )
 
@@ -125,3 +139,55 @@ def test_compaction_keeps_the_newest_rows_and_bounds_what_a_read_merges(spark, t
             store.upsert(version, table=small_table(spark, changes.items(), "key int, value int"))
         assert len(version.notes["layers"]) <= 3
         assert_same_rows(rows_of(store.read("table")), list(expected.items()))
+
+
+def test_an_old_layer_is_rewritten_ever_more_rarely(spark, tmp_path):
+    store, layers, full_rewrites = UpsertStore(spark, str(tmp_path), {}), [], 0
+    for batch in range(5000):
+        layers = [*layers[: store._n_kept(layers, batch)], batch]
+        full_rewrites += len(layers) == 1
+    assert full_rewrites <= 10 and len(layers) <= store.compact_every
+
+
+@pytest.mark.parametrize("kind", [ItemModelScoring, BusinessRatingMeans])
+def test_a_small_batch_shuffles_far_less_than_is_stored(spark, medium_dir, tmp_path, kind):
+    ratings, job, options = Site(spark, medium_dir).ratings("train"), kind(spark, str(tmp_path)), []
+    if kind is ItemModelScoring:
+        options = [str(tmp_path / "model")]
+        ratings_path = table_path(medium_dir, "train_ratings")
+        predict.train_item_model(spark, ratings_path, *options, for_streams=True)
+    arriving = read_stream(spark, table_path(str(tmp_path), "train_ratings"), "train_ratings")
+    rows, shuffled = rows_of(ratings.dropna()), []
+    for batch in (rows, rows[:3], rows[3:6]):
+        add_file(tmp_path, "train_ratings", batch)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            query = job.writer(arriving, *options).trigger(availableNow=True).start()
+            query.awaitTermination()
+        shuffled.append(shuffled_rows(stages_of(spark, str(query.runId))))
+    assert 0 < max(shuffled[1:]) < len(rows) / 10 < shuffled[0]
+
+
+@pytest.mark.parametrize("query", STREAMS.values())
+def test_a_stream_to_which_nothing_has_come_has_counted_nothing(spark, tmp_path, query):
+    static = {"business_profiles", "checkins"}
+    if query is streams.stream_monthly_error:
+        static.add("user_profiles")
+    elif query in (streams.stream_score_item_cf, streams.stream_score_boosted):
+        static = TABLE_SCHEMAS.keys() - {"val_ratings"}
+    elif query is streams.stream_dense_training:
+        static = TABLE_SCHEMAS.keys() - {"train_ratings"}
+    for table in static:
+        add_file(tmp_path, table, [])
+    assert not any(map(any, query(spark, str(tmp_path)).collect()))
+
+
+def test_reading_all_batches_opens_only_the_records_that_are_in_doubt(spark, tmp_path, monkeypatch):
+    store, opened, read_bytes = BatchStore(spark, str(tmp_path)), [], files.read_bytes
+    for batch, is_stopped in [(0, 0), (1, 1), (1, 0), (2, 0), (3, 0), (4, 0), (5, 1)]:
+        with suppress(SimulatedStop), store.batches.publish(batch) as version:
+            version.write(rows=small_table(spark, [(batch, is_stopped)], "batch int, stopped int"))
+            if is_stopped:
+                stop()
+    monkeypatch.setattr(files, "read_bytes", lambda *at: opened.append(at) or read_bytes(*at))
+    assert sorted(rows_of(store.appended("rows"))) == [(batch, 0) for batch in range(5)]
+    assert len(opened) == 2
