@@ -8,17 +8,21 @@ import json
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.errors import StarcastError
-from starcast.jobs import deliveries, evaluation, matrices, predict, words
+from starcast.features.profiles import OPTIONAL, chosen_features, full_features
+from starcast.jobs import deliveries, evaluation, matrices, predict, rating_files, words
 from starcast.jobs.retraining import ModelStore
+from starcast.models.base import Regressor
 from starcast.models.dense import DenseRegressor
 from starcast.plans import streams
-from starcast.session import build_session
+from starcast.session import build_session, settings
 from starcast.sources.delivery import read_delivery
-from starcast.sources.site import Site
+from starcast.sources.site import RATINGS_SETTINGS, Site
 from starcast.storage.versions import Version, VersionedFolder
 from starcast.streaming.batches import BatchStore
 
@@ -50,6 +54,14 @@ STREAMS = {
     "train-dense": streams.stream_dense_training,
 }
 
+# The arguments that set the field of the same name in a model's settings.
+MODEL_SETTINGS = ("hidden_layers", "learning_rate", "epochs", "batch_size", "n_trees", "max_depth")
+
+
+def _sizes(text: str) -> tuple[int, ...]:
+    return tuple(map(int, text.split(",")))
+
+
 # Every argument that a command can take.
 ARGUMENTS = {
     "input": {"help": "folder with the site's tables or raw files"},
@@ -59,6 +71,9 @@ ARGUMENTS = {
     "train_matrix": {"help": "ten comma-separated numbers per line"},
     "train_labels": {"help": "one number per line of the training matrix"},
     "test_matrix": {"help": "one line per data line of the ratings"},
+    "reviews": {"help": "JSON Lines file or Parquet table of reviews with their times"},
+    "train_output": {"help": "folder in which the training ratings are published"},
+    "val_output": {"help": "folder in which the validation ratings are published"},
     "text": {"help": "text file, or folder of them"},
     "lines": {"help": "Parquet table of delivered lines, or folder of files named by entity"},
     "model": {"help": "folder of the saved model"},
@@ -68,8 +83,18 @@ ARGUMENTS = {
     "job": {"choices": STREAMS},
     "name": {"help": "a query of starcast.plans, such as features.feature_histograms"},
     "--method": {"choices": METHODS, "default": "dense"},
-    "--ratings": {"help": "training ratings, if not those in the input folder"},
-    "--epochs": {"type": int, "default": 3},
+    "--ratings": {"dest": "train", "help": "training ratings, if not those in the input folder"},
+    "--val-ratings": {"dest": "val", "help": "validation ratings, likewise"},
+    "--features": {"nargs": "+", "choices": OPTIONAL, "help": "optional features beside the ten"},
+    "--layers": {"dest": "hidden_layers", "type": _sizes, "help": "of the network, as in 64,32"},
+    "--learning-rate": {"type": float, "help": "of the network"},
+    "--epochs": {"type": int, "help": "of the network"},
+    "--batch-size": {"type": int, "help": "of the network"},
+    "--trees": {"dest": "n_trees", "type": int, "help": "how many trees to boost"},
+    "--depth": {"dest": "max_depth", "type": int, "help": "of the trees"},
+    "--min-user": {"type": int, "default": 10, "help": "ratings that a user must keep"},
+    "--min-business": {"type": int, "default": 10, "help": "ratings that a business must keep"},
+    "--csv": {"help": "also write one CSV file at exactly this path, where none is yet"},
     "--strict": {"action": "store_true", "help": "fail instead of setting rows aside"},
     "--fill-missing": {"action": "store_true", "help": "score unknown ids with mean features"},
     "--single-file": {"action": "store_true", "help": "write one CSV file, in one task"},
@@ -77,7 +102,24 @@ ARGUMENTS = {
 
 
 def _options(args: Namespace) -> predict.Options:
-    return predict.Options(args.strict, getattr(args, "fill_missing", False), args.single_file)
+    fill_missing = getattr(args, "fill_missing", False)
+    return predict.Options(args.strict, fill_missing, args.single_file, args.csv)
+
+
+def _adjusted(regressor: Regressor, args: Namespace) -> Regressor:
+    given = {name: value for name in MODEL_SETTINGS if (value := getattr(args, name, None))}
+    if foreign := [name for name in given if not hasattr(regressor, name)]:
+        raise StarcastError(f"this method has no setting {foreign[0]}")
+    return replace(regressor, **given)
+
+
+def _method(args: Namespace) -> predict.Method:
+    method = METHODS[args.method]
+    if args.features and method.build_features is not full_features:
+        raise StarcastError("optional features need a method on the ten features")
+    if args.features:
+        method = replace(method, build_features=partial(chosen_features, optional=args.features))
+    return replace(method, regressor=_adjusted(method.regressor, args))
 
 
 def _matrix_files(args: Namespace) -> matrices.MatrixFiles:
@@ -87,10 +129,8 @@ def _matrix_files(args: Namespace) -> matrices.MatrixFiles:
 
 def _predict(spark: SparkSession, args: Namespace) -> Version:
     """Fit a model to a site's features, and write a prediction file."""
-    method, options = METHODS[args.method], _options(args)
-    return predict.predict_ratings(
-        spark, args.input, args.pairs, args.output, method, options, args.ratings
-    )
+    method, options = _method(args), _options(args)
+    return predict.predict_ratings(spark, args.input, args.pairs, args.output, method, options)
 
 
 def _predict_items(spark: SparkSession, args: Namespace) -> Version:
@@ -101,8 +141,7 @@ def _predict_items(spark: SparkSession, args: Namespace) -> Version:
 
 def _train(spark: SparkSession, args: Namespace) -> Version:
     """Fit a model to a site's features, and save both."""
-    method = METHODS[args.method]
-    return predict.train_model(spark, args.input, args.model, method, args.strict, args.ratings)
+    return predict.train_model(spark, args.input, args.model, _method(args), args.strict)
 
 
 def _score(spark: SparkSession, args: Namespace) -> Version:
@@ -130,7 +169,18 @@ def _evaluate_matrices(spark: SparkSession, args: Namespace) -> DataFrame:
 def _train_matrices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the network on keyless files, going on from the last finished epoch."""
     examples = matrices.MatrixExamples.read(spark, _matrix_files(args), args.strict)
-    return matrices.train_resumably(examples, args.state, DenseRegressor(epochs=args.epochs))
+    return matrices.train_resumably(examples, args.state, _adjusted(DenseRegressor(epochs=3), args))
+
+
+def _split_reviews(spark: SparkSession, args: Namespace) -> Version:
+    """Make training and validation ratings from reviews, holding out each user's latest."""
+    return rating_files.split_reviews(spark, args.reviews, args.train_output, args.val_output)
+
+
+def _extract_core(spark: SparkSession, args: Namespace) -> Version:
+    """Keep the ratings among users and businesses that have enough of them."""
+    minimums = args.min_user, args.min_business
+    return rating_files.extract_core(spark, args.ratings, args.output, *minimums)
 
 
 def _count_words(spark: SparkSession, args: Namespace) -> Version:
@@ -147,7 +197,7 @@ def _load_delivery(spark: SparkSession, args: Namespace) -> Version:
 def _apply_delivery(spark: SparkSession, args: Namespace) -> Version:
     """Update stored tables from a delivery. The first run builds them from the input folder."""
     tables = MAINTAINED_TABLES[args.tables](spark, args.state)
-    tables.create(Site(spark, args.input))
+    tables.create(Site(spark, args.input, strict=args.strict))
     return tables.apply(read_delivery(spark, args.lines), strict=args.strict)
 
 
@@ -157,10 +207,10 @@ def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     return ModelStore(spark, args.state).retrain(site, read_delivery(spark, args.lines))
 
 
-def _stream(spark: SparkSession, args: Namespace) -> Version:
+def _stream(spark: SparkSession, args: Namespace) -> Version | None:
     """Process the files that have arrived in the input folder since the last run."""
     STREAMS[args.job](spark, args.input, args.state)
-    return BatchStore(spark, args.state).batches.current()
+    return BatchStore(spark, args.state).batches.latest()
 
 
 def _query(spark: SparkSession, args: Namespace) -> Version:
@@ -174,25 +224,27 @@ def _query(spark: SparkSession, args: Namespace) -> Version:
 
 
 _MATRIX_FILES = "train_matrix train_labels test_matrix ratings"
-
-COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], Version | DataFrame], str]] = {
-    "predict": (
-        _predict,
-        "input pairs output --method --ratings --strict --fill-missing --single-file",
-    ),
-    "predict-items": (_predict_items, "ratings pairs output --strict --single-file"),
-    "train": (_train, "input model --method --ratings --strict"),
-    "score": (_score, "model pairs output --strict --fill-missing --single-file"),
+_NETWORK = "--layers --learning-rate --epochs --batch-size"
+_MODEL = f"--method --features {_NETWORK} --trees --depth"
+_WRITING = "--strict --single-file --csv"
+
+COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], Version | DataFrame | None], str]] = {
+    "predict": (_predict, f"input pairs output --ratings {_MODEL} --fill-missing {_WRITING}"),
+    "predict-items": (_predict_items, f"ratings pairs output {_WRITING}"),
+    "train": (_train, f"input model --ratings {_MODEL} --strict"),
+    "score": (_score, f"model pairs output --fill-missing {_WRITING}"),
     "evaluate": (_evaluate, "predictions ratings"),
-    "export-matrices": (_export_matrices, "input output"),
+    "split-reviews": (_split_reviews, "reviews train_output val_output"),
+    "extract-core": (_extract_core, "ratings output --min-user --min-business"),
+    "export-matrices": (_export_matrices, "input output --ratings --val-ratings"),
     "evaluate-matrices": (_evaluate_matrices, f"{_MATRIX_FILES} output --strict"),
-    "train-matrices": (_train_matrices, f"{_MATRIX_FILES} state --epochs --strict"),
+    "train-matrices": (_train_matrices, f"{_MATRIX_FILES} state {_NETWORK} --strict"),
     "count-words": (_count_words, "text output"),
     "load-delivery": (_load_delivery, "lines output --strict"),
-    "apply-delivery": (_apply_delivery, "tables input lines state --strict"),
-    "retrain": (_retrain, "input lines state"),
+    "apply-delivery": (_apply_delivery, "tables input lines state --ratings --strict"),
+    "retrain": (_retrain, "input lines state --ratings --val-ratings"),
     "stream": (_stream, "job input state"),
-    "query": (_query, "name input output"),
+    "query": (_query, "name input output --ratings --val-ratings"),
 }
 
 
@@ -211,14 +263,17 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. It prints JSON lines: what it published, or the few rows of its report."""
     args = build_parser().parse_args(argv)
+    spark = build_session()
+    named = {key: at for name, key in RATINGS_SETTINGS.items() if (at := getattr(args, name, None))}
     try:
-        result = args.run(build_session(), args)
+        with settings(spark, named):
+            result = args.run(spark, args)
     except StarcastError as error:
         print(f"starcast: {error}", file=sys.stderr)
         return 1
     if isinstance(result, Version):
         print(json.dumps({"published": result.folder, **result.notes}))
-    else:
+    elif result is not None:
         for row in result.collect():
             print(json.dumps(row.asDict()))
     return 0

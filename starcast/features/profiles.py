@@ -6,8 +6,8 @@ therefore has the same features in training and in scoring.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +46,8 @@ BUSINESS_FEATURES = {
 # The sets of model inputs, in input order.
 BUSINESS_ONLY = ("f1", "f2")
 FULL = tuple(f"f{i}" for i in range(10))
-EXTENDED = (*FULL, "f_index", "f_open_days", "f_variance")
+OPTIONAL = ("f_index", "f_open_days", "f_variance")
+EXTENDED = (*FULL, *OPTIONAL)
 
 
 def feature_ranges(measures: DataFrame, features: Mapping[str, str]) -> dict[str, Range]:
@@ -184,3 +185,12 @@ def extended_features(site: Site) -> FeatureSet:
         indexed_business_profile,
     )
     return FeatureSet(EXTENDED, tuple(profiles))
+
+
+def chosen_features(site: Site, optional: Collection[str] = OPTIONAL) -> FeatureSet:
+    """The ten and some `optional` ones, for a model. A user without a variance counts as 0."""
+    if not optional:
+        return full_features(site)
+    user, business = extended_features(site).profiles
+    user = replace(user, table=user.table.fillna(0, "f_variance"))
+    return FeatureSet((*FULL, *sorted(set(optional), key=OPTIONAL.index)), (user, business))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.collaborative.item_model import ItemModel
 from starcast.concurrency import map_together, run_together
+from starcast.features.history import HISTORY
 from starcast.features.profiles import BUSINESS_ONLY, EXTENDED, FULL, extended_features
+from starcast.functions.attributes import utc_month
 from starcast.functions.metrics import rmse
 from starcast.functions.nulls import has_all
 from starcast.models.base import LABEL
@@ -22,7 +23,7 @@ from starcast.operators.frames import small_table, stack, union_all
 from starcast.operators.keyed import top_overall
 from starcast.sources.ratings import PAIR
 from starcast.sources.site import Site
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import materialize, short_lived_scratch
 from starcast.storage.versions import Version, VersionedFolder
 
 FEATURE_SETS = {"business_only": BUSINESS_ONLY, "full": FULL, "extended": EXTENDED}
@@ -160,12 +161,18 @@ def cross_validate_depth(
     spark = training.rows.sparkSession
     examples = training.examples.withColumn("fold", fold_of_pair(folds))
 
-    def predict_fold(setting: tuple[int, int]) -> DataFrame:
-        depth, fold = setting
-        others = examples.where(F.col("fold") != fold)
-        model = replace(trees, max_depth=depth).fit(others, training.features.names)
-        scored = model.transform(examples.where(F.col("fold") == fold))
-        return scored.select(F.lit(depth).alias("max_depth"), "fold", *_SCORED_COLUMNS)
+    def predict_fold(fold: int) -> DataFrame:
+        """The other folds are binned once, and only this fold's depths are fitted side by side."""
+        own = F.col("fold") == fold
+        with short_lived_scratch(spark):
+            others = trees.bin(examples.where(~own), training.features.names)
+            variants = [replace(trees, max_depth=depth) for depth in depths]
+            models = map_together(spark, lambda variant: variant.fit_binned(others), variants)
+        scored = (model.transform(examples.where(own)) for model in models)
+        return union_all(
+            rows.select(F.lit(depth).alias("max_depth"), "fold", *_SCORED_COLUMNS)
+            for depth, rows in zip(depths, scored)
+        )
 
     def judge(held_out: DataFrame, depth: int) -> DataFrame:
         all_folds_filled = F.size(F.collect_set("fold")) == folds
@@ -176,8 +183,7 @@ def cross_validate_depth(
         )
 
     with VersionedFolder(spark, output).publish() as version:
-        predictions = map_together(spark, predict_fold, product(depths, range(folds)))
-        version.write(held_out=union_all(predictions))
+        version.write(held_out=union_all(map(predict_fold, range(folds))))
         errors = union_all(judge(version.read("held_out"), depth) for depth in depths)
         version.write(report=_with_best(errors, "max_depth", len(depths)))
         if best := version.read("report").where("best").first():
@@ -193,11 +199,15 @@ def blend(training: TrainingSet, pairs: DataFrame, tuning_folds: int = 10) -> Da
     """
     tuning = fold_of_pair(tuning_folds) == 0
     tuning_examples = training.examples.where(tuning).drop(*training.features.names)
-    predictor, for_pairs, for_tuning = run_together(
+    predictor, (whole, without_tuning) = run_together(
         pairs.sparkSession,
         lambda: training.fit(BoostedTrees()),
-        lambda: ItemModel.fit(training.rows).predict(pairs),
-        lambda: ItemModel.fit(training.rows.where(~tuning)).predict(tuning_examples),
+        lambda: ItemModel.fit_with_and_without(training.rows, tuning),
+    )
+    for_pairs, for_tuning = run_together(
+        pairs.sparkSession,
+        lambda: whole.predict(pairs),
+        lambda: without_tuning.predict(tuning_examples),
     )
 
     def with_both(by_items: DataFrame) -> DataFrame:
@@ -219,3 +229,25 @@ def blend(training: TrainingSet, pairs: DataFrame, tuning_folds: int = 10) -> Da
         F.lit(weight).alias("weight"),
         mixed.alias("prediction"),
     )
+
+
+def backtest(history: DataFrame, output: str, trees: BoostedTrees = BoostedTrees()) -> Version:
+    """Predict each UTC year's reviews but the first's, with trees fitted to the years before.
+
+    `history` comes from `with_history`; an unknown mean counts as that of the training stars.
+    Publishes the scored rows of each year as `scored_YEAR`, and the `report` of their errors.
+    """
+    spark, results = history.sparkSession, []
+    with short_lived_scratch(spark), VersionedFolder(spark, output).publish() as version:
+        rows = materialize(history.withColumn("year", F.year(utc_month("posted_at"))), "history")
+        for (year,) in sorted(rows.select("year").distinct().collect())[1:]:
+            is_earlier = F.col("year") < year
+            n_train, mean = rows.where(is_earlier).agg(F.count("*"), F.avg(LABEL)).first()
+            filled = rows.fillna(mean, ["user_mean", "business_mean"])
+            model = trees.fit(filled.where(is_earlier), HISTORY)
+            tested = filled.where(F.col("year") == year).withColumn("mean", F.lit(mean))
+            scored = version.store(model.transform(tested), f"scored_{year}")
+            results.append((year, n_train, *scored.agg(F.count("*"), rmse("mean"), rmse()).first()))
+        schema = "test_year int, n_train bigint, n_test bigint, mean_rmse double, rmse double"
+        version.write(report=small_table(spark, results, schema))
+    return version

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.collaborative.item_model import ItemModel
 from starcast.concurrency import run_together
+from starcast.errors import StarcastError
 from starcast.features.profiles import FeatureSet, business_only_features, full_features
 from starcast.functions.nulls import has_all
 from starcast.models.base import Regressor
@@ -19,9 +20,10 @@ from starcast.models.linear import LeastSquares
 from starcast.models.predictor import Predictor
 from starcast.models.training import TrainingSet
 from starcast.operators.frames import require_none
-from starcast.sources.predictions import publish_predictions
-from starcast.sources.ratings import PAIR, is_usable, read_ratings
+from starcast.sources.predictions import export_predictions, publish_predictions
+from starcast.sources.ratings import PAIR, is_usable, read_ratings, read_unordered_ratings
 from starcast.sources.site import Site
+from starcast.storage import files
 from starcast.storage.scratch import short_lived_scratch
 from starcast.storage.versions import Version, VersionedFolder
 
@@ -46,12 +48,26 @@ class Options:
     """How a run treats imperfect input, and how it writes.
 
     `strict` fails on anything that would be set aside. `fill_missing` scores a pair that lacks a
-    feature with the population's mean for it. `single_file` writes one CSV file.
+    feature with the population's mean for it. `single_file` publishes one CSV file. `csv_path`
+    also writes one at exactly that path, where there must be none yet.
     """
 
     strict: bool = False
     fill_missing: bool = False
     single_file: bool = False
+    csv_path: str | None = None
+
+    def check(self, spark: SparkSession) -> None:
+        """Refuse, before any work is done, a run that could not write its file."""
+        if self.csv_path and files.exists(spark, self.csv_path):
+            raise StarcastError(f"{self.csv_path} exists already")
+
+    def publish(self, scored: DataFrame, output: str, **tables: DataFrame) -> Version:
+        """Write scored pairs, and any further tables, as these options ask."""
+        version = publish_predictions(scored, output, self.strict, self.single_file, **tables)
+        if self.csv_path:
+            export_predictions(version, self.csv_path)
+        return version
 
 
 def predict_ratings(
@@ -67,10 +83,11 @@ def predict_ratings(
 
     The training ratings are those in the input folder unless `ratings_path` names others.
     """
+    options.check(spark)
     with short_lived_scratch(spark):
-        predictor, unusable = _fit(Site(spark, input_folder), ratings_path, method, options.strict)
+        predictor, unusable = _fit(spark, input_folder, ratings_path, method, options.strict)
         scored = predictor.score(read_ratings(spark, pairs_path), options.fill_missing)
-        return publish_predictions(scored, output, options.strict, options.single_file, **unusable)
+        return options.publish(scored, output, **unusable)
 
 
 def train_model(
@@ -83,7 +100,7 @@ def train_model(
 ) -> Version:
     """Fit a model and publish it with its scaled profiles, for `score_pairs` to use later."""
     with short_lived_scratch(spark):
-        predictor, unusable = _fit(Site(spark, input_folder), ratings_path, method, strict)
+        predictor, unusable = _fit(spark, input_folder, ratings_path, method, strict)
         return publish_predictor(predictor, VersionedFolder(spark, model_folder), **unusable)
 
 
@@ -104,10 +121,11 @@ def score_pairs(
     options: Options = Options(),
 ) -> Version:
     """Score pairs with a saved model. Neither the ratings nor the site's files are read."""
+    options.check(spark)
     predictor = Predictor.load(spark, model_folder)
     with short_lived_scratch(spark):
         scored = predictor.score(read_ratings(spark, pairs_path), options.fill_missing)
-        return publish_predictions(scored, output, options.strict, options.single_file)
+        return options.publish(scored, output)
 
 
 def predict_by_similar_items(
@@ -119,34 +137,39 @@ def predict_by_similar_items(
 ) -> Version:
     """Predict with item-based filtering, which needs only the ratings and scores every pair."""
     reason = F.when(has_all(PAIR), "missing_label").otherwise("missing_id")
+    options.check(spark)
     with short_lived_scratch(spark):
         rows = read_ratings(spark, ratings_path)
         quarantine = rows.where(~is_usable()).withColumn("reason", reason)
         if options.strict:
             require_none(quarantine, "some training ratings can't be used")
         scored = ItemModel.fit(rows).predict(read_ratings(spark, pairs_path))
-        return publish_predictions(
-            scored, output, options.strict, options.single_file, quarantine=quarantine
-        )
+        return options.publish(scored, output, quarantine=quarantine)
 
 
-def train_item_model(spark: SparkSession, ratings_path: str, model_folder: str) -> Version:
-    """Publish the averaged ratings, their means and the similarities, for `ItemModel.load`."""
+def train_item_model(
+    spark: SparkSession, ratings_path: str, model_folder: str, for_streams: bool = False
+) -> Version:
+    """Publish the averaged ratings, their means and the similarities, for `ItemModel.load`.
+
+    `for_streams` pays for sorting the tables, so that a small batch reads little of them.
+    """
+    ratings = read_unordered_ratings(spark, ratings_path)
     with short_lived_scratch(spark), VersionedFolder(spark, model_folder).publish() as version:
-        ItemModel.fit(read_ratings(spark, ratings_path), store=version.store)
+        if for_streams:
+            ItemModel.fit(ratings).save_sorted(version)
+        else:
+            ItemModel.fit(ratings, store=version.store)
     return version
 
 
 def _fit(
-    site: Site, ratings_path: str | None, method: Method, strict: bool
+    spark: SparkSession, input_folder: str, ratings_path: str | None, method: Method, strict: bool
 ) -> tuple[Predictor, dict[str, DataFrame]]:
     """The predictor, and the tables of input that it couldn't use."""
-    features = method.build_features(site)
-    unusable = {}
-    if (unreadable := site.unreadable_lines()) is not None:
-        unusable["unreadable"] = unreadable
-        if strict:
-            require_none(unreadable, "some lines of the input files can't be read")
-    ratings = read_ratings(site.spark, ratings_path or site.ratings_path("train"))
+    site = Site(spark, input_folder, strict=strict)
+    features, unreadable = method.build_features(site), site.unreadable_lines()
+    unusable = {} if unreadable is None else {"unreadable": unreadable}
+    ratings = read_ratings(spark, ratings_path or site.ratings_path("train"))
     training = TrainingSet.build(features, ratings, strict)
     return training.fit(method.regressor), {**unusable, "quarantine": training.quarantine}

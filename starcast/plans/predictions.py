@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.concurrency import map_together
-from starcast.features.profiles import full_features
+from starcast.features.profiles import chosen_features, full_features
 from starcast.jobs import evaluation, predict
 from starcast.models.base import Regressor
 from starcast.models.boosted import BoostedTrees
@@ -25,10 +25,15 @@ def training_set(site: Site) -> TrainingSet:
     return TrainingSet.build(full_features(site), site.ratings("train"))
 
 
-def _predict(spark: SparkSession, data_dir: str, method: predict.Method) -> DataFrame:
+def _predict(
+    spark: SparkSession,
+    data_dir: str,
+    method: predict.Method,
+    options: predict.Options = predict.Options(),
+) -> DataFrame:
     pairs_path = Site(spark, data_dir).ratings_path("val")
     output = scratch_path(spark, "predictions")
-    published = predict.predict_ratings(spark, data_dir, pairs_path, output, method)
+    published = predict.predict_ratings(spark, data_dir, pairs_path, output, method, options)
     return published.read("scored").select("file_pos", *PAIR, "prediction")
 
 
@@ -52,6 +57,23 @@ def predict_ratings_boosted_business_only(spark: SparkSession, data_dir: str) ->
     return _predict(spark, data_dir, predict.BOOSTED_BUSINESS_ONLY)
 
 
+def predict_ratings_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job on all thirteen features, by a four-layer network and by twenty trees.
+
+    Each model's predictions are also written as one named CSV file.
+    """
+    regressors = {
+        "dense_network": DenseRegressor(hidden_layers=(128, 64, 32, 16)),
+        "boosted_trees": BoostedTrees(n_trees=20),
+    }
+
+    def run(name: str) -> DataFrame:
+        options = predict.Options(csv_path=f"{scratch_path(spark, name)}.csv")
+        return _predict(spark, data_dir, predict.Method(chosen_features, regressors[name]), options)
+
+    return stack("model", dict(zip(regressors, map_together(spark, run, regressors))))
+
+
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a least-squares fit on the ten features."""
     site = Site(spark, data_dir)

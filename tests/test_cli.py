@@ -1,12 +1,14 @@
 """The commands, from raw files to published outputs."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from starcast.cli import main
+from starcast.models.predictor import Predictor
 from starcast.plans.predictions import linear_baseline
 from starcast.sources.entities import ENTITY_FILES
 from starcast.sources.tables import table_path
@@ -109,3 +111,62 @@ def test_commands_on_tables_publish_versions(run, raw, small_dir, tmp_path):
     }
     for table, command in commands.items():
         assert list(Path(run(*command, tmp_path / table)["published"], table).glob("*.parquet"))
+
+
+def test_a_named_file_is_written_whole_and_never_replaced(run, raw, tmp_path):
+    file = tmp_path / "named" / "output.csv"
+    command = ("predict-items", raw / "train_ratings.csv", raw / "val_ratings.csv", tmp_path)
+    summary = run(*command, "--single-file", "--csv", file)
+    (published,) = Path(summary["published"], "predictions").glob("*.csv")
+    assert "exists already" in run(*command, "--csv", file, status=1)
+    assert file.read_text() == published.read_text()
+    assert list(file.parent.glob("[!.]*")) == [file]
+
+
+def test_visits_may_come_as_an_object_a_list_or_a_string(spark, run, tmp_path):
+    shapes = {"object": {"Mon-1": 2}, "list": [{"at": 1}, None], "string": "é😀,", "empty": ""}
+    lines = "".join(json.dumps({"business_id": i, "time": t}) + "\n" for i, t in shapes.items())
+    for name in ("business.json", "checkin.json"):
+        (tmp_path / name).write_text(lines)
+    published = run("query", "steps.checkin_slots", tmp_path, tmp_path / "out")["published"]
+    slots = dict(spark.read.parquet(f"{published}/result").collect())
+    assert slots == {"object": 1, "list": 2, "string": 3, "empty": 0}
+
+
+def test_rating_files_may_have_any_name(spark, run, small_dir, tmp_path):
+    (tmp_path / "learn.txt").write_text("u,a,1\n")
+    (tmp_path / "judge.txt").write_text("u,b,2\n")
+    named = ("--ratings", tmp_path / "learn.txt", "--val-ratings", tmp_path / "judge.txt")
+    summary = run("query", "steps.ratings_without_headers", small_dir, tmp_path / "out", *named)
+    rows = spark.read.parquet(f"{summary['published']}/result").select("dataset", "business_id")
+    assert dict(rows.collect()) == {"train": "a", "val": "b"}
+    exported = run("export-matrices", small_dir, tmp_path / "matrices", *named)["published"]
+    assert spark.read.text(f"{exported}/train_matrix").isEmpty()
+    assert not linear_baseline(spark, small_dir).dropna().isEmpty()
+
+
+def test_features_and_model_settings_can_be_chosen(spark, run, small_dir, tmp_path):
+    train = ("train", small_dir, tmp_path)
+    network = ("--layers", "8,4", "--learning-rate", 0.01, "--epochs", 2)
+    run(*train, "--features", "f_variance", "f_index", *network)
+    saved = Predictor.load(spark, str(tmp_path))
+    assert saved.features.names[10:] == ("f_index", "f_variance")
+    assert saved.model.network.sizes == (12, 8, 4, 1)
+    run(*train, "--method", "boosted", "--trees", 2, "--depth", 1)
+    assert [tree.depth for tree in Predictor.load(spark, str(tmp_path)).model.trees.trees] == [1, 1]
+    assert "no setting n_trees" in run(*train, "--trees", 2, status=1)
+
+
+def test_reviews_become_rating_files_that_other_commands_read(run, tmp_path):
+    # Made-up reviews: three users of three businesses, and one who rated a fourth.
+    cells = [(user, business) for user in "uvw" for business in "123"] + [("x", "4")]
+    reviews = [
+        {"user_id": u, "business_id": b, "stars": int(b), "posted_at": f"2021-01-0{b} 12:00:00"}
+        for u, b in cells
+    ]
+    (tmp_path / "reviews.json").write_text("".join(json.dumps(each) + "\n" for each in reviews))
+    train, val, core = (tmp_path / name for name in ("train", "val", "core"))
+    run("split-reviews", tmp_path / "reviews.json", train, val)
+    run("extract-core", train, core, "--min-user", 2, "--min-business", 3)
+    summary = run("predict-items", core, val, tmp_path / "out", "--single-file")
+    assert sorted(data_lines(summary)) == [(user, "3", 1.5) for user in "uvw"]

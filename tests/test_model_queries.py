@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from starcast.features.profiles import BUSINESS_ONLY, FULL
+from starcast.features.profiles import BUSINESS_ONLY, EXTENDED, FULL
 from starcast.jobs.experiments import FEATURE_SETS
 from starcast.plans import (
     collaborative,
@@ -12,6 +12,8 @@ from starcast.plans import (
     experiments,
     features,
     features_sql,
+    history,
+    history_sql,
     matrices,
     matrices_sql,
     predictions,
@@ -35,6 +37,8 @@ QUERIES = {
     predictions.predict_ratings_business_only: 0,
     predictions.predict_ratings_boosted: 0,
     predictions.predict_ratings_boosted_business_only: 0,
+    predictions.predict_ratings_extended: 0,
+    history.backtest_by_year: 0,
     predictions.linear_baseline: 0,
     predictions.score_with_saved_model: 0,
     matrices.matrix_train_evaluate: 1,
@@ -150,6 +154,27 @@ def test_saved_models_predict_as_before(result, rows):
         assert rmse_of(after, scored["stars"]) <= limit * linear_rmse(*split(rows))
 
 
+def test_both_models_on_thirteen_features_rival_a_linear_fit(result, rows):
+    both = result(predictions.predict_ratings_extended)
+    yardstick = linear_rmse(*split(rows), EXTENDED)
+    for model, limit in {"dense_network": 1.10, "boosted_trees": 1.03}.items():
+        scored = beside_pairs(both[both["model"] == model], rows)
+        assert (np.isfinite(scored["prediction"]) == scored[list(FULL)].notna().all(axis=1)).all()
+        assert rmse_of(scored["prediction"], scored["stars"]) <= limit * yardstick
+
+
+def test_each_year_is_judged_by_the_years_before_it(result, medium_dir):
+    reviews = run_sql(medium_dir, history_sql.FEATURES_AS_OF).df()
+    years, stars = reviews["posted_at"].dt.year, reviews["stars"]
+    report = result(history.backtest_by_year).sort_values("test_year")
+    assert list(report["test_year"]) == sorted(set(years))[1:]
+    for year, n_train, n_test, mean_error, _ in report.itertuples(index=False):
+        train, test = stars[years < year], stars[years == year]
+        assert (n_train, n_test) == (len(train), len(test))
+        assert mean_error == pytest.approx(rmse_of(train.mean(), test))
+    assert report["rmse"].iloc[-1] < report["mean_rmse"].iloc[-1]
+
+
 def test_filling_gaps_scores_every_pair(result, rows):
     scored = beside_pairs(result(steps.mean_filled_tree_predictions), rows)
     assert np.isfinite(scored["prediction"]).all()
@@ -248,8 +273,11 @@ def test_the_network_learns_from_the_matrix(result, matrix_rows):
     assert error <= 1.10 * linear_rmse(train, test)
 
 
-def test_the_listed_weights_give_the_listed_predictions(result, matrix_rows):
-    test = split(matrix_rows)[1].merge(result(steps.network_test_predictions), how="outer")
+def test_the_listed_weights_predict_every_sound_line(result, matrix_rows, medium_dir):
+    lines = run_sql(medium_dir, matrices_sql.LOAD_FEATURE_MATRIX).df()
+    sound = lines.query("valid and dataset == 'test'")
+    test = sound.merge(result(steps.network_test_predictions), how="outer")
+    assert len(test.merge(matrix_rows.dropna())) == len(split(matrix_rows)[1]) < len(test)
     values = test[list(FULL)].to_numpy()
     for layer, cells in result(steps.network_weights).fillna({"input": -1}).groupby("layer"):
         table = cells.pivot(index="input", columns="unit", values="value").to_numpy()
