@@ -15,7 +15,7 @@ from starcast.jobs import evaluation, predict
 from starcast.operators.frames import stack
 from starcast.sources.ratings import PAIR
 from starcast.sources.site import Site
-from starcast.storage.scratch import materialize, scratch_path
+from starcast.storage.scratch import leaves_only_its_result, materialize, scratch_path
 from starcast.storage.versions import VersionedFolder
 
 
@@ -60,6 +60,7 @@ def item_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.with_ids(model.similarities, model.matrix)
 
 
+@leaves_only_its_result
 def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's twenty most similar businesses."""
     model = _item_model(Site(spark, data_dir))
@@ -86,6 +87,7 @@ def item_cf_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return _item_model(site).explain(site.ratings("val")).drop(*PAIR, "stars")
 
 
+@leaves_only_its_result
 def item_cf_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation error and coverage for four neighbourhood sizes and three overlap minimums."""
     site = Site(spark, data_dir)
@@ -97,18 +99,21 @@ def item_cf_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.suggest(_item_model(Site(spark, data_dir)))
 
 
+@leaves_only_its_result
 def top_n_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many businesses that users liked in validation stand in their `item_cf_top_n` lists."""
     held_out = Site(spark, data_dir).ratings("val")
     return suggestions.hit_rates(item_cf_top_n(spark, data_dir), held_out)
 
 
+@leaves_only_its_result
 def prediction_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many item-based predictions miss by under one star, by one to two and so on."""
     site = Site(spark, data_dir)
     return evaluation.error_bands(_item_model(site).predict(site.ratings("val")))
 
 
+@leaves_only_its_result
 def error_by_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cold-start cost: item-based error by the user's number of ratings and by fallback."""
     site = Site(spark, data_dir)
@@ -116,6 +121,7 @@ def error_by_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_by_history(model.predict(site.ratings("val")), model.matrix)
 
 
+@leaves_only_its_result
 def worst_predicted_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred businesses that add most to the item-based validation error."""
     site = Site(spark, data_dir)
@@ -123,12 +129,14 @@ def worst_predicted_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.worst_businesses(scored, businesses.names(site.table("business_profiles")))
 
 
+@leaves_only_its_result
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions from the global mean, the user's generosity and the business's quality."""
     site = Site(spark, data_dir)
     return AlternatingBiases().fit(_matrix(site)).predict(site.ratings("val").drop("stars"))
 
 
+@leaves_only_its_result
 def latent_factor_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions from ten learned factors per user and business, which are written to tables."""
     site = Site(spark, data_dir)

@@ -11,9 +11,10 @@ from starcast.jobs import experiments
 from starcast.models.boosted import BoostedTrees
 from starcast.plans.predictions import training_set
 from starcast.sources.site import Site
-from starcast.storage.scratch import scratch_path
+from starcast.storage.scratch import leaves_only_its_result, scratch_path
 
 
+@leaves_only_its_result
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the network, the trees and item-based filtering on the same validation ratings."""
     site, output = Site(spark, data_dir), scratch_path(spark, "comparison")
@@ -21,35 +22,41 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.read("ranking")
 
 
+@leaves_only_its_result
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of equal trees on two, ten and thirteen features."""
     output = scratch_path(spark, "feature-sets")
     return experiments.compare_feature_sets(Site(spark, data_dir), output).read("report")
 
 
+@leaves_only_its_result
 def boosted_error_by_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and validation error after each of fifty trees."""
     site, trees = Site(spark, data_dir), BoostedTrees(n_trees=50, max_depth=3)
     return experiments.error_by_tree_count(training_set(site), site.ratings("val"), trees)
 
 
+@leaves_only_its_result
 def boosted_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-fold error of twenty trees of depth 3, 5 and 7; the best depth is refitted."""
     training, output = training_set(Site(spark, data_dir)), scratch_path(spark, "cross-validation")
     return experiments.cross_validate_depth(training, output).read("report")
 
 
+@leaves_only_its_result
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What share of the trees' error reduction each of the ten features brings."""
     return experiments.feature_importance(training_set(Site(spark, data_dir)))
 
 
+@leaves_only_its_result
 def blend_trees_item_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted mix of the trees and item-based filtering for every validation pair."""
     site = Site(spark, data_dir)
     return experiments.blend(training_set(site), site.ratings("val"))
 
 
+@leaves_only_its_result
 def boosted_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten suggestions per user: item-based filtering proposes them and the trees order them."""
     site = Site(spark, data_dir)

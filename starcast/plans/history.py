@@ -10,7 +10,7 @@ from starcast.operators.frames import stack
 from starcast.sources.ratings import read_unordered_ratings
 from starcast.sources.site import Site
 from starcast.sources.tables import read_table, table_path
-from starcast.storage.scratch import scratch_path
+from starcast.storage.scratch import leaves_only_its_result, scratch_path
 
 
 def build_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,7 @@ def features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_history(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "tips"))
 
 
+@leaves_only_its_result
 def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of trees on each year's reviews, given only what was known before them."""
     output = scratch_path(spark, "backtest")

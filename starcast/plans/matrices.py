@@ -16,7 +16,7 @@ from starcast.models.network import Network
 from starcast.operators.frames import small_table, stack
 from starcast.sources.matrix import MATRIX_COLUMNS, align_labels, read_labels, read_matrix
 from starcast.sources.tables import table_path
-from starcast.storage.scratch import materialize, scratch_path
+from starcast.storage.scratch import leaves_only_its_result, materialize, scratch_path
 from starcast.storage.versions import VersionedFolder
 
 _DATASETS = ("train", "test")
@@ -70,12 +70,14 @@ def export_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("dataset", dict(zip(datasets, map_together(spark, read_back, datasets))))
 
 
+@leaves_only_its_result
 def matrix_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test error of the network after one epoch on the training matrix, beside the mean's."""
     output = scratch_path(spark, "matrix-network")
     return matrices.train_and_evaluate(spark, matrix_tables(data_dir), output).read("report")
 
 
+@leaves_only_its_result
 def dense_train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three epochs in one go, beside three with a stop and a restart after the first."""
     examples = MatrixExamples.read(spark, matrix_tables(data_dir))
@@ -90,6 +92,7 @@ def dense_train_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("run_name", {"straight": straight, "resumed": resumed})
 
 
+@leaves_only_its_result
 def dense_variant_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the network with and without a fourth hidden layer and a tenfold learning rate."""
     variants = [
@@ -109,6 +112,7 @@ def dense_forward_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(lines).select("row_no", "prediction")
 
 
+@leaves_only_its_result
 def dense_full_batch_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss after each of ten Adam steps over the whole training matrix, from `sine_network`."""
     aligned = matrix_tables(data_dir).aligned(spark, "train")

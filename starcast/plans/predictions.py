@@ -16,7 +16,7 @@ from starcast.models.training import TrainingSet
 from starcast.operators.frames import stack
 from starcast.sources.ratings import PAIR
 from starcast.sources.site import Site
-from starcast.storage.scratch import scratch_path
+from starcast.storage.scratch import leaves_only_its_result, scratch_path
 from starcast.storage.versions import VersionedFolder
 
 
@@ -74,6 +74,7 @@ def predict_ratings_extended(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("model", dict(zip(regressors, map_together(spark, run, regressors))))
 
 
+@leaves_only_its_result
 def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a least-squares fit on the ten features."""
     site = Site(spark, data_dir)
@@ -81,6 +82,7 @@ def linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("file_pos", *PAIR, "prediction")
 
 
+@leaves_only_its_result
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's and the trees' predictions before saving, and from the saved files alone."""
     site = Site(spark, data_dir)
@@ -98,6 +100,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("model", {"dense_network": network, "boosted_trees": trees})
 
 
+@leaves_only_its_result
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of four predictors that need no training."""
     return evaluation.baseline_errors(Site(spark, data_dir))

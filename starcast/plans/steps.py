@@ -25,7 +25,7 @@ from starcast.sources.matrix import MATRIX_COLUMNS, parse_matrix
 from starcast.sources.ratings import PAIR
 from starcast.sources.site import Site
 from starcast.sources.tables import read_table
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import leaves_only_its_result, materialize
 
 
 def ratings_without_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +134,7 @@ def profile_mean_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.agg(F.count(error()).alias("n"), rmse().alias("rmse"))
 
 
+@leaves_only_its_result
 def network_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's parameters after an epoch on the training matrix. A bias has no `input`."""
     aligned = matrix_tables(data_dir).aligned(spark, "train")
@@ -146,6 +147,7 @@ def network_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "layer int, input int, unit int, value double")
 
 
+@leaves_only_its_result
 def network_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """That network's prediction for each sound line of the test matrix; its stars, if known."""
     files = matrix_tables(data_dir)
@@ -155,6 +157,7 @@ def network_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_no", F.col("label").alias("stars"), "prediction")
 
 
+@leaves_only_its_result
 def tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight and size of each boosted tree, and the training error once it is added."""
     training = training_set(Site(spark, data_dir))
@@ -167,12 +170,14 @@ def tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+@leaves_only_its_result
 def mean_filled_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trees' prediction for every validation pair; means stand in for missing features."""
     site = Site(spark, data_dir)
     return training_set(site).fit(BoostedTrees()).score(site.ratings("val"), fill_missing=True)
 
 
+@leaves_only_its_result
 def item_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-based prediction for every validation pair, beside its true stars."""
     site = Site(spark, data_dir)

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,3 +100,13 @@ def materialize_result(
         rows = compute()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def leaves_only_its_result(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a query of many steps store its rows, and remove all its other scratch tables."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        return materialize_result(spark, partial(query, spark, *args, **kwargs), query.__name__)
+
+    return run

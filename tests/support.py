@@ -73,10 +73,9 @@ def lines_frame(spark, rows):
 def run_sql(data_dir, sql):
     """A query's result in DuckDB, over views of a folder's tables."""
     connection = duckdb.connect()
-    for table in TABLE_SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {table} AS FROM '{files}'")
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection.sql(sql)
 
 

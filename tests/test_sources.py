@@ -145,6 +145,8 @@ def test_bad_matrix_lines_shift_nothing_and_stop_a_strict_read(spark, tmp_path):
         (4, 7.0, 4.5, "ok"),
         (5, 9.0, None, "unpaired"),
     ]
+    bad_lines = aligned.selectExpr("coalesce(bad_line, bad_label_line)").dropna()
+    assert sorted(rows_of(bad_lines)) == [("3",), ("None",)]
     with pytest.raises(BadInputError, match="'row_no': 2"):
         read_matrix(spark, matrix_path, ["x", "y"], strict=True)
     with pytest.raises(BadInputError, match="differ in length"):

@@ -8,6 +8,9 @@ import pytest
 from starcast.concurrency import run_together
 from starcast.errors import ConcurrentWriteError, NothingPublishedError, StarcastError
 from starcast.storage.scratch import (
+    (,
+    leaves_only_its_result,
+)
     CHECKPOINT_SETTING,
     materialize,
     scratch_path,
@@ -75,3 +78,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty={}.get)
     with pytest.raises(StarcastError, match=CHECKPOINT_SETTING):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
+def test_a_query_can_leave_only_its_result(spark):
+    steps = []
+
+    @leaves_only_its_result
+    def doubled(spark, n):
+        steps.append(materialize(spark.range(n), "step"))
+        return steps[0].selectExpr("2 * id AS twice")
+
+    assert sorted(doubled(spark, 2).collect()) == [(0,), (2,)]
+    assert not Path(steps[0].inputFiles()[0].removeprefix("file:")).exists()
