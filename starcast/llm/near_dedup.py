@@ -6,7 +6,7 @@ pairs of a bucket are never listed, and none that could change a class is skippe
 1. Texts with equal shingles are represented by one of them.
 2. Each member of a bucket is compared with its pivot, the member that meets most others overall.
    This joins most of any large group with linear work.
-3. A bucket is decided if its other members are then in one class. From a large undecided one,
+3. A bucket is decided if its other members are then in one class. From an undecided one, the
    members go whose own shingles rule out every link. The rest is checked in tiles of bounded
    size, each of which returns only as many links as it takes to connect its classes.
 """
@@ -97,10 +97,9 @@ class NearDedup:
         classes = connected_components(verified)
 
         undecided = _undecided(_with_class(followers, classes))
-        is_large = F.col("bucket_load") > self.block_bytes
-        if not undecided.where(is_large).isEmpty():
-            linkable = self._linkable(undecided.where(is_large), with_text)
-            undecided = _undecided(undecided.where(~is_large).unionByName(linkable))
+        if undecided.isEmpty():
+            return classes
+        undecided = _undecided(self._linkable(undecided, with_text))
         tiles = self._tiles(undecided).join(with_text, "doc_id")
         tiles = tiles.select("class_id", "text", F.inline("tiles")).groupBy("bucket", "low", "high")
         links = tiles.applyInArrow(lambda tile: self._connect(tile), "a bigint, b bigint")
