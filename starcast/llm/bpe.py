@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of a corpus, with a vocabulary in the `tokenizers` format.
 
-A task cuts its texts at spaces, and encodes each distinct snippet once. The `tokenizers` package
+A task cuts its texts into snippets, and encodes each distinct one once. The `tokenizers` package
 only normalises the snippets and splits them into words, so that its Unicode tables apply. The
 merging is done by `pair_index`, for all words of the task together.
 """
@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
+from string import ascii_letters
 from typing import Any
 
 import numpy as np
@@ -28,6 +29,7 @@ from starcast.operators.frames import spread
 
 # How much text shares one pair index. More text repeats more of its words.
 INDEX_BYTES = 1 << 24
+_SNIPPETS_PER_BATCH = 1 << 16
 
 # The steps that treat a text as they treat its snippets, and the split patterns known to.
 _LOCAL_STEPS = {"Sequence", "NFC", "NFD", "Lowercase", "ByteLevel", "Replace", "Split"}
@@ -64,22 +66,40 @@ def _is_supported(spec: dict[str, Any]) -> bool:
         and not any(step.get("add_prefix_space") for step in steps)
         and not any(spec["model"].get(option) for option in model_options)
         and not any(token[option] for token in spec["added_tokens"] for option in token_options)
+        and not any(re.search(r"\s", token["content"]) for token in spec["added_tokens"])
         and (spec["decoder"] is None or spec["decoder"]["type"] == "ByteLevel")
     )
 
 
-def _snippets(column: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
-    """Cut texts before each space that a word follows; no token crosses such a cut.
+def _cut_tables(special_tokens: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each two bytes, whether a cut before them, and one between them, changes no token.
 
-    Returns the offsets of each text's snippets, and the snippets as indices of the distinct ones.
+    The first holds for a space or line end that a word follows, the second for an ASCII letter
+    and a sentence mark. Neither holds where a special token may be involved.
     """
-    contents = column.cast(pa.binary()).to_pylist()
-    offsets = arrays.offsets_of([len(content) for content in contents])
-    data = np.frombuffer(b"".join(contents), np.uint8)
-    opens_word = np.arange(256) > 0x20
-    opens_word[_WIDE_SPACE_LEADS] = False
+    before, between = np.zeros((2, 256, 256), bool)
+    before[list(b" \n"), 0x21:] = True
+    before[:, _WIDE_SPACE_LEADS] = False
+    between[np.ix_(list(ascii_letters.encode()), list(b".,;:!?"))] = True
+    for token in (list(token.encode()) for token in special_tokens):
+        before[:, token[0]] = between[token[:-1], token[1:]] = False
+    return before, between
+
+
+def _snippets(
+    column: pa.Array, before: np.ndarray, between: np.ndarray
+) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The offsets of each text's snippets, and the snippets as indices of the distinct ones."""
+    offsets = arrays.offsets_of(pc.binary_length(column).to_numpy())
+    data = np.frombuffer(b"".join(column.cast(pa.binary()).to_pylist()), np.uint8)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & opens_word[data[1:]]
+    for start in range(0, len(data) - 1, arrays.BLOCK_BYTES):
+        end = min(start + arrays.BLOCK_BYTES, len(data) - 1)
+        pairs = data[start:end].astype(np.intp) << 8 | data[start + 1 : end + 1]
+        is_cut[start:end] |= before.take(pairs)
+        is_cut[start + 1 : end + 1] |= between.take(pairs)
+    # What follows a text's last byte is another text, and says nothing about a cut.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     snippets = pa.LargeStringArray.from_buffers(
@@ -88,6 +108,35 @@ def _snippets(column: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     return np.searchsorted(cuts, offsets), snippets.dictionary_encode()
 
 
+@dataclass(frozen=True)
+class _Decoder:
+    """The bytes that each id stands for, and those that stand between two tokens."""
+
+    spellings: pa.Array
+    separator: bytes
+
+    def __call__(self, lists: pa.ListArray) -> pa.Array:
+        is_known = np.append(self.spellings.is_valid().to_numpy(zero_copy_only=False), False)
+        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+        parts = []
+        for rows in arrays.slices(lengths + 1, arrays.BLOCK_BYTES):
+            numbers = lists[rows].flatten().fill_null(-1).to_numpy()
+            known = is_known[numbers.clip(-1, len(self.spellings))]
+            offsets = arrays.offsets_of(known)[arrays.offsets_of(lengths[rows])]
+            tokens = arrays.to_lists(offsets, self.spellings.take(numbers[known]))
+            parts.append(pc.binary_join(tokens, self.separator))
+        return pa.concat_arrays(parts)
+
+
+def _packed(lists: pa.ListArray) -> pa.Array:
+    offsets, ids = arrays.from_lists(lists)
+    return pa.array([own.tobytes() for own in np.split(ids.astype("<u4"), offsets[1:-1])])
+
+
+def _as_text(spelled: Column) -> Column:
+    return F.make_valid_utf8(spelled.cast("string"))
+
+
 @dataclass(frozen=True)
 class _Encoder:
     """What a task needs to encode. `byte_ids` has a row for inner bytes and one for last bytes."""
@@ -98,12 +147,12 @@ class _Encoder:
     merges: Merges
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = Tokenizer.from_str(self.splitter_json)
+        splitter, cut_tables = Tokenizer.from_str(self.splitter_json), _cut_tables(self.special_ids)
         for block in arrays.blocks(batches, INDEX_BYTES):
-            text_offsets, snippets = _snippets(block["text"])
+            text_offsets, snippets = _snippets(block["text"], *cut_tables)
             offsets, tokens = self._encode_distinct(snippets.dictionary, splitter)
             lengths, indices = np.diff(offsets), snippets.indices.to_numpy()
-            for rows in arrays.slices(np.diff(text_offsets) + 1, arrays.BLOCK_BYTES):
+            for rows in arrays.slices(np.diff(text_offsets) + 1, _SNIPPETS_PER_BATCH):
                 bounds = text_offsets[rows.start : rows.stop + 1]
                 used = indices[bounds[0] : bounds[-1]]
                 ids = tokens[arrays.ranges(offsets[used], lengths[used])]
@@ -168,36 +217,41 @@ class BytePairCodec:
             id_: token.translate(to_bytes).encode("latin-1") if spec["decoder"] else token.encode()
             for token, id_ in vocab.items()
         } | {id_: token.encode() for token, id_ in special_ids.items()}
-        self._spellings = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
-        self._separator = b"" if spec["decoder"] else b" "
+        by_id = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
+        self._decoder = _Decoder(by_id, b"" if spec["decoder"] else b" ")
+
+    def encode(self, docs: DataFrame, forms: Sequence[str] = ("ids",)) -> DataFrame:
+        """Every row's `doc_id`, `n_tokens`, and its tokens in the wanted forms, without a shuffle.
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """The `doc_id` and token `ids` of every row, without a shuffle.
+        The form `ids` is a list, `packed` has them as little-endian unsigned 32-bit integers, and
+        `decoded` is the text that they decode to.
 
         Null and empty texts have no tokens, and texts of any length are encoded whole. Rows are
         independent, so null and repeated ids stay as they are. Other columns are ignored, and no
         rows give no rows.
         """
         encoder = self._encoder
-        return spread(texts(docs)).mapInArrow(
-            lambda batches: encoder(batches), "doc_id bigint, ids array<int>"
-        )
+        makers = {"ids": lambda lists: lists, "packed": _packed, "decoded": self._decoder}
+        wanted = {form: makers[form] for form in forms}
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in encoder(batches):
+                n_tokens = pc.list_value_length(batch["ids"]).cast(pa.int64())
+                made = {form: make(batch["ids"]) for form, make in wanted.items()}
+                yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, **made})
+
+        columns = "".join(f", {f} {'array<int>' if f == 'ids' else 'binary'}" for f in wanted)
+        rows = spread(texts(docs)).mapInArrow(run, f"doc_id bigint, n_tokens bigint{columns}")
+        if "decoded" in wanted:
+            rows = rows.withColumn("decoded", _as_text(F.col("decoded")))
+        return rows
 
     def decode(self, ids: Column | str) -> Column:
         """The text of a list of ids. A null list is empty; null and unknown ids are skipped."""
-        spellings, separator = self._spellings, self._separator
+        decoder = self._decoder
 
         @F.arrow_udf("binary")
         def spelled(lists: pa.Array) -> pa.Array:
-            is_known = np.append(spellings.is_valid().to_numpy(zero_copy_only=False), False)
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            parts = []
-            for rows in arrays.slices(lengths + 1, arrays.BLOCK_BYTES):
-                numbers = lists[rows].flatten().fill_null(-1).to_numpy()
-                known = is_known[numbers.clip(-1, len(spellings))]
-                offsets = arrays.offsets_of(known)[arrays.offsets_of(lengths[rows])]
-                tokens = arrays.to_lists(offsets, spellings.take(numbers[known]))
-                parts.append(pc.binary_join(tokens, separator))
-            return pa.concat_arrays(parts)
-
-        return F.make_valid_utf8(spelled(ids).cast("string"))
+            return decoder(lists)
+
+        return _as_text(spelled(ids))

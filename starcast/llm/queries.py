@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import from_lists
 from starcast.llm.bpe import BytePairCodec
 from starcast.llm.corpus import one_row_per_id, read_corpus, texts
 from starcast.llm.decontamination import Decontaminator
@@ -66,19 +62,12 @@ def word_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        offsets, ids = from_lists(lists)
-        own = (ids[start:end].astype("<u4") for start, end in pairwise(offsets.tolist()))
-        return pa.array([hashlib.sha256(each).hexdigest() for each in own], pa.string())
-
-    codec = word_codec()
-    return codec.encode(read_corpus(spark, data_dir)).select(
+    encoded = word_codec().encode(read_corpus(spark, data_dir), ["packed", "decoded"])
+    return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        "n_tokens",
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

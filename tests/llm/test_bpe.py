@@ -44,7 +44,7 @@ def test_odd_texts_match_the_tokenizers_package(spark, name):
     found = by_id(encoded.withColumn("decoded", codec.decode("ids")))
     for doc_id, text in enumerate(ODD_TEXTS):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert found[doc_id][1:] == (ids, tokenizer.decode(ids, skip_special_tokens=False))
+        assert found[doc_id][2:] == (ids, tokenizer.decode(ids, skip_special_tokens=False))
         assert name != "byte_bpe_50k.json" or found[doc_id].decoded == (text or "")
 
 
