@@ -7,16 +7,17 @@ texts are read whole, other columns may have any name, and no documents give no
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starcast.llm.corpus import read_corpus
 from starcast.llm.decontamination import Decontaminator
 from starcast.llm.exact_dedup import drop_exact_duplicates
 from starcast.llm.near_dedup import NearDedup
 from starcast.llm.queries import fit_toxicity, word_codec
+from starcast.session import build_session
 from starcast.storage.scratch import materialize_result, short_lived_shuffles
 
 
@@ -44,10 +45,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, token `ids`, `n_tokens`, and the text that the ids decode to."""
-    codec = word_codec()
-    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return codec.encode(docs).select("*", n_tokens, codec.decode("ids").alias("decoded"))
+    """Each document's `doc_id`, `n_tokens`, token `ids`, and the text `decoded` from them."""
+    return word_codec().encode(docs, ["ids", "decoded"])
 
 
 STAGES = [
@@ -66,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in STAGES:
             docs = materialize_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a corpus folder, and write the tokens to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder to create")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
