@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.sources.tables import table_path
+from starcast.storage.scratch import materialize
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -41,6 +42,16 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return named.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
 
 
+def bounded_sample(rows: DataFrame, n: int, *keys: str) -> DataFrame:
+    """The `n` rows with the smallest hash of their distinct keys, or all if there are no more.
+
+    A filter on the hash comes first, so the task that picks them sees only about twice as many.
+    """
+    rows, draw = materialize(rows, "population"), F.xxhash64(*keys)
+    share = (2 * n + 1000) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(n)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, one row per id and with all their columns, less those in `unwanted`."""
     kept = one_row_per_id(docs).alias("kept")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starcast.errors import BadInputError
 from starcast.llm.boosting import Forest, fit_calibration, fit_forest, threshold_for_precision
-from starcast.llm.corpus import one_row_per_id, texts
+from starcast.llm.corpus import bounded_sample, one_row_per_id, texts
 from starcast.llm.expressions import let, or_empty
 from starcast.llm.logistic import sigmoid
 from starcast.llm.pii_candidates import GENERATORS, propose_spans
@@ -93,18 +93,12 @@ class SpanBoosting:
             before, behind = F.col("start") - span["start"], span["end"] - F.col("end")
             return (before >= 0) & (behind >= 0) & (before + behind > 0)
 
+        candidates = propose_spans(annotated).join(annotated.select("doc_id", "spans"), "doc_id")
+        judged = candidates.where(~F.exists("spans", surrounds_this))
+        judged = judged.withColumn("answer", F.exists("spans", is_this).cast("int")).drop("spans")
         sample = (
-            propose_spans(annotated)
-            .join(annotated.select("doc_id", "spans"), "doc_id")
-            .where(~F.exists("spans", surrounds_this))
-            .orderBy(F.xxhash64("doc_id", "kind", "start"))
-            .limit(self.max_candidates)
-            .select(
-                "kind",
-                "features",
-                F.exists("spans", is_this).cast("int"),
-                F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0,
-            )
+            bounded_sample(judged, self.max_candidates, "doc_id", "kind", "start")
+            .select("kind", "features", "answer", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
             .collect()
         )
         if len({held_out for *_, held_out in sample}) < 2:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm import arrays
-from starcast.llm.corpus import one_row_per_id, text_or_empty, texts
+from starcast.llm.corpus import bounded_sample, one_row_per_id, text_or_empty, texts
 from starcast.llm.hashing import word_hashes
 from starcast.llm.logistic import Features, LogisticModel, fit_logistic
 from starcast.operators.frames import spread
@@ -174,13 +174,12 @@ class ClassifierChain:
         """The sampled documents' `labels`, with NaN for null, their `words`, `style` and `fold`."""
         answers = [F.max((F.col(name).cast("double") > 0).cast("double")) for name in categories]
         listed = F.array(*(F.coalesce(answer, F.lit(np.nan)) for answer in answers))
-        sample = (
+        known = (
             labels.groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
             .agg(listed.alias("labels"))
             .join(docs.select("doc_id"), "doc_id", "left_semi")
-            .orderBy(F.xxhash64("doc_id"))
-            .limit(self.max_examples)
         )
+        sample = bounded_sample(known, self.max_examples, "doc_id")
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in arrays.blocks(batches):

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starcast.llm.corpus import one_row_per_id, texts, without
+from starcast.llm.corpus import bounded_sample, one_row_per_id, texts, without
 from starcast.llm.hashing import is_not_space, word_hashes
 from tests.llm.support import documents
 
@@ -21,6 +21,12 @@ def test_an_id_names_one_document(spark):
     assert rest.columns == docs.columns and [row.doc_id for row in rest.collect()] == [1]
 
 
+def test_a_sample_is_the_rows_with_the_smallest_hashes(spark):
+    rows = spark.range(20_000)
+    assert bounded_sample(rows, 50, "id").collect() == rows.orderBy(F.xxhash64("id")).take(50)
+    assert bounded_sample(rows.limit(7), 50, "id").count() == 7
+
+
 def test_bytes_that_are_no_utf8_are_replaced(spark):
     # Deliberately corrupted text, made up for the test.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.expr("string(X'61FF') AS text"))
