@@ -31,7 +31,7 @@ from starcast.llm.hashing import span_hashes
 from starcast.llm.suffix_array import first_occurrences
 from starcast.operators.frames import spread, union_all
 from starcast.operators.salting import salted_lookup
-from starcast.storage.scratch import materialize, short_lived_shuffles
+from starcast.storage.scratch import materialize, materialize_result, short_lived_shuffles
 
 # A long run of one byte or word has one anchor throughout. This keeps its pieces short.
 MAX_WINDOWS_PER_PIECE = 128
@@ -107,12 +107,8 @@ class SubstringDedup:
         corpus = texts(one_row_per_id(docs)).select(
             "doc_id", F.lit(0).alias("start"), F.col("text").cast("binary").alias("data")
         )
-        with short_lived_shuffles(docs.sparkSession):
-            unique = materialize(_per_document(self._lone_pieces(corpus)), "unique-windows")
-            parts = self._balanced_pieces(corpus.join(unique, "doc_id", "left"))
-            firsts = [self._first_windows(pieces, n_bytes) for pieces, n_bytes in parts]
-            known = unique.select("doc_id", F.inline(_listed_spans()))
-            firsts = materialize(_per_document(union_all([known, *firsts])), "first-windows")
+        with short_lived_shuffles(spark := docs.sparkSession):
+            firsts = materialize_result(spark, partial(self._firsts, corpus), "first-windows")
         cut = corpus.join(firsts, "doc_id", "left").mapInArrow(self._cut_out_repeats, _RESULT)
         return cut.select("doc_id", "n_bytes", _listed_spans().alias("removed"), "kept")
 
@@ -120,6 +116,14 @@ class SubstringDedup:
     def _first_gram(self) -> int:
         return min(self.anchor_bytes, self.min_bytes)
 
+    def _firsts(self, corpus: DataFrame) -> DataFrame:
+        """For each document, the `starts` and `ends` of its spans of windows that come first."""
+        unique = materialize(_per_document(self._lone_pieces(corpus)), "unique-windows")
+        parts = self._balanced_pieces(corpus.join(unique, "doc_id", "left"))
+        firsts = [self._first_windows(pieces, n_bytes) for pieces, n_bytes in parts]
+        known = unique.select("doc_id", F.inline(_listed_spans()))
+        return _per_document(union_all([known, *firsts]))
+
     def _lone_pieces(self, corpus: DataFrame) -> DataFrame:
         """The spans of windows whose anchor occurs nowhere else."""
         cut = partial(self._cut_pieces, gram=self._first_gram, with_data=False)
