@@ -1,7 +1,6 @@
 """The commands, from raw files to published outputs."""
 
 import json
-import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq

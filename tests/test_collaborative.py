@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.collaborative import item_model, neighbours, similarity, suggestions
+from starcast.collaborative import item_model, similarity, suggestions
 from starcast.collaborative.biases import AlternatingBiases
 from starcast.collaborative.factors import LatentFactors
 from starcast.collaborative.item_model import ItemModel
