@@ -13,7 +13,7 @@ import io
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 from typing import ClassVar
 
 import numpy as np
@@ -114,9 +114,9 @@ class DenseRegressor:
     hidden_layers: tuple[int, ...] = (128, 64, 32)
     learning_rate: float = 0.001
     epochs: int = 1
-    batch_size: int = 32
-    steps_per_average: int = 512
-    first_shards: int = 2
+    batch_size: int = 16
+    steps_per_average: int = 1024
+    first_shards: int = 4
     max_shards: int = 8192
     seed: int = 42
 
@@ -157,38 +157,38 @@ class DenseRegressor:
         biases[-1] += means[-1]
         return n, TrainingState.start(Network.from_layers(list(zip(weights, biases))))
 
-    def periods(self, n: int) -> list[range]:
-        """The numbers of the shards in each period of an epoch over `n` examples."""
-        remaining = range(math.ceil(n / (self.batch_size * self.steps_per_average)))
-        periods, width = [], self.first_shards
-        while remaining:
-            periods.append(remaining[:width])
-            remaining, width = remaining[width:], min(4 * width, self.max_shards)
-        return periods
+    def schedule(self, n: int) -> list[int]:
+        """The number of shards in each period of an epoch over `n` examples."""
+        widths, width = [], self.first_shards
+        while n > 0:
+            widths.append(width)
+            n -= width * self.batch_size * self.steps_per_average
+            width = min(4 * width, self.max_shards)
+        return widths
 
     def train_epoch(
         self, state: TrainingState, examples: DataFrame, features: Sequence[str], n: int
     ) -> TrainingState:
         """Train once on each of the `n` examples, in an order that the seed and the state fix."""
-        periods = self.periods(n)
+        widths = self.schedule(n)
         draw = F.xxhash64(F.lit(self.seed), F.lit(state.examples_seen), "file_pos")
-        shard = F.floor(F.pmod("draw", F.lit(n)) / (self.batch_size * self.steps_per_average))
-        growing = [shards for shards in periods[:-1] if len(shards) < self.max_shards]
-        at_full_width = F.greatest(shard - sum(map(len, growing)), F.lit(0))
-        passed = ((shard >= shards.stop).cast("int") for shards in growing)
-        period = sum(passed, F.floor(at_full_width / self.max_shards))
+        place = F.pmod("draw", F.lit(n))
+        filled = place / (self.batch_size * self.steps_per_average)
+        growing = [width for width in widths if width < self.max_shards]
+        passed = ((filled >= shards).cast("int") for shards in accumulate(growing))
+        period = sum(passed, F.floor(F.greatest(filled - sum(growing), F.lit(0)) / self.max_shards))
         dealt = examples.select(*features, LABEL, draw.alias("draw")).withColumn("period", period)
         with short_lived_scratch(examples.sparkSession):
-            if len(periods) > MAX_SCANNING_PERIODS:
+            if len(widths) > MAX_SCANNING_PERIODS:
                 dealt = materialize(dealt.repartitionByRange("period", "draw"), "epoch", "period")
-            for number, shards in enumerate(periods):
+            for number, shards in enumerate(widths):
                 rows = (
                     dealt.where(F.col("period") == number)
-                    .repartitionById(len(shards), (shard - shards.start).cast("int"))
+                    .repartitionById(shards, (place % shards).cast("int"))
                     .sortWithinPartitions("draw")
                     .select(*features, LABEL)
                 )
-                state = _train_period(state, rows, len(shards), self.batch_size, self.learning_rate)
+                state = _train_period(state, rows, shards, self.batch_size, self.learning_rate)
         return state
 
 

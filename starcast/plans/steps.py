@@ -119,7 +119,7 @@ def keyed_test_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: number_rows(Site(spark, data_dir).ratings("val")),
         lambda: matrix_tables(data_dir).matrix(spark, "test"),
     )
-    return align_by_position(pairs.select("row_no", *PAIR), matrix.drop("file_pos"))
+    return align_by_position(pairs.select("row_no", *PAIR), matrix.drop("file_pos", "bad_line"))
 
 
 def pairs_with_profile_stars(spark: SparkSession, data_dir: str) -> DataFrame:

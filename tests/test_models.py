@@ -78,7 +78,7 @@ def test_given_weights_are_applied_and_a_null_feature_gives_null(spark):
 
 
 def test_one_shard_is_plain_mini_batch_adam(spark):
-    regressor = DenseRegressor((6, 4), batch_size=8)
+    regressor = DenseRegressor((6, 4), batch_size=8, first_shards=1)
     examples = examples_of(spark)
     _, start = regressor.start(examples, FEATURES)
     drawn = examples.orderBy(F.xxhash64(F.lit(regressor.seed), F.lit(0), "file_pos"))
@@ -111,7 +111,7 @@ def test_giving_each_period_a_folder_changes_no_weight(spark, monkeypatch):
     regressor = DenseRegressor(
         (4,), batch_size=5, steps_per_average=5, first_shards=1, max_shards=3
     )
-    assert list(map(len, regressor.periods(len(X)))) == [1, 3, 3, 3, 2]
+    assert regressor.schedule(len(X)) == [1, 3, 3, 3, 3]
     n, start = regressor.start(examples_of(spark), FEATURES)
     with_folders = regressor.train_epoch(start, examples_of(spark), FEATURES, n)
     monkeypatch.setattr(dense, "MAX_SCANNING_PERIODS", 5)
@@ -121,9 +121,9 @@ def test_giving_each_period_a_folder_changes_no_weight(spark, monkeypatch):
 
 
 def test_more_examples_only_lengthen_the_schedule():
-    small, large = (DenseRegressor().periods(n) for n in (10**6, 10**11))
-    assert small[:-1] == large[: len(small) - 1]
-    assert max(map(len, large)) == DenseRegressor().max_shards
+    small, large = (DenseRegressor().schedule(n) for n in (10**6, 10**11))
+    assert small == large[: len(small)]
+    assert max(large) == DenseRegressor().max_shards
 
 
 def test_one_epoch_learns_from_a_feature_that_an_outlier_has_squeezed(spark):
