@@ -19,8 +19,7 @@ from starcast.llm import arrays
 from starcast.llm.corpus import bounded_sample, one_row_per_id, text_or_empty, texts
 from starcast.llm.hashing import word_hashes
 from starcast.llm.logistic import Features, LogisticModel, fit_logistic
-from starcast.operators.frames import spread
-from starcast.operators.keyed import top_per_key
+from starcast.operators.frames import spread, union_all
 from starcast.storage.scratch import materialize
 
 REJECT_FROM = 0.5
@@ -225,9 +224,12 @@ class ClassifierChain:
             .select("word", F.inline("candidates"))
             .where(F.col("evidence") >= MIN_LIKELIHOOD_RATIO)
         )
-        order = [F.desc("evidence"), F.col("word")]
-        best = top_per_key(scored, ["category"], order, self.markers_per_category)
-        words, categories, ratios, _ = (column.to_numpy() for column in best.toArrow().columns)
+        scored, order = materialize(scored, "markers"), [F.desc("evidence"), "word"]
+        best = union_all(
+            scored.where(F.col("category") == i).orderBy(order).limit(self.markers_per_category)
+            for i in range(n_categories)
+        )
+        words, categories, ratios = (column.to_numpy() for column in best.toArrow().columns)
         markers, places = np.unique(words, return_inverse=True)
         table = np.full((n_categories, len(markers)), MIN_LIKELIHOOD_RATIO)
         table[categories, places] = ratios
