@@ -61,6 +61,14 @@ def test_suggestions(model):
     assert_same_rows(rows_of(suggestions.suggest(model)), [("u", 1, "a", U_ON_A, 2)])
 
 
+def test_hit_rates(spark, model):
+    """Of two users who like something, `u` finds one of two liked businesses, in first place."""
+    held_out = [("u", "a", 4.0), ("u", "a", 5.0), ("u", "c", 5.0), ("v", "a", 5.0), ("w", "a", 3.0)]
+    lists = suggestions.suggest(model)
+    rates = suggestions.hit_rates(lists, ratings_frame(spark, held_out), cutoffs=[1, 5])
+    assert_same_rows(rows_of(rates), [(1, 2, 1, 0.5, 0.5, 0.25), (5, 2, 1, 0.5, 0.1, 0.25)])
+
+
 def test_a_tie_at_the_twentieth_neighbour_goes_to_the_smaller_id(spark):
     """All similarities are 1. The kept neighbours' means are 2.5, and `u` gave each 1.5 more."""
     alike = [f"n{i:02d}" for i in range(21)]
