@@ -29,11 +29,12 @@ from starcast.llm.hashing import GOLDEN, mix
 from starcast.llm.shingles import TOLERANCE, Shingles
 from starcast.operators.frames import spread
 from starcast.operators.keyed import lookup
-from starcast.operators.salting import salted_lookup
-from starcast.storage.scratch import materialize, short_lived_shuffles
+from starcast.operators.salting import HotKeys, salted_lookup
+from starcast.storage.scratch import materialize, materialize_result, short_lived_shuffles
 
 # A text loads a tile with at least this many bytes, which also bounds the texts in a tile.
 MIN_LOAD = 2048
+TILES_PER_SALT = 64
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,9 @@ class NearDedup:
                 F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
             )
             distinct = materialize(distinct, "distinct-sketches")
-            found = self._link(_candidates(distinct, corpus))
+            found = materialize_result(
+                docs.sparkSession, lambda: self._link(_candidates(distinct, corpus)), "links"
+            )
             by_content = _with_class(distinct, found).select("content", "class_id")
             by_content = materialize(by_content, "near-classes")
         kept = (F.col("doc_id") == F.col("class_id")).alias("kept")
@@ -100,9 +103,7 @@ class NearDedup:
         if undecided.isEmpty():
             return classes
         undecided = _undecided(self._linkable(undecided, with_text))
-        tiles = self._tiles(undecided).join(with_text, "doc_id")
-        tiles = tiles.select("class_id", "text", F.inline("tiles")).groupBy("bucket", "low", "high")
-        links = tiles.applyInArrow(lambda tile: self._connect(tile), "a bigint, b bigint")
+        links = self._tiles(undecided, with_text).mapInArrow(self._connect, "a bigint, b bigint")
         links = materialize(links, "tile-links")
         return classes if links.isEmpty() else connected_components(classes.union(links))
 
@@ -138,23 +139,31 @@ class NearDedup:
         theirs = F.least(theirs, F.lit(1.0))
         bound = F.try_divide(mine * theirs, mine + theirs - mine * theirs)
         judged = salted_lookup(sized, materialize(partners, "partners"), "bucket")
-        return judged.where(bound >= self.threshold - TOLERANCE).select(members.columns)
+        linkable = judged.where(bound >= self.threshold - TOLERANCE)
+        return materialize(linkable.select(members.columns), "linkable-members")
+
+    def _tiles(self, members: DataFrame, with_text: DataFrame) -> DataFrame:
+        """The `members` of every two blocks of a bucket, but for two blocks of its main class.
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Each document's tiles. Two members of a bucket meet unless both are in its main class."""
+        A block is shuffled once, and one outside the main class once more for each salt.
+        """
         n_open = F.ceil((F.col("bucket_load") - F.col("main_load")) / self.block_bytes)
         n_main = F.ceil(F.col("main_load") / self.block_bytes)
         in_main, draw = F.col("class_id") == F.col("main_class"), F.xxhash64("doc_id")
         block = F.when(in_main, n_open + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_open))
-        partners = F.sequence(F.lit(0), F.when(in_main, n_open).otherwise(n_open + n_main) - 1)
-        low, high = F.least("block", "partner"), F.greatest("block", "partner")
-        tiles = F.collect_list(F.struct("bucket", low.alias("low"), high.alias("high")))
-        return (
-            members.select("*", block.alias("block"), F.explode(partners).alias("partner"))
-            .where("block != partner")
-            .groupBy("doc_id")
-            .agg(F.first("class_id").alias("class_id"), tiles.alias("tiles"))
+        blocks = (
+            members.join(with_text, "doc_id")
+            .groupBy("bucket", block.alias("block"), n_open.alias("n_open"))
+            .agg(F.collect_list(F.struct("class_id", "text")).alias("members"))
         )
+        blocks = materialize(blocks, "blocks")
+        partners = blocks.where("block < n_open").drop("n_open").toDF("bucket", "partner", "others")
+        tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # More salts than blocks or tasks would only repeat the partners in vain.
+        work = F.least(F.sum("n_open"), F.least(F.count("*"), F.lit(tasks)) * TILES_PER_SALT)
+        hot = HotKeys.find(blocks, ["bucket"], work, TILES_PER_SALT)
+        tiles = hot.join(blocks, partners, ["bucket"], "inner", ["block"]).where("partner < block")
+        return tiles.select(F.concat("members", "others").alias("members"))
 
     def _sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each text's digest of its weighted shingles, and the bucket of each of its bands."""
@@ -192,11 +201,15 @@ class NearDedup:
             found = np.array([shingles.similarity(i, n + i) for i in range(n)])
             yield block.select(["doc_id", "pivot"]).filter(found >= self.threshold - TOLERANCE)
 
-    def _connect(self, tile: pa.Table) -> pa.Table:
-        """The links between the classes of one tile."""
-        shingles = Shingles.of(tile["text"].to_pylist(), self.shingle_words)
-        links = list(shingles.joining_links(tile["class_id"].to_numpy(), self.threshold))
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+    def _connect(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The links between the classes of each tile."""
+        for batch in batches:
+            links = set()
+            for classes, contents in (tile.values.flatten() for tile in batch["members"]):
+                shingles = Shingles.of(contents.to_pylist(), self.shingle_words)
+                links.update(shingles.joining_links(classes.to_numpy(), self.threshold))
+            ends = np.array(sorted(links), np.int64).reshape(-1, 2)
+            yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
 
 
 def _candidates(sketches: DataFrame, corpus: DataFrame) -> DataFrame:

@@ -102,8 +102,9 @@ def test_crowded_buckets_lose_no_link(spark):
 
 
 def test_large_groups_and_shared_boilerplate_reach_no_tile(spark, monkeypatch):
-    def refuse(self, tile):
-        raise AssertionError("a tile was compared")
+    def refuse(self, batches):
+        assert not sum(map(len, batches)), "a tile was compared"
+        yield from ()
 
     monkeypatch.setattr(NearDedup, "_connect", refuse)
     copies = [edited(words(200, 0), {i % 200}, i) for i in range(1500)]
@@ -114,7 +115,8 @@ def test_large_groups_and_shared_boilerplate_reach_no_tile(spark, monkeypatch):
 
 def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
     long, fourteen = words(100_000, 0), words(14, 1)
-    texts = [None, "", " \n", "one two", "ONE  two", "two one", " ".join(long), edited(long, {5}, 0)]
+    texts = [None, "", " \n", "one two", "ONE  two", "two one"]
+    texts += [" ".join(long), edited(long, {5}, 0)]
     texts += [" ".join(fourteen), " ".join(fourteen[:12]), " ".join(fourteen[3:])]
     texts += ["spam " * 900 + prose(20, seed) for seed in (2, 3)]
     docs = documents(spark, [*enumerate(texts), (3, "one two"), (None, "no id")])
