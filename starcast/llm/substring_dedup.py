@@ -26,16 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm import arrays
+from starcast.llm.anchors import anchored_runs
 from starcast.llm.corpus import one_row_per_id, texts
-from starcast.llm.hashing import span_hashes
 from starcast.llm.suffix_array import first_occurrences
 from starcast.operators.frames import spread, union_all
 from starcast.operators.salting import salted_lookup
 from starcast.storage.scratch import materialize, materialize_result, short_lived_shuffles
 
-# A long run of one byte or word has one anchor throughout. This keeps its pieces short.
-MAX_WINDOWS_PER_PIECE = 128
-
 _PIECES = "anchor bigint, doc_id bigint, start int, end int, periodic boolean"
 _SPANS = "doc_id bigint, start int, end int"
 _RESULT = "doc_id bigint, n_bytes bigint, starts array<int>, ends array<int>, kept binary"
@@ -46,11 +43,10 @@ Stretch = tuple[int, int, bytes]
 
 def _gaps(row: dict[str, pa.Scalar], n_windows: int) -> tuple[np.ndarray, np.ndarray]:
     """The spans of windows outside the disjoint spans that a row lists in `starts` and `ends`."""
-    listed = "starts" in row and row["starts"].is_valid
-    gap_starts = np.append(0, np.sort(row["ends"].values.to_numpy())) if listed else np.array([0])
-    gap_ends = np.full(len(gap_starts), n_windows)
-    if listed:
-        gap_ends[:-1] = np.sort(row["starts"].values.to_numpy())
+    gap_starts, gap_ends = np.array([0]), np.array([n_windows])
+    if "starts" in row and row["starts"].is_valid:
+        gap_starts = np.append(gap_starts, np.sort(row["ends"].values.to_numpy()))
+        gap_ends = np.append(np.sort(row["starts"].values.to_numpy()), gap_ends)
     return gap_starts[gap_starts < gap_ends], gap_ends[gap_starts < gap_ends]
 
 
@@ -59,14 +55,6 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict[str, pa.Scalar]]:
     return (dict(zip(names, values)) for values in zip(*batch.columns))
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _listed_spans() -> Column:
     """The lists `starts` and `ends` of disjoint spans, as one rising list of `start` and `end`."""
     return F.arrays_zip(F.sort_array("starts").alias("start"), F.sort_array("ends").alias("end"))
@@ -191,41 +179,21 @@ class SubstringDedup:
         self, batches: Iterator[pa.RecordBatch], gram: int, with_data: bool
     ) -> Iterator[pa.RecordBatch]:
         """Cut rows into runs of windows with one anchor; `start` and `end` count windows."""
-        tail = self.min_bytes - 1
         for stretches in self._stretches(batches):
             doc_ids, origins, contents = zip(*stretches)
-            offsets = arrays.offsets_of([len(content) for content in contents])
-            data = np.frombuffer(b"".join(contents), np.uint8)
-            grams = span_hashes(data, slice(None, -gram), slice(gram, None))
-            anchors = _sliding_minimum(grams, self.min_bytes - gram + 1)
-
-            is_border = np.zeros(len(data) + 1, bool)
-            is_border[1 : len(anchors)] = anchors[1:] != anchors[:-1]
-            is_border[offsets] = is_border[offsets[1:] - tail] = True
-            borders = np.flatnonzero(is_border)
-            for run in np.flatnonzero(np.diff(borders) > MAX_WINDOWS_PER_PIECE):
-                is_border[borders[run] : borders[run + 1] : MAX_WINDOWS_PER_PIECE] = True
-            borders = np.flatnonzero(is_border)
-
-            # Two windows of a piece can be equal only if its anchor slides out and yet remains.
-            outlived = (grams[: len(anchors)] == anchors) & ~is_border[1 : len(anchors) + 1]
-            periodic = np.diff(np.searchsorted(np.flatnonzero(outlived), borders)) > 0
-
-            owner = np.searchsorted(offsets, borders[:-1], side="right") - 1
-            whole = borders[1:] <= offsets[owner + 1] - tail
-            starts, ends, owner = borders[:-1][whole], borders[1:][whole], owner[whole]
-            shift = (np.array(origins) - offsets[:-1])[owner]
+            offsets, data = arrays.offsets_of(list(map(len, contents))), b"".join(contents)
+            runs = anchored_runs(offsets, np.frombuffer(data, np.uint8), self.min_bytes, gram)
+            shift = (np.array(origins) - offsets[:-1])[runs.owners]
             columns = {
-                "anchor": anchors[starts].view(np.int64),
-                "doc_id": np.array(doc_ids, np.int64)[owner],
-                "start": (starts + shift).astype(np.int32),
-                "end": (ends + shift).astype(np.int32),
-                "periodic": periodic[whole],
+                "anchor": runs.anchors,
+                "doc_id": np.array(doc_ids, np.int64)[runs.owners],
+                "start": (runs.starts + shift).astype(np.int32),
+                "end": (runs.ends + shift).astype(np.int32),
+                "periodic": runs.periodic,
             }
             if with_data:
-                content = data.tobytes()
-                spans = zip(starts.tolist(), (ends + tail).tolist())
-                columns["data"] = pa.array([content[start:end] for start, end in spans])
+                spans = zip(runs.starts.tolist(), (runs.ends + self.min_bytes - 1).tolist())
+                columns["data"] = pa.array([data[start:end] for start, end in spans])
             yield pa.record_batch(columns)
 
     def _sort_block(self, pieces: pa.Table) -> pa.Table:

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from starcast.llm import queries, substring_dedup, suffix_array
+from starcast.llm.anchors import anchored_runs
 from starcast.llm.substring_dedup import SubstringDedup
 from tests.llm.support import by_id, documents, prose, read_texts
 
@@ -47,6 +48,21 @@ def test_suffixes_are_sorted_to_the_wanted_depth(parts, depth):
     assert [data[i : i + depth] for i in order] == sorted(data[i : i + depth] for i in order)
 
 
+@given(
+    st.lists(st.sampled_from([b"a", b"b", b"abc" * 5, b"ab" * 70]), max_size=12),
+    st.integers(1, 9),
+)
+def test_runs_cover_all_windows_and_a_lone_one_repeats_none(parts, gram):
+    data = b"".join(parts).ljust(9)
+    runs = anchored_runs(np.array([0, len(data)]), np.frombuffer(data, np.uint8), 9, gram)
+    windows = [data[i : i + 9] for i in range(len(data) - 8)]
+    assert [0, *runs.ends] == [*runs.starts, len(windows)]
+    assert len(set(zip(windows, runs.anchors.repeat(runs.ends - runs.starts)))) == len(set(windows))
+    for _, start, end, anchor, periodic in zip(*runs):
+        if not periodic and (runs.anchors == anchor).sum() == 1:
+            assert all(windows.count(window) == 1 for window in windows[start:end])
+
+
 def test_query_matches_brute_force(spark, medium_dir):
     texts = read_texts(medium_dir)
     found = by_id(queries.repeated_substrings(spark, medium_dir))
