@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-from starcast.llm.arrays import offsets_of
+from starcast.llm.arrays import BLOCK_BYTES, offsets_of, slices
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -54,7 +54,7 @@ def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def classify(points: np.ndarray, test: CharacterTest) -> np.ndarray:
     """Apply a test such as `np.strings.isalpha` to code points, through a table."""
-    return test(np.arange(points.max(initial=0) + 1, dtype="<u4").view("<U1")).take(points)
+    return test(np.arange(points.max(initial=0) + 1, dtype="<u4").view("<U1"))[points]
 
 
 def is_not_space(characters: np.ndarray) -> np.ndarray:
@@ -77,4 +77,8 @@ def word_hashes(
     ends = np.flatnonzero(border & inside[:-1]) + 1
     if stem:
         ends = np.minimum(ends, starts + stem)
-    return np.searchsorted(starts, offsets), mix(span_hashes(points + 1, starts, ends))
+    hashes = np.zeros(len(starts), np.uint64)
+    for part in slices(np.diff(starts, append=len(points)), BLOCK_BYTES):
+        first, last = starts[part.start], ends[part.stop - 1]
+        hashes[part] = span_hashes(points[first:last] + 1, starts[part] - first, ends[part] - first)
+    return np.searchsorted(starts, offsets), mix(hashes)

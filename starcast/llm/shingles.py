@@ -18,6 +18,31 @@ from starcast.llm.hashing import GOLDEN, gram_hashes, is_not_space, mix, word_ha
 # Lets a similarity that equals the threshold pass, however its sum was rounded.
 TOLERANCE = 1e-9
 _COLUMNS_PER_PRODUCT = 2048
+_SHINGLES_PER_RACE = 1 << 16
+
+
+def _race(
+    texts: np.ndarray,
+    seeds: np.ndarray,
+    rates: np.ndarray,
+    earliest: np.ndarray,
+    winners: np.ndarray,
+) -> None:
+    """Draw the arrivals of some shingles, and enter those that come first in their text's slots."""
+    n_slots, clocks, drawn = earliest.shape[1], np.zeros(len(seeds)), 0
+    while len(seeds):
+        # Short texts need hundreds of arrivals per shingle, so each pass draws more at once.
+        draws = np.arange(drawn + 1, drawn + drawn // 2 + 2, dtype=np.uint64)
+        bits = mix(seeds + draws[:, None] * GOLDEN).view(np.int64)
+        uniform = ((bits & (2**40 - 1)) + 0.5) / 2**40
+        times = clocks - np.cumsum(np.log(uniform), axis=0) / rates
+        slots = texts * n_slots + ((bits >> 40 & (2**24 - 1)) * n_slots >> 24)
+        np.minimum.at(earliest.ravel(), slots.ravel(), times.ravel())
+        won = earliest.take(slots) == times
+        winners.put(slots[won], np.broadcast_to(seeds, slots.shape)[won])
+        alive = times[-1] < earliest.max(1)[texts]
+        texts, seeds, rates, clocks = texts[alive], seeds[alive], rates[alive], times[-1][alive]
+        drawn += len(draws)
 
 
 @dataclass(frozen=True)
@@ -65,24 +90,13 @@ class Shingles:
         random slot, which keeps the shingle that came first. A shingle stops drawing once its
         clock has passed the latest of its text's slots, as it can win no more.
         """
-        earliest = np.full(len(self) * n_slots, np.inf)
-        winners = np.zeros(len(earliest), np.uint64)
-        texts, seeds, rates = arrays.owners(self.offsets), self.hashes, self.weights
-        clocks, drawn = np.zeros(len(seeds)), 0
-        while len(seeds):
-            # Short texts need hundreds of arrivals per shingle, so each pass draws more at once.
-            draws = np.arange(drawn + 1, drawn + drawn // 2 + 2, dtype=np.uint64)
-            bits = mix(seeds + draws[:, None] * GOLDEN).view(np.int64)
-            uniform = ((bits & (2**40 - 1)) + 0.5) / 2**40
-            times = clocks - np.cumsum(np.log(uniform), axis=0) / rates
-            slots = texts * n_slots + ((bits >> 40 & (2**24 - 1)) * n_slots >> 24)
-            np.minimum.at(earliest, slots.ravel(), times.ravel())
-            won = earliest[slots] == times
-            winners[slots[won]] = np.broadcast_to(seeds, slots.shape)[won]
-            alive = times[-1] < earliest.reshape(-1, n_slots).max(1)[texts]
-            texts, seeds, rates, clocks = texts[alive], seeds[alive], rates[alive], times[-1][alive]
-            drawn += len(draws)
-        return winners.reshape(-1, n_slots)
+        earliest = np.full((len(self), n_slots), np.inf)
+        winners = np.zeros(earliest.shape, np.uint64)
+        owners = arrays.owners(self.offsets)
+        for first in range(0, len(owners), _SHINGLES_PER_RACE):
+            part = slice(first, first + _SHINGLES_PER_RACE)
+            _race(owners[part], self.hashes[part], self.weights[part], earliest, winners)
+        return winners
 
     def similarity(self, one: int, other: int) -> float:
         """The sum over common shingles i of `1 / sum_j max(a_j / a_i, b_j / b_i)`.
