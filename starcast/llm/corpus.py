@@ -6,11 +6,13 @@ so, which lets the others have any name.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.sources.tables import table_path
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import materialize, materialize_result
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -52,8 +54,11 @@ def bounded_sample(rows: DataFrame, n: int, *keys: str) -> DataFrame:
     return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw).limit(n)
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, one row per id and with all their columns, less those in `unwanted`."""
-    kept = one_row_per_id(docs).alias("kept")
-    ids = unwanted.select("doc_id").alias("unwanted")
-    return kept.join(ids, F.col("kept.doc_id") == F.col("unwanted.doc_id"), "left_anti")
+def without(docs: DataFrame, find_unwanted: Callable[[], DataFrame]) -> DataFrame:
+    """The documents, one row per id and with all their columns, less those that a search finds.
+
+    Only the found ids are kept of the search. Their true size decides how they are joined.
+    """
+    ids = materialize_result(docs.sparkSession, lambda: find_unwanted().select("doc_id"), "ids")
+    rows = one_row_per_id(docs)
+    return rows.join(ids, rows["doc_id"] == ids["doc_id"], "left_anti")

@@ -112,7 +112,7 @@ class Decontaminator:
 
     def drop_contaminated(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """The documents that match no item, with all their columns."""
-        return without(docs, materialize(self.matches(docs, benchmark).select("doc_id"), "leaks"))
+        return without(docs, lambda: self.matches(docs, benchmark))
 
     def _needed(self, n_words: int) -> float:
         """The alignment score at which an item of this length matches."""

@@ -105,4 +105,4 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that `exact_duplicates` keeps, with all their columns."""
-    return without(docs, materialize(exact_duplicates(docs).where(~F.col("kept")), "copies"))
+    return without(docs, lambda: exact_duplicates(docs).where("NOT kept"))

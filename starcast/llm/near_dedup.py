@@ -79,7 +79,7 @@ class NearDedup:
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """The kept document of each class, with all its columns."""
-        return without(docs, materialize(self.classes(docs).where(~F.col("kept")), "near-copies"))
+        return without(docs, lambda: self.classes(docs).where("NOT kept"))
 
     def _link(self, candidates: DataFrame) -> DataFrame:
         """The `class_id` of each candidate that is linked to a smaller one."""

@@ -21,6 +21,7 @@ from starcast.llm.logistic import sigmoid
 from starcast.llm.pii_candidates import GENERATORS, propose_spans
 from starcast.operators.frames import with_columns_once
 from starcast.operators.keyed import lookup
+from starcast.storage.scratch import short_lived_scratch
 
 _EARLIER_ROWS = Window.unboundedPreceding, -1
 
@@ -96,11 +97,10 @@ class SpanBoosting:
         candidates = propose_spans(annotated).join(annotated.select("doc_id", "spans"), "doc_id")
         judged = candidates.where(~F.exists("spans", surrounds_this))
         judged = judged.withColumn("answer", F.exists("spans", is_this).cast("int")).drop("spans")
-        sample = (
-            bounded_sample(judged, self.max_candidates, "doc_id", "kind", "start")
-            .select("kind", "features", "answer", F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
-            .collect()
-        )
+        is_held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
+        with short_lived_scratch(annotated.sparkSession):
+            drawn = bounded_sample(judged, self.max_candidates, "doc_id", "kind", "start")
+            sample = drawn.select("kind", "features", "answer", is_held_out).collect()
         if len({held_out for *_, held_out in sample}) < 2:
             raise BadInputError("there are too few annotated candidates to learn from")
         kinds, x, answers, held_out = map(np.array, zip(*sample))

@@ -17,7 +17,7 @@ def test_an_id_names_one_document(spark):
     unique = one_row_per_id(docs)
     assert unique.columns == docs.columns
     assert sorted(map(tuple, texts(unique).collect())) == [(1, "b"), (2, "")]
-    rest = without(docs, docs.where("doc_id = 2"))
+    rest = without(docs, lambda: docs.where("doc_id = 2"))
     assert rest.columns == docs.columns and [row.doc_id for row in rest.collect()] == [1]
 
 
