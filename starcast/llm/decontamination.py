@@ -46,7 +46,9 @@ class Decontaminator:
 
     A score is an alignment's share of what a verbatim copy gets. The default `min_score` is
     reached by half an item, or by a whole one with a third of its words replaced. The alignment
-    must also be worth `min_words` matching words, so a shorter item matches only verbatim.
+    must also be worth `min_words` matching words, so a shorter item matches only verbatim. An item
+    of more than `section_words` is sought as half-overlapping sections of that length, and scores
+    as its best one, so a leaked page of a long item counts too.
 
     Seeds have `seed_words` words. Each item leaves out the `common_share` of its n-grams that
     would make most pairs, so any copy that keeps more than that share of them intact is aligned.
@@ -56,6 +58,7 @@ class Decontaminator:
     common_share: float = 0.25
     min_score: float = 0.5
     min_words: int = 8
+    section_words: int = 256
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Each `doc_id` and `item_id` that match, with the best `score` and its `end_word`.
@@ -123,7 +126,7 @@ class Decontaminator:
         return int((self._needed(n_words) - MATCH * n_words) / GAP)
 
     def _items(self, benchmark: DataFrame) -> DataFrame:
-        """The hashes of each distinct item's `words` and `grams`, under the key `item`."""
+        """The hashed `words` and `grams` of each distinct item or section, keyed by `item`."""
 
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in arrays.blocks(batches):
@@ -135,7 +138,21 @@ class Decontaminator:
         item_id = F.min("item_id").cast("bigint").alias("item_id")
         distinct = benchmark.groupBy(text_or_empty().alias("text")).agg(item_id)
         keyed = distinct.select(F.xxhash64("text").alias("item"), "item_id", "text")
-        return materialize(keyed.mapInArrow(split, _ITEMS), "items")
+        n, stride = self.section_words, self.section_words // 2
+        last = F.greatest(F.size("words") - n, F.lit(0))
+        starts = F.sequence(F.lit(0), last + stride - 1, F.lit(stride))
+        start = F.least("start", last) + 1
+        sections = (
+            keyed.mapInArrow(split, _ITEMS)
+            .withColumn("start", F.explode(starts))
+            .select(
+                F.xxhash64("item", "start").alias("item"),
+                "item_id",
+                F.slice("words", start, n).alias("words"),
+                F.slice("grams", start, n - self.seed_words + 1).alias("grams"),
+            )
+        )
+        return materialize(sections, "items")
 
     def _scan(
         self, block: pa.RecordBatch, choose: Callable[[np.ndarray], np.ndarray]

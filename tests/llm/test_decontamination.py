@@ -76,6 +76,13 @@ def test_a_leak_in_a_third_of_all_texts_goes_and_a_common_opening_stays(spark):
     assert kept.columns == docs.columns and set(by_id(kept)) == {i for i in range(900) if i % 3}
 
 
+def test_any_page_of_a_very_long_item_is_found(spark):
+    item = words(50_001, 0)
+    texts = list(map(" ".join, [item, item[-130:], item[777:905], item[9:99]]))
+    found = Decontaminator().matches(documents(spark, texts), stored(spark, [(1, texts[0])], ITEMS))
+    assert sorted(row[:3] for row in found.collect()) == [(0, 1, 1), (1, 1, 130 / 256), (2, 1, 0.5)]
+
+
 def test_empty_tables(spark):
     clean = Decontaminator().report(documents(spark, ["a b c"]), stored(spark, [], ITEMS))
     assert list(map(tuple, clean.collect())) == [(0, False, 0, None, 0)]
