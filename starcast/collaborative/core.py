@@ -17,8 +17,8 @@ def rating_core(ratings: DataFrame, min_user_n: int, min_business_n: int) -> Dat
     """The largest subset of stored ratings in which every user and business has its minimum.
 
     The ratings must have one row per pair. They gain `user_n` and `business_n`, counted within
-    the subset. Weak ids are peeled off until none is left. A pass stores just the surviving ids;
-    the ratings are rewritten only when they have halved, so long chains cost no disk.
+    the subset. Weak ids are peeled off until none is left. A pass stores just the surviving ids,
+    and the ratings are rewritten only when they have halved.
     """
 
     def strong(rows: DataFrame, side: str, least: int) -> DataFrame:
