@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starcast.functions.json_values import as_number, as_string, parse_line
+from starcast.functions.json_values import parse_line
 from starcast.llm.expressions import let, or_empty
 
 _FIELDS, _ITEMS = "map<string,variant>", "array<variant>"
@@ -29,79 +29,96 @@ def parse_whole(text: Column) -> Column:
     return let(parse_line(text), only_value)
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
-
+def parse_schema(text: Column) -> Column:
+    """A schema for `schema_violations`, or null if the text is no JSON.
 
-def _keyword(node: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", kind)
+    It notes how deep a walk can go: no schema has more levels than opening braces, plus one.
+    """
+    levels = (F.regexp_count(text, F.lit(r"\{")) + 1).alias("levels")
+    root = parse_whole(text).alias("root")
+    return F.when(root.isNotNull(), F.struct(root, levels))
 
 
-def _type_names(value: Column) -> Column:
-    """The JSON Schema types that a value has. A whole number has two."""
-    spark_type = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
-    return (
-        F.when(as_number(value) % 1 == 0, F.lit(["integer", "number"]))
-        .when(as_number(value).isNotNull(), F.lit(["number"]))
-        .when(spark_type == "void", F.lit(["null"]))
-        .otherwise(F.array(spark_type))
-    )
+def _node(path: Column, value: Column, schema: Column) -> Column:
+    """A value with its schema. What all checks need of the two is taken out once."""
+
+    def describe(spark_type: Column) -> Column:
+        kind = F.when(spark_type == "VOID", "null")
+        for name in ("string", "object", "array", "boolean"):
+            kind = kind.when(spark_type.startswith(name.upper()), name)
+        return F.struct(
+            path.alias("path"),
+            value.alias("value"),
+            schema.alias("schema"),
+            schema.try_cast(_FIELDS).alias("keywords"),
+            kind.otherwise("number").alias("type"),
+            F.when(kind.isNull(), value.try_cast("double")).alias("number"),
+            value.try_cast(_FIELDS).alias("fields"),
+            value.try_cast(_ITEMS).alias("items"),
+        )
+
+    return let(F.schema_of_variant(value), describe)
 
 
 def _own_violations(node: Column) -> Column:
     """What a value breaks of its schema, apart from what its fields and items do."""
-    value = node["value"]
-    one_type = F.split(_keyword(node, "type", "string"), ",")
-    types = F.coalesce(_keyword(node, "type", "array<string>"), one_type)
-    choices = F.transform(_keyword(node, "enum", _ITEMS), lambda choice: F.to_json(choice))
-    broken = {
-        "forbidden": F.to_json(node["schema"]) == "false",
-        "type": ~F.arrays_overlap(types, _type_names(value)),
-        "enum": ~F.array_contains(choices, F.to_json(value)),
-    }
-    for least, most, measure in (
-        ("minimum", "maximum", as_number(value)),
-        ("minLength", "maxLength", F.length(as_string(value))),
-        ("minItems", "maxItems", F.array_size(value.try_cast(_ITEMS))),
-    ):
-        broken[least] = _keyword(node, least, "double") > measure
-        broken[most] = _keyword(node, most, "double") < measure
-    required = _keyword(node, "required", "array<string>")
-    missing = or_empty(F.array_except(required, F.map_keys(value.try_cast(_FIELDS))))
-    return F.concat(
-        F.array(*(F.when(b, F.concat(node["path"], F.lit(f": {n}"))) for n, b in broken.items())),
-        F.transform(missing, lambda key: F.format_string("%s.%s: required", node["path"], key)),
+
+    def is_other_type(wanted: Column) -> Column:
+        names = F.coalesce(wanted.try_cast("array<string>"), F.array(wanted.try_cast("string")))
+        whole = F.when(node["number"] % 1 == 0, "integer").otherwise(node["type"])
+        return ~F.arrays_overlap(names, F.array(node["type"], whole))
+
+    def violations(keyword: Column) -> Column:
+        name, wanted, path = keyword["key"], keyword["value"], node["path"]
+        choices = F.transform(wanted.try_cast(_ITEMS), lambda choice: F.to_json(choice))
+        broken = F.when(name == "type", is_other_type(wanted))
+        broken = broken.when(name == "enum", ~F.array_contains(choices, F.to_json(node["value"])))
+        length = F.when(node["type"] == "string", F.length(node["value"].cast("string")))
+        for least, most, measure in (
+            ("minimum", "maximum", node["number"]),
+            ("minLength", "maxLength", length),
+            ("minItems", "maxItems", F.array_size(node["items"])),
+        ):
+            broken = broken.when(name == least, measure < wanted.try_cast("double"))
+            broken = broken.when(name == most, measure > wanted.try_cast("double"))
+        missing = F.array_except(wanted.try_cast("array<string>"), F.map_keys(node["fields"]))
+        lacking = F.transform(missing, lambda key: F.format_string("%s.%s: required", path, key))
+        named = F.array(F.concat_ws(": ", path, name))
+        return or_empty(F.when(name == "required", lacking).when(broken, named))
+
+    forbidden = F.array(F.concat(node["path"], F.lit(": forbidden")))
+    return F.coalesce(
+        F.flatten(F.transform(F.map_entries(node["keywords"]), violations)),
+        or_empty(F.when(F.to_json(node["schema"]) == "false", forbidden)),
     )
 
 
 def _children(node: Column) -> Column:
-    """The fields or items of a value, each with the schema that applies to it."""
-    fields = F.map_entries(node["value"].try_cast(_FIELDS))
+    """The fields or items of a value for which its schema has a schema."""
+
+    def child(step: Column, value: Column, schema: Column) -> Column:
+        return F.struct(step.alias("step"), value.alias("value"), schema.alias("schema"))
 
-    def field_nodes(properties: Column) -> Column:
+    def fields(properties: Column) -> Column:
         def of(field: Column) -> Column:
-            other = _keyword(node, "additionalProperties", "variant")
-            path = F.concat_ws(".", node["path"], field["key"])
-            return _node(path, field["value"], F.coalesce(properties[field["key"]], other))
+            schema = F.coalesce(properties[field["key"]], node["keywords"]["additionalProperties"])
+            return child(F.concat(F.lit("."), field["key"]), field["value"], schema)
 
-        return F.transform(fields, of)
+        return F.transform(F.map_entries(node["fields"]), of)
 
-    def item_node(item: Column, place: Column) -> Column:
-        path = F.format_string("%s[%d]", node["path"], place)
-        return _node(path, item, _keyword(node, "items", "variant"))
+    def item(value: Column, place: Column) -> Column:
+        return child(F.concat(F.lit("["), place, F.lit("]")), value, node["keywords"]["items"])
 
-    children = F.coalesce(
-        let(_keyword(node, "properties", _FIELDS), field_nodes),
-        F.transform(node["value"].try_cast(_ITEMS), item_node),
+    properties = node["keywords"]["properties"].try_cast(_FIELDS)
+    parts = or_empty(F.coalesce(let(properties, fields), F.transform(node["items"], item)))
+    return F.transform(
+        F.filter(parts, lambda part: part["schema"].isNotNull()),
+        lambda part: _node(F.concat(node["path"], part["step"]), part["value"], part["schema"]),
     )
-    return or_empty(F.filter(children, lambda child: child["schema"].isNotNull()))
 
 
 def schema_violations(value: Column, schema: Column) -> Column:
-    """The sorted violations of a VARIANT against a VARIANT schema, such as `$.tags[0]: type`.
-
-    The value is walked level by level. No schema has more levels than opening braces, plus one.
-    """
+    """The sorted violations of a VARIANT against a parsed schema, such as `$.tags[0]: type`."""
 
     def state(nodes: Column, found: Column) -> Column:
         return F.struct(nodes.alias("nodes"), found.alias("found"))
@@ -111,7 +128,8 @@ def schema_violations(value: Column, schema: Column) -> Column:
         below = F.flatten(F.transform(level["nodes"], _children))
         return state(below, F.concat(level["found"], own))
 
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    top = state(F.array(_node(F.lit("$"), value, schema)), F.array().cast("array<string>"))
+    levels = F.sequence(F.lit(1), schema["levels"])
+    root = _node(F.lit("$"), value, schema["root"])
+    top = state(F.array(root), F.array().cast("array<string>"))
     found = F.aggregate(levels, top, descend)["found"]
     return F.sort_array(F.filter(found, lambda violation: violation.isNotNull()))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.llm.expressions import let, or_empty
-from starcast.llm.json_schema import parse_whole, schema_violations
+from starcast.llm.json_schema import parse_schema, parse_whole, schema_violations
 from starcast.operators.frames import union_all, with_columns_once
 from starcast.operators.keyed import lookup
 from starcast.operators.numbering import number_partitions
@@ -87,7 +87,7 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
     unmet = needs.where(~is_met.eqNullSafe(True)).groupBy("site").agg(F.count("*").alias("unmet"))
 
     schemas = tools.groupBy("name").agg(F.max("parameters").alias("parameters"))
-    schemas = schemas.select("name", parse_whole(F.col("parameters")).alias("schema"))
+    schemas = schemas.select("name", parse_schema(F.col("parameters")).alias("schema"))
     calls = salted_lookup(calls, links.hint("shuffle_hash"), "link")
     calls = salted_lookup(calls, materialize(schemas, "tool-schemas"), "name")
     calls = with_columns_once(lookup(calls, unmet, "site"), parsed=parse_whole(F.col("arguments")))

@@ -8,7 +8,7 @@ from graphlib import TopologicalSorter
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.llm.json_schema import parse_whole, schema_violations
+from starcast.llm.json_schema import parse_schema, parse_whole, schema_violations
 from starcast.llm.tool_calls import MESSAGE_SCHEMA, format_chats, pack_chats
 from starcast.session import settings
 from tests.llm.support import stored
@@ -52,7 +52,7 @@ def test_schemas_are_checked_at_any_depth(spark):
         '{"path": [], "n": true}': ["$.n: type", "$.path: minItems"],
         "[]": ["$: type"],
     }
-    found = schema_violations(parse_whole(F.col("text")), F.parse_json(F.lit(json.dumps(SCHEMA))))
+    found = schema_violations(parse_whole(F.col("text")), parse_schema(F.lit(json.dumps(SCHEMA))))
     assert dict(stored(spark, zip(cases), "text string").select("text", found).collect()) == cases
 
 
