@@ -71,3 +71,15 @@ def blocks(
     for batch in batches:
         for rows in slices(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES, limit):
             yield batch[rows]
+
+
+def gathered(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Table]:
+    """The same rows in tables of about `n_bytes`, however small or large the batches are."""
+    pending, size = [], 0
+    for block in blocks(batches):
+        pending.append(block)
+        if (size := size + block.nbytes) >= n_bytes:
+            yield pa.Table.from_batches(pending)
+            pending, size = [], 0
+    if pending:
+        yield pa.Table.from_batches(pending)

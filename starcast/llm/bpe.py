@@ -7,8 +7,10 @@ merging is done by `pair_index`, for all words of the task together.
 
 from __future__ import annotations
 
+import io
 import json
 import re
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -23,13 +25,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starcast.llm import arrays
-from starcast.llm.corpus import texts
+from starcast.llm.corpus import for_python, texts
 from starcast.llm.pair_index import Merges, apply_merges
-from starcast.operators.frames import spread
 
-# How much text shares one pair index. More text repeats more of its words.
-INDEX_BYTES = 1 << 24
-_SNIPPETS_PER_BATCH = 1 << 16
+# How much text shares one pair index. More repeats more of its words, but takes more memory.
+INDEX_BYTES = 1 << 23
 
 # The steps that treat a text as they treat its snippets, and the split patterns known to.
 _LOCAL_STEPS = {"Sequence", "NFC", "NFD", "Lowercase", "ByteLevel", "Replace", "Split"}
@@ -93,11 +93,9 @@ def _snippets(
     offsets = arrays.offsets_of(pc.binary_length(column).to_numpy())
     data = np.frombuffer(b"".join(column.cast(pa.binary()).to_pylist()), np.uint8)
     is_cut = np.zeros(len(data) + 1, bool)
-    for start in range(0, len(data) - 1, arrays.BLOCK_BYTES):
-        end = min(start + arrays.BLOCK_BYTES, len(data) - 1)
-        pairs = data[start:end].astype(np.intp) << 8 | data[start + 1 : end + 1]
-        is_cut[start:end] |= before.take(pairs)
-        is_cut[start + 1 : end + 1] |= between.take(pairs)
+    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    is_cut[: len(pairs)] = before.take(pairs)
+    is_cut[1 : len(pairs) + 1] |= between.take(pairs)
     # What follows a text's last byte is another text, and says nothing about a cut.
     is_cut[offsets - 1] = False
     is_cut[offsets] = True
@@ -148,16 +146,22 @@ class _Encoder:
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter, cut_tables = Tokenizer.from_str(self.splitter_json), _cut_tables(self.special_ids)
-        for block in arrays.blocks(batches, INDEX_BYTES):
-            text_offsets, snippets = _snippets(block["text"], *cut_tables)
-            offsets, tokens = self._encode_distinct(snippets.dictionary, splitter)
-            lengths, indices = np.diff(offsets), snippets.indices.to_numpy()
-            for rows in arrays.slices(np.diff(text_offsets) + 1, _SNIPPETS_PER_BATCH):
-                bounds = text_offsets[rows.start : rows.stop + 1]
-                used = indices[bounds[0] : bounds[-1]]
-                ids = tokens[arrays.ranges(offsets[used], lengths[used])]
-                lists = arrays.to_lists(arrays.offsets_of(lengths[used])[bounds - bounds[0]], ids)
-                yield pa.record_batch({"doc_id": block["doc_id"][rows], "ids": lists})
+        for table in arrays.gathered(batches, INDEX_BYTES):
+            yield from self._encode_table(table, splitter, cut_tables)
+
+    def _encode_table(
+        self, table: pa.Table, splitter: Tokenizer, cut_tables: tuple[np.ndarray, np.ndarray]
+    ) -> Iterator[pa.RecordBatch]:
+        """Encode the distinct snippets of all blocks together, and then lay each block out."""
+        cut = [_snippets(block, *cut_tables) for block in table["text"].chunks]
+        snippets = pa.chunked_array([own for _, own in cut]).unify_dictionaries().chunks
+        offsets, tokens = self._encode_distinct(snippets[0].dictionary, splitter)
+        lengths = np.diff(offsets)
+        for doc_ids, (text_offsets, _), own in zip(table["doc_id"].chunks, cut, snippets):
+            used = own.indices.to_numpy()
+            ids = tokens[arrays.ranges(offsets[used], lengths[used])]
+            lists = arrays.to_lists(arrays.offsets_of(lengths[used])[text_offsets], ids)
+            yield pa.record_batch({"doc_id": doc_ids, "ids": lists})
 
     def _encode_distinct(
         self, snippets: pa.Array, splitter: Tokenizer
@@ -167,18 +171,21 @@ class _Encoder:
         split = splitter.pre_tokenizer.pre_tokenize_str
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        words, word_offsets, special_words = [], [0], {}
-        for snippet in snippets.to_pylist():
-            for part in special.split(snippet):
-                if part in self.special_ids:
-                    special_words[len(words)] = self.special_ids[part]
-                    words.append("!")
-                else:
-                    words += [word for word, _ in split(normalize(part))]
-            word_offsets.append(len(words))
-
-        offsets = arrays.offsets_of([len(word) for word in words])
-        letters = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
+        # Flat buffers, as lists of strings would take ten times the memory.
+        spelled, lengths, word_offsets = io.StringIO(), array("q"), array("q", [0])
+        special_words = {}
+        for first in range(0, len(snippets), 4096):
+            for snippet in snippets[first : first + 4096].to_numpy(zero_copy_only=False):
+                for part in special.split(snippet):
+                    if part in self.special_ids:
+                        special_words[len(lengths)] = self.special_ids[part]
+                        lengths.append(spelled.write("!"))
+                    else:
+                        lengths.extend([spelled.write(word) for word, _ in split(normalize(part))])
+                word_offsets.append(len(lengths))
+
+        offsets = arrays.offsets_of(lengths)
+        letters = np.frombuffer(spelled.getvalue().encode("utf-16-le"), "<u2")
         tokens = self.byte_ids[0][letters]
         tokens[offsets[1:] - 1] = self.byte_ids[1][letters[offsets[1:] - 1]]
         tokens[offsets[list(special_words)]] = list(special_words.values())
@@ -241,7 +248,7 @@ class BytePairCodec:
                 yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, **made})
 
         columns = "".join(f", {f} {'array<int>' if f == 'ids' else 'binary'}" for f in wanted)
-        rows = spread(texts(docs)).mapInArrow(run, f"doc_id bigint, n_tokens bigint{columns}")
+        rows = for_python(texts(docs)).mapInArrow(run, f"doc_id bigint, n_tokens bigint{columns}")
         if "decoded" in wanted:
             rows = rows.withColumn("decoded", _as_text(F.col("decoded")))
         return rows

@@ -11,9 +11,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.operators.frames import spread
 from starcast.sources.tables import table_path
 from starcast.storage.scratch import materialize, materialize_result
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """Scan a table of a corpus folder: `documents`, `labels`, `benchmark` or `conversations`."""
@@ -30,6 +33,17 @@ def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"), *others)
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """Texts as Python tasks should get them: on all cores, and in batches of a few megabytes.
+
+    Spark's own batches of 64 MB are held several times over, outside the heap. A session that
+    hasn't chosen a size gets the smaller one for good, since the rows may be computed much later.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, "4m")
+    return spread(rows)
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The documents as operators need them that refer to documents by id.
 

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 from starcast.llm import arrays
 from starcast.llm.alignment import GAP, MATCH, best_local_alignment
 from starcast.llm.bloom import broadcast_filter
-from starcast.llm.corpus import one_row_per_id, text_or_empty, texts, without
+from starcast.llm.corpus import for_python, one_row_per_id, text_or_empty, texts, without
 from starcast.llm.hashing import gram_hashes, word_hashes
-from starcast.operators.frames import spread
 from starcast.operators.keyed import lookup
 from starcast.operators.salting import salted_lookup
 from starcast.storage.scratch import materialize
@@ -69,7 +68,7 @@ class Decontaminator:
         `one_row_per_id`, other columns are ignored, and an empty table on either side gives no
         rows.
         """
-        corpus = spread(texts(one_row_per_id(docs)))
+        corpus = for_python(texts(one_row_per_id(docs)))
         items = self._items(benchmark)
         seeds = self._seeds(items, corpus)
         longest = items.agg(F.max(F.size("words"))).first()[0] or 0

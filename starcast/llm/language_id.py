@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from starcast.errors import BadInputError
 from starcast.llm import arrays
-from starcast.llm.corpus import texts
+from starcast.llm.corpus import for_python, texts
 from starcast.llm.hashing import classify, code_points
-from starcast.operators.frames import spread
 
 UNDETERMINED = "und"
 
@@ -94,7 +93,7 @@ class NaiveBayesLanguages:
             seen = np.flatnonzero(totals)
             yield pa.record_batch({"cell": seen, "n": totals[seen]})
 
-        partial = spread(labelled.drop("doc_id")).mapInArrow(count, "cell bigint, n bigint")
+        partial = for_python(labelled.drop("doc_id")).mapInArrow(count, "cell bigint, n bigint")
         summed = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         counts = np.zeros((len(languages), width))
         counts.flat[summed["cell"].to_numpy()] = summed["n"].to_numpy()
@@ -146,4 +145,4 @@ class LanguageModel:
                 )
 
         schema = "doc_id bigint, lang_pred string, score double"
-        return spread(texts(docs)).mapInArrow(score, schema)
+        return for_python(texts(docs)).mapInArrow(score, schema)

@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 
 from starcast.llm import arrays
 from starcast.llm.components import connected_components
-from starcast.llm.corpus import one_row_per_id, texts, without
+from starcast.llm.corpus import for_python, one_row_per_id, texts, without
 from starcast.llm.hashing import GOLDEN, mix
 from starcast.llm.shingles import TOLERANCE, Shingles
-from starcast.operators.frames import spread
 from starcast.operators.keyed import lookup
 from starcast.operators.salting import HotKeys, salted_lookup
 from starcast.storage.scratch import materialize, materialize_result, short_lived_shuffles
@@ -63,7 +62,7 @@ class NearDedup:
         corpus = texts(one_row_per_id(docs))
         with short_lived_shuffles(docs.sparkSession):
             schema = "doc_id bigint, content binary, buckets array<bigint>"
-            sketches = materialize(spread(corpus).mapInArrow(self._sketch, schema), "sketches")
+            sketches = materialize(for_python(corpus).mapInArrow(self._sketch, schema), "sketches")
             distinct = sketches.groupBy("content").agg(
                 F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")
             )

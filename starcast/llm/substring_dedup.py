@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 
 from starcast.llm import arrays
 from starcast.llm.anchors import anchored_runs
-from starcast.llm.corpus import one_row_per_id, texts
+from starcast.llm.corpus import for_python, one_row_per_id, texts
 from starcast.llm.suffix_array import first_occurrences
-from starcast.operators.frames import spread, union_all
+from starcast.operators.frames import union_all
 from starcast.operators.salting import salted_lookup
 from starcast.storage.scratch import materialize, materialize_result, short_lived_shuffles
 
@@ -117,7 +117,7 @@ class SubstringDedup:
         cut = partial(self._cut_pieces, gram=self._first_gram, with_data=False)
         once = F.sum(1 + F.col("periodic").cast("int")) == 1
         return (
-            spread(corpus)
+            for_python(corpus)
             .mapInArrow(cut, _PIECES)
             .groupBy("anchor")
             .agg(once.alias("once"), *(F.min(c).alias(c) for c in ("doc_id", "start", "end")))

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm import arrays
-from starcast.llm.corpus import bounded_sample, one_row_per_id, text_or_empty, texts
+from starcast.llm.corpus import bounded_sample, for_python, one_row_per_id, text_or_empty, texts
 from starcast.llm.hashing import word_hashes
 from starcast.llm.logistic import Features, LogisticModel, fit_logistic
-from starcast.operators.frames import spread, union_all
-from starcast.storage.scratch import materialize
+from starcast.operators.frames import union_all
+from starcast.storage.scratch import materialize, short_lived_scratch
 
 REJECT_FROM = 0.5
 N_STYLES = 4
@@ -103,13 +103,13 @@ class ChainModel:
         columns are ignored, and no rows give no rows.
         """
         probability = self.probabilities(F.col("text")).alias("probability")
-        return spread(texts(docs)).select("doc_id", probability)
+        return for_python(texts(docs)).select("doc_id", probability)
 
     def drop_rejected(
         self, docs: DataFrame, category: str, threshold: float = REJECT_FROM
     ) -> DataFrame:
         """The whole rows whose probability of a category is below the threshold."""
-        return spread(docs).where(self.probabilities(text_or_empty())[category] < threshold)
+        return for_python(docs).where(self.probabilities(text_or_empty())[category] < threshold)
 
 
 @dataclass(frozen=True)
@@ -134,8 +134,6 @@ class ClassifierChain:
         greatest counts, and labels without a document are ignored. A category without any
         labelled document gets a probability near 0 everywhere.
         """
-        examples = materialize(self._examples(docs, labels, categories), "toxicity-examples")
-        markers, evidence = self._choose_markers(examples, len(categories))
 
         def keep_markers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -143,7 +141,10 @@ class ClassifierChain:
                 lists = arrays.to_lists(np.searchsorted(rows, np.arange(len(batch) + 1)), places)
                 yield batch.set_column(batch.schema.names.index("words"), "words", lists)
 
-        sample = examples.mapInArrow(keep_markers, examples.schema).toArrow().sort_by("doc_id")
+        with short_lived_scratch(docs.sparkSession):
+            examples = materialize(self._examples(docs, labels, categories), "examples")
+            markers, evidence = self._choose_markers(examples, len(categories))
+            sample = examples.mapInArrow(keep_markers, examples.schema).toArrow().sort_by("doc_id")
         (_, answers), (_, style), (offsets, places) = (
             arrays.from_lists(sample[c].combine_chunks()) for c in ("labels", "style", "words")
         )
@@ -188,7 +189,7 @@ class ClassifierChain:
 
         # Copies of a text share a fold, or they would vouch for each other.
         fold = F.pmod(F.xxhash64("text"), F.lit(self.folds)).alias("fold")
-        labelled = texts(one_row_per_id(docs)).join(F.broadcast(sample), "doc_id")
+        labelled = for_python(texts(one_row_per_id(docs))).join(F.broadcast(sample), "doc_id")
         return labelled.select("doc_id", "labels", fold, "text").mapInArrow(
             describe,
             "doc_id bigint, labels array<double>, fold bigint, words array<bigint>,"
