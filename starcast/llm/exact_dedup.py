@@ -64,12 +64,13 @@ def chunk_recipes(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
         F.length("text").alias("n_chars"),
         F.regexp_replace("text", IGNORED_CHARACTERS, "").alias("text"),
     )
-    chunks = normal.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("text", 256).alias("text_sha256"),
-        F.posexplode_outer(content_defined_chunks(F.col("text"))).alias("place", "chunk"),
-    ).withColumn("fingerprint", F.shiftright(F.xxhash64("chunk"), 64 - fingerprint_bits))
+    cut = F.posexplode_outer(content_defined_chunks(F.col("text"))).alias("place", "chunk")
+    # The digest comes first: beside the generator, it would be computed anew for every chunk.
+    chunks = (
+        normal.withColumn("text_sha256", F.sha2("text", 256))
+        .select("doc_id", "n_chars", "text_sha256", cut)
+        .withColumn("fingerprint", F.shiftright(F.xxhash64("chunk"), 64 - fingerprint_bits))
+    )
     collisions = materialize(_colliding_chunks(chunks), "colliding-chunks")
     if collisions.isEmpty():
         identified = chunks.withColumn("variant", F.lit(0))

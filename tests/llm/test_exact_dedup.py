@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from starcast.llm import queries, queries_sql
 from starcast.llm.exact_dedup import (
     MAX_CHUNK_BYTES,
+    chunk_recipes,
     content_defined_chunks,
     drop_exact_duplicates,
     exact_duplicates,
 )
 from tests.llm.support import by_id, documents, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 
 def test_query_returns_the_rows_of_its_sql(spark, medium_dir):
@@ -53,6 +54,12 @@ def test_an_insertion_changes_only_the_chunks_next_to_it(spark, first_letter):
     assert len(set(new) - set(old)) <= 3 < len(old) / 10
 
 
+def test_a_text_is_digested_once_and_not_for_each_chunk(spark):
+    plan = executed_plan(chunk_recipes(documents(spark, ["a"])))
+    after_cutting, _, before = plan.partition("Generate")
+    assert "sha2(" in before and "sha2(" not in after_cutting
+
+
 def test_dropping_keeps_all_columns_and_takes_an_empty_table(spark):
     docs = documents(spark, ["a", "a ", "b"])
     kept = drop_exact_duplicates(docs)
