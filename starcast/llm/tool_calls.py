@@ -19,7 +19,7 @@ from starcast.operators.frames import union_all, with_columns_once
 from starcast.operators.keyed import lookup
 from starcast.operators.numbering import number_partitions
 from starcast.operators.salting import salted_lookup
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import materialize, materialize_result, short_lived_shuffles
 
 MESSAGE_SCHEMA = (
     "conv_id bigint, turn bigint, role string, text string,"
@@ -116,8 +116,7 @@ def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
 
 
 def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """A row for each text, call and result: `conv_id`, `position`, `role`, `call_id`, `problems`
-    and `json`.
+    """Each text, call and result as `conv_id`, `position`, `role`, `call_id`, `problems`, `json`.
 
     `tools` has each tool's `name` and the JSON Schema of its `parameters`. Positions count from 0
     by turn. After a message's text come its calls in waves: first those that need none of the
@@ -130,16 +129,25 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     whole. Of a repeated tool the greatest schema text counts. The two tool columns may be absent,
     other columns are ignored, and no rows give no rows.
     """
+    with short_lived_shuffles(spark := messages.sparkSession):
+        events = materialize_result(spark, lambda: _events(_clean_log(messages), tools), "events")
+        return _in_order(events)
+
+
+def _clean_log(messages: DataFrame) -> DataFrame:
+    """The distinct messages, stored, each with its `place` and the hash that breaks a `tie`."""
     schema = StructType.fromDDL(MESSAGE_SCHEMA)
     absent = (field for field in schema if field.name not in messages.columns)
     nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
     log = messages.withColumns(nulls).to(schema).fillna("", "text").distinct()
     log = materialize(log.withColumn("tie", F.xxhash64(F.to_json(F.struct("*")))), "chat-log")
-    log = log.withColumn("place", _place(F.lit(-1), F.lit(0)))
-    is_result, issued = F.col("role").eqNullSafe(RESULT_ROLE), F.col("tool_calls")
+    return log.withColumn("place", _place(F.lit(-1), F.lit(0)))
 
+
+def _issued_calls(log: DataFrame) -> DataFrame:
+    """A stored row for each call, placed in its wave. Its `site` tells it from all others."""
+    issued, call, wave = F.col("tool_calls"), F.col("step.issued"), F.col("step.wave")
     planned = F.arrays_zip(issued.alias("issued"), _waves(issued).alias("wave"))
-    call, wave = F.col("step.issued"), F.col("step.wave")
     calls = log.select("*", F.posexplode(planned).alias("serial", "step")).select(
         "conv_id",
         _place(F.coalesce(wave, F.lit(2**31 - 1)), F.col("serial")).alias("place"),
@@ -150,16 +158,26 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
         call["arguments"].alias("arguments"),
         F.sort_array(F.array_distinct(or_empty(call["depends_on"]))).alias("depends_on"),
     )
-    calls = materialize(calls, "tool-calls").withColumn("site", F.struct("conv_id", "place"))
-    results = log.where(is_result).withColumn("link", _link(F.col("tool_call_id")))
+    return materialize(calls, "tool-calls").withColumn("site", F.struct("conv_id", "place"))
+
+
+def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """A stored row for each `link`, with its first `call` and its `n_results`."""
     mentions = [
         calls.select("link", F.struct("place", "name").alias("call")),
         results.select("link", F.lit(1).alias("result")),
     ]
     links = union_all(mentions).dropna(subset="link").groupBy("link")
     links = links.agg(F.min("call").alias("call"), F.count("result").alias("n_results"))
-    links = materialize(links, "tool-links")
+    return materialize(links, "tool-links")
+
 
+def _events(log: DataFrame, tools: DataFrame) -> DataFrame:
+    """The output rows, each with its `place`. A result takes its call's, and keeps `logged_at`."""
+    is_result, issued = F.col("role").eqNullSafe(RESULT_ROLE), F.col("tool_calls")
+    calls = _issued_calls(log)
+    results = log.where(is_result).withColumn("link", _link(F.col("tool_call_id")))
+    links = _links(calls, results)
     content, nothing = F.col("text"), F.array()
     said = log.where(~is_result & ((content != "") | (F.size(or_empty(issued)) == 0))).select(
         "conv_id",
@@ -180,14 +198,14 @@ def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
             content=content,
         ),
     )
-    return _in_order(union_all([said, answered, _checked_calls(calls, links, tools)]))
+    return union_all([said, answered, _checked_calls(calls, links, tools)])
 
 
 def _in_order(events: DataFrame) -> DataFrame:
     """Number each conversation's rows, from one range sort that may spread it over many tasks."""
     wave = ["conv_id", "place.turn", "place.tie", "place.wave"]
     order = [*wave, F.col("logged_at").isNotNull(), "place.serial", "logged_at"]
-    ordered = materialize(events, "chat-events").orderBy(*order).drop("place", "logged_at")
+    ordered = events.orderBy(*order).drop("place", "logged_at")
     numbered = number_partitions(ordered, "row_no").withColumn("chat", F.struct("conv_id"))
     firsts = materialize(numbered.groupBy("chat").agg(F.min("row_no").alias("first")), "starts")
     position = (F.col("row_no") - F.col("first")).alias("position")
