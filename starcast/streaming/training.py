@@ -97,4 +97,4 @@ class DenseTraining:
 
         `rmse_before` is measured before the network has seen the batch, so it is a held-out error.
         """
-        return self.store.appended("progress")
+        return self.store.appended("progress").orderBy("batch_id")
