@@ -4,20 +4,21 @@ A log has a row for each message, as in `MESSAGE_SCHEMA`. A message may issue se
 may depend on each other and on earlier ones. A message with the role `tool` is the result of the
 call that its `tool_call_id` names, wherever it was logged.
 
-No step gathers a whole conversation, so one may hold any share of the rows.
+Each text, call and result is a step. Steps are linked and ordered without their bodies, the texts
+and arguments, which are shuffled once at the end and never stored. Nothing gathers a whole
+conversation, so one may hold any share of the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.llm.expressions import let, or_empty
 from starcast.llm.json_schema import parse_schema, parse_whole, schema_violations
-from starcast.operators.frames import union_all, with_columns_once
+from starcast.operators.frames import with_columns_once
 from starcast.operators.keyed import lookup
-from starcast.operators.numbering import number_partitions
 from starcast.operators.salting import salted_lookup
 from starcast.storage.scratch import materialize, materialize_result, short_lived_shuffles
 
@@ -28,15 +29,64 @@ MESSAGE_SCHEMA = (
 )
 CALL_ROLE, RESULT_ROLE = "tool_call", "tool"
 
+# A step is known by its message's digest and its number there: 0 for the text, then the calls.
+_STEP = "message", "serial"
+_TEXT_WAVE, _CYCLIC_WAVE = -1, 2**31 - 1
+
+
+def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
+    """Each text, call and result as `conv_id`, `position`, `role`, `call_id`, `problems`, `json`.
+
+    `tools` has each tool's `name` and the JSON Schema of its `parameters`. Positions count from 0
+    by turn. After a message's text come its calls in waves: first those that need none of the
+    others, then their results, then the calls that needed those, and so on.
+
+    Nothing is dropped for a fault; `problems` names it. Calls in a cycle come last in their
+    message, the first call with an id owns it, and a result without a call stays at its turn.
+    Equal rows count once. Different messages of one turn are ordered by a hash, and a null turn
+    comes first. Null `conv_id`s are one conversation. A null text is empty, and a long one is kept
+    whole. Of a repeated tool the greatest schema text counts. The two tool columns may be absent,
+    other columns are ignored, and no rows give no rows. The messages are scanned twice.
+    """
+    log = _log(messages)
+    with short_lived_shuffles(spark := messages.sparkSession):
+        outline = materialize_result(spark, lambda: _in_order(_linked(_steps(log))), "outline")
+    schemas = tools.groupBy("name").agg(F.max("parameters").alias("parameters"))
+    schemas = schemas.select("name", parse_schema(F.col("parameters")).alias("schema"))
+    steps = outline.join(_bodies(log), list(_STEP))
+    steps = salted_lookup(steps, materialize(schemas, "tool-schemas"), "name", sample_from=outline)
+    return _serialised(steps)
+
+
+def pack_chats(formatted: DataFrame, max_messages: int = 1024) -> DataFrame:
+    """The rows of `format_chats` as one `json` array for each `conv_id` and `part`.
+
+    A longer conversation continues in further parts. A part is `sound` if it has no problems.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
+    part = F.floor(F.col("position") / max_messages).alias("part")
+    return formatted.groupBy("conv_id", part).agg(
+        F.bool_and(F.size("problems") == 0).alias("sound"),
+        F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json"),
+    )
+
+
+def _is_call() -> Column:
+    return F.col("serial") > 0
+
+
+def _is_result() -> Column:
+    return F.col("role").eqNullSafe(RESULT_ROLE)
+
 
 def _link(call_id: Column) -> Column:
     """The key of a call: its id within its conversation. As a struct, a null `conv_id` matches."""
     return F.when(call_id.isNotNull(), F.struct("conv_id", call_id.alias("call_id")))
 
 
-def _place(wave: Column, serial: Column) -> Column:
-    """Where a message's text, or one of its calls, sorts within the conversation."""
-    return F.struct("turn", "tie", wave.alias("wave"), serial.alias("serial"))
+def _names_of(**problems: Column) -> Column:
+    """The names of the problems that hold."""
+    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in problems.items())))
 
 
 def _waves(calls: Column) -> Column:
@@ -66,162 +116,136 @@ def _waves(calls: Column) -> Column:
     return let(let(calls["id"], lambda ids: F.transform(calls, lambda c: siblings(ids, c))), settle)
 
 
-def _event(
-    role: Column, problems: dict[str, Column], more: Column, **fields: Column
-) -> list[Column]:
-    """The `role`, `problems` and `json` of an output row. Keys are sorted, and nulls left out."""
-    named = [F.when(holds, name) for name, holds in problems.items()]
-    ordered = [value.alias(key) for key, value in sorted({**fields, "role": role}.items())]
-    return [
-        role.alias("role"),
-        F.concat(F.array_compact(F.array(*named)), or_empty(more)).alias("problems"),
-        F.to_json(F.struct(*ordered), {"ignoreNullFields": "true"}).alias("json"),
-    ]
-
-
-def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    """The calls as output rows, checked against their results, dependencies and schemas."""
-    needs = calls.select("site", "conv_id", F.explode("depends_on").alias("needed"))
-    needs = salted_lookup(needs.select("site", _link(F.col("needed")).alias("link")), links, "link")
-    is_met = (F.col("call.place") < F.col("site.place")) & (F.col("n_results") > 0)
-    unmet = needs.where(~is_met.eqNullSafe(True)).groupBy("site").agg(F.count("*").alias("unmet"))
-
-    schemas = tools.groupBy("name").agg(F.max("parameters").alias("parameters"))
-    schemas = schemas.select("name", parse_schema(F.col("parameters")).alias("schema"))
-    calls = salted_lookup(calls, links.hint("shuffle_hash"), "link")
-    calls = salted_lookup(calls, materialize(schemas, "tool-schemas"), "name")
-    calls = with_columns_once(lookup(calls, unmet, "site"), parsed=parse_whole(F.col("arguments")))
-    parsed, owns_id = F.col("parsed"), F.col("call.place") == F.col("place")
-    problems = {
-        "missing_id": F.col("call_id").isNull(),
-        "repeated_id": ~owns_id,
-        "missing_result": owns_id & (F.col("n_results") == 0),
-        "repeated_result": owns_id & (F.col("n_results") > 1),
-        "cyclic_dependency": F.col("cyclic"),
-        "unmet_dependency": (F.col("unmet") > 0) & ~F.col("cyclic"),
-        "unknown_tool": F.col("schema").isNull(),
-        "malformed_arguments": parsed.isNull(),
-    }
-    event = _event(
-        F.lit(CALL_ROLE),
-        problems,
-        F.when(parsed.isNotNull(), schema_violations(parsed, F.col("schema"))),
-        id=F.col("call_id"),
-        name=F.col("name"),
-        depends_on=F.col("depends_on"),
-        arguments=parsed,
-        raw_arguments=F.when(parsed.isNull(), F.col("arguments")),
-    )
-    return calls.select("conv_id", "place", "call_id", *event)
-
-
-def format_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
-    """Each text, call and result as `conv_id`, `position`, `role`, `call_id`, `problems`, `json`.
-
-    `tools` has each tool's `name` and the JSON Schema of its `parameters`. Positions count from 0
-    by turn. After a message's text come its calls in waves: first those that need none of the
-    others, then their results, then the calls that needed those, and so on.
-
-    Nothing is dropped for a fault; `problems` names it. Calls in a cycle come last in their
-    message, the first call with an id owns it, and a result without a call stays at its turn.
-    Equal rows count once. Different messages of one turn are ordered by a hash, and a null turn
-    comes first. Null `conv_id`s are one conversation. A null text is empty, and a long one is kept
-    whole. Of a repeated tool the greatest schema text counts. The two tool columns may be absent,
-    other columns are ignored, and no rows give no rows.
-    """
-    with short_lived_shuffles(spark := messages.sparkSession):
-        events = materialize_result(spark, lambda: _events(_clean_log(messages), tools), "events")
-        return _in_order(events)
-
-
-def _clean_log(messages: DataFrame) -> DataFrame:
-    """The distinct messages, stored, each with its `place` and the hash that breaks a `tie`."""
+def _log(messages: DataFrame) -> DataFrame:
+    """The columns of `MESSAGE_SCHEMA`, and 128 bits of their SHA-256 as `message`."""
     schema = StructType.fromDDL(MESSAGE_SCHEMA)
     absent = (field for field in schema if field.name not in messages.columns)
     nulls = {field.name: F.lit(None).cast(field.dataType) for field in absent}
-    log = messages.withColumns(nulls).to(schema).fillna("", "text").distinct()
-    log = materialize(log.withColumn("tie", F.xxhash64(F.to_json(F.struct("*")))), "chat-log")
-    return log.withColumn("place", _place(F.lit(-1), F.lit(0)))
-
-
-def _issued_calls(log: DataFrame) -> DataFrame:
-    """A stored row for each call, placed in its wave. Its `site` tells it from all others."""
-    issued, call, wave = F.col("tool_calls"), F.col("step.issued"), F.col("step.wave")
-    planned = F.arrays_zip(issued.alias("issued"), _waves(issued).alias("wave"))
-    calls = log.select("*", F.posexplode(planned).alias("serial", "step")).select(
-        "conv_id",
-        _place(F.coalesce(wave, F.lit(2**31 - 1)), F.col("serial")).alias("place"),
-        wave.isNull().alias("cyclic"),
-        _link(call["id"]).alias("link"),
-        call["id"].alias("call_id"),
-        call["name"].alias("name"),
-        call["arguments"].alias("arguments"),
-        F.sort_array(F.array_distinct(or_empty(call["depends_on"]))).alias("depends_on"),
+    log = messages.withColumns(nulls).to(schema).fillna("", "text")
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*schema.names)), 256))
+    return with_columns_once(log, message=F.substring(digest, 1, 16))
+
+
+def _bodies(log: DataFrame) -> DataFrame:
+    """The `body` of each step. Copies of a message merge in the map tasks."""
+    bodies = F.concat(F.array("text"), or_empty("tool_calls.arguments"))
+    listed = log.select("message", F.posexplode(bodies).alias("serial", "body"))
+    return listed.dropDuplicates(list(_STEP))
+
+
+def _steps(log: DataFrame) -> DataFrame:
+    """A stored row for each step of the distinct messages. An empty text beside calls is none."""
+    issued = or_empty("tool_calls")
+    has_text = _is_result() | (F.col("text") != "") | (F.size(issued) == 0)
+    heads = log.withColumns(
+        {
+            "has_text": has_text,
+            "tool_calls": F.transform(issued, lambda call: call.dropFields("arguments")),
+        }
     )
-    return materialize(calls, "tool-calls").withColumn("site", F.struct("conv_id", "place"))
-
-
-def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
-    """A stored row for each `link`, with its first `call` and its `n_results`."""
-    mentions = [
-        calls.select("link", F.struct("place", "name").alias("call")),
-        results.select("link", F.lit(1).alias("result")),
-    ]
-    links = union_all(mentions).dropna(subset="link").groupBy("link")
-    links = links.agg(F.min("call").alias("call"), F.count("result").alias("n_results"))
-    return materialize(links, "tool-links")
-
-
-def _events(log: DataFrame, tools: DataFrame) -> DataFrame:
-    """The output rows, each with its `place`. A result takes its call's, and keeps `logged_at`."""
-    is_result, issued = F.col("role").eqNullSafe(RESULT_ROLE), F.col("tool_calls")
-    calls = _issued_calls(log)
-    results = log.where(is_result).withColumn("link", _link(F.col("tool_call_id")))
-    links = _links(calls, results)
-    content, nothing = F.col("text"), F.array()
-    said = log.where(~is_result & ((content != "") | (F.size(or_empty(issued)) == 0))).select(
-        "conv_id",
-        "place",
-        *_event(F.col("role"), {"missing_role": F.col("role").isNull()}, nothing, content=content),
+
+    def step(wave: Column, role: Column, call_id: Column, name: Column, needs: Column) -> Column:
+        fields = {"wave": wave, "role": role, "call_id": call_id, "name": name, "depends_on": needs}
+        return F.struct(*(value.alias(key) for key, value in fields.items()))
+
+    def call_step(call: Column, wave: Column) -> Column:
+        needs = F.sort_array(F.array_distinct(or_empty(call["depends_on"])))
+        wave = F.coalesce(wave, F.lit(_CYCLIC_WAVE))
+        return step(wave, F.lit(CALL_ROLE), call["id"], call["name"], needs)
+
+    answered = F.when(_is_result(), F.col("tool_call_id"))
+    text_step = step(F.lit(_TEXT_WAVE), F.col("role"), answered, F.lit(None), F.lit(None))
+    listed = F.concat(F.array(text_step), F.zip_with(issued, _waves(issued), call_step))
+    steps = (
+        heads.drop("text")
+        .distinct()
+        .select("*", F.posexplode(listed).alias("serial", "step"))
+        .where(_is_call() | F.col("has_text"))
+        .select("conv_id", "turn", *_STEP, "step.*")
     )
-    answered = salted_lookup(results, links.hint("shuffle_hash"), "link").select(
-        "conv_id",
-        F.coalesce("call.place", "place").alias("place"),
-        F.col("place").alias("logged_at"),
-        F.col("tool_call_id").alias("call_id"),
-        *_event(
-            F.col("role"),
-            {"orphan_result": F.col("call").isNull()},
-            nothing,
-            id=F.col("tool_call_id"),
-            name=F.col("call.name"),
-            content=content,
-        ),
+    return materialize(steps, "steps")
+
+
+def _linked(steps: DataFrame) -> DataFrame:
+    """The steps with the `problems` of their links. A result takes its call's `place` and name."""
+    place = F.struct("turn", "message", "wave", "serial")
+    steps = steps.withColumn("link", _link(F.col("call_id")))
+    first_call = F.min(F.when(_is_call(), F.struct(place.alias("place"), "name")))
+    links = steps.dropna(subset="link").groupBy("link")
+    links = links.agg(first_call.alias("call"), F.count_if(_is_result()).alias("n_results"))
+    links = materialize(links, "tool-links").hint("shuffle_hash")
+
+    needs = steps.select("conv_id", "turn", "wave", *_STEP, F.explode("depends_on").alias("needed"))
+    needs = salted_lookup(needs.withColumn("link", _link(F.col("needed"))), links, "link")
+    is_met = (F.col("call.place") < place) & (F.col("n_results") > 0)
+    unmet = needs.where(~is_met.eqNullSafe(True)).groupBy(*_STEP).agg(F.count("*").alias("unmet"))
+
+    linked = lookup(salted_lookup(steps, links, "link"), materialize(unmet, "unmet"), *_STEP)
+    owns_id, cyclic = F.col("call.place") == place, F.col("wave") == _CYCLIC_WAVE
+    problems = _names_of(
+        missing_role=F.col("role").isNull(),
+        orphan_result=_is_result() & F.col("call").isNull(),
+        missing_id=_is_call() & F.col("call_id").isNull(),
+        repeated_id=_is_call() & ~owns_id,
+        missing_result=owns_id & (F.col("n_results") == 0),
+        repeated_result=owns_id & (F.col("n_results") > 1),
+        cyclic_dependency=cyclic,
+        unmet_dependency=(F.col("unmet") > 0) & ~cyclic,
     )
-    return union_all([said, answered, _checked_calls(calls, links, tools)])
-
-
-def _in_order(events: DataFrame) -> DataFrame:
-    """Number each conversation's rows, from one range sort that may spread it over many tasks."""
-    wave = ["conv_id", "place.turn", "place.tie", "place.wave"]
-    order = [*wave, F.col("logged_at").isNotNull(), "place.serial", "logged_at"]
-    ordered = events.orderBy(*order).drop("place", "logged_at")
-    numbered = number_partitions(ordered, "row_no").withColumn("chat", F.struct("conv_id"))
-    firsts = materialize(numbered.groupBy("chat").agg(F.min("row_no").alias("first")), "starts")
-    position = (F.col("row_no") - F.col("first")).alias("position")
-    return salted_lookup(numbered, firsts, "chat").select(
-        "conv_id", position, "role", "call_id", "problems", "json"
+    answered = F.when(_is_result(), F.col("call"))
+    return linked.withColumns(
+        {
+            "problems": problems,
+            "place": F.coalesce(answered["place"], place),
+            "name": F.coalesce(answered["name"], "name"),
+        }
     )
 
 
-def pack_chats(formatted: DataFrame, max_messages: int = 1024) -> DataFrame:
-    """The rows of `format_chats` as one `json` array for each `conv_id` and `part`.
+def _in_order(steps: DataFrame) -> DataFrame:
+    """Give each step its `position`, from one range sort that may spread a chat over many tasks.
 
-    A longer conversation continues in further parts. A part is `sound` if it has no problems.
+    The steps of one chat in one task are a stretch. They are numbered as they come, stored so that
+    a retry can't number them differently, and shifted by the sizes of the chat's earlier stretches.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
-    part = F.floor(F.col("position") / max_messages).alias("part")
-    return formatted.groupBy("conv_id", part).agg(
-        F.bool_and(F.size("problems") == 0).alias("sound"),
-        F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json"),
+    wave = "conv_id", "place.turn", "place.message", "place.wave"
+    ordered = steps.orderBy(*wave, _is_result(), "place.serial", "turn", "message").select(
+        F.struct("conv_id", F.spark_partition_id().alias("task")).alias("stretch"),
+        F.monotonically_increasing_id().alias("row_no"),
+        *(kept := [*_STEP, "role", "call_id", "name", "depends_on", "problems"]),
+    )
+    numbered = materialize(ordered, "ordered-steps")
+    sizes = numbered.groupBy("stretch").agg(F.count("*").alias("n"), F.max("row_no").alias("last"))
+    so_far = F.sum("n").over(Window.partitionBy("stretch.conv_id").orderBy("stretch.task"))
+    shifts = sizes.select("stretch", (so_far - 1 - F.col("last")).alias("shift"))
+    position = (F.col("row_no") + F.col("shift")).alias("position")
+    return lookup(numbered, materialize(shifts, "shifts"), "stretch").select(
+        "stretch.conv_id", position, *kept
+    )
+
+
+def _serialised(steps: DataFrame) -> DataFrame:
+    """The output rows, with the arguments checked. JSON keys are sorted, and nulls left out."""
+    body, parsed, schema = F.col("body"), F.col("parsed"), F.col("schema")
+    fields = {
+        "arguments": parsed,
+        "content": F.when(~_is_call(), body),
+        "depends_on": F.col("depends_on"),
+        "id": F.col("call_id"),
+        "name": F.col("name"),
+        "raw_arguments": F.when(_is_call() & parsed.isNull(), body),
+        "role": F.col("role"),
+    }
+    event = F.struct(*(value.alias(key) for key, value in fields.items()))
+    unchecked = _names_of(
+        unknown_tool=_is_call() & schema.isNull(), malformed_arguments=_is_call() & parsed.isNull()
+    )
+    violations = F.when(parsed.isNotNull() & schema.isNotNull(), schema_violations(parsed, schema))
+    return with_columns_once(steps, parsed=F.when(_is_call(), parse_whole(body))).select(
+        "conv_id",
+        "position",
+        "role",
+        "call_id",
+        F.concat("problems", unchecked, or_empty(violations)).alias("problems"),
+        F.to_json(event, {"ignoreNullFields": "true"}).alias("json"),
     )
