@@ -1,19 +1,39 @@
 """Checking JSON values against JSON Schemas that are themselves data, in Spark SQL.
 
-These keywords are checked, at any depth: `type`, `enum`, `minimum`, `maximum`, `minLength`,
-`maxLength`, `minItems`, `maxItems`, `required`, `properties`, `additionalProperties` and `items`.
-Others are ignored.
+These keywords are checked, at any depth; others are ignored:
+
+- any value: `type`, `enum`, `const`, `allOf`, `anyOf`, `oneOf`, `not`, `$ref`
+- numbers: `minimum`, `maximum`, `exclusiveMinimum`, `exclusiveMaximum`, `multipleOf`
+- strings: `minLength`, `maxLength`, `pattern`
+- arrays: `items`, `prefixItems`, `minItems`, `maxItems`, `uniqueItems`
+- objects: `properties`, `additionalProperties`, `required`, `minProperties`, `maxProperties`
+
+A `$ref` is a pointer into its own schema, such as `#/$defs/Point`, and may be recursive. One that
+leads nowhere is a violation. A `pattern` is a Java regular expression; an invalid one is an error.
+
+SQL has no recursion, so a value and its schema are walked level by level. Each alternative of a
+choice (`anyOf`, `oneOf`, `not`) gathers its violations in a scope of its own. The choices are
+settled afterwards, the deepest first, by how many of their scopes stayed clean.
 """
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starcast.functions.json_values import parse_line
 from starcast.llm.expressions import let, or_empty
 
-_FIELDS, _ITEMS = "map<string,variant>", "array<variant>"
+_FIELDS, _ITEMS, _NAMES = "map<string,variant>", "array<variant>", "array<string>"
+_VIOLATIONS = "array<struct<scope: bigint, text: string>>"
+_CHOICES = "array<struct<scope: bigint, path: string, keyword: string, scopes: array<bigint>>>"
+_CHOICE_KEYWORDS = "anyOf", "oneOf", "not"
+_TOP_SCOPE = 0
+
+# Spark parses no JSON that is nested deeper.
+_MAX_NESTING = 1000
 
 
 def parse_whole(text: Column) -> Column:
@@ -32,14 +52,19 @@ def parse_whole(text: Column) -> Column:
 def parse_schema(text: Column) -> Column:
     """A schema for `schema_violations`, or null if the text is no JSON.
 
-    It notes how deep a walk can go: no schema has more levels than opening braces, plus one.
+    It notes how deep a walk can go without recursion: no schema has more levels than opening
+    braces, plus one. It is `composed` if it may hold several schemas against one value.
     """
-    levels = (F.regexp_count(text, F.lit(r"\{")) + 1).alias("levels")
-    root = parse_whole(text).alias("root")
-    return F.when(root.isNotNull(), F.struct(root, levels))
 
+    def describe(root: Column) -> Column:
+        levels = (F.regexp_count(text, F.lit(r"\{")) + 1).alias("levels")
+        composed = F.to_json(root).rlike(r'"(\$ref|allOf|anyOf|oneOf|not)":').alias("composed")
+        return F.when(root.isNotNull(), F.struct(root.alias("root"), levels, composed))
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
+    return let(parse_whole(text), describe)
+
+
+def _node(path: Column, value: Column, schema: Column, scope: Column, followed: Column) -> Column:
     """A value with its schema. What all checks need of the two is taken out once."""
 
     def describe(spark_type: Column) -> Column:
@@ -51,6 +76,8 @@ def _node(path: Column, value: Column, schema: Column) -> Column:
             value.alias("value"),
             schema.alias("schema"),
             schema.try_cast(_FIELDS).alias("keywords"),
+            scope.alias("scope"),
+            followed.cast(_NAMES).alias("followed"),
             kind.otherwise("number").alias("type"),
             F.when(kind.isNull(), value.try_cast("double")).alias("number"),
             value.try_cast(_FIELDS).alias("fields"),
@@ -60,33 +87,72 @@ def _node(path: Column, value: Column, schema: Column) -> Column:
     return let(F.schema_of_variant(value), describe)
 
 
-def _own_violations(node: Column) -> Column:
-    """What a value breaks of its schema, apart from what its fields and items do."""
+def _resolve(pointer: Column, root: Column) -> Column:
+    """The part of a schema that a pointer names, or null."""
+
+    def enter(part: Column, step: Column) -> Column:
+        key = F.replace(F.replace(step, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        by_place = F.get(part.try_cast(_ITEMS), step.try_cast("int"))
+        return F.coalesce(part.try_cast(_FIELDS)[key], by_place)
+
+    steps = F.regexp_extract_all(pointer, F.lit("/([^/]*)"))
+    return F.when(pointer.rlike("^#(/|$)"), F.aggregate(steps, root, enter))
+
+
+def _printed(values: Column) -> Column:
+    return F.transform(values, lambda value: F.to_json(value))
+
+
+def _breaks(node: Column, name: Column, wanted: Column, root: Column) -> Column:
+    """Whether a value breaks a keyword that can be judged from the value alone."""
+    types = F.coalesce(wanted.try_cast(_NAMES), F.array(wanted.try_cast("string")))
+    whole = F.when(node["number"] % 1 == 0, "integer").otherwise(node["type"])
+    printed, n_items = F.to_json(node["value"]), F.array_size(node["items"])
+    string = F.when(node["type"] == "string", node["value"].cast("string"))
+    n_fields = F.array_size(F.map_keys(node["fields"]))
+    # As doubles, 0.3 would be no multiple of 0.1.
+    remainder = F.try_mod(*(each.try_cast("decimal(38,18)") for each in (node["value"], wanted)))
+    repeats = F.size(F.array_distinct(_printed(node["items"]))) < n_items
+    broken = (
+        F.when(name == "type", ~F.arrays_overlap(types, F.array(node["type"], whole)))
+        .when(name == "enum", ~F.array_contains(_printed(wanted.try_cast(_ITEMS)), printed))
+        .when(name == "const", printed != F.to_json(wanted))
+        .when(name == "pattern", ~F.rlike(string, wanted.try_cast("string")))
+        .when(name == "multipleOf", node["number"].isNotNull() & (remainder != 0))
+        .when(name == "uniqueItems", wanted.try_cast("boolean") & repeats)
+        .when(name == "$ref", _resolve(wanted.try_cast("string"), root).isNull())
+    )
+    for least, most, measure, below in (
+        ("minimum", "maximum", node["number"], operator.lt),
+        ("exclusiveMinimum", "exclusiveMaximum", node["number"], operator.le),
+        ("minLength", "maxLength", F.length(string), operator.lt),
+        ("minItems", "maxItems", n_items, operator.lt),
+        ("minProperties", "maxProperties", n_fields, operator.lt),
+    ):
+        broken = broken.when(name == least, below(measure, wanted.try_cast("double")))
+        broken = broken.when(name == most, below(wanted.try_cast("double"), measure))
+    return broken
+
+
+def _violation(scope: Column, path: Column, keyword: Column) -> Column:
+    return F.struct(scope.alias("scope"), F.concat(path, F.lit(": "), keyword).alias("text"))
+
+
+def _own_violations(node: Column, root: Column) -> Column:
+    """What a value breaks of its schema, apart from what the schemas within that ask."""
+    scope, path = node["scope"], node["path"]
 
-    def is_other_type(wanted: Column) -> Column:
-        names = F.coalesce(wanted.try_cast("array<string>"), F.array(wanted.try_cast("string")))
-        whole = F.when(node["number"] % 1 == 0, "integer").otherwise(node["type"])
-        return ~F.arrays_overlap(names, F.array(node["type"], whole))
+    def lacks(key: Column) -> Column:
+        return _violation(scope, F.format_string("%s.%s", path, key), F.lit("required"))
 
     def violations(keyword: Column) -> Column:
-        name, wanted, path = keyword["key"], keyword["value"], node["path"]
-        choices = F.transform(wanted.try_cast(_ITEMS), lambda choice: F.to_json(choice))
-        broken = F.when(name == "type", is_other_type(wanted))
-        broken = broken.when(name == "enum", ~F.array_contains(choices, F.to_json(node["value"])))
-        length = F.when(node["type"] == "string", F.length(node["value"].cast("string")))
-        for least, most, measure in (
-            ("minimum", "maximum", node["number"]),
-            ("minLength", "maxLength", length),
-            ("minItems", "maxItems", F.array_size(node["items"])),
-        ):
-            broken = broken.when(name == least, measure < wanted.try_cast("double"))
-            broken = broken.when(name == most, measure > wanted.try_cast("double"))
-        missing = F.array_except(wanted.try_cast("array<string>"), F.map_keys(node["fields"]))
-        lacking = F.transform(missing, lambda key: F.format_string("%s.%s: required", path, key))
-        named = F.array(F.concat_ws(": ", path, name))
-        return or_empty(F.when(name == "required", lacking).when(broken, named))
-
-    forbidden = F.array(F.concat(node["path"], F.lit(": forbidden")))
+        name, wanted = keyword["key"], keyword["value"]
+        missing = F.array_except(wanted.try_cast(_NAMES), F.map_keys(node["fields"]))
+        found = F.when(name == "required", F.transform(missing, lacks))
+        named = F.array(_violation(scope, path, name))
+        return or_empty(found.when(_breaks(node, name, wanted, root), named))
+
+    forbidden = F.array(_violation(scope, path, F.lit("forbidden")))
     return F.coalesce(
         F.flatten(F.transform(F.map_entries(node["keywords"]), violations)),
         or_empty(F.when(F.to_json(node["schema"]) == "false", forbidden)),
@@ -95,41 +161,115 @@ def _own_violations(node: Column) -> Column:
 
 def _children(node: Column) -> Column:
     """The fields or items of a value for which its schema has a schema."""
+    keywords = node["keywords"]
 
     def child(step: Column, value: Column, schema: Column) -> Column:
-        return F.struct(step.alias("step"), value.alias("value"), schema.alias("schema"))
+        path = F.concat(node["path"], step).alias("path")
+        return F.struct(path, value.alias("value"), schema.alias("schema"))
 
     def fields(properties: Column) -> Column:
         def of(field: Column) -> Column:
-            schema = F.coalesce(properties[field["key"]], node["keywords"]["additionalProperties"])
+            schema = F.coalesce(properties[field["key"]], keywords["additionalProperties"])
             return child(F.concat(F.lit("."), field["key"]), field["value"], schema)
 
         return F.transform(F.map_entries(node["fields"]), of)
 
     def item(value: Column, place: Column) -> Column:
-        return child(F.concat(F.lit("["), place, F.lit("]")), value, node["keywords"]["items"])
+        own = F.get(keywords["prefixItems"].try_cast(_ITEMS), place)
+        step = F.concat(F.lit("["), place, F.lit("]"))
+        return child(step, value, F.coalesce(own, keywords["items"]))
 
-    properties = node["keywords"]["properties"].try_cast(_FIELDS)
+    properties = keywords["properties"].try_cast(_FIELDS)
     parts = or_empty(F.coalesce(let(properties, fields), F.transform(node["items"], item)))
     return F.transform(
         F.filter(parts, lambda part: part["schema"].isNotNull()),
-        lambda part: _node(F.concat(node["path"], part["step"]), part["value"], part["schema"]),
+        lambda part: _node(part["path"], part["value"], part["schema"], node["scope"], F.array()),
     )
 
 
+def _subschemas(keyword: Column) -> Column:
+    """The schemas that a keyword lists, or its only one."""
+    return F.coalesce(keyword["value"].try_cast(_ITEMS), F.array(keyword["value"]))
+
+
+def _keywords(node: Column, *names: str) -> Column:
+    return or_empty(F.filter(F.map_entries(node["keywords"]), lambda k: k["key"].isin(*names)))
+
+
+def _scope_of(node: Column, alternative: Column) -> Column:
+    """An alternative's outcome depends on the value and itself alone, so these name its scope."""
+    return F.xxhash64(F.to_json(node["value"]), F.to_json(alternative))
+
+
+def _composed(node: Column, root: Column) -> Column:
+    """The same value with each further schema. A pointer is followed once for a value."""
+
+    def further(schema: Column, scope: Column, followed: Column) -> Column:
+        return F.struct(schema.alias("schema"), scope.alias("scope"), followed.alias("followed"))
+
+    def listed(keyword: Column) -> Column:
+        inherited = F.when(keyword["key"] == "allOf", node["scope"])
+        return F.transform(
+            _subschemas(keyword),
+            lambda each: further(each, inherited.otherwise(_scope_of(node, each)), followed),
+        )
+
+    def as_node(part: Column) -> Column:
+        return _node(node["path"], node["value"], part["schema"], part["scope"], part["followed"])
+
+    pointer, followed = node["keywords"]["$ref"].try_cast("string"), node["followed"]
+    target = further(_resolve(pointer, root), node["scope"], F.concat(followed, F.array(pointer)))
+    referred = or_empty(F.when(~F.array_contains(followed, pointer), F.array(target)))
+    inline = F.flatten(F.transform(_keywords(node, "allOf", *_CHOICE_KEYWORDS), listed))
+    return F.transform(F.concat(inline, referred), as_node)
+
+
+def _choices(node: Column) -> Column:
+    """The choices of a value's schema, each with the `scopes` of its alternatives."""
+
+    def choice(keyword: Column) -> Column:
+        scopes = F.transform(_subschemas(keyword), lambda schema: _scope_of(node, schema))
+        place = node["scope"].alias("scope"), node["path"].alias("path")
+        return F.struct(*place, keyword["key"].alias("keyword"), scopes.alias("scopes"))
+
+    return F.transform(_keywords(node, *_CHOICE_KEYWORDS), choice)
+
+
+def _settle(found: Column, choice: Column) -> Column:
+    """The violations so far, and one more if too few or too many alternatives are met."""
+
+    def fails(n_met: Column) -> Column:
+        failing = F.when(choice["keyword"] == "anyOf", n_met == 0)
+        return failing.when(choice["keyword"] == "oneOf", n_met != 1).otherwise(n_met > 0)
+
+    met = F.filter(choice["scopes"], lambda scope: ~F.array_contains(found["scope"], scope))
+    violation = _violation(choice["scope"], choice["path"], choice["keyword"])
+    return F.when(let(F.size(met), fails), F.concat(found, F.array(violation))).otherwise(found)
+
+
 def schema_violations(value: Column, schema: Column) -> Column:
     """The sorted violations of a VARIANT against a parsed schema, such as `$.tags[0]: type`."""
+    root, composed = schema["root"], schema["composed"]
 
-    def state(nodes: Column, found: Column) -> Column:
-        return F.struct(nodes.alias("nodes"), found.alias("found"))
+    def state(nodes: Column, found: Column, choices: Column) -> Column:
+        return F.struct(nodes.alias("nodes"), found.alias("found"), choices.alias("choices"))
 
     def descend(level: Column, _: Column) -> Column:
-        own = F.flatten(F.transform(level["nodes"], _own_violations))
-        below = F.flatten(F.transform(level["nodes"], _children))
-        return state(below, F.concat(level["found"], own))
-
-    levels = F.sequence(F.lit(1), schema["levels"])
-    root = _node(F.lit("$"), value, schema["root"])
-    top = state(F.array(root), F.array().cast("array<string>"))
-    found = F.aggregate(levels, top, descend)["found"]
-    return F.sort_array(F.filter(found, lambda violation: violation.isNotNull()))
+        nodes = level["nodes"]
+        composing = or_empty(F.when(composed, nodes))
+        own = F.flatten(F.transform(nodes, lambda node: _own_violations(node, root)))
+        below = F.flatten(F.transform(nodes, _children))
+        beside = F.flatten(F.transform(composing, lambda node: _composed(node, root)))
+        deepest_first = F.concat(F.flatten(F.transform(composing, _choices)), level["choices"])
+        onward = state(F.concat(below, beside), F.concat(level["found"], own), deepest_first)
+        return F.when(F.size(nodes) > 0, onward).otherwise(level)
+
+    nesting = F.least(F.regexp_count(F.to_json(value), F.lit(r"[\[{]")), F.lit(_MAX_NESTING))
+    levels = F.sequence(F.lit(1), schema["levels"] * F.when(composed, nesting + 1).otherwise(1))
+    top = _node(F.lit("$"), value, root, F.lit(_TOP_SCOPE).cast("bigint"), F.array())
+    start = state(F.array(top), F.array().cast(_VIOLATIONS), F.array().cast(_CHOICES))
+    found = F.aggregate(
+        levels, start, descend, lambda end: F.aggregate(end["choices"], end["found"], _settle)
+    )
+    at_top = F.filter(found, lambda violation: violation["scope"] == _TOP_SCOPE)
+    return F.sort_array(F.array_distinct(at_top["text"]))
