@@ -4,6 +4,8 @@ import json
 import random
 import re
 from graphlib import TopologicalSorter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from starcast.llm.json_schema import parse_schema, parse_whole, schema_violations
 from starcast.llm.tool_calls import MESSAGE_SCHEMA, format_chats, pack_chats
 from starcast.session import settings
-from tests.llm.support import stored
+from tests.llm.support import prose, stored
 from tests.support import executed_plan
 
 POINT = {"type": "object", "required": ["x"], "properties": {"x": {"type": "number", "minimum": 0}}}
@@ -146,3 +148,18 @@ def test_a_log_without_tool_columns_or_without_rows(spark, tools):
     plain = stored(spark, tied, "conv_id int, turn int, role string, text string")
     assert sorted(row.position for row in format_chats(plain, tools.limit(0)).collect()) == [0, 1]
     assert formatted(spark, tools, []).isEmpty()
+
+
+def test_texts_and_arguments_are_not_stored_on_the_way(spark, tools):
+    def stored_bytes(rows):
+        return sum(Path(urlparse(file).path).stat().st_size for file in rows.inputFiles())
+
+    texts = [prose(5000, i) for i in range(20)]
+    calls = [[call(str(i), arguments=json.dumps(text))] for i, text in enumerate(texts)]
+    messages = [(1, i, "assistant", texts[i], calls[i], None) for i in range(20)]
+    log = stored(spark, messages, MESSAGE_SCHEMA)
+    rows = format_chats(log.union(log), tools)
+    assert stored_bytes(log) < stored_bytes(rows) < 1.1 * stored_bytes(log)
+    events = [json.loads(row.json) for row in sorted(rows.collect())]
+    assert [event["content"] for event in events[::2]] == texts
+    assert [event["arguments"] for event in events[1::2]] == texts
