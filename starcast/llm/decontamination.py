@@ -6,8 +6,9 @@
 3. A second scan cuts out the passages around seeds, and the seeds join them to their items.
 4. Smith-Waterman alignment scores each item against the words around its seeds.
 
-Whole texts are never shuffled, and the benchmark may have any size: the scans see it only through
-a Bloom filter.
+Only the words near seeds are shuffled, and the benchmark may have any size: the scans see it only
+through a Bloom filter. Passages have a bounded length and meet their items a bounded number at a
+time, so a text that holds a whole benchmark is aligned by many tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm import arrays
@@ -26,9 +27,13 @@ from starcast.llm.bloom import broadcast_filter
 from starcast.llm.corpus import for_python, one_row_per_id, text_or_empty, texts, without
 from starcast.llm.hashing import gram_hashes, word_hashes
 from starcast.operators.keyed import lookup
-from starcast.operators.salting import salted_lookup
+from starcast.operators.salting import every_salt, salt_of, salted_lookup
 from starcast.storage.scratch import materialize
 
+# A passage is known by these columns. Its seeds span at most this many times their reach.
+_PASSAGE = ["doc_id", "first_word"]
+_REACHES_PER_PASSAGE = 16
+
 _ITEMS = "item bigint, item_id bigint, words array<bigint>, grams array<bigint>"
 _PASSAGES = (
     "doc_id bigint, first_word bigint, words array<bigint>, places array<bigint>,"
@@ -51,6 +56,7 @@ class Decontaminator:
 
     Seeds have `seed_words` words. Each item leaves out the `common_share` of its n-grams that
     would make most pairs, so any copy that keeps more than that share of them intact is aligned.
+    A passage travels with about `items_per_row` items at most; that setting only shapes the work.
     """
 
     seed_words: int = 3
@@ -58,6 +64,7 @@ class Decontaminator:
     min_score: float = 0.5
     min_words: int = 8
     section_words: int = 256
+    items_per_row: int = 256
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Each `doc_id` and `item_id` that match, with the best `score` and its `end_word`.
@@ -74,18 +81,12 @@ class Decontaminator:
         longest = items.agg(F.max(F.size("words"))).first()[0] or 0
         passages = self._passages(corpus, seeds, reach=longest + self._most_gaps(longest))
 
-        passage = ["doc_id", "first_word"]
-        hits = passages.select(*passage, F.inline(F.arrays_zip("places", "grams")))
-        hits = salted_lookup(hits.toDF(*passage, "place", "gram"), seeds, "gram").dropna()
+        hits = passages.select(*_PASSAGE, F.inline(F.arrays_zip("places", "grams")))
+        hits = salted_lookup(hits.toDF(*_PASSAGE, "place", "gram"), seeds, "gram").dropna()
         origins = F.collect_set(F.col("place") - F.col("item_place")).alias("origins")
-        pairs = materialize(hits.groupBy(*passage, "item").agg(origins), "seeded-pairs")
-        pairs = salted_lookup(pairs, items.drop("grams"), "item")
-        suspects = F.collect_list(F.struct("item_id", "words", "origins")).alias("suspects")
-        aligned = (
-            pairs.groupBy(*passage)
-            .agg(suspects)
-            .join(passages.select(*passage, "words"), passage)
-            .mapInArrow(self._align, "doc_id bigint, item_id bigint, score double, end_word bigint")
+        pairs = materialize(hits.groupBy(*_PASSAGE, "item").agg(origins), "seeded-pairs")
+        aligned = self._with_suspects(passages, pairs, items).mapInArrow(
+            self._align, "doc_id bigint, item_id bigint, score double, end_word bigint"
         )
         return aligned.groupBy("doc_id", "item_id").agg(
             F.max("score").alias("score"),
@@ -192,14 +193,12 @@ class Decontaminator:
             for block in arrays.blocks(batches):
                 offsets, words, places, grams = self._scan(block, is_seed)
                 rows = np.searchsorted(offsets, places, "right") - 1
-                # With inclusive ends, the stretches of two texts don't touch.
-                starts, lasts = arrays.merge_spans(
-                    np.maximum(places - reach, offsets[rows]),
-                    np.minimum(places + reach, offsets[rows + 1] - 1),
-                )
-                rows, lengths = np.searchsorted(offsets, starts, "right") - 1, lasts + 1 - starts
+                cells = places - (places - offsets[rows]) % (_REACHES_PER_PASSAGE * reach + 1)
+                opens = (np.diff(cells, prepend=-1) > 0) | (np.diff(places, prepend=0) > 2 * reach)
+                hits, rows = np.append(np.flatnonzero(opens), len(places)), rows[opens]
+                starts = np.maximum(places[opens] - reach, offsets[rows])
+                lengths = np.minimum(places[hits[1:] - 1] + reach + 1, offsets[rows + 1]) - starts
                 own_words = words[arrays.ranges(starts, lengths)]
-                hits = np.append(np.searchsorted(places, starts), len(places))
                 yield pa.record_batch(
                     {
                         "doc_id": block["doc_id"].take(rows),
@@ -212,6 +211,21 @@ class Decontaminator:
 
         return materialize(corpus.mapInArrow(cut, _PASSAGES), "passages")
 
+    def _with_suspects(self, passages: DataFrame, pairs: DataFrame, items: DataFrame) -> DataFrame:
+        """Each passage with the items that its seeds point to, in more rows where they are many."""
+        crowded = pairs.groupBy(*_PASSAGE).count().where(F.col("count") > self.items_per_row)
+        crowded = materialize(crowded, "crowded-passages")
+
+        def salted(rows: DataFrame, salt: Column) -> DataFrame:
+            sized = salted_lookup(rows, crowded, *_PASSAGE).fillna(1, "count")
+            return sized.select(*rows.columns, salt.alias("salt"))
+
+        dealt = salted(pairs, salt_of(["item"], "count", self.items_per_row))
+        dealt = salted_lookup(dealt, items.drop("grams"), "item", sample_from=pairs)
+        repeated = salted(passages.drop("places", "grams"), every_salt("count", self.items_per_row))
+        suspects = F.collect_list(F.struct("item_id", "words", "origins")).alias("suspects")
+        return dealt.groupBy(*_PASSAGE, "salt").agg(suspects).join(repeated, [*_PASSAGE, "salt"])
+
     def _align(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The matches of each passage with the items that its seeds point to."""
         for batch in batches:

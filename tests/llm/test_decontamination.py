@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starcast.llm import bloom, queries
 from starcast.llm.alignment import best_local_alignment
@@ -88,3 +89,22 @@ def test_empty_tables(spark):
     assert list(map(tuple, clean.collect())) == [(0, False, 0, None, 0)]
     items = stored(spark, [(0, "a b c")], ITEMS)
     assert Decontaminator().report(documents(spark, []), items).isEmpty()
+
+
+def test_a_text_that_holds_a_whole_benchmark_is_aligned_in_bounded_rows(spark, monkeypatch):
+    """The copies stand back to back, so some lie across every border between two passages."""
+    items = stored(spark, [(i, prose(20, i)) for i in range(400)], "item_id bigint, text string")
+    dump = " ".join(edited(words(20, i), {9}, i) for i in range(400))
+    gather, largest = Decontaminator._with_suspects, []
+
+    def watched(*args):
+        rows = gather(*args)
+        largest.extend(rows.agg(F.max(F.size("words")), F.max(F.size("suspects"))).first())
+        return rows
+
+    monkeypatch.setattr(Decontaminator, "_with_suspects", watched)
+    found = Decontaminator(items_per_row=4).matches(documents(spark, [dump, dump]), items)
+    expected = [(doc_id, i, 37 / 40, 20 * (i + 1)) for doc_id in (0, 1) for i in range(400)]
+    assert sorted(found.collect()) == expected
+    n_words, n_items = largest
+    assert n_words < 800 and n_items < 16
