@@ -1,12 +1,12 @@
-"""Finding test items in training texts, also edited ones, by rare seeds and local alignment.
+"""Finding test items in training texts, also edited ones, by n-gram seeds and local alignment.
 
-1. One scan counts how often each word n-gram of the benchmark occurs in the whole corpus.
-2. Each item takes its rarer n-grams as seeds. Rarity is judged within the item, so one that has
-   leaked a million times keeps as many seeds as any other.
-3. A second scan cuts out the passages around seeds, and the seeds join them to their items.
-4. Smith-Waterman alignment scores each item against the words around its seeds.
+1. Every word n-gram of an item is a seed, however common: it may be all that an edited copy keeps.
+2. One scan cuts out the passages around seeds, and the seeds join them to their items. Frequent
+   seeds are salted in that join.
+3. Smith-Waterman alignment scores each item against the words around its seeds, unless an upper
+   bound on the score rules a match out.
 
-Only the words near seeds are shuffled, and the benchmark may have any size: the scans see it only
+Only the words near seeds are shuffled, and the benchmark may have any size: the scan sees it only
 through a Bloom filter. Passages have a bounded length and meet their items a bounded number at a
 time, so a text that holds a whole benchmark is aligned by many tasks.
 """
@@ -54,13 +54,11 @@ class Decontaminator:
     of more than `section_words` is sought as half-overlapping sections of that length, and scores
     as its best one, so a leaked page of a long item counts too.
 
-    Seeds have `seed_words` words. Each item leaves out the `common_share` of its n-grams that
-    would make most pairs, so any copy that keeps more than that share of them intact is aligned.
+    Every copy that keeps `seed_words` consecutive words of an item is aligned; no other is sought.
     A passage travels with about `items_per_row` items at most; that setting only shapes the work.
     """
 
     seed_words: int = 3
-    common_share: float = 0.25
     min_score: float = 0.5
     min_words: int = 8
     section_words: int = 256
@@ -77,7 +75,7 @@ class Decontaminator:
         """
         corpus = for_python(texts(one_row_per_id(docs)))
         items = self._items(benchmark)
-        seeds = self._seeds(items, corpus)
+        seeds = self._seeds(items)
         longest = items.agg(F.max(F.size("words"))).first()[0] or 0
         passages = self._passages(corpus, seeds, reach=longest + self._most_gaps(longest))
 
@@ -165,25 +163,10 @@ class Decontaminator:
         places = places[places + self.seed_words <= text_ends]
         return offsets, words.view(np.int64), places, grams[places]
 
-    def _seeds(self, items: DataFrame, corpus: DataFrame) -> DataFrame:
+    def _seeds(self, items: DataFrame) -> DataFrame:
         """Each seed `gram`, with an `item` that has it and its `item_place` there."""
         grams = items.select("item", F.posexplode("grams").alias("item_place", "gram"))
-        in_benchmark = broadcast_filter(grams, "gram")
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in arrays.blocks(batches):
-                found, n = np.unique(self._scan(block, in_benchmark)[3], return_counts=True)
-                yield pa.record_batch({"gram": found, "in_corpus": n})
-
-        sightings = corpus.select("text").mapInArrow(count, "gram bigint, in_corpus bigint")
-        pairs = (F.coalesce(F.sum("in_corpus"), F.lit(0)) * F.count("item")).alias("pairs")
-        costs = sightings.unionByName(grams, allowMissingColumns=True).groupBy("gram").agg(pairs)
-        costed = salted_lookup(grams, materialize(costs, "gram-costs"), "gram")
-        # Equally rare n-grams share a rank, and stay or go together.
-        in_item = Window.partitionBy("item")
-        rarer = (F.rank().over(in_item.orderBy("pairs")) - 1) / F.count("*").over(in_item)
-        seeds = costed.withColumn("rarer", rarer).where(F.col("rarer") < 1 - self.common_share)
-        return materialize(seeds.where("pairs > 0").select("gram", "item", "item_place"), "seeds")
+        return materialize(grams, "seeds")
 
     def _passages(self, corpus: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
         """The stretches of words within `reach` of a seed, with the places of the seeds."""

@@ -77,6 +77,30 @@ def test_a_leak_in_a_third_of_all_texts_goes_and_a_common_opening_stays(spark):
     assert kept.columns == docs.columns and set(by_id(kept)) == {i for i in range(900) if i % 3}
 
 
+def aligned_with_all(item, texts):
+    """The id, score and end of the item's best alignment with each text, without any seeds."""
+    hashed = [np.array([hash(word) for word in each]) for each in [item, *map(str.split, texts)]]
+    return [(i, *best_local_alignment(hashed[0], text)) for i, text in enumerate(hashed[1:])]
+
+
+@pytest.mark.parametrize("n_copies", [1, 3000])
+def test_copies_with_every_fourth_word_replaced_are_found(spark, n_copies):
+    # Made-up leaks. Beside the verbatim copy, the n-grams that the edits keep are the commonest.
+    item, other = words(40, 0), words(40, 1)
+    texts = [edited(each, range(2, 40, 4), i) for each in (item, other) for i in range(n_copies)]
+    texts += [" ".join(other), f"{' '.join(item[3:6])} {prose(40, 2)}"]
+    items = stored(spark, [(0, " ".join(item)), (1, " ".join(other))], ITEMS)
+    expected = [
+        (doc_id, item_id, score / 80, end)
+        for item_id, each in enumerate([item, other])
+        for doc_id, score, end in aligned_with_all(each, texts)
+        if score >= 40
+    ]
+    found = Decontaminator().matches(documents(spark, texts), items).collect()
+    assert len(found) == len(expected) == 2 * n_copies + 1
+    assert sorted(found) == expected
+
+
 def test_any_page_of_a_very_long_item_is_found(spark):
     item = words(50_001, 0)
     texts = list(map(" ".join, [item, item[-130:], item[777:905], item[9:99]]))
