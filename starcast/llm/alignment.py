@@ -7,6 +7,21 @@ import numpy as np
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
+def may_reach(item: np.ndarray, passage: np.ndarray, score: float) -> bool:
+    """A cheap test that never fails where some local alignment has this score.
+
+    Only words that both sides have can match, each once, and every other word within the aligned
+    part of the passage costs a mismatch or a gap.
+    """
+    present = set(passage.tolist())
+    shared = [word for word in item.tolist() if word in present]
+    if MATCH * len(shared) < score:
+        return False
+    gains = np.where(np.isin(passage, shared), MATCH, max(MISMATCH, GAP))
+    totals = np.append(0, np.cumsum(gains))
+    return bool((totals - np.minimum.accumulate(totals)).max() >= score)
+
+
 def best_local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """The best score of any part of the item against any part of the passage, and that part's end.
 

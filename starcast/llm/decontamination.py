@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm import arrays
-from starcast.llm.alignment import GAP, MATCH, best_local_alignment
+from starcast.llm.alignment import GAP, MATCH, best_local_alignment, may_reach
 from starcast.llm.bloom import broadcast_filter
 from starcast.llm.corpus import for_python, one_row_per_id, text_or_empty, texts, without
 from starcast.llm.hashing import gram_hashes, word_hashes
@@ -50,9 +50,10 @@ class Decontaminator:
 
     A score is an alignment's share of what a verbatim copy gets. The default `min_score` is
     reached by half an item, or by a whole one with a third of its words replaced. The alignment
-    must also be worth `min_words` matching words, so a shorter item matches only verbatim. An item
-    of more than `section_words` is sought as half-overlapping sections of that length, and scores
-    as its best one, so a leaked page of a long item counts too.
+    must also be worth `min_words` matching words, so a shorter item matches only verbatim. One that
+    is worth `enough_words` matches whatever its share, so an excerpt of a long item counts too. An
+    item of more than `section_words` is sought as half-overlapping sections of that length, and
+    scores as its best one.
 
     Every copy that keeps `seed_words` consecutive words of an item is aligned; no other is sought.
     A passage travels with about `items_per_row` items at most; that setting only shapes the work.
@@ -63,6 +64,7 @@ class Decontaminator:
     min_words: int = 8
     section_words: int = 256
     items_per_row: int = 256
+    enough_words: int = 20
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Each `doc_id` and `item_id` that match, with the best `score` and its `end_word`.
@@ -117,7 +119,8 @@ class Decontaminator:
 
     def _needed(self, n_words: int) -> float:
         """The alignment score at which an item of this length matches."""
-        return MATCH * min(n_words, max(self.min_words, self.min_score * n_words))
+        worth = min(self.min_score * n_words, self.enough_words)
+        return MATCH * min(n_words, max(self.min_words, worth))
 
     def _most_gaps(self, n_words: int) -> int:
         """How many words a matching copy can have gained."""
@@ -230,8 +233,7 @@ class Decontaminator:
         needed, slack = self._needed(len(item)), self._most_gaps(len(item))
         windows = arrays.merge_spans((origins - slack).clip(min=0), origins + len(item) + slack)
         for start, end in zip(*windows):
-            present = set(passage[start:end].tolist())
-            if MATCH * sum(word in present for word in item.tolist()) >= needed:
+            if may_reach(item, passage[start:end], needed):
                 score, last = best_local_alignment(item, passage[start:end])
                 if score >= needed:
                     yield score / (MATCH * len(item)), int(start) + last

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starcast.llm import bloom, queries
-from starcast.llm.alignment import best_local_alignment
+from starcast.llm.alignment import best_local_alignment, may_reach
 from starcast.llm.decontamination import Decontaminator
 from tests.llm.support import by_id, documents, edited, prose, read_rows, read_texts, stored, words
 
@@ -28,6 +28,12 @@ def test_alignment_equals_the_full_table(item, passage):
     assert found == (table.max(), table.max(0).argmax())
 
 
+@given(SEQUENCES, SEQUENCES)
+def test_the_cheap_bound_never_rules_out_an_alignment(item, passage):
+    item, passage = np.array(item), np.array(passage)
+    assert may_reach(item, passage, best_local_alignment(item, passage)[0])
+
+
 def test_query_finds_what_aligning_all_pairs_finds(spark, small_dir):
     def split(text):
         return np.array([hash(word) for word in re.findall(r"[^\W_]+", text.lower())])
@@ -37,7 +43,7 @@ def test_query_finds_what_aligning_all_pairs_finds(spark, small_dir):
     assert found.keys() == texts.keys() and any(row.contaminated for row in found.values())
     for doc_id, passage in zip(texts, map(split, texts.values())):
         scores = [(best_local_alignment(item, passage)[0], len(item)) for item in items]
-        shares = [score / (2 * n) for score, n in scores if score >= max(16, n)]
+        shares = [score / (2 * n) for score, n in scores if score >= max(16, min(n, 40))]
         assert (found[doc_id].n_items, found[doc_id].score) == (len(shares), max(shares, default=0))
 
 
@@ -105,7 +111,25 @@ def test_any_page_of_a_very_long_item_is_found(spark):
     item = words(50_001, 0)
     texts = list(map(" ".join, [item, item[-130:], item[777:905], item[9:99]]))
     found = Decontaminator().matches(documents(spark, texts), stored(spark, [(1, texts[0])], ITEMS))
-    assert sorted(row[:3] for row in found.collect()) == [(0, 1, 1), (1, 1, 130 / 256), (2, 1, 0.5)]
+    expected = [(0, 1, 1), (1, 1, 130 / 256), (2, 1, 0.5), (3, 1, 90 / 256)]
+    assert sorted(row[:3] for row in found.collect()) == expected
+
+
+@pytest.mark.parametrize("length", [59, 1000])
+def test_an_excerpt_worth_twenty_words_is_found_in_an_item_of_any_length(spark, length):
+    # Made-up leaks: three verbatim excerpts and an edited one, each amid other words.
+    item = words(length, 0)
+    parts = [*(" ".join(item[-n:]) for n in (19, 20, 29)), edited(item[9:37], {5, 11, 17, 23}, 0)]
+    texts = [f"{prose(300, 1)} {part} {prose(300, 2)}" for part in parts]
+    expected = [
+        (doc_id, 0, score / (2 * min(length, 256)), end)
+        for doc_id, score, end in aligned_with_all(item, texts)
+        if score >= 40
+    ]
+    items = stored(spark, [(0, " ".join(item))], ITEMS)
+    found = sorted(Decontaminator().matches(documents(spark, texts), items).collect())
+    assert [row.doc_id for row in found] == [1, 2, 3]
+    assert found == expected
 
 
 def test_empty_tables(spark):
