@@ -45,7 +45,7 @@ def _is_card(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Generator:
-    """A pattern, and a cheap `hint` that must occur in a text for the pattern to be tried.
+    """A pattern, and a cheap `hint` that every match holds, so a text without it is skipped.
 
     A match that fails the `check` is dropped. A `certain` kind has a format that settles the
     matter: every other match is personal data. For the remaining kinds, a model decides.
@@ -76,7 +76,7 @@ GENERATORS = {
     ),
     "spelled_email": Generator(
         rf"(?<![\w.-])[\w.-]++{_AT}[A-Za-z0-9-]++(?:{_DOT}[A-Za-z0-9-]++)++",
-        hint=r"[\[( ](?:at[\])]|AT[\])]|dot[\]) ]|DOT[\]) ])",
+        hint=rf"[\[( ](?:at|AT)[\]) ] ?[A-Za-z0-9-]++{_DOT}[A-Za-z0-9-]",
     ),
     "national_id": Generator(r"(?<![\w-])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
     "iban": Generator(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),

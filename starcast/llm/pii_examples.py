@@ -29,6 +29,9 @@ _NUMBERS = ["#" * 8, "#" * 9, "#" * 10, "#" * 11, "###-####", "### ## ####"]
 _TOKENS = [sign * length for sign in "%*" for length in (12, 14, 16, 20, 24, 32, 40, 64)]
 _IBANS = ["DE## #### #### #### #### ##", "GB## ~~~~ #### #### #### ##", "FR" + "#" * 25]
 _IBANS += ["NL##~~~~" + "#" * 10]
+_BARE_ADDRESSES = ["????.??? at ???????.com", "?.????? at ????.de", "???? AT ???????.org"]
+_SITES = ["???? at ???????.com", "?????? at ??????.org", "????????? at ???????.net"]
+_AMOUNTS = ["???? at 1#.##", "?????? at #.##", "??????? at #.#.#", "?? at #.##??", "~~~~ AT #.##"]
 
 # The kind of personal data, or None; the cue before it, or None; and its layouts.
 _RECIPES = [
@@ -41,6 +44,12 @@ _RECIPES = [
     ("spelled_email", None, ["????? [at] ???? [dot] com", "????(at)????.org", "?? at ?? dot net"]),
     ("spelled_email", "contact", ["????.??? at example dot ??", "????? (at) ?????? (dot) ???"]),
     (None, None, ["????? at ??? dot ??????", "?? at ????? dot ????"]),
+    # A bare "at" before a dotted name is mostly prose, about a site, a file, a time or a price.
+    ("spelled_email", None, _BARE_ADDRESSES),
+    ("spelled_email", "contact", _BARE_ADDRESSES + _SITES),
+    (None, None, [*_SITES, "???? at ?????.????", "?? at ????.??"]),
+    (None, None, _AMOUNTS),
+    (None, "contact", _AMOUNTS),
     ("phone", None, _PHONES),
     ("phone", "phone", _PHONES + _NUMBERS),
     ("national_id", None, ["###-##-####"]),

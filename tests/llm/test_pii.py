@@ -6,6 +6,8 @@ All addresses, numbers and credentials here are made up for the tests.
 import hashlib
 import random
 import re
+from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,6 +17,7 @@ from starcast.llm import queries
 from starcast.llm.boosting import fit_calibration, fit_forest, threshold_for_precision
 from starcast.llm.logistic import sigmoid
 from starcast.llm.pii import SpanBoosting, redact
+from starcast.llm.pii_candidates import GENERATORS, propose_spans
 from starcast.llm.pii_examples import made_up_examples
 from starcast.operators.frames import small_table
 from tests.llm.support import by_id, documents, prose, read_texts
@@ -79,6 +82,21 @@ def test_certain_spans_equal_the_plain_rules_on_random_strings(spark, detector):
     assert not re.search("Python|Pandas|Arrow", executed_plan(spans))
 
 
+def test_hints_lose_no_candidate(spark, monkeypatch):
+    ats = [" at ", " AT ", "[at]", " (at) ", "(AT] ", " [AT]"]
+    dots = [".", " dot ", " DOT ", "[dot]", " (DOT) "]
+    spelled = [f"jane.doe{at}example{dot}com" for at, dot in product(ats, dots)]
+    others = ["a@b.example", "10.0.0.1", "4111 1111 1111 1111", "+1 (202) 555-0143", "000-12-3456"]
+    others += ["DE00 1234 5678 9012 3456 78", "fe:ab::cd", "madeUpSecretWord", "stay at home. Or"]
+    docs = documents(spark, spelled + others)
+    hinted = sorted(propose_spans(docs).collect())
+    for kind, generator in GENERATORS.items():
+        monkeypatch.setitem(GENERATORS, kind, replace(generator, hint=""))
+    assert sum(row.kind == "spelled_email" for row in hinted) == len(spelled)
+    assert {row.kind for row in hinted} == set(GENERATORS)
+    assert hinted == sorted(propose_spans(docs).collect())
+
+
 def test_format_and_context_decide_about_other_spans(spark, detector):
     private = {
         "😀 Call 2025550143 now": "😀 Call [LOOSE_PHONE] now",
@@ -99,6 +117,19 @@ def test_format_and_context_decide_about_other_spans(spark, detector):
     assert [found[i].text for i in sorted(found)] == [*private.values(), *harmless]
 
 
+def test_a_bare_at_is_redacted_in_addresses_and_kept_in_prose(spark, detector):
+    private = {
+        "so jane.doe at example.com wrote": "so [SPELLED_EMAIL] wrote",
+        "so jane AT example.org wrote": "so [SPELLED_EMAIL] wrote",
+        "write to jane at example.com now": "write to [SPELLED_EMAIL] now",
+    }
+    harmless = ["we meet at 10.30 today", "priced at 3.50 each", "look at index.html now"]
+    harmless += ["it is available at example.com today"]
+    docs = documents(spark, [*private, *harmless])
+    found = by_id(redact(docs, detector.find_spans(docs)))
+    assert [found[i].text for i in sorted(found)] == [*private.values(), *harmless]
+
+
 def test_odd_rows(spark, detector):
     runs = ["7" * 200_000, "a" * 200_000 + "@", "1." * 3 + "9" * 50, "x@" + "a." * 50_000 + "a"]
     texts = [None, "", *runs, f"{prose(100_000, 0)} a@b.example", "a@b.cd " * 5000]
