@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.concurrency import run_together
+from starcast.errors import StarcastError
 from starcast.functions.metrics import rmse
 from starcast.operators.frames import require_none
 from starcast.sources.lines import MAX_ORDERED_FILES, in_file_order, sorted_for_writing
@@ -67,17 +68,20 @@ def _write_csv(pairs: DataFrame, path: str, single_file: bool) -> None:
 
 
 def export_predictions(version: Version, path: str) -> None:
-    """Write published predictions as one new CSV file at exactly this path, in one task.
+    """Join the published prediction files into one new CSV file at exactly this path.
 
-    The file appears whole or not at all, and an existing one is never replaced.
+    They are in order already, so only their bytes are copied. The file appears whole or not at
+    all, and an existing one is never replaced.
     """
-    spark = version.spark
+    spark, folder = version.spark, version.path("predictions")
+    names = [name for name in files.list_names(spark, folder) if name.endswith(".csv")]
+    if not names:
+        raise StarcastError(f"{folder} holds no plain CSV files")
     drafts = files.TemporaryFolder(spark, files.parent_of(spark, path))
     try:
-        folder = f"{drafts.path}/predictions"
-        _write_csv(version.read("scored").where(_unwritable_reason().isNull()), folder, True)
-        (name,) = (name for name in files.list_names(spark, folder) if name.endswith(".csv"))
-        files.move_to_new(spark, f"{folder}/{name}", path)
+        draft, parts = f"{drafts.path}/predictions.csv", [f"{folder}/{name}" for name in names]
+        files.concatenate(spark, parts, draft, header_bytes=len(f"{HEADER}\n"))
+        files.move_to_new(spark, draft, path)
     finally:
         drafts.remove()
 

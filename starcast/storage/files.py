@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 from starcast.errors import ConcurrentWriteError
 
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in the form that it takes."""
@@ -57,6 +61,18 @@ def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     move_to_new(spark, draft, path)
 
 
+def concatenate(spark: SparkSession, parts: Sequence[str], path: str, header_bytes: int) -> None:
+    """Stream files of any size into a new one, keeping only the first one's header."""
+    system, location = _locate(spark, path)
+    copy = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    with closing(system.create(location, False)) as target:
+        for number, part in enumerate(parts):
+            part_system, part_location = _locate(spark, part)
+            with closing(part_system.open(part_location)) as source:
+                source.skipNBytes(header_bytes if number else 0)
+                copy(source, target, _COPY_BUFFER_BYTES, False)
+
+
 def move_to_new(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished draft its name, unless a file has it already."""
     system, location = _locate(spark, path)

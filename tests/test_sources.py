@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from starcast.errors import BadInputError
+from starcast.errors import BadInputError, ConcurrentWriteError
 from starcast.features import businesses
 from starcast.jobs.deliveries import load_delivery
 from starcast.jobs.evaluation import evaluate_prediction_file
@@ -16,10 +16,10 @@ from starcast.sources.delivery import read_delivery
 from starcast.sources.entities import ENTITY_FILES
 from starcast.sources.lines import read_lines
 from starcast.sources.matrix import align_labels, read_labels, read_matrix
-from starcast.sources.predictions import publish_predictions, read_predictions
+from starcast.sources.predictions import export_predictions, publish_predictions, read_predictions
 from starcast.sources.ratings import read_ratings
 from starcast.sources.site import Site
-from tests.support import assert_same_rows, lines_frame, ratings_frame, rows_of
+from tests.support import assert_same_rows, lines_frame, ratings_frame, rows_of, run_measured
 
 HEADER = "user_id, business_id, prediction\n"
 
@@ -122,6 +122,20 @@ def test_several_prediction_files_read_back_in_input_order(spark, tmp_path):
     assert sorted(rows_of(read_predictions(spark, str(tmp_path)))) == expected
 
 
+@pytest.mark.parametrize("n_rows", [0, 400])
+def test_an_export_joins_the_ordered_files_without_any_task(spark, tmp_path, n_rows):
+    rows, file = [(f"é{i % 7}", f"b{i % 11}", i / 4) for i in range(n_rows)], tmp_path / "all.csv"
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        version, parts = publish(spark, tmp_path / "out", rows)
+    assert len(parts) > 1 or not rows
+    stages = run_measured(spark, lambda: export_predictions(version, str(file)))
+    with pytest.raises(ConcurrentWriteError):
+        export_predictions(version, str(file))
+    assert file.read_text() == HEADER + "".join(f"{u},{b},{stars}\n" for u, b, stars in rows)
+    assert not list(tmp_path.glob("starcast-*"))
+    assert not stages
+
+
 def test_no_predictions_still_give_the_header(spark, tmp_path):
     assert publish(spark, tmp_path, [])[1] == [HEADER]
 
