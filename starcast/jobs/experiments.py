@@ -16,7 +16,7 @@ from starcast.functions.attributes import utc_month
 from starcast.functions.metrics import rmse
 from starcast.functions.nulls import has_all
 from starcast.models.base import LABEL
-from starcast.models.boosted import BoostedModel, BoostedTrees
+from starcast.models.boosted import BoostedModel, BoostedTrees, with_predictions
 from starcast.models.dense import DenseRegressor
 from starcast.models.training import TrainingSet
 from starcast.operators.frames import small_table, stack, union_all
@@ -162,17 +162,19 @@ def cross_validate_depth(
     examples = training.examples.withColumn("fold", fold_of_pair(folds))
 
     def predict_fold(fold: int) -> DataFrame:
-        """The other folds are binned once, and only this fold's depths are fitted side by side."""
+        """The other folds are binned once, and all depths share the passes over them."""
         own = F.col("fold") == fold
         with short_lived_scratch(spark):
             others = trees.bin(examples.where(~own), training.features.names)
-            variants = [replace(trees, max_depth=depth) for depth in depths]
-            models = map_together(spark, lambda variant: variant.fit_binned(others), variants)
-        scored = (model.transform(examples.where(own)) for model in models)
-        return union_all(
-            rows.select(F.lit(depth).alias("max_depth"), "fold", *_SCORED_COLUMNS)
-            for depth, rows in zip(depths, scored)
+            models = trees.fit_depths(others, depths)
+        names = [f"prediction_{i}" for i in range(len(depths))]
+        scored = with_predictions(examples.where(own), dict(zip(names, models)))
+        by_depth = (
+            F.struct(F.lit(depth).alias("max_depth"), F.col(name).alias("prediction"))
+            for depth, name in zip(depths, names)
         )
+        rows = scored.select("*", F.inline(F.array(*by_depth)))
+        return rows.select("max_depth", "fold", *_SCORED_COLUMNS)
 
     def judge(held_out: DataFrame, depth: int) -> DataFrame:
         all_folds_filled = F.size(F.collect_set("fold")) == folds
@@ -183,7 +185,7 @@ def cross_validate_depth(
         )
 
     with VersionedFolder(spark, output).publish() as version:
-        version.write(held_out=union_all(map(predict_fold, range(folds))))
+        version.write(held_out=union_all(map_together(spark, predict_fold, range(folds))))
         errors = union_all(judge(version.read("held_out"), depth) for depth in depths)
         version.write(report=_with_best(errors, "max_depth", len(depths)))
         if best := version.read("report").where("best").first():
