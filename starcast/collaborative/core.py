@@ -2,42 +2,46 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.concurrency import run_together
-from starcast.operators.keyed import count_per_key
-from starcast.operators.salting import salted_lookups
+from starcast.collaborative.ratings import CELL, SIDES, RatingMatrix
+from starcast.concurrency import map_together
+from starcast.operators.keyed import count_per_key, zero_filled
+from starcast.operators.salting import salted_lookups, split_by_keys
+from starcast.sources.ratings import PAIR
 from starcast.storage.scratch import materialize
 
 
-def rating_core(ratings: DataFrame, min_user_n: int, min_business_n: int) -> DataFrame:
-    """The largest subset of stored ratings in which every user and business has its minimum.
+def rating_core(matrix: RatingMatrix, min_user_n: int, min_business_n: int) -> DataFrame:
+    """The largest subset of the ratings in which every user and business has its minimum.
 
-    The ratings must have one row per pair. They gain `user_n` and `business_n`, counted within
-    the subset. Weak ids are peeled off until none is left. A pass stores just the surviving ids,
-    and the ratings are rewritten only when they have halved.
+    A `rating` comes with its ids, and with `user_n` and `business_n`, counted within the subset.
+    Weak ids are peeled off until none is left. The ratings are counted once. A pass then takes
+    only those of the ids that it drops off the counts of their partners.
     """
-
-    def strong(rows: DataFrame, side: str, least: int) -> DataFrame:
-        counts = count_per_key(f"{side}_id", **{f"{side}_n": rows})
-        return materialize(counts.where(F.col(f"{side}_n") >= least), f"core-{side}")
-
-    stored = left = ratings
-    n_stored = n_before = ratings.count()
-    while True:
-        users, businesses = run_together(
-            ratings.sparkSession,
-            partial(strong, left, "user", min_user_n),
-            partial(strong, left, "business", min_business_n),
-        )
-        left = salted_lookups(stored, user_id=users, business_id=businesses)
-        left = left.dropna(subset=["user_n", "business_n"])
-        if (n_left := left.count()) in (n_before, 0):
-            return left
-        if 2 * n_left <= n_stored:
-            stored = left = materialize(left.select(*ratings.columns), "core")
-            n_stored = n_left
-        n_before = n_left
+    enough = (F.col("user_n") >= min_user_n) & (F.col("business_n") >= min_business_n)
+    ratings = matrix.entries.where(enough).select(*CELL, "rating")
+    # Users are the even nodes of one graph, and businesses the odd ones.
+    ends = [2 * F.col(number) + parity for parity, number in enumerate(CELL)]
+    both_ways = (F.struct(a.alias("dropped"), b.alias("node")) for a, b in (ends, ends[::-1]))
+    edges = ratings.select(F.inline(F.array(*both_ways)))
+    parity = F.col("node") % 2
+    is_weak = F.col("n") < F.when(parity == 0, min_user_n).otherwise(min_business_n)
+
+    counts = materialize(count_per_key("node", n=edges), "core-counts")
+    while not (weak := counts.where(is_weak)).isEmpty():
+        dropped = materialize(weak.select(F.col("node").alias("dropped")), "core-dropped")
+        losses = count_per_key("node", lost=split_by_keys(edges, dropped)[0])
+        left = zero_filled(counts.where(~is_weak), "node", losses)
+        counts = materialize(left.selectExpr("node", "n - lost AS n"), "core-counts")
+
+    def members(side: str) -> DataFrame:
+        own = counts.where(parity == SIDES.index(side)).select(F.shiftright("node", 1), "n")
+        table = matrix.users if side == "user" else matrix.businesses
+        ids = table.select(f"{side}_no", f"{side}_id")
+        return materialize(own.toDF(f"{side}_no", f"{side}_n").join(ids, f"{side}_no"), side)
+
+    users, businesses = map_together(ratings.sparkSession, members, SIDES)
+    core = salted_lookups(ratings, business_no=businesses, user_no=users).dropna(subset=list(PAIR))
+    return core.select(*PAIR, "rating", "user_n", "business_n")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.collaborative.core import rating_core
-from starcast.collaborative.ratings import averaged, pair_totals
+from starcast.collaborative.ratings import RatingMatrix
 from starcast.functions.numbers import is_finite
 from starcast.operators.salting import salted_lookup
 from starcast.sources.entities import EntityFile, read_entities
@@ -81,7 +81,7 @@ def extract_core(
     Only the table can hold an id that is empty or has a comma or a line end.
     """
     with short_lived_scratch(spark):
-        ratings = averaged(pair_totals(read_unordered_ratings(spark, ratings_path)))
-        core = rating_core(materialize(ratings, "ratings"), min_user_n, min_business_n)
+        matrix = RatingMatrix.from_rows(read_unordered_ratings(spark, ratings_path))
+        core = rating_core(matrix, min_user_n, min_business_n)
         core = materialize(core.withColumnRenamed("rating", "stars"), "core")
         return _publish(core.where(has_writable_ids()), output, core=core)
