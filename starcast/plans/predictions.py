@@ -30,10 +30,13 @@ def _predict(
     data_dir: str,
     method: predict.Method,
     options: predict.Options = predict.Options(),
+    shared: predict.TrainingInput | None = None,
 ) -> DataFrame:
     pairs_path = Site(spark, data_dir).ratings_path("val")
     output = scratch_path(spark, "predictions")
-    published = predict.predict_ratings(spark, data_dir, pairs_path, output, method, options)
+    published = predict.predict_ratings(
+        spark, data_dir, pairs_path, output, method, options, shared=shared
+    )
     return published.read("scored").select("file_pos", *PAIR, "prediction")
 
 
@@ -66,10 +69,12 @@ def predict_ratings_extended(spark: SparkSession, data_dir: str) -> DataFrame:
         "dense_network": DenseRegressor(hidden_layers=(128, 64, 32, 16)),
         "boosted_trees": BoostedTrees(n_trees=20),
     }
+    shared = predict.TrainingInput.read(spark, data_dir, chosen_features)
 
     def run(name: str) -> DataFrame:
         options = predict.Options(csv_path=f"{scratch_path(spark, name)}.csv")
-        return _predict(spark, data_dir, predict.Method(chosen_features, regressors[name]), options)
+        method = predict.Method(chosen_features, regressors[name])
+        return _predict(spark, data_dir, method, options, shared)
 
     return stack("model", dict(zip(regressors, map_together(spark, run, regressors))))
 
