@@ -136,6 +136,25 @@ def stages_of(spark, job_group):
     return stages
 
 
+def moved_bytes(spark, action):
+    """The bytes that an action shuffles and writes."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, inner = context.statusTracker(), context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(inner.statusStore().lastStageAttempt, {i for job in jobs for i in job.stageIds})
+    return sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages)
+
+
+def passed_on_rows(stages):
+    return sum(passed_on for tasks in stages for _, passed_on in tasks)
+
+
 def _passed_on(metrics):
     return metrics.shuffleWriteMetrics().recordsWritten() + metrics.outputMetrics().recordsWritten()
 
