@@ -53,10 +53,11 @@ def compare_models(training: TrainingSet, held_out: DataFrame, output: str) -> V
     """
     spark = held_out.sparkSession
     judged = materialize(training.features.examples(held_out), "judged")
+    pairs = judged.drop(*training.features.names)
     scorers: dict[str, Callable[[], DataFrame]] = {
         "dense_network": lambda: training.fit(DenseRegressor()).model.transform(judged),
         "boosted_trees": lambda: training.fit(BoostedTrees()).model.transform(judged),
-        "item_cf": lambda: ItemModel.fit(training.rows).predict(judged),
+        "item_cf": lambda: ItemModel.fit(training.ratings).predict(pairs),
     }
     with VersionedFolder(spark, output).publish() as version:
         map_together(

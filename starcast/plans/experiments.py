@@ -18,7 +18,8 @@ from starcast.storage.scratch import leaves_only_its_result, scratch_path
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the network, the trees and item-based filtering on the same validation ratings."""
     site, output = Site(spark, data_dir), scratch_path(spark, "comparison")
-    published = experiments.compare_models(training_set(site), site.ratings("val"), output)
+    training = training_set(site, with_ids=False)
+    published = experiments.compare_models(training, site.ratings("val"), output)
     return published.read("ranking")
 
 
@@ -63,6 +64,6 @@ def boosted_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     model, predictor = run_together(
         spark,
         lambda: ItemModel.fit(site.unordered_ratings("train")),
-        lambda: training_set(site).fit(BoostedTrees()),
+        lambda: training_set(site, with_ids=False).fit(BoostedTrees()),
     )
     return suggestions.rerank(model, predictor)

@@ -20,9 +20,9 @@ from starcast.storage.scratch import leaves_only_its_result, scratch_path
 from starcast.storage.versions import VersionedFolder
 
 
-def training_set(site: Site) -> TrainingSet:
+def training_set(site: Site, with_ids: bool = True) -> TrainingSet:
     """A site's training ratings with the ten features."""
-    return TrainingSet.build(full_features(site), site.ratings("train"))
+    return TrainingSet.build(full_features(site), site.ratings("train"), with_ids=with_ids)
 
 
 def _predict(
