@@ -16,6 +16,7 @@ N_PAIRS, ID_BYTES = 200, 5000
         (collaborative.item_cf_parameter_sweep, "user_id"),
         (collaborative.error_by_user_history, "business_id"),
         (collaborative.worst_predicted_businesses, "user_id"),
+        (collaborative.prediction_error_bands, "business_id"),
     ],
 )
 def test_an_id_that_a_report_does_not_use_is_not_stored(spark, tmp_path, query, unused):
